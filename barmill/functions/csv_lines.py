@@ -1,4 +1,4 @@
-"""Judge and parse delivered CSV lines.
+"""Judge and parse delivered CSV lines, which are expected in the column `line_text`.
 
 Spark's CSV parser is forgiving: it reads `50,50` or `1e3` as numbers, and can't say which field of a
 line was wrong. So lines are first judged by the patterns below, and only good ones are parsed.
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barmill.functions.dates import CLOCK_TEXT, YEAR, parse_clock, parse_date
+from barmill.functions.reuse import built_once
 from barmill.functions.text import matches
 from barmill.schema import BAR, CSV_NAMES, PRICES
 
@@ -60,28 +61,29 @@ def _usual_field(name: str) -> str:
 USUAL_RECORD = ",".join(map(_usual_field, BAR.names))
 
 
-def field_text(line: Column, name: str) -> Column:
+def field_text(name: str) -> Column:
     """The text of one typed field without its quotes; empty if the line has the wrong number of fields."""
-    written = F.regexp_extract(line, rf"\A{ANY_RECORD}\z", BAR.names.index(name) + 1)
+    written = F.regexp_extract("line_text", rf"\A{ANY_RECORD}\z", BAR.names.index(name) + 1)
     return F.regexp_replace(written, r'(?s)\A"(.*)"\z', "$1")
 
 
-def is_usual_line(line: Column) -> Column:
+def is_usual_line() -> Column:
     """One quick test that nearly all good lines pass, and no bad one."""
-    return matches(line, USUAL_RECORD)
+    return matches(F.col("line_text"), USUAL_RECORD)
 
 
-def refusal_reason(line: Column) -> Column:
+@built_once
+def refusal_reason() -> Column:
     """Why a line is bad: `field_count`, or the header name of its leftmost unfit field. Null if it's good."""
-    reason = F.when(~matches(line, ANY_RECORD), WRONG_FIELD_COUNT)
+    reason = F.when(~matches(F.col("line_text"), ANY_RECORD), WRONG_FIELD_COUNT)
     for name, field_type in TYPED_FIELDS.items():
-        reason = reason.when(~field_type.fits(field_text(line, name)), CSV_NAMES[name])
+        reason = reason.when(~field_type.fits(field_text(name)), CSV_NAMES[name])
     return reason
 
 
-def is_good_line(line: Column) -> Column:
+def is_good_line() -> Column:
     """Whether a line has 14 fields that fit their types. Only unusual lines are checked field by field."""
-    return is_usual_line(line) | refusal_reason(line).isNull()
+    return is_usual_line() | refusal_reason().isNull()
 
 
 def parse_good_lines(lines: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from barmill.functions.reuse import built_once
 from barmill.functions.text import folder_name, matches
 
 MINUTES_PER_DAY = 24 * 60
@@ -56,6 +57,7 @@ def is_bar_time(time: Column) -> Column:
     return time.isNotNull() & matches(time, BAR_TIME_TEXT)
 
 
+@built_once
 def is_stamped() -> Column:
     """Whether a bar has a date and a real minute, and so a place on the time line."""
     return F.col("trade_date").isNotNull() & is_bar_time(F.col("trade_time"))
@@ -87,6 +89,12 @@ def timestamp_at(date: Column, minute: Column) -> Column:
     return date.cast("timestamp_ntz") + F.expr("INTERVAL 1 MINUTE") * minute
 
 
+@built_once
+def bar_minute() -> Column:
+    """The `minute_of_day` of a stamped bar."""
+    return minute_of_day(F.col("trade_time"))
+
+
 def bar_timestamp() -> Column:
     """The start of a stamped bar's minute."""
-    return timestamp_at(F.col("trade_date"), minute_of_day(F.col("trade_time")))
+    return timestamp_at(F.col("trade_date"), bar_minute())

@@ -3,11 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from barmill.functions.reuse import built_once
+
 # The columns of the key in order, each with the text that stands for a missing value.
 KEY_PARTS = {"isin": "", "trade_date": "nat", "trade_time": "none"}
 KEY_SEPARATOR = "_"
 
 
+@built_once
 def key_part(name: str) -> Column:
     """One column as it counts for the key: lower-case text, never null."""
     return F.lower(F.coalesce(F.col(name).cast("string"), F.lit(KEY_PARTS[name])))
@@ -18,11 +21,13 @@ def key_text() -> Column:
     return F.concat_ws(KEY_SEPARATOR, *map(key_part, KEY_PARTS))
 
 
+@built_once
 def bar_key() -> Column:
     """The stored key: the SHA-1 of `key_text` as 40 hex digits."""
     return F.sha1(key_text())
 
 
+@built_once
 def key_hash() -> Column:
     """A quick 64-bit hash that is equal for equal keys. It may collide, so it never decides on its own."""
     return F.xxhash64(key_part("isin"), "trade_date", key_part("trade_time"))

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from barmill.functions.dates import is_stamped
 from barmill.functions.identifiers import has_isin_form
 from barmill.functions.prices import is_price
+from barmill.functions.reuse import built_once
 from barmill.schema import PRICES
 
 
+@built_once
 def rules() -> dict[str, Column]:
     """Whether a bar meets each rule; never null. The range is only judged on usable prices."""
     has_prices = reduce(operator.and_, [is_price(F.col(name)) for name in PRICES])
@@ -25,6 +27,7 @@ def rules() -> dict[str, Column]:
     }
 
 
+@built_once
 def is_clean() -> Column:
     """Whether a bar meets all the rules."""
     return reduce(operator.and_, rules().values())

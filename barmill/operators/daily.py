@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barmill.frames import is_among
-from barmill.functions.dates import is_bar_time, minute_of_day, minute_text, month_label
+from barmill.functions.dates import bar_minute, is_bar_time, minute_text, month_label
 from barmill.functions.prices import pct_change_of_close
+from barmill.functions.reuse import built_once
 from barmill.operators.calendar import security_history
 from barmill.schema import DAILY_FACT
 
@@ -30,13 +31,18 @@ def day_measures(staged: DataFrame) -> DataFrame:
     times stay apart until the second step, which compares text on about one row per day.
     """
     time = F.col("trade_time")
-    timed = staged.withColumn("minute", F.when(is_bar_time(time), minute_of_day(time)).otherwise(-1))
+    pieces = (
+        staged.withColumn("minute", F.when(is_bar_time(time), bar_minute()).otherwise(-1))
+        .groupBy(*SECURITY_DAY, F.when(F.col("minute") < 0, time).alias("irregular_time"))
+        .agg(*_measures_of_bars())
+    )
+    # Partitioned by security, the second step shares its shuffle with the look back to the previous day.
+    return pieces.repartition("isin").groupBy(*SECURITY_DAY).agg(*_measures_of_pieces())
 
-    def time_at(minute: Column) -> Column:
-        # Inside a struct, because `min_by` and `max_by` skip rows that are ordered by a bare null.
-        return F.struct(F.when(minute >= 0, minute_text(minute)).otherwise(F.col("irregular_time")))
 
-    pieces = timed.groupBy(*SECURITY_DAY, F.when(F.col("minute") < 0, time).alias("irregular_time")).agg(
+@built_once
+def _measures_of_bars() -> list[Column]:
+    return [
         F.min("minute").alias("first_minute"),
         F.max("minute").alias("last_minute"),
         F.min_by("startprice", "minute").alias("opening_price"),
@@ -44,19 +50,22 @@ def day_measures(staged: DataFrame) -> DataFrame:
         F.min("startprice").alias("min_price"),
         F.max("startprice").alias("max_price"),
         F.sum("tradedvolume").alias("traded_volume"),
-    )
-    # Partitioned by security, the second step shares its shuffle with the look back to the previous day.
-    return (
-        pieces.repartition("isin")
-        .groupBy(*SECURITY_DAY)
-        .agg(
-            F.min_by("opening_price", time_at(F.col("first_minute"))).alias("opening_price"),
-            F.max_by("closing_price", time_at(F.col("last_minute"))).alias("closing_price"),
-            F.min("min_price").alias("min_price"),
-            F.max("max_price").alias("max_price"),
-            F.sum("traded_volume").alias("traded_volume"),
-        )
-    )
+    ]
+
+
+@built_once
+def _measures_of_pieces() -> list[Column]:
+    def time_at(minute: Column) -> Column:
+        # Inside a struct, because `min_by` and `max_by` skip rows that are ordered by a bare null.
+        return F.struct(F.when(minute >= 0, minute_text(minute)).otherwise(F.col("irregular_time")))
+
+    return [
+        F.min_by("opening_price", time_at(F.col("first_minute"))).alias("opening_price"),
+        F.max_by("closing_price", time_at(F.col("last_minute"))).alias("closing_price"),
+        F.min("min_price").alias("min_price"),
+        F.max("max_price").alias("max_price"),
+        F.sum("traded_volume").alias("traded_volume"),
+    ]
 
 
 def with_previous_close(days: DataFrame) -> DataFrame:
@@ -70,17 +79,16 @@ def summarize(staged: DataFrame) -> DataFrame:
 
 
 def _to_fact(days: DataFrame) -> DataFrame:
-    change = pct_change_of_close(F.col("closing_price"), F.col("prev_closing_price"))
+    return with_previous_close(days).select(*SECURITY_DAY, *_fact_columns())
+
+
+@built_once
+def _fact_columns() -> list[Column]:
+    measures = {name: F.col(name) for name in MEASURES}
+    measures["pct_change_closing_price"] = pct_change_of_close(F.col("closing_price"), F.col("prev_closing_price"))
     is_identified = F.col("isin").isNotNull() & F.col("trade_date").isNotNull()
-    return (
-        with_previous_close(days)
-        .withColumn("pct_change_closing_price", change)
-        .select(
-            *SECURITY_DAY,
-            *[F.when(is_identified, F.col(name)).alias(name) for name in MEASURES],
-            month_label(F.col("trade_date")).alias("trade_month"),
-        )
-    )
+    blanked = [F.when(is_identified, measure).alias(name) for name, measure in measures.items()]
+    return [*blanked, month_label(F.col("trade_date")).alias("trade_month")]
 
 
 def revise(fact: DataFrame, staged: DataFrame, changed_days: Collection[date | None]) -> DataFrame:

@@ -7,22 +7,25 @@ from pyspark.sql import functions as F
 
 from barmill.functions.keys import bar_key, key_hash, key_part
 from barmill.functions.prices import finite
+from barmill.functions.reuse import built_once
 from barmill.operators.ranking import first_per_group
 from barmill.schema import PRICES, STAGED_BARS
 
 ANALYSIS_COLUMNS = ("isin", "trade_date", "trade_time", *PRICES, "tradedvolume")
 
 
-def with_finite_prices(bars: DataFrame) -> DataFrame:
-    """Turn NaN and infinite prices into null, so that they can't win a `min` or `max`."""
-    return bars.withColumns({name: finite(F.col(name)) for name in PRICES})
+@built_once
+def _finite_prices() -> dict[str, Column]:
+    """The prices with NaN and infinity as null, so that those can't win a `min` or `max`."""
+    return {name: finite(F.col(name)) for name in PRICES}
 
 
 def to_raw(bars: DataFrame) -> DataFrame:
     """Delivered bars as rows of the raw table: keyed, with finite prices, repeats kept."""
-    return with_finite_prices(bars).select(bar_key().alias("bar_key"), "*")
+    return bars.withColumns(_finite_prices()).select(bar_key().alias("bar_key"), "*")
 
 
+@built_once
 def tie_break() -> list[Column]:
     """The order of a key's rows: lowest start price first, then the other columns, nulls last.
 
@@ -40,7 +43,7 @@ def deduplicate(raw: DataFrame, prefer: Sequence[Column] = (), then: Sequence[st
 
 def stage(raw: DataFrame) -> DataFrame:
     """The staging rows for keyed raw rows."""
-    return deduplicate(raw.select(*STAGED_BARS.names))
+    return deduplicate(raw.to(STAGED_BARS))
 
 
 def stage_delivered(bars: DataFrame) -> DataFrame:
@@ -50,8 +53,8 @@ def stage_delivered(bars: DataFrame) -> DataFrame:
     unless it is used. Leading with a 64-bit hash lets the sort settle nearly every comparison on its prefix.
     """
     parts = {"key_hash": key_hash(), "key_isin": key_part("isin"), "key_time": key_part("trade_time")}
-    winners = first_per_group(with_finite_prices(bars).withColumns(parts), [*parts, "trade_date"], tie_break())
-    return winners.withColumn("bar_key", bar_key()).select(*STAGED_BARS.names)
+    winners = first_per_group(bars.withColumns(_finite_prices() | parts), [*parts, "trade_date"], tie_break())
+    return winners.withColumn("bar_key", bar_key()).to(STAGED_BARS)
 
 
 def without_identifier(staged: DataFrame) -> DataFrame:

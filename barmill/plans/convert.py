@@ -42,7 +42,7 @@ def convert_year(
         raise BadDeliveryError(
             f"{landing} holds {found.bad_lines} bad lines and {found.files_with_bad_header} wrong headers for {year}"
         )
-    lake.rejected_lines.replace_partitions(delivery.rejected_lines, found.days)
+    _replace_rejects(lake, delivery.rejected_lines, found.days)
     if not check_only:
         # Each split belongs to one day, so without a shuffle there are no more Parquet files than splits.
         lake.bars.replace_partitions(delivery.bars, found.days, rebalance=False)
@@ -62,6 +62,14 @@ def _tally(files: DataFrame) -> Conversion:
     return Conversion(**totals.first().asDict())
 
 
+def _replace_rejects(lake: Lake, rejected_lines: DataFrame, days: list[str]) -> None:
+    """Rejects are few, so they are stored by month; those of a month's other days are carried over."""
+    months = {day[:7] for day in days}
+    others = lake.rejected_lines.read_partitions(months).where(~F.col("folder").isin(days))
+    new = rejected_lines.withColumn("month", F.substring("folder", 1, 7))
+    lake.rejected_lines.replace_partitions(others.unionByName(new), months)
+
+
 def _list_new_files(lake: Lake, files: DataFrame) -> None:
     """Note when each file first reached the lake; that is how files that came after their load are found."""
     entries = files.where(F.col("status").isin(*ACCEPTED)).select(

@@ -5,14 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barmill.functions.dates import minute_of_day, timestamp_at
+from barmill.functions.dates import bar_minute, timestamp_at
 from barmill.functions.prices import relative_change
+from barmill.functions.reuse import built_once
 from barmill.operators.calendar import security_history
 
 # A daily return beyond this is taken for a split or a bad tick and is kept out of statistics.
 MAX_USABLE_RETURN = 0.25
 
 
+@built_once
 def _candle_of_bars() -> list[Column]:
     # Ordering by a number rather than by the time's text keeps this a hash aggregate.
     return [
@@ -27,7 +29,7 @@ def _candle_of_bars() -> list[Column]:
 
 def with_minute(clean: DataFrame) -> DataFrame:
     """Add `minute`, each bar's minutes since midnight."""
-    return clean.withColumn("minute", minute_of_day(F.col("trade_time")))
+    return clean.withColumn("minute", bar_minute())
 
 
 def daily_candles(clean: DataFrame, *extra: Column) -> DataFrame:
@@ -65,8 +67,10 @@ def calendar_candles(candles: DataFrame, grains: Sequence[str] = ("week", "month
     periods = [
         F.struct(F.lit(grain).alias("grain"), F.trunc("trade_date", grain).alias("period_start")) for grain in grains
     ]
+    # One shuffle by security serves both the roll-up and the look back.
     rolled = (
-        candles.select("*", F.inline(F.array(*periods)))
+        candles.repartition("isin")
+        .select("*", F.inline(F.array(*periods)))
         .groupBy("isin", "grain", "period_start")
         .agg(
             F.min_by("open_price", "trade_date").alias("open_price"),

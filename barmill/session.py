@@ -15,6 +15,10 @@ SETTINGS = {
     "spark.checkpoint.compress": "true",
     # Recording the Python call site of every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With one class loader per session, executors ask over the network for each class that generated code names.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # A load or a streaming batch uses more than the default hundred pieces of generated code, again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 # On one machine, listing a few thousand folders directly is quicker than scheduling a job for it.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barmill.functions.dates import folder_date
 from barmill.functions.statistics import total
-from barmill.schema import LAKE_BARS, LAKE_FILES, REJECTED_LINES
+from barmill.schema import LAKE_BARS, LAKE_FILES, REJECTED_LINES, STRING, columns
 from barmill.sources.table import table_in
 
 
@@ -16,7 +16,7 @@ class Lake:
         self.spark = spark
         self.bars = table_in(spark, root, "lake_bars", LAKE_BARS, "load_date")
         self.files = table_in(spark, root, "lake_files", LAKE_FILES)
-        self.rejected_lines = table_in(spark, root, "rejected_lines", REJECTED_LINES, "folder")
+        self.rejected_lines = table_in(spark, root, "rejected_lines", columns(REJECTED_LINES, month=STRING), "month")
 
 
 def rows_per_day(bars: DataFrame) -> DataFrame:

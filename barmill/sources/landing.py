@@ -4,7 +4,9 @@ Files are read as splittable text, so a very large file is shared between tasks,
 jobs apply the same rules.
 """
 
+import re
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,14 +14,15 @@ from pyspark.sql import functions as F
 from barmill.frames import broadcast_if_small, empty_frame
 from barmill.functions.csv_lines import is_good_line, is_usual_line, parse_good_lines, refusal_reason
 from barmill.functions.dates import parse_date
+from barmill.functions.reuse import built_once
 from barmill.functions.statistics import total
 from barmill.functions.text import decode_uri, file_name, folder_name
 from barmill.operators.ranking import top_per_group
-from barmill.schema import BOOLEAN, CSV_HEADER, LAKE_BARS, REJECTED_LINES, STRING, columns
+from barmill.schema import BOOLEAN, CSV_HEADER, LAKE_BARS, LONG, REJECTED_LINES, STRING, columns
 from barmill.storage import matching_paths, pin
 
-# `source` is `<folder>/<file name>`, percent-encoded.
-LINES = columns(source=STRING, in_first_split=BOOLEAN, line_text=STRING)
+# `path` is the file's URI, percent-encoded.
+LINES = columns(path=STRING, file_size=LONG, in_first_split=BOOLEAN, line_text=STRING)
 
 # A file with one of these statuses is converted, even if it turns out to hold nothing.
 ACCEPTED = ("read", "no_rows")
@@ -29,9 +32,10 @@ def _file_pattern(base: str, year: int | None) -> str:
     return f"{base.rstrip('/')}/{'????' if year is None else f'{year:04}'}-??-??/*.csv"
 
 
-def _with_source(text: DataFrame) -> DataFrame:
+def _with_origin(text: DataFrame) -> DataFrame:
     return text.select(
-        F.substring_index("_metadata.file_path", "/", -2).alias("source"),
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_size").alias("file_size"),
         (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
         F.col("value").alias("line_text"),
     )
@@ -42,7 +46,7 @@ def read_lines(spark: SparkSession, base: str, year: int | None = None) -> DataF
     pattern = _file_pattern(base, year)
     if not matching_paths(spark, pattern):
         return empty_frame(spark, LINES)
-    return _with_source(spark.read.text(pattern))
+    return _with_origin(spark.read.text(pattern))
 
 
 def stream_lines(spark: SparkSession, base: str, files_per_batch: int | None = None) -> DataFrame:
@@ -50,7 +54,7 @@ def stream_lines(spark: SparkSession, base: str, files_per_batch: int | None = N
     reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _with_source(reader.text(_file_pattern(base, None)))
+    return _with_origin(reader.text(_file_pattern(base, None)))
 
 
 def file_refusal(year: int | None = None) -> Column:
@@ -66,6 +70,7 @@ def file_refusal(year: int | None = None) -> Column:
     )
 
 
+@built_once
 def file_status(year: int | None = None) -> Column:
     """The `file_refusal`, or else `read` or `no_rows` according to the file's `data_lines`."""
     return F.coalesce(file_refusal(year), F.when(F.col("data_lines") == 0, "no_rows").otherwise("read"))
@@ -90,61 +95,78 @@ def screen(lines: DataFrame) -> Delivery:
     among them. That settles which files and lines are refused before anything is written. The bars are a
     second pass over the files, without a shuffle.
     """
-    findings = pin(_unusual_lines(lines))
-    files = pin(_judge_files(findings))
-    is_accepted = F.col("status").isin(*ACCEPTED)
-    line = F.col("line_text")
+    is_accepted, line, path = F.col("status").isin(*ACCEPTED), F.col("line_text"), F.col("path")
+    findings, files = _inspect(lines)
+    refused_count, has_repeats = files.agg(F.count_if(~is_accepted), F.bool_or("was_read_twice")).first()
+    if has_repeats:
+        lines = _read_afresh(files)
+        findings, files = _inspect(lines)
 
     rejected_lines = (
         findings.where(F.col("reason").isNotNull() & (line != ""))
-        .join(files.where(is_accepted), "source")
+        .join(files.where(is_accepted), "path")
         .withColumn("occurrences", F.col("occurrences") - (line == CSV_HEADER).cast("long"))
         .where(F.col("occurrences") > 0)
     )
-
-    refused_files = files.where(~is_accepted).select("source")
-    good_lines = lines.join(broadcast_if_small(refused_files, refused_files.count()), "source", "left_anti")
-    bars = parse_good_lines(good_lines.where(is_good_line(line))).withColumns(
-        {"load_date": folder_name(F.col("source")).try_cast("date"), "file_id": F.xxhash64("source")}
-    )
-    return Delivery(
-        files.drop("source"), bars.select(*LAKE_BARS.names), rejected_lines.select(*REJECTED_LINES.names)
+    refused_files = broadcast_if_small(files.where(~is_accepted).select("path"), refused_count)
+    bars = parse_good_lines(lines.join(refused_files, "path", "left_anti").where(is_good_line())).withColumns(
+        {"load_date": folder_name(path).try_cast("date"), "file_id": _file_id()}
     )
+    listed = files.select("file_id", "folder", "file_name", "status", "data_lines", "good_lines")
+    return Delivery(listed, bars.to(LAKE_BARS), rejected_lines.to(REJECTED_LINES))
+
+
+def _file_id() -> Column:
+    """A hash of folder and file name, which stays the same if the landing area moves."""
+    return F.xxhash64(F.substring_index("path", "/", -2))
+
+
+def _inspect(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    findings = pin(_unusual_lines(lines))
+    return findings, pin(_judge_files(findings))
+
+
+def _read_afresh(files: DataFrame) -> DataFrame:
+    """Read a batch's files once each. Spark 4.1's file stream repeats them all if a name looks like `a[1].csv`."""
+    paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(row.path)) for row in files.select("path").collect()]
+    return _with_origin(files.sparkSession.read.text(paths))
 
 
 def _unusual_lines(lines: DataFrame) -> DataFrame:
     """Count each file's unusual lines by their text; all its usual lines are counted under null."""
-    line = F.col("line_text")
     # A split is read from start to end, so the least position in the first split is the file's first line.
     positioned = lines.select(
-        "source",
-        F.when(~is_usual_line(line), line).alias("line_text"),
+        "path",
+        "file_size",
+        F.when(~is_usual_line(), F.col("line_text")).alias("line_text"),
         F.when(F.col("in_first_split"), F.monotonically_increasing_id()).alias("position"),
+        F.octet_length("line_text").alias("bytes"),
     )
     return (
-        positioned.groupBy("source", "line_text")
-        .agg(F.count("*").alias("occurrences"), F.min("position").alias("position"))
-        .withColumn("reason", F.when(line.isNotNull(), refusal_reason(line)))
+        positioned.groupBy("path", "file_size", "line_text")
+        .agg(F.count("*").alias("occurrences"), F.min("position").alias("position"), F.sum("bytes").alias("bytes"))
+        .withColumn("reason", refusal_reason())
     )
 
 
 def _judge_files(findings: DataFrame) -> DataFrame:
-    source = F.col("source")
-    counted = findings.groupBy("source").agg(
+    path, occurrences = F.col("path"), F.col("occurrences")
+    counted = findings.groupBy("path").agg(
         F.min_by("line_text", "position").alias("first_line"),
-        total(F.when(~F.col("line_text").eqNullSafe(""), F.col("occurrences"))).alias("filled_lines"),
-        total(F.when(F.col("reason").isNull(), F.col("occurrences"))).alias("good_lines"),
+        total(F.when(~F.col("line_text").eqNullSafe(""), occurrences)).alias("filled_lines"),
+        total(F.when(F.col("reason").isNull(), occurrences)).alias("good_lines"),
+        # Every line but the last is followed by at least one byte of line ending.
+        (F.sum(F.col("bytes") + occurrences) - 1 > F.max("file_size")).alias("was_read_twice"),
     )
-    return counted.select(
-        "source",
-        F.xxhash64(source).alias("file_id"),
-        decode_uri(folder_name(source)).alias("folder"),
-        decode_uri(file_name(source)).alias("file_name"),
+    described = {
+        "file_id": _file_id(),
+        "folder": decode_uri(folder_name(path)),
+        "file_name": decode_uri(file_name(path)),
         # A file that starts with a usual bar has no header.
-        F.coalesce("first_line", F.lit("")).alias("header_line"),
-        (F.col("filled_lines") - (~F.col("first_line").eqNullSafe("")).cast("long")).alias("data_lines"),
-        "good_lines",
-    ).withColumn("status", file_status())
+        "header_line": F.coalesce("first_line", F.lit("")),
+        "data_lines": F.col("filled_lines") - (~F.col("first_line").eqNullSafe("")).cast("long"),
+    }
+    return counted.withColumns(described).withColumn("status", file_status())
 
 
 def audit_files(files: DataFrame, lines: DataFrame, year: int) -> DataFrame:
@@ -167,6 +189,6 @@ def audit_files(files: DataFrame, lines: DataFrame, year: int) -> DataFrame:
 
 def preview_files(files: DataFrame, lines: DataFrame, year: int, count: int = 5) -> DataFrame:
     """The first `count` good lines, parsed, of each such file that the year's conversion reads."""
-    first = top_per_group(lines.where(is_good_line(F.col("line_text"))), ["file_id"], ["line_id"], count, "row_no")
+    first = top_per_group(lines.where(is_good_line()), ["file_id"], ["line_id"], count, "row_no")
     read = first.join(files, "file_id").where(file_refusal(year).isNull())
     return parse_good_lines(read.select("file_id", "row_no", "line_text"))

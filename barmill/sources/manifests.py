@@ -7,10 +7,10 @@ loading part of what was asked for would go unnoticed.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barmill.frames import local_frame
+from barmill.frames import empty_frame, local_frame
 from barmill.functions.dates import days_of_months, parse_month
 from barmill.functions.text import decode_uri, matches
-from barmill.schema import STRING, columns
+from barmill.schema import MANIFESTS, STRING, columns
 from barmill.storage import matching_paths
 
 MANIFEST_SCHEMA = "struct<load_date: array<string>>"
@@ -18,9 +18,14 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def read_manifest_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """`file_name` and `json_text` of the files at a path or glob; a file of zero bytes has empty text."""
+    """`file_name` and `json_text` of the files at a path or glob; a file of zero bytes has empty text.
+
+    A wildcard may match nothing, but a file that is named outright must exist.
+    """
     paths = matching_paths(spark, pattern)
     if not paths:
+        if "*" in pattern:
+            return empty_frame(spark, MANIFESTS)
         raise FileNotFoundError(f"No manifest at {pattern}")
     names = local_frame(spark, {(path.rpartition("/")[2],) for path in paths}, columns(file_name=STRING))
     texts = spark.read.text(pattern, wholetext=True).select(

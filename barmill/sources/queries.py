@@ -24,7 +24,7 @@ def preview_rows(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -
 
 
 def _field_spellings(lines: DataFrame, name: str) -> DataFrame:
-    spellings = lines.groupBy(field_text(F.col("line_text"), name).alias("field_text"))
+    spellings = lines.groupBy(field_text(name).alias("field_text"))
     return spellings.agg(F.count("*").alias("line_count"))
 
 

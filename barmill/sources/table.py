@@ -32,15 +32,24 @@ class Table:
 
     def read(self) -> DataFrame:
         """All rows. Fails if the table was never written."""
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+        return self.spark.read.schema(self.schema).parquet(self.path).to(self.schema)
 
     def read_or_empty(self) -> DataFrame:
         """All rows; none if the table was never written."""
         return self.read() if self.exists() else empty_frame(self.spark, self.schema)
 
     def read_partitions(self, values: Collection) -> DataFrame:
-        """The rows with these values in the leading partition column. Other folders aren't scanned."""
-        return self.read_or_empty().where(is_among(self.partition_by[0], values))
+        """The rows with these values in the leading partition column. Other folders aren't even listed."""
+        column = self.partition_by[0]
+        folders = storage.matching_paths(self.spark, f"{self.path}/{column}=*")
+        if not folders:
+            # The table is absent, empty, or was handed to us as flat files.
+            return self.read_or_empty().where(is_among(column, values))
+        names = set(map(_folder_value, values))
+        wanted = [folder for folder in folders if folder.rpartition("=")[2] in names]
+        if not wanted:
+            return empty_frame(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*wanted).to(self.schema)
 
     def append(self, rows: DataFrame, *, rebalance: bool = True) -> None:
         """Add rows, creating the table on first use."""
@@ -63,7 +72,7 @@ class Table:
         self._empty_folders_of(self._files(_any_of(values)))
 
     def _writer(self, rows: DataFrame, rebalance: bool) -> DataFrameWriter:
-        rows = rows.select(*self.schema.names)
+        rows = rows.to(self.schema)
         if rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
         return rows.write.partitionBy(*self.partition_by)
@@ -90,10 +99,14 @@ class Table:
                 no_rows.write.mode("overwrite").parquet(folder)
 
 
+def _folder_value(value: object) -> str:
+    """How Spark writes a date, month, number, flag or lower-case label in the name of a partition folder."""
+    return NULL_PARTITION if value is None else str(value).lower()
+
+
 def _any_of(values: Collection) -> str | None:
     """A glob for the folder names of these partition values; None if there are no values."""
-    names = [NULL_PARTITION if value is None else str(value) for value in values]
-    return "{" + ",".join(names) + "}" if names else None
+    return "{" + ",".join(map(_folder_value, values)) + "}" if values else None
 
 
 def table_in(spark: SparkSession, root: str, name: str, schema: StructType, *partition_by: str) -> Table:

@@ -2,7 +2,6 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,9 +71,7 @@ def append_once(table: Table, rows: DataFrame, batch_id: int, *, rebalance: bool
     table.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), rebalance=rebalance)
 
 
-def append_new_keys(
-    table: Table, rows: DataFrame, key: Sequence[str], days: Collection[date | None], batch_id: int
-) -> None:
-    """`append_once` the rows whose key no earlier batch brought. Only the folders of `days` are searched."""
-    earlier = table.read_partitions(days).where(F.col("batch_id") < batch_id)
+def append_new_keys(table: Table, rows: DataFrame, key: Sequence[str], partitions: Collection, batch_id: int) -> None:
+    """`append_once` the rows whose key no earlier batch brought. Only the rows' own `partitions` are searched."""
+    earlier = table.read_partitions(partitions).where(F.col("batch_id") < batch_id)
     append_once(table, rows.join(earlier, list(key), "left_anti"), batch_id)

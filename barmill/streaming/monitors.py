@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barmill.frames import broadcast_if_small, calendar_values
-from barmill.functions.dates import bar_timestamp, epoch_minute, epoch_second, is_stamped, minute_of_day, month_label
+from barmill.functions.dates import bar_minute, bar_timestamp, epoch_minute, epoch_second, is_stamped, month_label
 from barmill.functions.statistics import total
 from barmill.schema import LAKE_BARS, LONG, STRING, UTC_TIME, columns
 from barmill.storage import pin
@@ -64,7 +64,7 @@ class LateBarRouting(StreamJob):
         self.routed = self.table("routed_bars", ROUTED_BARS, "route", "batch_id")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        traded = epoch_minute(F.col("trade_date"), minute_of_day(F.col("trade_time"))) * 60
+        traded = epoch_minute(F.col("trade_date"), bar_minute()) * 60
         delay = F.col("delay_seconds")
         route = F.when(delay.isNull(), "undated").when(delay > self.max_delay_seconds, "late").otherwise("timely")
         routed = (

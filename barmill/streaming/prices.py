@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barmill.frames import calendar_values, is_among
-from barmill.functions.dates import is_stamped
+from barmill.functions.dates import is_stamped, month_label
 from barmill.functions.prices import is_price, relative_change
 from barmill.schema import DATE, DOUBLE, LONG, STRING, columns
 from barmill.storage import pin
@@ -14,6 +14,7 @@ BOARD = columns(
     isin=STRING, currency=STRING, last_date=DATE, last_time=STRING, last_price=DOUBLE, day_high=DOUBLE, day_low=DOUBLE
 )
 ALERT_KEY = columns(isin=STRING, trade_date=DATE, trade_time=STRING, direction=STRING)
+ALERTS = columns(ALERT_KEY, previous_close=DOUBLE, month=STRING, batch_id=LONG)
 
 
 class PriceBoard(StreamJob):
@@ -69,10 +70,10 @@ class PriceAlerts(StreamJob):
         super().__init__(spark, root)
         self.closes = pin(candles.select("isin", "trade_date", "previous_close").dropna())
         self.threshold = threshold
-        self.alerts = self.table("alerts", columns(ALERT_KEY, previous_close=DOUBLE, batch_id=LONG), "trade_date", "batch_id")
+        self.alerts = self.table("alerts", ALERTS, "month", "batch_id")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        priced = stream.where(F.col("trade_time").isNotNull() & is_price(F.col("endprice")))
+        priced = stream.dropna(subset=["trade_date", "trade_time"]).where(is_price(F.col("endprice")))
         return priced.select(F.upper("isin").alias("isin"), "trade_date", "trade_time", "endprice")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -90,8 +91,9 @@ class PriceAlerts(StreamJob):
             minutes.join(self.closes.where(is_among("trade_date", days)), ["isin", "trade_date"])
             .withColumn("direction", F.explode(directions))
             .where(F.col("direction").isNotNull())
+            .withColumn("month", month_label(F.col("trade_date")))
         )
-        append_new_keys(self.alerts, alerts, ALERT_KEY.names, days, batch_id)
+        append_new_keys(self.alerts, alerts, ALERT_KEY.names, {day.isoformat()[:7] for day in days}, batch_id)
 
     def result(self) -> DataFrame:
-        return self.alerts.read_or_empty().drop("batch_id")
+        return self.alerts.read_or_empty().drop("month", "batch_id")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barmill.frames import calendar_values, is_among
-from barmill.functions.dates import is_stamped, minute_of_day, month_label, timestamp_at
+from barmill.functions.dates import bar_minute, is_stamped, month_label, timestamp_at
 from barmill.functions.statistics import total
 from barmill.schema import LONG, STRING, UTC_TIME, columns
 from barmill.streaming.job import StreamJob
@@ -22,7 +22,7 @@ def short_spells(bars: DataFrame, gap_minutes: int) -> DataFrame:
     """
     day = F.col("trade_date")
     return (
-        bars.withColumn("minute", minute_of_day(F.col("trade_time")))
+        bars.withColumn("minute", bar_minute())
         .groupBy("isin", day, F.floor(F.col("minute") / gap_minutes))
         .agg(
             timestamp_at(day, F.min("minute")).alias("session_start"),

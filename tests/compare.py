@@ -4,9 +4,12 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from barmill.sqlspec import statement
+
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with a view for each table of a data folder."""
@@ -16,6 +19,11 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def stated_rows(data_dir: str, name: str) -> pd.DataFrame:
+    """The result of one of the library's SQL statements, computed without Spark."""
+    return duckdb_over(data_dir).sql(statement(name)).to_arrow_table().to_pandas()
+
+
 def _in_order(table: pa.Table) -> pa.Table:
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in exact_first])
