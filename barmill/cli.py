@@ -13,8 +13,8 @@ from barmill.dataset import Dataset
 from barmill.defaults import DEFAULT_DAY, DEFAULT_MONTH, DEFAULT_YEAR
 from barmill.models import queries as model_queries
 from barmill.operators import queries as operator_queries
-from barmill.operators.calendar import month_start
-from barmill.plans import build, convert, load, repair
+from barmill.operators.calendar import month_of, month_start
+from barmill.plans import build, convert, load, merge, repair
 from barmill.plans import queries as plan_queries
 from barmill.plans.warehouse import Warehouse
 from barmill.quality import queries as quality_queries
@@ -73,7 +73,7 @@ def day(text: str) -> date:
 
 def month(text: str) -> str:
     """A real month, as `yyyy-MM`."""
-    return month_start(text).isoformat()[:7]
+    return month_of(month_start(text))
 
 
 def _verdict(outcome: build.Build | None) -> int:
@@ -92,14 +92,20 @@ def _deliver(rows: DataFrame, args: argparse.Namespace) -> int:
 
 
 def _convert(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Convert a year of landing CSV files into the lake."""
-    lake = Lake(spark, args.data)
-    found = convert.convert_year(args.landing, lake, args.year, strict=args.strict, check_only=args.check_only)
+    """Convert a year, or a day, of landing CSV files into the lake."""
+    lake, period = Lake(spark, args.data), args.date or args.year
+    found = convert.convert_landing(args.landing, lake, period, strict=args.strict, check_only=args.check_only)
     print(f"Accepted {found.good_lines} bars from {found.files_read} files in {len(found.days)} day folders.")
     print(f"Refused {found.bad_lines} lines, and {found.files_with_bad_header} files for their header.")
     return 0
 
 
+def _import_lake(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Take over dated folders of Parquet files that pandas wrote."""
+    convert.import_pandas_lake(args.source, Lake(spark, args.data), nanosecond_dates=args.date_unit == "ns")
+    return 0
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load a day, or the months of a manifest, and bring the models up to date."""
     lake, warehouse = Lake(spark, args.data), Warehouse(spark, args.data)
@@ -134,6 +140,20 @@ def _roll_back(spark: SparkSession, args: argparse.Namespace) -> int:
     return _verdict(rollback.build)
 
 
+def _correct(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Merge a day's lake folder into the table of current bars, in which the latest delivery wins."""
+    lake, warehouse = Lake(spark, args.data), Warehouse(spark, args.data)
+    merge_id = merge.merge_corrections(warehouse, lake.bars.read_partitions([args.date]), lake.files.read())
+    return _deliver(merge.current_bars(warehouse, merge_id).groupBy("merge_action").count(), args)
+
+
+def _validate(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Sort the staged bars into clean and quarantined ones, and count the reasons."""
+    warehouse = Warehouse(spark, args.data)
+    build.validate(warehouse, warehouse.staging.read())
+    return _deliver(build.quarantined_bars(warehouse).groupBy("broken_rules").count(), args)
+
+
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> int:
     """Show a month's dashboard tiles from the stored fact."""
     return _deliver(dashboard.tiles(Warehouse(spark, args.data).fact_month(args.month), args.month), args)
@@ -191,8 +211,12 @@ def _parser() -> argparse.ArgumentParser:
     option = command("convert", _convert)
     option("--landing", required=True, help="the folder that holds the dated folders of CSV files")
     option("--year", type=int, default=DEFAULT_YEAR, help="default: %(default)s")
+    option("--date", type=day, help="convert only this day's folder")
     option("--strict", action="store_true", help="fail on a bad line or header instead of setting it aside")
     option("--check-only", action="store_true", help="write only the table of rejected lines")
+    option = command("import-lake", _import_lake)
+    option("--source", required=True, help="the folder that holds the dated folders of Parquet files")
+    option("--date-unit", choices=["ns", "us"], default="ns", help="how Date is stored (default: %(default)s)")
     option = command("load", _load)
     option("--date", type=day, default=DEFAULT_DAY, help="yyyy-MM-dd (default: %(default)s)")
     option("--file", default="", help="a JSON manifest of months, or a glob of several; replaces --date")
@@ -200,6 +224,8 @@ def _parser() -> argparse.ArgumentParser:
     command("build", _build)("--full", action="store_true", help="redo all days, not only the changed ones")
     command("catch-up", _catch_up, shows_rows=True)
     command("roll-back", _roll_back)
+    command("correct", _correct, shows_rows=True)("--date", type=day, required=True, help="yyyy-MM-dd")
+    command("validate", _validate, shows_rows=True)
     option = command("dashboard", _dashboard, shows_rows=True)
     option("--month", type=month, default=DEFAULT_MONTH, help="yyyy-MM (default: %(default)s)")
     command("sql", _sql, shows_rows=True)("statement")

@@ -31,3 +31,15 @@ def bar_key() -> Column:
 def key_hash() -> Column:
     """A quick 64-bit hash that is equal for equal keys. It may collide, so it never decides on its own."""
     return F.xxhash64(key_part("isin"), "trade_date", key_part("trade_time"))
+
+
+@built_once
+def key_order() -> Column:
+    """A 64-bit number that is equal for equal keys, and sorts bars by day and within the day by security.
+
+    Spark compares only a sort's first 8 bytes without fetching the rows. Leading with this number settles
+    nearly every comparison there, and leaves the bars in an order that compresses and aggregates well.
+    """
+    day = F.coalesce(F.unix_date("trade_date"), F.lit(0)).cast("long")
+    security, time = F.pmod(F.xxhash64(key_part("isin")), 2**28), F.pmod(F.xxhash64(key_part("trade_time")), 2**16)
+    return F.shiftleft(day, 44).bitwiseOR(F.shiftleft(security, 16)).bitwiseOR(time)

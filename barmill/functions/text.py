@@ -19,6 +19,11 @@ def folder_name(path: Column) -> Column:
     return F.when(path.contains("/"), F.substring_index(F.substring_index(path, "/", -2), "/", 1))
 
 
+def file_id(path: Column) -> Column:
+    """A hash of a file's folder and name, which stays the same if the folders above are moved."""
+    return F.xxhash64(F.substring_index(path, "/", -2))
+
+
 def decode_uri(text: Column) -> Column:
     """Undo the percent-encoding of the paths that Spark reports. A plus sign stays a plus sign."""
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

@@ -98,7 +98,9 @@ def predict_types(securities: DataFrame, trees: int = 40, depth: int = 5) -> Dat
     if len(types) < 2:
         predicted = securities.withColumn("predicted_type", F.lit(types[0] if types else None).cast("string"))
     else:
-        labelled = train.withColumn("label", F.array_position(F.lit(types), F.col("known_type")) - 1)
+        label = (F.array_position(F.lit(types), F.col("known_type")) - 1).cast("double")
+        nominal = {"ml_attr": {"type": "nominal", "num_vals": len(types)}}
+        labelled = train.select("features", label.alias("label", metadata=nominal))
         # Without bootstrap sampling, the forest doesn't depend on the order of the rows.
         forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, bootstrap=False, seed=0).fit(labelled)
         chosen = F.get(F.lit(types), F.col("prediction").cast("int"))

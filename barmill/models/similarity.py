@@ -23,6 +23,8 @@ from barmill.schema import DOUBLE, INT, LONG, columns
 from barmill.series.histories import Histories
 from barmill.storage import pin
 
+# Up to this many blocks of securities, comparing them all is cheaper than building an index.
+EXACT_BLOCKS = 4
 # These bound what leaves the cluster: at most MAX_CELLS * SAMPLE_PER_CELL profiles.
 MAX_CELLS = 1024
 SAMPLE_PER_CELL = 32
@@ -48,15 +50,15 @@ def similar_peers(
 ) -> DataFrame:
     """For each security, `count` others with a similar return profile, and their true cosine similarity.
 
-    `max_loss` is the expected shortfall of the mean similarity against the exact best peers. Securities
-    that fit in a single block are searched exactly.
+    `max_loss` is the expected shortfall of the mean similarity against the exact best peers. A few
+    thousand securities are searched exactly, and so are profiles in which the index finds no structure.
     """
     profiles = pin(return_profiles(candles))
     securities = profiles.count()
-    if securities <= block_size:
-        seekers = candidates = in_one_cell(profiles, securities, block_size)
-    else:
-        seekers, candidates = _in_nearby_cells(profiles, securities, count, max_loss, block_size)
+    everyone = in_one_cell(profiles, securities, block_size)
+    is_large = securities > EXACT_BLOCKS * block_size
+    nearby = _in_nearby_cells(profiles, securities, count, max_loss, block_size) if is_large else None
+    seekers, candidates = nearby or (everyone, everyone)
     matches = best_matches(seekers, candidates, _dot_products, count)
     return matches.select("isin", "peer_isin", "place", F.col("score").alias("similarity"))
 
@@ -67,13 +69,18 @@ def _dot_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def _in_nearby_cells(
     profiles: DataFrame, securities: int, count: int, max_loss: float, block_size: int
-) -> tuple[DataFrame, DataFrame]:
-    """Seekers in every cell they search and candidates in their home cell. Crowded cells get more blocks."""
+) -> tuple[DataFrame, DataFrame] | None:
+    """Seekers in every cell they search and candidates in their home cell. Crowded cells get more blocks.
+
+    None if most cells would have to be searched anyway.
+    """
     index = _train(profiles, min(MAX_CELLS, math.isqrt(securities)))
     placed = columns(profiles.schema, cell=LONG)
     candidates = pin(profiles.mapInArrow(partial(_send_home, index), placed))
     index = replace(index, sizes=_cell_sizes(candidates, index))
     width = _search_width(candidates, index, count, max_loss)
+    if 2 * width > len(index.centres):
+        return None
     seekers = profiles.mapInArrow(partial(_send_searching, index, width, count), placed)
 
     blocks = [

@@ -47,6 +47,11 @@ def days_of_year(spark: SparkSession, year: int) -> DataFrame:
     return spark.range(1).select(F.explode(days).alias("load_date"))
 
 
+def month_of(day: date) -> str:
+    """The month of a day as `yyyy-MM`."""
+    return day.isoformat()[:7]
+
+
 def month_start(month: str) -> date:
     """The first day of a month given as `yyyy-MM`. Raises `ValueError` for anything else."""
     return datetime.strptime(month, "%Y-%m").date()

@@ -15,6 +15,7 @@ from barmill.functions.dates import bar_minute, is_bar_time, minute_text, month_
 from barmill.functions.prices import pct_change_of_close
 from barmill.functions.reuse import built_once
 from barmill.operators.calendar import security_history
+from barmill.operators.ranking import first_per_group
 from barmill.schema import DAILY_FACT
 
 SECURITY_DAY = ["isin", "trade_date"]
@@ -103,10 +104,10 @@ def revise(fact: DataFrame, staged: DataFrame, changed_days: Collection[date | N
     return _to_fact(fact.where(~is_recomputed).select(*recomputed.columns).unionByName(recomputed))
 
 
-def compare_facts(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Every row of either fact with its new measures, `old_pct_change` and `change_type`.
+def fact_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows in which two facts differ, with their new measures, `old_pct_change` and `change_type`.
 
-    The type is `inserted`, `deleted`, `updated`, or null for a row that didn't change.
+    The type is `inserted`, `updated`, or `deleted` when a new winner spells the identifier differently.
     """
 
     def packed(fact: DataFrame, name: str) -> DataFrame:
@@ -124,10 +125,17 @@ def compare_facts(old: DataFrame, new: DataFrame) -> DataFrame:
         packed(old, "old")
         .join(packed(new, "new"), "key", "full")
         .select("key.*", "new.*", change_type.alias("change_type"), old_change.alias("old_pct_change"))
-        .select(*DAILY_FACT.names, "change_type", "old_pct_change")
+        .where(F.col("change_type").isNotNull())
     )
 
 
+def apply_changes(fact: DataFrame, changes: DataFrame) -> DataFrame:
+    """The fact after the inserts, updates and deletes of `fact_changes`."""
+    versions = fact.unionByName(changes, allowMissingColumns=True)
+    latest = first_per_group(versions, SECURITY_DAY, [F.asc_nulls_last("change_type")])
+    return latest.where(~F.col("change_type").eqNullSafe("deleted")).to(DAILY_FACT)
+
+
 def with_day_metrics(staged: DataFrame, metrics: Sequence[str] = tuple(DAY_METRICS)) -> DataFrame:
     """Give every staged bar the `metrics` of its security's day; nulls if it has no identifier or date."""
     days = with_previous_close(day_measures(staged)).select(*SECURITY_DAY, *metrics)

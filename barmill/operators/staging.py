@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barmill.functions.keys import bar_key, key_hash, key_part
+from barmill.functions.keys import bar_key, key_order, key_part
 from barmill.functions.prices import finite
 from barmill.functions.reuse import built_once
 from barmill.operators.ranking import first_per_group
@@ -38,7 +38,8 @@ def tie_break() -> list[Column]:
 def deduplicate(raw: DataFrame, prefer: Sequence[Column] = (), then: Sequence[str] = ()) -> DataFrame:
     """Keep one whole row per `bar_key`: the first by `prefer`, by `tie_break`, and by the columns in `then`."""
     # The key implies the date; naming the date lets a filter on it move below the shuffle to the scan.
-    return first_per_group(raw, ["bar_key", "trade_date"], [*prefer, *tie_break(), *map(F.asc_nulls_last, then)])
+    key, order = ["key_order", "bar_key", "trade_date"], [*prefer, *tie_break(), *map(F.asc_nulls_last, then)]
+    return first_per_group(raw.withColumn("key_order", key_order()), key, order).drop("key_order")
 
 
 def stage(raw: DataFrame) -> DataFrame:
@@ -50,9 +51,9 @@ def stage_delivered(bars: DataFrame) -> DataFrame:
     """The same rows as `stage(to_raw(bars))`, at less cost.
 
     Rows are grouped by the parts of the key, so that the SHA-1 isn't shuffled, and isn't computed at all
-    unless it is used. Leading with a 64-bit hash lets the sort settle nearly every comparison on its prefix.
+    unless it is used.
     """
-    parts = {"key_hash": key_hash(), "key_isin": key_part("isin"), "key_time": key_part("trade_time")}
+    parts = {"key_order": key_order(), "key_isin": key_part("isin"), "key_time": key_part("trade_time")}
     winners = first_per_group(bars.withColumns(_finite_prices() | parts), [*parts, "trade_date"], tie_break())
     return winners.withColumn("bar_key", bar_key()).to(STAGED_BARS)
 

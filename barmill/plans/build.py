@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barmill.frames import calendar_values, empty_frame, is_among
 from barmill.operators.cleaning import with_broken_rules
-from barmill.operators.daily import MEASURES, SECURITY_DAY, compare_facts, revise, summarize
+from barmill.operators.daily import MEASURES, SECURITY_DAY, apply_changes, fact_changes, revise, summarize
 from barmill.operators.staging import stage, without_identifier
 from barmill.plans.warehouse import Warehouse
 from barmill.schema import STAGED_BARS
@@ -85,14 +85,11 @@ def update_fact(warehouse: Warehouse, changed_days: Collection[date | None]) ->
 
     Only the months that hold a difference are rewritten.
     """
-    stored = warehouse.fact.read_or_empty()
-    compared = pin(compare_facts(stored, revise(stored, warehouse.staging.read(), changed_days)))
-    change_type = F.col("change_type")
-    changes = compared.where(change_type.isNotNull())
+    stored, staged = warehouse.fact.read_or_empty(), warehouse.staging.read_partitions({*changed_days, None})
+    changes = pin(fact_changes(stored, revise(stored, staged, changed_days)))
     months = calendar_values(changes, "trade_month")
     if months:
-        remaining = compared.where(is_among("trade_month", months) & ~change_type.eqNullSafe("deleted"))
-        warehouse.fact.replace_partitions(remaining, months)
+        warehouse.fact.replace_partitions(apply_changes(stored.where(is_among("trade_month", months)), changes), months)
     return changes.select(*SECURITY_DAY, "change_type", *MEASURES, "old_pct_change")
 
 

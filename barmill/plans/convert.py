@@ -1,14 +1,18 @@
-"""Convert a year of landing CSV files into the Parquet lake."""
+"""Fill the Parquet lake: from landing CSV files, or from an older lake of one object per file."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmill.defaults import DEFAULT_YEAR
+from barmill.functions.dates import folder_date
 from barmill.functions.statistics import total
+from barmill.functions.text import decode_uri, file_id
 from barmill.sources.lake import Lake
 from barmill.sources.landing import ACCEPTED, read_lines, screen
+from barmill.sources.layouts import read_pandas_layout
 from barmill.sources.ledger import utc_stamp
 
 
@@ -27,29 +31,47 @@ class Conversion:
     bad_lines: int
 
 
-def convert_year(
-    landing: str, lake: Lake, year: int = DEFAULT_YEAR, *, strict: bool = False, check_only: bool = False
+def convert_landing(
+    landing: str, lake: Lake, period: int | date = DEFAULT_YEAR, *, strict: bool = False, check_only: bool = False
 ) -> Conversion:
-    """Write the good lines of a year's day folders to the lake, and the bad ones to its reject table.
+    """Write the good lines of a year's, or a day's, folders to the lake, and the bad ones to its reject table.
 
     A day with an accepted file is replaced as a whole and other days are left alone, so the job can be
     run again after files are fixed or added. With `strict`, a bad line or header raises `BadDeliveryError`
     before anything is written. With `check_only`, only the reject table is written.
     """
-    delivery = screen(read_lines(lake.spark, landing, year))
+    delivery = screen(read_lines(lake.spark, landing, period))
     found = _tally(delivery.files)
     if strict and (found.bad_lines or found.files_with_bad_header):
         raise BadDeliveryError(
-            f"{landing} holds {found.bad_lines} bad lines and {found.files_with_bad_header} wrong headers for {year}"
+            f"{landing} holds {found.bad_lines} bad lines and {found.files_with_bad_header} wrong headers for {period}"
         )
     _replace_rejects(lake, delivery.rejected_lines, found.days)
     if not check_only:
         # Each split belongs to one day, so without a shuffle there are no more Parquet files than splits.
         lake.bars.replace_partitions(delivery.bars, found.days, rebalance=False)
-        _list_new_files(lake, delivery.files)
+        accepted = delivery.files.where(F.col("status").isin(*ACCEPTED))
+        _list_new_files(lake, accepted.withColumn("object_path", F.concat_ws("/", "folder", "file_name")))
     return found
 
 
+def import_pandas_lake(source: str, lake: Lake, *, nanosecond_dates: bool = True) -> None:
+    """Take over the objects at `<source>/<yyyy-MM-dd>/*.parquet`, replacing those days of the lake.
+
+    They must be in the layout of `barmill.sources.layouts.read_pandas_layout`.
+    """
+    path = F.col("object_path")
+    pattern = f"{source.rstrip('/')}/????-??-??/*.parquet"
+    bars = (
+        read_pandas_layout(lake.spark, pattern, nanosecond_dates=nanosecond_dates)
+        .withColumns({"load_date": folder_date(path), "file_id": file_id(path)})
+        .where(F.col("load_date").isNotNull())
+    )
+    lake.bars.replace_partitions(bars, rebalance=False)
+    files = bars.select("file_id", path).distinct()
+    _list_new_files(lake, files.withColumn("object_path", decode_uri(F.substring_index(path, "/", -2))))
+
+
 def _tally(files: DataFrame) -> Conversion:
     is_accepted = F.col("status").isin(*ACCEPTED)
     totals = files.agg(
@@ -72,7 +94,5 @@ def _replace_rejects(lake: Lake, rejected_lines: DataFrame, days: list[str]) ->
 
 def _list_new_files(lake: Lake, files: DataFrame) -> None:
     """Note when each file first reached the lake; that is how files that came after their load are found."""
-    entries = files.where(F.col("status").isin(*ACCEPTED)).select(
-        "file_id", F.concat_ws("/", "folder", "file_name").alias("object_path"), utc_stamp().alias("uploaded_at")
-    )
-    lake.files.append(entries.join(lake.files.read_or_empty(), "file_id", "left_anti"))
+    new_files = files.join(lake.files.read_or_empty(), "file_id", "left_anti")
+    lake.files.append(new_files.withColumn("uploaded_at", utc_stamp()))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType
 
-from barmill.operators.calendar import month_start
+from barmill.operators.calendar import month_of, month_start
 from barmill.schema import BOOLEAN, DAILY_FACT, DATE, LEDGER, LONG, RAW_BARS, STAGED_BARS, STRING, UTC_TIME, columns
 from barmill.sources.table import table_in
 from barmill.storage import scratch_path
@@ -38,7 +38,7 @@ class Warehouse:
 
     def fact_month(self, month: str) -> DataFrame:
         """The stored fact of one `yyyy-MM` month. Only that month's folder is scanned."""
-        return self.fact.read_partitions([month_start(month).isoformat()[:7]])
+        return self.fact.read_partitions([month_of(month_start(month))])
 
     def register_views(self) -> None:
         """Offer `raw_bars`, `staging_bars` and `daily_fact`, as stored now, to `spark.sql`."""

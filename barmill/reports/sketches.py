@@ -1,8 +1,8 @@
-"""Estimates from fixed-size sketches: one scan of the bars, and a shuffle that doesn't grow with them."""
+"""Estimates from fixed-size sketches: one scan of the bars, after which only sketches are shuffled."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
@@ -15,10 +15,12 @@ DAILY_SKETCHES = columns(trade_date=DATE, row_count=LONG, securities=BinaryType(
 
 # 2^14 HyperLogLog registers: a standard error of 0.8% for at most 16 kB per sketch.
 HLL_BITS = 14
-# Quantiles are off by at most one part in this many of a group's values.
-QUANTILE_ACCURACY = 5_000
+# The size of a KLL quantile sketch; ranks are off by less than 0.04% of a group's values 99 times in 100.
+KLL_SIZE = 8192
 # Counters of the frequent-items sketch; a count is off by less than 0.05% of the month's rows.
 TRACKED_SECURITIES = 6_000
+# A month's sketches, one from every task that scanned it, are first merged in this many places side by side.
+MERGE_LANES = 256
 
 
 def daily_sketches(bars: DataFrame) -> DataFrame:
@@ -50,28 +52,31 @@ def distinct_estimates(sketches: DataFrame) -> DataFrame:
     )
 
 
+def _in_monthly_lanes(bars: DataFrame) -> DataFrame:
+    lanes = {"month": F.trunc("trade_date", "month"), "lane": F.spark_partition_id() % MERGE_LANES}
+    return bars.where(F.col("trade_date").isNotNull()).withColumns(lanes)
+
+
 def bar_quantiles(bars: DataFrame, percentiles: Sequence[int] = (1, 25, 50, 75, 99)) -> DataFrame:
-    """Estimated percentiles of bar volume and start price per month and security type."""
+    """Estimated percentiles of bar volume and start price per month and security type; always real values."""
     measures = {"tradedvolume": F.col("tradedvolume").cast("double"), "startprice": finite(F.col("startprice"))}
-    summaries = [
-        F.struct(
-            F.lit(name).alias("measure_name"),
-            F.count(value).alias("value_count"),
-            F.percentile_approx(value, [p / 100 for p in percentiles], QUANTILE_ACCURACY).alias("estimates"),
-        )
-        for name, value in measures.items()
-    ]
-    group = ["trade_month", "securitytype", "measure_name"]
-    return (
-        bars.where(F.col("trade_date").isNotNull())
-        .groupBy(F.trunc("trade_date", "month").alias("month"), "securitytype")
-        .agg(F.array(*summaries).alias("summaries"))
-        .select(month_label(F.col("month")).alias("trade_month"), "securitytype", F.inline("summaries"))
-        .select(*group, "value_count", F.posexplode("estimates").alias("position", "estimate"))
-        .withColumn("percentile_no", F.get(F.lit(list(percentiles)), "position"))
-        .select(*group, "percentile_no", "value_count", "estimate")
+    lanes = _in_monthly_lanes(bars.select("trade_date", "securitytype", *measures))
+    merged = (
+        lanes.groupBy("month", "securitytype", "lane")
+        .agg(*[F.kll_sketch_agg_double(value, KLL_SIZE).alias(name) for name, value in measures.items()])
+        .unpivot(["month", "securitytype"], list(measures), "measure_name", "sketch")
+        .groupBy(month_label(F.col("month")).alias("trade_month"), "securitytype", "measure_name")
+        .agg(F.kll_merge_agg_double("sketch", KLL_SIZE).alias("sketch"))
+        .withColumn("value_count", F.kll_sketch_get_n_double("sketch"))
     )
 
+    def at(percentile: int) -> Column:
+        estimate = F.kll_sketch_get_quantile_double("sketch", F.lit(percentile / 100))
+        return F.struct(F.lit(percentile).alias("percentile_no"), "value_count", estimate.alias("estimate"))
+
+    estimates = F.inline(F.array(*map(at, percentiles)))
+    return merged.where(F.col("value_count") > 0).select("trade_month", "securitytype", "measure_name", estimates)
+
 
 def frequent_securities(bars: DataFrame, min_share: float = 0.005) -> DataFrame:
     """The securities with at least `min_share` of a month's rows, with estimated counts.
@@ -81,13 +86,17 @@ def frequent_securities(bars: DataFrame, min_share: float = 0.005) -> DataFrame:
     """
     cut = 0.75 * min_share
     most_listed = int(1 / cut) + 1
-    tracked = max(TRACKED_SECURITIES, 16 * most_listed)
-    leaders = F.call_function("approx_top_k", F.col("isin"), F.lit(2 * most_listed), F.lit(tracked))
+    tracked = F.lit(max(TRACKED_SECURITIES, 16 * most_listed))
+    lanes = _in_monthly_lanes(bars.select("isin", "trade_date").where(F.col("isin").isNotNull()))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("isin"), tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    leaders = F.call_function("approx_top_k_estimate", merged, F.lit(2 * most_listed))
     return (
-        bars.where(F.col("isin").isNotNull() & F.col("trade_date").isNotNull())
-        .groupBy(F.trunc("trade_date", "month").alias("month"))
-        .agg(F.count("*").alias("month_rows"), leaders.alias("leaders"))
-        .select("month", "month_rows", F.inline("leaders").alias("isin", "estimated_rows"))
+        lanes.groupBy("month", "lane")
+        .agg(F.count("*").alias("lane_rows"), sketch.alias("sketch"))
+        .groupBy(month_label(F.col("month")).alias("trade_month"))
+        .agg(F.sum("lane_rows").alias("month_rows"), leaders.alias("leaders"))
+        .select("trade_month", "month_rows", F.inline("leaders").alias("isin", "estimated_rows"))
         .where(F.col("estimated_rows") >= cut * F.col("month_rows"))
-        .select(month_label(F.col("month")).alias("trade_month"), "isin", "month_rows", "estimated_rows")
+        .select("trade_month", "isin", "month_rows", "estimated_rows")
     )

@@ -6,6 +6,7 @@ jobs apply the same rules.
 
 import re
 from dataclasses import dataclass
+from datetime import date
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +17,7 @@ from barmill.functions.csv_lines import is_good_line, is_usual_line, parse_good_
 from barmill.functions.dates import parse_date
 from barmill.functions.reuse import built_once
 from barmill.functions.statistics import total
-from barmill.functions.text import decode_uri, file_name, folder_name
+from barmill.functions.text import decode_uri, file_id, file_name, folder_name
 from barmill.operators.ranking import top_per_group
 from barmill.schema import BOOLEAN, CSV_HEADER, LAKE_BARS, LONG, REJECTED_LINES, STRING, columns
 from barmill.storage import matching_paths, pin
@@ -28,8 +29,9 @@ LINES = columns(path=STRING, file_size=LONG, in_first_split=BOOLEAN, line_text=S
 ACCEPTED = ("read", "no_rows")
 
 
-def _file_pattern(base: str, year: int | None) -> str:
-    return f"{base.rstrip('/')}/{'????' if year is None else f'{year:04}'}-??-??/*.csv"
+def _file_pattern(base: str, period: int | date | None) -> str:
+    folders = f"{period:04}-??-??" if isinstance(period, int) else period or "????-??-??"
+    return f"{base.rstrip('/')}/{folders}/*.csv"
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
@@ -41,9 +43,9 @@ def _with_origin(text: DataFrame) -> DataFrame:
     )
 
 
-def read_lines(spark: SparkSession, base: str, year: int | None = None) -> DataFrame:
-    """The lines of the `.csv` files directly in the day folders of one year, or of all years."""
-    pattern = _file_pattern(base, year)
+def read_lines(spark: SparkSession, base: str, period: int | date | None = None) -> DataFrame:
+    """The lines of the `.csv` files directly in the folders of one year, of one day, or of all days."""
+    pattern = _file_pattern(base, period)
     if not matching_paths(spark, pattern):
         return empty_frame(spark, LINES)
     return _with_origin(spark.read.text(pattern))
@@ -110,17 +112,12 @@ def screen(lines: DataFrame) -> Delivery:
     )
     refused_files = broadcast_if_small(files.where(~is_accepted).select("path"), refused_count)
     bars = parse_good_lines(lines.join(refused_files, "path", "left_anti").where(is_good_line())).withColumns(
-        {"load_date": folder_name(path).try_cast("date"), "file_id": _file_id()}
+        {"load_date": folder_name(path).try_cast("date"), "file_id": file_id(path)}
     )
     listed = files.select("file_id", "folder", "file_name", "status", "data_lines", "good_lines")
     return Delivery(listed, bars.to(LAKE_BARS), rejected_lines.to(REJECTED_LINES))
 
 
-def _file_id() -> Column:
-    """A hash of folder and file name, which stays the same if the landing area moves."""
-    return F.xxhash64(F.substring_index("path", "/", -2))
-
-
 def _inspect(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     findings = pin(_unusual_lines(lines))
     return findings, pin(_judge_files(findings))
@@ -159,7 +156,7 @@ def _judge_files(findings: DataFrame) -> DataFrame:
         (F.sum(F.col("bytes") + occurrences) - 1 > F.max("file_size")).alias("was_read_twice"),
     )
     described = {
-        "file_id": _file_id(),
+        "file_id": file_id(path),
         "folder": decode_uri(folder_name(path)),
         "file_name": decode_uri(file_name(path)),
         # A file that starts with a usual bar has no header.

@@ -57,8 +57,12 @@ def scratch_root(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared scratch folder that nothing has used before."""
-    return f"{scratch_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    """Make a new, empty folder in the shared scratch folder. It is removed when the application ends."""
+    path = f"{scratch_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    filesystem, location = _locate(spark, path)
+    filesystem.mkdirs(location)
+    filesystem.deleteOnExit(location)
+    return path
 
 
 def pin(rows: DataFrame) -> DataFrame:

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from barmill.frames import calendar_values, is_among
 from barmill.functions.dates import is_stamped, month_label
 from barmill.functions.prices import is_price, relative_change
+from barmill.operators.calendar import month_of
 from barmill.schema import DATE, DOUBLE, LONG, STRING, columns
-from barmill.storage import pin
 from barmill.streaming.job import StreamJob, append_new_keys
 
 BOARD = columns(
     isin=STRING, currency=STRING, last_date=DATE, last_time=STRING, last_price=DOUBLE, day_high=DOUBLE, day_low=DOUBLE
 )
+PREVIOUS_CLOSES = columns(isin=STRING, trade_date=DATE, previous_close=DOUBLE, month=STRING)
 ALERT_KEY = columns(isin=STRING, trade_date=DATE, trade_time=STRING, direction=STRING)
 ALERTS = columns(ALERT_KEY, previous_close=DOUBLE, month=STRING, batch_id=LONG)
 
@@ -61,14 +62,15 @@ class PriceBoard(StreamJob):
 class PriceAlerts(StreamJob):
     """Alert once per security, minute and direction when a bar is over `threshold` off the previous close.
 
-    `candles` are daily candles, which give the previous closes; they are fixed when the job is made.
+    `candles` are daily candles, which give the previous closes; those are stored when the job is made.
     """
 
     name = "price_alerts"
 
     def __init__(self, spark: SparkSession, root: str, candles: DataFrame, threshold: float = 0.05):
         super().__init__(spark, root)
-        self.closes = pin(candles.select("isin", "trade_date", "previous_close").dropna())
+        self.closes = self.table("previous_closes", PREVIOUS_CLOSES, "month")
+        self.closes.replace(candles.dropna(subset="previous_close").withColumn("month", month_label(F.col("trade_date"))))
         self.threshold = threshold
         self.alerts = self.table("alerts", ALERTS, "month", "batch_id")
 
@@ -78,6 +80,8 @@ class PriceAlerts(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         days = calendar_values(batch, "trade_date")
+        months = set(map(month_of, days))
+        closes = self.closes.read_partitions(months).where(is_among("trade_date", days))
         # Only a minute's extremes can alert. Reducing to them first takes the skew out of the join.
         minutes = batch.groupBy("isin", "trade_date", "trade_time").agg(
             F.max("endprice").alias("high"), F.min("endprice").alias("low")
@@ -88,12 +92,11 @@ class PriceAlerts(StreamJob):
             F.when(relative_change(F.col("low"), close) < -self.threshold, "down"),
         )
         alerts = (
-            minutes.join(self.closes.where(is_among("trade_date", days)), ["isin", "trade_date"])
+            minutes.join(closes, ["isin", "trade_date"])
             .withColumn("direction", F.explode(directions))
             .where(F.col("direction").isNotNull())
-            .withColumn("month", month_label(F.col("trade_date")))
         )
-        append_new_keys(self.alerts, alerts, ALERT_KEY.names, {day.isoformat()[:7] for day in days}, batch_id)
+        append_new_keys(self.alerts, alerts, ALERT_KEY.names, months, batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read_or_empty().drop("month", "batch_id")

@@ -27,6 +27,8 @@ def test_from_landing_files_to_reports(spark, tmp_path, barmill):
 
     assert "unique_securities" in barmill("dashboard", "--month", "2022-02")
     assert "|260 " in barmill("sql", "SELECT sum(traded_volume) FROM daily_fact")
+    assert "|inserted    |4 " in barmill("correct", "--date", "2022-02-28")
+    assert "broken_rules" in barmill("validate")
     assert "|121.0 " in barmill("query", "daily_ohlcv")
     barmill("stream", "price_board", "--output", f"{tmp_path}/board")
     assert rows(spark.read.parquet(f"{tmp_path}/board"), "last_price") == [(10,), (41,), (95,)]
@@ -34,7 +36,8 @@ def test_from_landing_files_to_reports(spark, tmp_path, barmill):
 
 def test_a_blocked_load_fails_until_its_day_is_rolled_back(tmp_path, barmill):
     write_csv(tmp_path / "in/2022-04-22/a.csv", [WORKED_LINES[0][12:]])
-    barmill("convert", "--landing", f"{tmp_path}/in")
+    write_csv(tmp_path / "in/2022-04-25/a.csv", WORKED_LINES)
+    assert "Accepted 1 bars" in barmill("convert", "--landing", f"{tmp_path}/in", "--date", "2022-04-22")
     assert "1 staged bars have no isin" in barmill("load", exits=1)
     assert "2022-04-22 withdrawn" in barmill("roll-back")
     barmill("build")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from barmill.plans.convert import BadDeliveryError, Conversion, convert_year
+from barmill.plans.convert import BadDeliveryError, Conversion, convert_landing
 from barmill.schema import CSV_HEADER
 from barmill.sources.lake import Lake
 from barmill.sources.landing import read_lines, screen
@@ -31,7 +31,7 @@ def test_only_the_years_dated_csv_files_with_the_standard_header_are_read(landin
     for ignored in ["2021-12-31/a.csv", "2022-02-30/a.csv", "2022-03-01/old/a.csv", "2022-03-01/a.CSV", "in/a.csv"]:
         write_csv(landing / ignored, [OTHER, BAD])
 
-    assert convert_year(str(landing), lake) == Conversion(["2022-03-01", "2022-03-02"], 2, 1, 2, 4)
+    assert convert_landing(str(landing), lake) == Conversion(["2022-03-01", "2022-03-02"], 2, 1, 2, 4)
     assert rows(lake.bars.read(), "load_date", "trade_time", "startprice") == [(day("03-01"), "16:29:00", 102)] * 2
     assert rows(lake.rejected_lines.read(), "file_name", "line_text", "reason", "occurrences") == [
         ("a (1)+.csv", " ", "field_count", 1),
@@ -45,12 +45,12 @@ def test_a_rerun_replaces_its_days_and_leaves_the_others(tmp_path, landing, lake
     write_csv(landing / "2022-03-01/a.csv", [GOOD, BAD])
     write_csv(landing / "2022-03-02/a.csv", [GOOD, BAD])
     write_csv(landing / "2022-04-01/a.csv", [GOOD, BAD])
-    convert_year(str(landing), lake)
+    convert_landing(str(landing), lake)
     untouched, listing = data_files(f"{lake.bars.path}/load_date=2022-03-02"), rows(lake.files.read())
 
     write_csv(tmp_path / "resent/2022-03-01/a.csv", [OTHER])
     write_csv(tmp_path / "resent/2022-04-01/a.csv", [])
-    convert_year(f"{tmp_path}/resent", lake)
+    convert_landing(f"{tmp_path}/resent", lake)
     assert rows(lake.bars.read(), "load_date", "startprice") == [(day("03-01"), 100), (day("03-02"), 102)]
     assert rows(lake.rejected_lines.read(), "folder") == [("2022-03-02",)]
     assert data_files(f"{lake.bars.path}/load_date=2022-03-02") == untouched
@@ -61,20 +61,20 @@ def test_a_rerun_replaces_its_days_and_leaves_the_others(tmp_path, landing, lake
 def test_strict_mode_fails_before_writing(landing, lake, lines, header):
     write_csv(landing / "2022-03-01/a.csv", lines, header)
     with pytest.raises(BadDeliveryError):
-        convert_year(str(landing), lake, strict=True)
+        convert_landing(str(landing), lake, strict=True)
     assert not lake.bars.exists()
     assert not lake.rejected_lines.exists()
 
 
 def test_a_check_writes_the_rejects_but_no_bars(landing, lake):
     write_csv(landing / "2021-03-01/a.csv", [GOOD, BAD])
-    convert_year(str(landing), lake, 2021, check_only=True)
+    convert_landing(str(landing), lake, 2021, check_only=True)
     assert rows(lake.rejected_lines.read(), "reason") == [("Time",)]
     assert not lake.bars.exists()
 
 
 def test_a_year_without_files_gives_an_empty_lake(landing, lake):
-    assert convert_year(str(landing), lake) == Conversion([], 0, 0, 0, 0)
+    assert convert_landing(str(landing), lake) == Conversion([], 0, 0, 0, 0)
     assert lake.bars.read().isEmpty()
 
 

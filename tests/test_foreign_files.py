@@ -10,9 +10,10 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from barmill.frames import local_frame
+from barmill.plans.convert import import_pandas_lake
 from barmill.plans.queries import load_timestamp
 from barmill.schema import BAR, CSV_NAMES, LONG, STRING, columns
-from barmill.sources.layouts import MissingColumnError, conform, read_layouts, read_pandas_layout
+from barmill.sources.layouts import MissingColumnError, conform, read_layouts
 from barmill.sources.ledger import read_ledger_csv, stamp_days
 from barmill.sources.manifests import parse_manifests, read_manifest_files, requested_days
 from barmill.sources.objects import SkippedObjectsError, scan_objects
@@ -45,10 +46,14 @@ def test_every_layout_reads_back_as_the_same_bars(spark, tmp_path):
 
 
 @pytest.mark.parametrize("unit", ["ns", "us"])
-def test_datetime_and_time_of_day_columns_can_be_read(spark, tmp_path, unit):
+def test_a_lake_with_datetime_and_time_of_day_columns_can_be_taken_over(spark, tmp_path, unit):
     dates, times = pa.array([datetime(2022, 3, 13), None], pa.timestamp(unit)), pa.array([time(2, 30), None])
-    pq.write_table(stored_as(Date=dates, Time=times), tmp_path / "a.parquet")
-    assert_same_rows(read_pandas_layout(spark, str(tmp_path), nanosecond_dates=unit == "ns").drop("object_path"), BARS)
+    (tmp_path / "old/2022-03-14").mkdir(parents=True)
+    pq.write_table(stored_as(Date=dates, Time=times), tmp_path / "old/2022-03-14/a (1).parquet")
+    lake = Lake(spark, str(tmp_path))
+    import_pandas_lake(f"{tmp_path}/old", lake, nanosecond_dates=unit == "ns")
+    assert_same_rows(lake.bars.read_partitions([day("03-14")]).select(*BAR.names), BARS)
+    assert rows(lake.files.read(), "object_path") == [("2022-03-14/a (1).parquet",)]
 
 
 def test_a_missing_column_or_an_unfit_value_fails(spark):

@@ -99,13 +99,13 @@ def similarity_loss(found, returns: pd.DataFrame) -> float:
     return np.sort(exact)[:, -count:].mean() - peers.similarity.mean()
 
 
-def test_securities_that_fit_one_block_are_searched_exactly(spark, data_dir, folder_returns):
+def test_a_small_market_is_searched_exactly(spark, data_dir, folder_returns):
     assert similarity_loss(queries.similar_securities(spark, data_dir), folder_returns) < 1e-9
 
 
 def test_with_few_securities_the_index_still_returns_all_others(spark, awkward_returns):
     few = awkward_returns.iloc[:9]
-    assert similarity_loss(similarity.similar_peers(as_candles(spark, few), block_size=2), few) < 1e-9
+    assert similarity_loss(similarity.similar_peers(as_candles(spark, few), block_size=1), few) < 1e-9
 
 
 @pytest.mark.parametrize(("sector_strength", "most_cells"), [(3.0, 2), (0.0, 30)], ids=["sectors", "noise"])
