@@ -24,7 +24,7 @@ def behaviour_and_types(clean: DataFrame) -> DataFrame:
     The features come from prices, volumes, dates and times only.
     """
     days = pin(_typed_days(clean))
-    votes = days.where(F.col("securitytype").isNotNull()).groupBy("isin", "securitytype").agg(F.sum("bars").alias("bars"))
+    votes = days.dropna(subset="securitytype").groupBy("isin", "securitytype").agg(F.sum("bars").alias("bars"))
     known = first_per_group(votes, ["isin"], [F.desc("bars"), "securitytype"])
     return _behaviour(days).join(known.select("isin", F.col("securitytype").alias("known_type")), "isin", "left")
 

@@ -54,10 +54,8 @@ def _fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             is_allowed = (nearby.min(axis=0) >= 0) & (nearby.sum(axis=0) <= MAX_PERSISTENCE)
             best, likelihood, next_variance = _best_of(returns, variance, np.where(is_allowed, nearby, best))
         alpha, beta = best[:, :, 0]
-        yield pa.record_batch(
-            [returns.isins, returns.lengths.astype(np.int64), variance, alpha, beta, likelihood, np.sqrt(next_variance)],
-            FITS.names,
-        )
+        figures = [returns.lengths.astype(np.int64), variance, alpha, beta, likelihood, np.sqrt(next_variance)]
+        yield pa.record_batch([returns.isins, *figures], FITS.names)
 
 
 def _best_of(returns: Histories, long_run: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -52,9 +52,8 @@ def best_matches(seekers: DataFrame, candidates: DataFrame, scorer: Scorer, coun
         return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
 
     def tiled(side: DataFrame, is_seeker: bool, row: Column, column: Column) -> DataFrame:
-        return side.select(
-            "cell", row.alias("row"), column.alias("column"), F.lit(is_seeker).alias("is_seeker"), "isin", "days", "values"
-        )
+        history = ["isin", "days", "values", F.lit(is_seeker).alias("is_seeker")]
+        return side.select("cell", row.alias("row"), column.alias("column"), *history)
 
     def match_tile(tile: pa.Table) -> pa.Table:
         return _best_in_tile(tile, scorer, count)

@@ -25,7 +25,8 @@ Product = Callable[[np.ndarray], np.ndarray]
 
 def _varied_returns(candles: DataFrame, min_returns: int) -> DataFrame:
     value, security = F.col("usable_return"), Window.partitionBy("isin")
-    qualifies = (F.count(value).over(security) >= min_returns) & (F.min(value).over(security) < F.max(value).over(security))
+    is_varied = F.min(value).over(security) < F.max(value).over(security)
+    qualifies = is_varied & (F.count(value).over(security) >= min_returns)
     return candles.withColumn("qualifies", qualifies).where("qualifies")
 
 
@@ -63,7 +64,9 @@ def gram_product(histories: DataFrame, calendar: np.ndarray, dense_days: int = D
     return partial(np.matmul, on_cluster(np.eye(len(calendar))))
 
 
-def _partial_product(calendar: np.ndarray, vectors: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _partial_product(
+    calendar: np.ndarray, vectors: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     product = np.zeros(vectors.shape)
     for batch in batches:
         rows = Histories.of(batch).on_calendar(calendar)

@@ -121,7 +121,9 @@ def _send_home(index: CellIndex, batches: Iterator[pa.RecordBatch]) -> Iterator[
         yield batch.append_column("cell", pa.array(index.cells_by_nearness(Histories.of(batch))[:, 0]))
 
 
-def _send_searching(index: CellIndex, width: int, count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _send_searching(
+    index: CellIndex, width: int, count: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Send each profile to its `width` nearest cells, and to more until those hold `count` other securities."""
     for batch in batches:
         cells = index.cells_by_nearness(Histories.of(batch))

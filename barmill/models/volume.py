@@ -44,8 +44,11 @@ def expected_volumes(candles: DataFrame, dense_days: int = DENSE_GRAM_DAYS) -> D
         local_frame(candles.sparkSession, _day_effects(traded, dense_days), columns(trade_date=DATE, day_effect=DOUBLE))
     )
     expected = F.exp(F.avg(log_volume - F.col("day_effect")).over(security) + F.col("day_effect"))
-    fitted = traded.join(effects, "trade_date").select("isin", "trade_date", "volume", expected.alias("expected_volume"))
-    return fitted.withColumn("volume_ratio", F.col("volume") / F.col("expected_volume"))
+    return (
+        traded.join(effects, "trade_date")
+        .select("isin", "trade_date", "volume", expected.alias("expected_volume"))
+        .withColumn("volume_ratio", F.col("volume") / F.col("expected_volume"))
+    )
 
 
 def _day_effects(traded: DataFrame, dense_days: int) -> list[tuple[date, float]]:
@@ -109,6 +112,5 @@ def volume_forecasts(candles: DataFrame, forecast_from: date = FORECAST_FROM) ->
     scatter = past.covariance * past.count
     weights = np.linalg.solve(scatter[:-1, :-1] + RIDGE_ROWS * np.eye(len(features)), scatter[:-1, -1])
     correction = weighted_sum(list(features), weights, past.mean[-1] - weights @ past.mean[:-1])
-    return examples.where(~is_past).select(
-        "isin", "trade_date", "actual_log_volume", "naive_log_volume", (F.col("level") + correction).alias("predicted_log_volume")
-    )
+    predicted = (F.col("level") + correction).alias("predicted_log_volume")
+    return examples.where(~is_past).select("isin", "trade_date", "actual_log_volume", "naive_log_volume", predicted)

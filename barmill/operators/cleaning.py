@@ -39,6 +39,7 @@ def keep_clean(staged: DataFrame) -> DataFrame:
 
 
 def with_broken_rules(staged: DataFrame) -> DataFrame:
-    """Add `broken_rules`, the names of the rules that each bar breaks; empty for a clean bar."""
-    names = [F.when(~is_met, name) for name, is_met in rules().items()]
-    return staged.withColumn("broken_rules", F.array_compact(F.array(*names)))
+    """Add `broken_rules`, the names of the rules that each bar breaks; null for a clean bar."""
+    # Unlike `array_compact`, `array_remove` lets the whole projection stay in generated code.
+    names = F.array_remove(F.array(*[F.when(is_met, "").otherwise(name) for name, is_met in rules().items()]), "")
+    return staged.withColumn("broken_rules", F.when(~is_clean(), names))

@@ -24,6 +24,12 @@ MEASURES = [*DAY_PRICES, "pct_change_closing_price", "traded_volume"]
 DAY_METRICS = [*DAY_PRICES, "prev_closing_price", "traded_volume"]
 
 
+@built_once
+def is_identified() -> Column:
+    """Whether a row has both an identifier and a date."""
+    return F.col("isin").isNotNull() & F.col("trade_date").isNotNull()
+
+
 def day_measures(staged: DataFrame) -> DataFrame:
     """Open, close, lowest and highest start price and the volume of each security's day.
 
@@ -87,8 +93,7 @@ def _to_fact(days: DataFrame) -> DataFrame:
 def _fact_columns() -> list[Column]:
     measures = {name: F.col(name) for name in MEASURES}
     measures["pct_change_closing_price"] = pct_change_of_close(F.col("closing_price"), F.col("prev_closing_price"))
-    is_identified = F.col("isin").isNotNull() & F.col("trade_date").isNotNull()
-    blanked = [F.when(is_identified, measure).alias(name) for name, measure in measures.items()]
+    blanked = [F.when(is_identified(), measure).alias(name) for name, measure in measures.items()]
     return [*blanked, month_label(F.col("trade_date")).alias("trade_month")]
 
 
@@ -138,5 +143,9 @@ def apply_changes(fact: DataFrame, changes: DataFrame) -> DataFrame:
 
 def with_day_metrics(staged: DataFrame, metrics: Sequence[str] = tuple(DAY_METRICS)) -> DataFrame:
     """Give every staged bar the `metrics` of its security's day; nulls if it has no identifier or date."""
-    days = with_previous_close(day_measures(staged)).select(*SECURITY_DAY, *metrics)
-    return staged.join(days, SECURITY_DAY, "left").select(*staged.columns, *metrics)
+    # Both sides read this one shuffle. Matching nulls too keeps Spark from filtering only one of them before it.
+    day = F.struct(*SECURITY_DAY)
+    bars = staged.repartition(day)
+    days = with_previous_close(day_measures(bars)).select(day.alias("day"), *metrics)
+    blanked = [F.when(is_identified(), F.col(name)).alias(name) for name in metrics]
+    return bars.join(days, day == F.col("day"), "left").select(*staged.columns, *blanked)

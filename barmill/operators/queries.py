@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barmill.dataset import Dataset
 from barmill.defaults import DEFAULT_MONTH
-from barmill.functions.keys import KEY_PARTS, key_text
+from barmill.functions.keys import KEY_PARTS, bar_key, key_text
 from barmill.operators import daily, staging
 from barmill.operators.calendar import traded_in
 from barmill.operators.daily import SECURITY_DAY
@@ -26,8 +26,9 @@ def analysis_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bars_with_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged bar with its day's open, close, lowest and highest price, previous close and volume."""
-    bars = Dataset(spark, data_dir).staged().select("bar_key", *KEY_PARTS, "startprice", "tradedvolume")
-    return daily.with_day_metrics(bars)
+    bars = Dataset(spark, data_dir).staged().select(*KEY_PARTS, "startprice", "tradedvolume")
+    # The key would double the size of the join's shuffle, so it is computed afterwards.
+    return daily.with_day_metrics(bars).select(bar_key().alias("bar_key"), "*")
 
 
 def bars_with_open_close(spark: SparkSession, data_dir: str) -> DataFrame:

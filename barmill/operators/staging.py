@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from barmill.functions.keys import bar_key, key_order, key_part
 from barmill.functions.prices import finite
 from barmill.functions.reuse import built_once
-from barmill.operators.ranking import first_per_group
+from barmill.operators.ranking import first_per_group, top_per_group
 from barmill.schema import PRICES, STAGED_BARS
 
 ANALYSIS_COLUMNS = ("isin", "trade_date", "trade_time", *PRICES, "tradedvolume")
 
+# The key implies the date; naming the date lets a filter on it move below the shuffle to the scan.
+KEY_GROUP = ("key_order", "bar_key", "trade_date")
+
 
 @built_once
 def _finite_prices() -> dict[str, Column]:
@@ -35,11 +38,14 @@ def tie_break() -> list[Column]:
     return [F.asc_nulls_last(name) for name in ("startprice", *others)]
 
 
-def deduplicate(raw: DataFrame, prefer: Sequence[Column] = (), then: Sequence[str] = ()) -> DataFrame:
-    """Keep one whole row per `bar_key`: the first by `prefer`, by `tie_break`, and by the columns in `then`."""
-    # The key implies the date; naming the date lets a filter on it move below the shuffle to the scan.
-    key, order = ["key_order", "bar_key", "trade_date"], [*prefer, *tie_break(), *map(F.asc_nulls_last, then)]
-    return first_per_group(raw.withColumn("key_order", key_order()), key, order).drop("key_order")
+def best_per_key(raw: DataFrame, order: Sequence[Column], count: int = 1) -> DataFrame:
+    """The first `count` rows of each `bar_key`, with the columns of `KEY_GROUP`, by which they are partitioned."""
+    return top_per_group(raw.withColumn("key_order", key_order()), KEY_GROUP, order, count).drop("place")
+
+
+def deduplicate(raw: DataFrame, then: Sequence[str] = ()) -> DataFrame:
+    """Keep one whole row per `bar_key`: the first by `tie_break`, and after that by the columns in `then`."""
+    return best_per_key(raw, [*tie_break(), *map(F.asc_nulls_last, then)]).drop("key_order")
 
 
 def stage(raw: DataFrame) -> DataFrame:

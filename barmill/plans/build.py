@@ -95,7 +95,7 @@ def update_fact(warehouse: Warehouse, changed_days: Collection[date | None]) ->
 
 def validate(warehouse: Warehouse, staged: DataFrame) -> None:
     """Store the clean bars and, apart from them, the refused ones with the rules they break, in one pass."""
-    judged = with_broken_rules(staged).withColumn("quarantined", F.size("broken_rules") > 0)
+    judged = with_broken_rules(staged).withColumn("quarantined", F.col("broken_rules").isNotNull())
     warehouse.validated.replace(judged, rebalance=False)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barmill.frames import broadcast_if_small, calendar_values
-from barmill.operators.staging import deduplicate, stage, tie_break, to_raw
+from barmill.operators.staging import KEY_GROUP, best_per_key, stage, tie_break, to_raw
 from barmill.plans.build import update_fact
 from barmill.plans.warehouse import Warehouse
 from barmill.schema import STAGED_BARS
@@ -35,17 +35,19 @@ def merge_corrections(warehouse: Warehouse, bars: DataFrame, files: DataFrame) -
     merge_id = uuid.uuid4().hex
     newest_first = [F.desc_nulls_last("uploaded_at"), F.desc("file_id"), F.desc("load_date")]
     uploads = broadcast_if_small(files.select("file_id", "uploaded_at"), files.count())
-    incoming = deduplicate(to_raw(bars).drop("numberoftrades").join(uploads, "file_id", "left"), newest_first)
+    incoming = to_raw(bars).drop("numberoftrades").join(uploads, "file_id", "left")
     stored = warehouse.current.read_partitions(calendar_values(bars, "trade_date"))
 
-    # A key now has at most two rows. If they are equal the stored one, which has a merge_id, stays.
-    rivals = Window.partitionBy("bar_key", "trade_date").orderBy(
-        *newest_first, *tie_break(), F.asc_nulls_last("merge_id")
+    # A key's first two rows in this order include the stored one, which has a merge_id, and the best incoming
+    # one. All others are dropped before the shuffle. Of two equal rows the stored one stays.
+    stored_first = F.asc_nulls_last("merge_id")
+    versions = stored.unionByName(incoming, allowMissingColumns=True)
+    finalists = best_per_key(versions, [stored_first, *newest_first, *tie_break()], 2)
+    rivals = Window.partitionBy(*KEY_GROUP).orderBy(*newest_first, *tie_break(), stored_first)
+    ranked = finalists.withColumns(
+        {"place": F.row_number().over(rivals), "displaced_merge": F.lead("merge_id").over(rivals)}
     )
-    ranked = stored.unionByName(incoming, allowMissingColumns=True).withColumns(
-        {"place": F.row_number().over(rivals), "has_rival": F.lead(F.lit(True), 1, False).over(rivals)}
-    )
-    action = F.when(F.col("has_rival"), "updated").otherwise("inserted")
+    action = F.when(F.col("displaced_merge").isNotNull(), "updated").otherwise("inserted")
     winners = ranked.where(F.col("place") == 1).withColumns(
         {"merge_id": F.coalesce("merge_id", F.lit(merge_id)), "merge_action": F.coalesce("merge_action", action)}
     )

@@ -1,13 +1,13 @@
 """Exact profiles of a table's columns. Values are counted in each task before anything is shuffled."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from barmill.frames import local_frame
-from barmill.functions.statistics import total
 from barmill.operators.ranking import with_running_totals
 from barmill.schema import DOUBLE, INT, STRING, columns
 
@@ -31,26 +31,23 @@ def null_counts(table: DataFrame) -> DataFrame:
 def describe_columns(table: DataFrame) -> DataFrame:
     """Each column's position and type, and its exact numbers of rows, missing values and distinct values.
 
-    Cells are stacked into one slot per type, which keeps the rows narrow without converting values to text.
+    Each column is counted on its own. Parquet is still read only once in all, column by column, and that is
+    cheaper than several distinct counts in one aggregate, which would copy every row once per column.
     """
     fields = list(enumerate(table.schema, start=1))
-    kinds = list(dict.fromkeys(field.dataType for _, field in fields))
-    slots = [f"slot_{number}" for number in range(len(kinds))]
-    cells = [
-        cell
+    values = [
+        table.groupBy(_value(field).alias("value"))
+        .count()
+        .selectExpr(f"{number} AS column_no", "value IS NOT NULL AS is_present", "count")
         for number, field in fields
-        for cell in (F.lit(number), *[_value(field) if kind == field.dataType else F.lit(None) for kind in kinds])
     ]
-    values = table.select(F.stack(F.lit(len(fields)), *cells).alias("column_no", *slots))
-    is_present = F.coalesce(*[F.when(F.col(slot).isNotNull(), True) for slot in slots], F.lit(False))
     counts = (
-        values.groupBy("column_no", *slots)
-        .count()
+        reduce(DataFrame.union, values)
         .groupBy("column_no")
         .agg(
             F.sum("count").alias("row_count"),
-            total(F.when(~is_present, F.col("count"))).alias("null_count"),
-            F.count_if(is_present).alias("distinct_count"),
+            F.sum(F.when(~F.col("is_present"), F.col("count"))).alias("null_count"),
+            F.count_if("is_present").alias("distinct_count"),
         )
     )
     declared = local_frame(

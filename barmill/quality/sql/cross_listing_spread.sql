@@ -1,7 +1,8 @@
 WITH quotes AS (
     SELECT upper(isin) AS isin, upper(currency) AS currency, trade_date, trade_time, securityid, min(endprice) AS price
     FROM lake_bars
-    WHERE COLUMNS('^(isin|currency|securityid|trade_date|trade_time)$') IS NOT NULL AND isfinite(endprice) AND endprice > 0
+    WHERE COLUMNS('^(isin|currency|securityid|trade_date|trade_time)$') IS NOT NULL
+        AND isfinite(endprice) AND endprice > 0
     GROUP BY ALL
 ),
 shared AS (

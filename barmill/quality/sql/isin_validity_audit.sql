@@ -1,7 +1,8 @@
 WITH spellings AS (
     SELECT
         isin,
-        nullif(translate(trim(isin, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'), '') AS normal_isin,
+        nullif(translate(trim(isin, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'), '')
+            AS normal_isin,
         count(*) AS row_count
     FROM lake_bars
     GROUP BY isin
@@ -20,7 +21,7 @@ SELECT
         WHEN normal_isin IS NULL THEN 'missing'
         WHEN NOT regexp_full_match(normal_isin, '[A-Z]{2}[A-Z0-9]{9}[0-9]') THEN 'malformed'
         WHEN list_sum([
-            CASE WHEN i % 2 = 1 THEN ascii(digits[i]) - 48 ELSE [0, 2, 4, 6, 8, 1, 3, 5, 7, 9][ascii(digits[i]) - 47] END
+            if(i % 2 = 1, ascii(digits[i]) - 48, [0, 2, 4, 6, 8, 1, 3, 5, 7, 9][ascii(digits[i]) - 47])
             FOR i IN range(1, length(digits) + 1)
         ]) % 10 <> 0 THEN 'bad_check_digit'
         WHEN isin <> normal_isin THEN 'variant'

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from barmill.functions.dates import month_label
 from barmill.functions.statistics import pearson, steady_mean
+from barmill.operators.daily import is_identified
 from barmill.operators.ranking import value_ranks
 from barmill.storage import pin
 
@@ -15,17 +16,13 @@ MEASURE_PAIRS = {"volume_vs_close": ("traded_volume", "closing_price"), "min_vs_
 RANK_PLACES = 7
 
 
-def _identified(fact: DataFrame) -> DataFrame:
-    return fact.where(F.col("isin").isNotNull() & F.col("trade_date").isNotNull())
-
-
 def scatter_points(fact: DataFrame) -> DataFrame:
     """Each security's monthly means `x` and `y` for each `measure_pair`."""
     points = [
         F.struct(F.lit(pair).alias("measure_pair"), steady_mean(x).alias("x"), steady_mean(y).alias("y"))
         for pair, (x, y) in MEASURE_PAIRS.items()
     ]
-    means = _identified(fact).groupBy("trade_month", "isin").agg(F.array(*points).alias("points"))
+    means = fact.where(is_identified()).groupBy("trade_month", "isin").agg(F.array(*points).alias("points"))
     return means.select("trade_month", "isin", F.inline("points"))
 
 
@@ -46,7 +43,7 @@ def tiles(fact_month: DataFrame, month: str) -> DataFrame:
 
     figures = [figure("unique_securities", F.count("*") / len(MEASURE_PAIRS))]
     figures += [figure(f"{pair}_r", pearson(of_pair(pair, "x"), of_pair(pair, "y"))) for pair in MEASURE_PAIRS]
-    trend = _identified(fact_month).groupBy("trade_date").agg(F.avg("pct_change_closing_price").alias("y"))
+    trend = fact_month.where(is_identified()).groupBy("trade_date").agg(F.avg("pct_change_closing_price").alias("y"))
     return (
         points.agg(F.array(*figures).alias("figures"))
         .select(F.inline("figures"))
@@ -81,7 +78,7 @@ def measure_correlations(fact: DataFrame) -> DataFrame:
 def security_turnover(fact: DataFrame) -> DataFrame:
     """The securities traded in each month: how many are new, have entered, or have dropped out."""
     month, history = F.col("month"), Window.partitionBy("isin").orderBy("month")
-    traded = _identified(fact).select("isin", F.trunc("trade_date", "month").alias("month")).distinct()
+    traded = fact.where(is_identified()).select("isin", F.trunc("trade_date", "month").alias("month")).distinct()
     counts = (
         traded.withColumn("last_traded", F.lag("month").over(history))
         .groupBy("month")

@@ -22,7 +22,8 @@ def lineages(bars: DataFrame) -> DataFrame:
     # Linking to a listing's least identifier takes one edge per identifier instead of one per pair.
     least = listed.groupBy("securityid").agg(F.min("isin").alias("least_isin"))
     roots = connected_components(listed.join(least, "securityid").select("isin", "least_isin"))
-    members = listed.join(roots.toDF("isin", "root"), "isin", "left").withColumn("lineage_isin", F.coalesce("root", "isin"))
+    rooted = listed.join(roots.withColumnRenamed("node", "isin"), "isin", "left")
+    members = rooted.withColumn("lineage_isin", F.coalesce("root", "isin"))
 
     latest_first = F.struct(F.col("last_date").isNull(), -F.unix_date("last_date"), "isin")
     summaries = members.groupBy("lineage_isin").agg(

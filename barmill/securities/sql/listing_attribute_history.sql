@@ -3,7 +3,9 @@ WITH days AS (
     FROM lake_bars
     WHERE securityid IS NOT NULL AND trade_date IS NOT NULL
     GROUP BY securityid, trade_date, isin, mnemonic, securitydesc
-    QUALIFY row_number() OVER (PARTITION BY securityid, trade_date ORDER BY count(*) DESC, isin, mnemonic, securitydesc) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY securityid, trade_date ORDER BY count(*) DESC, isin, mnemonic, securitydesc
+    ) = 1
 ),
 runs AS (
     SELECT

@@ -97,4 +97,5 @@ def _smooth_closes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         change[closes.starts] = 0
         gain, loss = (_smooth(closes, np.maximum(side, 0), RSI_WEIGHT, first_step=1) for side in (change, -change))
         signal = _smooth(closes, fast - slow, SIGNAL_WEIGHT)
-        yield pa.record_batch([closes.isins.take(closes.owners), closes.days, fast, slow, signal, gain, loss], SMOOTHED.names)
+        isins = closes.isins.take(closes.owners)
+        yield pa.record_batch([isins, closes.days, fast, slow, signal, gain, loss], SMOOTHED.names)

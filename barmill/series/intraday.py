@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barmill.functions.dates import bar_timestamp, epoch_minute, minute_text, timestamp_at
+from barmill.functions.dates import bar_minute, epoch_minute, timestamp_at
 from barmill.operators.calendar import market_calendar, security_day, so_far
 from barmill.series.candles import with_minute
 from barmill.storage import pin
@@ -68,13 +68,11 @@ def daily_volatility(clean: DataFrame) -> DataFrame:
 def volume_by_half_hour(clean: DataFrame, zone: str = EXCHANGE_ZONE) -> DataFrame:
     """The mean share of a security's daily volume that falls in each half hour of local time.
 
-    Bars are stamped in UTC, in which the opening hours move with summer time. Days without volume don't count.
+    Bars are stamped in UTC, in which the opening hours move with summer time; `zone` must differ from UTC by
+    whole half hours. Days without volume don't count.
     """
-    local = F.col("local_time")
-    slots = (
-        clean.withColumn("local_time", F.convert_timezone(F.lit("UTC"), F.lit(zone), bar_timestamp()))
-        .groupBy("isin", "trade_date", (F.hour(local) * 2 + F.floor(F.minute(local) / 30)).alias("slot"))
-        .agg(F.count("*").alias("bars"), F.sum("tradedvolume").alias("volume"))
+    slots = clean.groupBy("isin", "trade_date", F.floor(bar_minute() / 30).alias("slot")).agg(
+        F.count("*").alias("bars"), F.sum("tradedvolume").alias("volume")
     )
     # At most 48 rows per security and day are left; one shuffle by security serves all that follows.
     day = Window.partitionBy("isin", "trade_date")
@@ -84,7 +82,8 @@ def volume_by_half_hour(clean: DataFrame, zone: str = EXCHANGE_ZONE) -> DataFram
         .where(F.col("day_volume") > 0)
         .withColumn("days", F.count_if(F.col("slot") == F.col("first_slot")).over(Window.partitionBy("isin")))
     )
-    return active.groupBy("isin", F.substring(minute_text(F.col("slot") * 30), 1, 5).alias("local_slot")).agg(
+    local = F.convert_timezone(F.lit("UTC"), F.lit(zone), timestamp_at(F.col("trade_date"), F.col("slot") * 30))
+    return active.groupBy("isin", F.substring(local.cast("string"), -8, 5).alias("local_slot")).agg(
         F.sum("bars").alias("bars"),
         F.sum("volume").alias("volume"),
         F.sum(F.col("volume") / F.col("day_volume") / F.col("days")).alias("mean_share"),

@@ -71,6 +71,7 @@ def adjust_for_splits(candles: DataFrame) -> DataFrame:
     """
     later = Window.partitionBy("isin").orderBy(F.desc("trade_date")).rowsBetween(Window.unboundedPreceding, -1)
     factor, close = F.col("adjustment_factor"), F.col("close_price")
+    in_previous_shares = close * F.coalesce("split_ratio", F.lit(1.0))
     return (
         with_split_ratios(candles)
         .withColumn("adjustment_factor", F.coalesce(F.product("split_ratio").over(later), F.lit(1.0)))
@@ -83,6 +84,6 @@ def adjust_for_splits(candles: DataFrame) -> DataFrame:
             factor,
             (close / factor).alias("adjusted_close"),
             (F.col("volume") * factor).alias("adjusted_volume"),
-            relative_change(close * F.coalesce("split_ratio", F.lit(1.0)), F.col("previous_close")).alias("adjusted_return"),
+            relative_change(in_previous_shares, F.col("previous_close")).alias("adjusted_return"),
         )
     )

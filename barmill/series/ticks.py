@@ -15,37 +15,48 @@ from barmill.schema import DOUBLE, LONG, columns
 from barmill.series.candles import with_minute
 
 
-def price_paths(clean: DataFrame) -> DataFrame:
-    """One row per security and day with its `minutes` and end `prices` in time order: at most 1,440 of each."""
-    path = F.sort_array(F.collect_list(F.struct("minute", "endprice")))
-    # Collecting before the shuffle wouldn't shrink anything.
-    days = with_minute(clean).repartition("isin", "trade_date").groupBy("isin", "trade_date").agg(path.alias("path"))
-    return days.select("isin", "trade_date", F.col("path.minute").alias("minutes"), F.col("path.endprice").alias("prices"))
-
-
 def _last(values: Column, count: int) -> Column:
     return F.slice(values, F.greatest(F.size(values) - count + 1, F.lit(1)), count)
 
 
+def _spans_more_than(prices: Column, threshold: float) -> Column:
+    """A median lies between the lowest and highest price, so prices in a narrower range can't hold a spike."""
+    return relative_change(F.array_max(prices), F.array_min(prices)) > threshold
+
+
+def _paths_worth_judging(clean: DataFrame, reach: int, threshold: float) -> DataFrame:
+    """One row per security and day with `minutes` and end `prices` in time order.
+
+    The middle of a calm day is cut out: those bars are no spikes, and no neighbours of any bar that might be.
+    """
+    # Collecting before the shuffle wouldn't shrink anything.
+    bars = with_minute(clean).repartition("isin", "trade_date").groupBy("isin", "trade_date")
+    days = bars.agg(F.sort_array(F.collect_list(F.struct("minute", "endprice"))).alias("path"))
+    path, rim = F.col("path"), 2 * reach
+    has_calm_middle = (F.size(path) > 2 * rim) & ~_spans_more_than(path["endprice"], threshold)
+    kept = F.when(has_calm_middle, F.concat(F.slice(path, 1, rim), _last(path, rim))).otherwise(path)
+    return days.withColumn("path", kept).select(
+        "isin", "trade_date", path["minute"].alias("minutes"), path["endprice"].alias("prices")
+    )
+
+
 def price_spikes(clean: DataFrame, reach: int = 5, min_neighbours: int = 4, threshold: float = 0.2) -> DataFrame:
     """The bars that are more than `threshold` off the median of the `reach` bars on either side.
 
-    Neighbours run across days, yet no task gets a security's whole history: each day is judged on its own
-    after borrowing the few prices at the edges of the days around it.
+    Neighbours run across days, yet no task gets all of a security's bars. Days are first reduced, side by
+    side, to the few bars that can matter; then each borrows the prices at the edges of the days around it.
     """
-    paths, prices = price_paths(clean), F.col("prices")
-    ends = paths.select("isin", "trade_date", F.slice(prices, 1, reach).alias("head"), _last(prices, reach).alias("tail"))
-    earlier = F.flatten(F.collect_list("tail").over(security_history().rowsBetween(-reach, -1)))
-    later = F.flatten(F.collect_list("head").over(security_history().rowsBetween(1, reach)))
-    borrowed = ends.select("isin", "trade_date", earlier.alias("earlier"), later.alias("later"))
-
-    padded = F.col("padded")
-    # A median lies between the lowest and highest price, so a day with a narrow range can't hold a spike.
+    prices, padded, history = F.col("prices"), F.col("padded"), security_history()
+    no_prices = F.array().cast("array<double>")
+    earlier = F.concat(*[F.coalesce(F.lag("tail", days).over(history), no_prices) for days in range(reach, 0, -1)])
+    later = F.concat(*[F.coalesce(F.lead("head", days).over(history), no_prices) for days in range(1, reach + 1)])
     suspects = (
-        paths.join(borrowed, ["isin", "trade_date"])
+        _paths_worth_judging(clean, reach, threshold)
+        .withColumns({"head": F.slice(prices, 1, reach), "tail": _last(prices, reach)})
+        .withColumns({"earlier": earlier, "later": later})
         .withColumn("earlier", _last(F.col("earlier"), reach))
         .withColumn("padded", F.concat("earlier", prices, F.slice("later", 1, reach)))
-        .where(relative_change(F.array_max(padded), F.array_min(padded)) > threshold)
+        .where(_spans_more_than(padded, threshold))
     )
     index = F.size("earlier") + F.col("position") + 1
     before = F.least(index - 1, F.lit(reach))

@@ -21,8 +21,12 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-# On one machine, listing a few thousand folders directly is quicker than scheduling a job for it.
-SINGLE_MACHINE_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "4096"}
+SINGLE_MACHINE_SETTINGS = {
+    # Listing a few thousand local folders directly is quicker than scheduling a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    # Local files are cheap to open, so even a small table is worth sharing between all cores.
+    "spark.sql.files.openCostInBytes": "512k",
+}
 
 
 def start_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:

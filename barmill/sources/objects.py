@@ -5,26 +5,28 @@ up on. Here an object loads wholly or not at all, and every skipped one is repor
 DataFrame and each row group is a unit of work, so neither many objects nor one huge object is a bottleneck.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from barmill.frames import broadcast_if_small
-from barmill.functions.statistics import total
 from barmill.schema import BAR, INT, LONG, STRING, columns
-from barmill.sources.table import Table
-from barmill.storage import arrow_uri, open_filesystem, pin, scratch_path
+from barmill.storage import arrow_uri, open_filesystem, pin
 
 LOADED, MISSING, UNREADABLE = "loaded", "missing", "unreadable"
 
-ROW_GROUPS = columns(file_id=LONG, object_path=STRING, row_group=INT, failure=STRING)
-SCANNED = columns(BAR, file_id=LONG, failure=STRING)
+# An object that can't be opened has one such row, without a row group.
+ROW_GROUPS = columns(file_id=LONG, object_path=STRING, row_group=INT, failure=STRING, rows=LONG, volume=LONG)
+SCANNED_BARS = columns(BAR, file_id=LONG)
+
+Opener = Callable[[], pq.ParquetFile]
 
 
 class SkippedObjectsError(RuntimeError):
@@ -44,63 +46,79 @@ class ObjectScan:
 def scan_objects(listing: DataFrame, root: str, *, strict: bool = False) -> ObjectScan:
     """Read the objects that `listing` names by `file_id` and `object_path`, relative to `root`.
 
-    Objects are read once, into a scratch table, so that the report and the bars agree even if the lake
-    changes afterwards. With `strict`, a skipped object raises `SkippedObjectsError`.
+    Every row group is first read in full and only counted, which settles the report. `bars` reads the sound
+    objects again, and fails rather than skips if one has been damaged since. With `strict`, a skipped object
+    raises `SkippedObjectsError`.
     """
-    spark = listing.sparkSession
-    uri, tasks = arrow_uri(spark, root), spark.sparkContext.defaultParallelism
+    uri = arrow_uri(listing.sparkSession, root)
     objects = listing.select("file_id", "object_path")
-    row_groups = objects.repartition(tasks, "file_id").mapInArrow(partial(_list_row_groups, uri), ROW_GROUPS)
-    rows = row_groups.repartition(tasks, "file_id", "row_group").mapInArrow(partial(_read_rows, uri), SCANNED)
-    scanned = Table(spark, scratch_path(spark, "scanned-objects"), SCANNED)
-    scanned.append(rows, rebalance=False)
-
-    report = pin(_report(objects, scanned.read()))
-    skipped = report.where(F.col("status") != LOADED)
-    skipped_count = skipped.count()
-    if strict and skipped_count:
-        first = skipped.orderBy("object_path").first()
-        raise SkippedObjectsError(f"{skipped_count} objects can't be loaded; {first.object_path} is {first.status}")
-    skipped_ids = broadcast_if_small(skipped.select("file_id"), skipped_count)
-    return ObjectScan(scanned.read().join(skipped_ids, "file_id", "left_anti").select(*BAR.names, "file_id"), report)
-
-
-def _report(objects: DataFrame, scanned: DataFrame) -> DataFrame:
-    found = scanned.groupBy("file_id").agg(
-        F.bool_or(F.col("failure") == MISSING).alias("is_missing"),
-        F.count("*").alias("rows_loaded"),
-        total("tradedvolume").alias("volume_loaded"),
+    row_groups = _visit(objects, uri, _list_row_groups, ROW_GROUPS)
+    tried = pin(_visit(row_groups, uri, _try_row_group, ROW_GROUPS))
+    report = _report(objects, tried)
+
+    if strict:
+        skipped, example = report.where(F.col("status") != LOADED).agg(F.count("*"), F.min("object_path")).first()
+        if skipped:
+            raise SkippedObjectsError(f"{skipped} objects can't be loaded, among them {example}")
+    sound = tried.join(tried.where(F.col("failure").isNotNull()), "file_id", "left_anti")
+    return ObjectScan(_visit(sound, uri, _read_row_group, SCANNED_BARS), report)
+
+
+def _report(objects: DataFrame, tried: DataFrame) -> DataFrame:
+    failure = F.min("failure")
+    return (
+        objects.join(tried.drop("object_path"), "file_id", "left")
+        .groupBy("file_id", "object_path")
+        .agg(
+            F.coalesce(failure, F.lit(LOADED)).alias("status"),
+            F.coalesce(F.when(failure.isNull(), F.sum("rows")), F.lit(0)).alias("rows_loaded"),
+            F.coalesce(F.when(failure.isNull(), F.sum("volume")), F.lit(0)).alias("volume_loaded"),
+        )
     )
-    is_missing = F.col("is_missing")
-    status = F.when(is_missing, MISSING).when(~is_missing, UNREADABLE).otherwise(LOADED)
-    amounts = [
-        F.coalesce(F.when(status == LOADED, F.col(name)), F.lit(0)).alias(name)
-        for name in ("rows_loaded", "volume_loaded")
-    ]
-    return objects.join(found, "file_id", "left").select("file_id", "object_path", status.alias("status"), *amounts)
 
 
-def _failure_of(error: Exception) -> str:
-    """Name what is wrong with an object. Trouble with the machine is raised, so that Spark retries the task."""
-    if isinstance(error, FileNotFoundError):
-        return MISSING
-    if isinstance(error, MemoryError) or getattr(error, "errno", None) is not None:
-        raise error
-    return UNREADABLE
+def _visit(entries: DataFrame, uri: str, visit: Callable, schema: StructType) -> DataFrame:
+    """Spread entries over the cluster and call `visit` with each and the means to open its object."""
+
+    def visit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, base = open_filesystem(uri)
+        for batch in batches:
+            for entry in batch.to_pylist():
+                path = f"{base}/{entry['object_path']}"
+                yield from visit(entry, partial(pq.ParquetFile, path, filesystem=filesystem))
+
+    tasks = entries.sparkSession.sparkContext.defaultParallelism
+    return entries.repartition(tasks, *entries.columns).mapInArrow(visit_all, schema)
+
 
+def _list_row_groups(entry: dict, open_object: Opener) -> Iterator[pa.RecordBatch]:
+    try:
+        with open_object() as stored:
+            _stored_names(stored.schema_arrow)
+            found = [entry | {"row_group": number} for number in range(stored.num_row_groups)]
+    except (OSError, pa.ArrowException) as error:
+        found = [entry | {"failure": _failure_of(error)}]
+    yield pa.RecordBatch.from_pylist(found, to_arrow_schema(ROW_GROUPS))
 
-def _list_row_groups(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    filesystem, base = open_filesystem(uri)
-    for batch in batches:
-        found = []
-        for entry in batch.to_pylist():
-            try:
-                with pq.ParquetFile(f"{base}/{entry['object_path']}", filesystem=filesystem) as stored:
-                    _stored_names(stored.schema_arrow)
-                    found += [{**entry, "row_group": number} for number in range(stored.num_row_groups)]
-            except (OSError, pa.ArrowException) as error:
-                found.append({**entry, "failure": _failure_of(error)})
-        yield pa.RecordBatch.from_pylist(found, to_arrow_schema(ROW_GROUPS))
+
+def _try_row_group(entry: dict, open_object: Opener) -> Iterator[pa.RecordBatch]:
+    found = entry | {"rows": 0, "volume": 0}
+    if entry["failure"] is None:
+        try:
+            for bars in _read_row_group(entry, open_object):
+                found["rows"] += len(bars)
+                found["volume"] += pc.sum(bars["tradedvolume"], min_count=0).as_py()
+        except (OSError, pa.ArrowException) as error:
+            found["failure"] = _failure_of(error)
+    yield pa.RecordBatch.from_pylist([found], to_arrow_schema(ROW_GROUPS))
+
+
+def _read_row_group(entry: dict, open_object: Opener) -> Iterator[pa.RecordBatch]:
+    schema = to_arrow_schema(SCANNED_BARS)
+    with open_object() as stored:
+        names = _stored_names(stored.schema_arrow)
+        for bars in stored.iter_batches(row_groups=[entry["row_group"]], columns=names, use_threads=False):
+            yield pa.record_batch([*bars.select(names).columns, pa.repeat(entry["file_id"], len(bars))], schema=schema)
 
 
 def _stored_names(stored: pa.Schema) -> list[str]:
@@ -114,20 +132,10 @@ def _stored_names(stored: pa.Schema) -> list[str]:
     return [by_name[name].name for name in BAR.names]
 
 
-def _read_rows(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows of each row group, or one row that holds the failure."""
-    filesystem, base = open_filesystem(uri)
-    schema = to_arrow_schema(SCANNED)
-    for entry in (entry for batch in batches for entry in batch.to_pylist()):
-        failure = entry["failure"]
-        if failure is None:
-            try:
-                with pq.ParquetFile(f"{base}/{entry['object_path']}", filesystem=filesystem) as stored:
-                    names = _stored_names(stored.schema_arrow)
-                    for rows in stored.iter_batches(row_groups=[entry["row_group"]], columns=names, use_threads=False):
-                        origin = [pa.repeat(entry["file_id"], len(rows)), pa.nulls(len(rows), pa.string())]
-                        yield pa.record_batch(rows.select(names).columns + origin, schema=schema)
-            except (OSError, pa.ArrowException) as error:
-                failure = _failure_of(error)
-        if failure:
-            yield pa.RecordBatch.from_pylist([{"file_id": entry["file_id"], "failure": failure}], schema)
+def _failure_of(error: Exception) -> str:
+    """Name what is wrong with an object. Trouble with the machine is raised, so that Spark retries the task."""
+    if isinstance(error, FileNotFoundError):
+        return MISSING
+    if isinstance(error, MemoryError) or getattr(error, "errno", None) is not None:
+        raise error
+    return UNREADABLE

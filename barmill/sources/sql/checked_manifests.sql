@@ -9,6 +9,9 @@ SELECT
         false
     ) AS is_valid
 FROM (
-    SELECT file_name, try_cast(json_text AS JSON) AS document, json_extract_string(document, '$.load_date[*]') AS entries
+    SELECT
+        file_name,
+        try_cast(json_text AS JSON) AS document,
+        json_extract_string(document, '$.load_date[*]') AS entries
     FROM backfill_manifests
 )

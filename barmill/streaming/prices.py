@@ -70,7 +70,8 @@ class PriceAlerts(StreamJob):
     def __init__(self, spark: SparkSession, root: str, candles: DataFrame, threshold: float = 0.05):
         super().__init__(spark, root)
         self.closes = self.table("previous_closes", PREVIOUS_CLOSES, "month")
-        self.closes.replace(candles.dropna(subset="previous_close").withColumn("month", month_label(F.col("trade_date"))))
+        known = candles.dropna(subset="previous_close")
+        self.closes.replace(known.withColumn("month", month_label(F.col("trade_date"))))
         self.threshold = threshold
         self.alerts = self.table("alerts", ALERTS, "month", "batch_id")
 

@@ -101,7 +101,8 @@ def test_garch_fits_are_consistent_and_beat_the_whole_grid(spark, data_dir, dail
             fit = fits.pop(security)
             assert (fit.observations, fit.long_run_variance) == (len(returns), pytest.approx(np.mean(returns**2)))
             assert fit.alpha >= 0 and fit.beta >= 0 and fit.alpha + fit.beta <= 0.99
-            assert (fit.log_likelihood, fit.next_volatility) == pytest.approx(garch_by_loop(returns, fit.alpha, fit.beta))
+            implied = garch_by_loop(returns, fit.alpha, fit.beta)
+            assert (fit.log_likelihood, fit.next_volatility) == pytest.approx(implied)
             assert fit.log_likelihood >= garch_by_loop(returns, *grid)[0].max() - 1e-9
     assert not fits
 

@@ -111,7 +111,8 @@ def test_with_few_securities_the_index_still_returns_all_others(spark, awkward_r
 @pytest.mark.parametrize(("sector_strength", "most_cells"), [(3.0, 2), (0.0, 30)], ids=["sectors", "noise"])
 def test_the_index_searches_only_as_widely_as_the_data_needs(spark, monkeypatch, sector_strength, most_cells):
     rng = np.random.default_rng(4)
-    matrix = 0.01 * (sector_strength * rng.normal(size=(20, 40))[rng.integers(20, size=900)] + rng.normal(size=(900, 40)))
+    sectors = rng.normal(size=(20, 40))[rng.integers(20, size=900)]
+    matrix = 0.01 * (sector_strength * sectors + rng.normal(size=(900, 40)))
     matrix[:300] = matrix[0]
     returns, widths, choose = return_table(matrix), [], similarity._search_width
 
