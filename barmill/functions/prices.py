@@ -27,6 +27,14 @@ def pct_change_of_close(close: Column, previous_close: Column) -> Column:
     From 102 to 120 this gives 15.00, not 17.65. It is 0 without a previous close, and null if
     today's close is missing or zero.
     """
-    percent = 100 * (1 - F.try_divide(F.coalesce(previous_close, close), close))
-    # Scaling first rounds the binary value, as SQL warehouses do; round(x, 2) would round its decimal text.
-    return F.round(100 * percent) / 100
+    return _to_two_places(100 * (1 - F.try_divide(F.coalesce(previous_close, close), close)))
+
+
+def pct_change_on_previous(close: Column, previous_close: Column) -> Column:
+    """The change in close as a percentage of the previous close, to two places; 0 without one."""
+    return _to_two_places(100 * relative_change(close, F.coalesce(previous_close, close)))
+
+
+def _to_two_places(value: Column) -> Column:
+    # Scaling first works on the binary value, as SQL warehouses do; F.round(x, 2) would use its decimal text.
+    return F.round(100 * value) / 100

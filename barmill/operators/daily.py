@@ -1,10 +1,11 @@
 """The daily fact: one row per security and trading day.
 
-All four of its prices come from the bars' *start* price, and its change in close is relative to *today's*
-close. Existing dashboards depend on both. Conventional candles are in `barmill.series.candles`.
+By default all four of its prices come from the bars' *start* price, and its change in close is relative to
+*today's* close. Existing dashboards depend on both; `CONVENTIONAL` gives the textbook figures instead.
 """
 
 from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from barmill.frames import is_among
 from barmill.functions.dates import bar_minute, is_bar_time, minute_text, month_label
-from barmill.functions.prices import pct_change_of_close
+from barmill.functions.prices import pct_change_of_close, pct_change_on_previous
 from barmill.functions.reuse import built_once
 from barmill.operators.calendar import security_history
 from barmill.operators.ranking import first_per_group
@@ -24,14 +25,29 @@ MEASURES = [*DAY_PRICES, "pct_change_closing_price", "traded_volume"]
 DAY_METRICS = [*DAY_PRICES, "prev_closing_price", "traded_volume"]
 
 
+@dataclass(frozen=True)
+class FactRules:
+    """The bar column behind each of the fact's prices, and the base of its change in close."""
+
+    opening: str = "startprice"
+    closing: str = "startprice"
+    lowest: str = "startprice"
+    highest: str = "startprice"
+    change_on_previous_close: bool = False
+
+
+START_PRICES = FactRules()
+CONVENTIONAL = FactRules(closing="endprice", lowest="minprice", highest="maxprice", change_on_previous_close=True)
+
+
 @built_once
 def is_identified() -> Column:
     """Whether a row has both an identifier and a date."""
     return F.col("isin").isNotNull() & F.col("trade_date").isNotNull()
 
 
-def day_measures(staged: DataFrame) -> DataFrame:
-    """Open, close, lowest and highest start price and the volume of each security's day.
+def day_measures(staged: DataFrame, rules: FactRules = START_PRICES) -> DataFrame:
+    """Open, close, lowest and highest price and the volume of each security's day.
 
     Times compare as text, a missing one first. Comparing text would force Spark to sort every bar, so
     regular `HH:mm:00` times are compared as numbers in a hash aggregate. Only the bars with other
@@ -41,21 +57,21 @@ def day_measures(staged: DataFrame) -> DataFrame:
     pieces = (
         staged.withColumn("minute", F.when(is_bar_time(time), bar_minute()).otherwise(-1))
         .groupBy(*SECURITY_DAY, F.when(F.col("minute") < 0, time).alias("irregular_time"))
-        .agg(*_measures_of_bars())
+        .agg(*_measures_of_bars(rules))
     )
     # Partitioned by security, the second step shares its shuffle with the look back to the previous day.
     return pieces.repartition("isin").groupBy(*SECURITY_DAY).agg(*_measures_of_pieces())
 
 
 @built_once
-def _measures_of_bars() -> list[Column]:
+def _measures_of_bars(rules: FactRules) -> list[Column]:
     return [
         F.min("minute").alias("first_minute"),
         F.max("minute").alias("last_minute"),
-        F.min_by("startprice", "minute").alias("opening_price"),
-        F.max_by("startprice", "minute").alias("closing_price"),
-        F.min("startprice").alias("min_price"),
-        F.max("startprice").alias("max_price"),
+        F.min_by(rules.opening, "minute").alias("opening_price"),
+        F.max_by(rules.closing, "minute").alias("closing_price"),
+        F.min(rules.lowest).alias("min_price"),
+        F.max(rules.highest).alias("max_price"),
         F.sum("tradedvolume").alias("traded_volume"),
     ]
 
@@ -80,19 +96,20 @@ def with_previous_close(days: DataFrame) -> DataFrame:
     return days.withColumn("prev_closing_price", F.lag("closing_price").over(security_history()))
 
 
-def summarize(staged: DataFrame) -> DataFrame:
+def summarize(staged: DataFrame, rules: FactRules = START_PRICES) -> DataFrame:
     """The daily fact of staged bars. A row without an identifier or a date has no measures."""
-    return _to_fact(day_measures(staged))
+    return _to_fact(day_measures(staged, rules), rules)
 
 
-def _to_fact(days: DataFrame) -> DataFrame:
-    return with_previous_close(days).select(*SECURITY_DAY, *_fact_columns())
+def _to_fact(days: DataFrame, rules: FactRules = START_PRICES) -> DataFrame:
+    return with_previous_close(days).select(*SECURITY_DAY, *_fact_columns(rules))
 
 
 @built_once
-def _fact_columns() -> list[Column]:
+def _fact_columns(rules: FactRules) -> list[Column]:
+    change = pct_change_on_previous if rules.change_on_previous_close else pct_change_of_close
     measures = {name: F.col(name) for name in MEASURES}
-    measures["pct_change_closing_price"] = pct_change_of_close(F.col("closing_price"), F.col("prev_closing_price"))
+    measures["pct_change_closing_price"] = change(F.col("closing_price"), F.col("prev_closing_price"))
     blanked = [F.when(is_identified(), measure).alias(name) for name, measure in measures.items()]
     return [*blanked, month_label(F.col("trade_date")).alias("trade_month")]
 

@@ -53,14 +53,14 @@ def stage(raw: DataFrame) -> DataFrame:
     return deduplicate(raw.to(STAGED_BARS))
 
 
-def stage_delivered(bars: DataFrame) -> DataFrame:
+def stage_delivered(bars: DataFrame, apart: Sequence[str] = ()) -> DataFrame:
     """The same rows as `stage(to_raw(bars))`, at less cost.
 
     Rows are grouped by the parts of the key, so that the SHA-1 isn't shuffled, and isn't computed at all
-    unless it is used.
+    unless it is used. Rows that differ in a column of `apart`, such as `securityid`, are no copies of each other.
     """
     parts = {"key_order": key_order(), "key_isin": key_part("isin"), "key_time": key_part("trade_time")}
-    winners = first_per_group(bars.withColumns(_finite_prices() | parts), [*parts, "trade_date"], tie_break())
+    winners = first_per_group(bars.withColumns(_finite_prices() | parts), [*parts, "trade_date", *apart], tie_break())
     return winners.withColumn("bar_key", bar_key()).to(STAGED_BARS)
 
 

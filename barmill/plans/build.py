@@ -3,6 +3,7 @@
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,9 +61,20 @@ def refresh(warehouse: Warehouse) -> Build:
     """
     if not (warehouse.staging.exists() and warehouse.fact.exists()):
         return rebuild(warehouse)
-    days = calendar_values(warehouse.stale_days.read_or_empty(), "trade_date")
+    notes = warehouse.stale_days.read_or_empty()
+    # Dates are collected inside structs so that null is among them.
+    dates, folders, lost_rows = notes.agg(
+        F.collect_set(F.struct("trade_date")), F.collect_set("load_date"), F.bool_or("lost_rows")
+    ).first()
+    days = [entry.trade_date for entry in dates]
     if days:
-        warehouse.staging.replace_partitions(stage(warehouse.raw.read().where(is_among("trade_date", days))), days)
+        if lost_rows:
+            # A winner may be gone, and the next best row of its key can lie in any folder.
+            candidates = warehouse.raw.read().where(is_among("trade_date", days))
+        else:
+            arrivals = warehouse.raw.read_partitions(folders).where(is_among("trade_date", days))
+            candidates = warehouse.staging.read_partitions(days).union(arrivals.to(STAGED_BARS))
+        warehouse.staging.replace_partitions(stage(candidates), days)
     build = Build(failing_bars(warehouse).count())
     if days and build.passed:
         update_fact(warehouse, days)
@@ -70,9 +82,14 @@ def refresh(warehouse: Warehouse) -> Build:
     return build
 
 
-def mark_stale(warehouse: Warehouse, bars: DataFrame) -> None:
-    """Note the trade dates of bars that are about to enter or leave the raw table."""
-    warehouse.stale_days.append(bars.select("trade_date").distinct(), rebalance=False)
+def mark_stale(warehouse: Warehouse, *, arriving: DataFrame | None = None, leaving: DataFrame | None = None) -> None:
+    """Note the dates of the bars that are about to enter the raw table, or to leave it."""
+    notes = [
+        bars.select("trade_date", "load_date", F.lit(lost_rows).alias("lost_rows"))
+        for bars, lost_rows in ((arriving, False), (leaving, True))
+        if bars is not None
+    ]
+    warehouse.stale_days.append(reduce(DataFrame.union, notes).distinct(), rebalance=False)
 
 
 def _clear_stale_days(warehouse: Warehouse) -> None:

@@ -3,12 +3,12 @@
 The data folder is only read. Each query takes a session and that folder.
 """
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barmill.dataset import Dataset
 from barmill.defaults import DEFAULT_MONTH
+from barmill.functions.text import folder_name
 from barmill.plans import build, load
 from barmill.plans.warehouse import Warehouse
 from barmill.sources.ledger import stamp_days
@@ -37,11 +37,30 @@ def clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return build.stored_clean_bars(warehouse)
 
 
-def month_slice(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
-    """Store the fact by month and return one month of it. Its changes still look back into earlier months."""
+def _with_fact(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.in_scratch(spark)
     warehouse.fact.replace(Dataset(spark, data_dir).fact())
-    return warehouse.fact_month(month)
+    return warehouse
+
+
+def month_slice(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """Store the fact by month and return one month of it. Its changes still look back into earlier months."""
+    return _with_fact(spark, data_dir).fact_month(month)
+
+
+def month_partitioned_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the fact by month and return the rows and dates found in each of its folders."""
+    folder = folder_name(F.col("_metadata.file_path")).alias("folder")
+    stored = _with_fact(spark, data_dir).fact.read().select(folder, "trade_date")
+    return stored.groupBy("folder").agg(
+        F.count("*").alias("fact_rows"), F.min("trade_date").alias("first_date"), F.max("trade_date").alias("last_date")
+    )
+
+
+def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the fact, offer it to Spark SQL as the view `daily_fact`, and return that view."""
+    _with_fact(spark, data_dir).register_views()
+    return spark.table("daily_fact")
 
 
 def raw_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +68,7 @@ def raw_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.append_to_raw(Warehouse.in_scratch(spark), Dataset(spark, data_dir).lake_bars())
 
 
-def load_timestamp(spark: SparkSession, data_dir: str, finished_at: datetime | None = None) -> DataFrame:
-    """The ledger records that a load of the whole lake would write if it finished now, or at `finished_at`."""
-    return stamp_days(Dataset(spark, data_dir).lake_bars(), finished_at)
+def load_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger records of a load of the whole lake that finished as its last file arrived."""
+    data = Dataset(spark, data_dir)
+    return stamp_days(data.lake_bars(), data.lake_files().agg(F.max("uploaded_at")).first()[0])

@@ -59,7 +59,7 @@ def catch_up(lake: Lake, warehouse: Warehouse) -> DataFrame:
     new_keys = _count_new_keys(missed, row_count, warehouse.raw.read_or_empty())
     report = pin(late.join(new_keys, FILE_IN_FOLDER, "left").fillna(0, ["new_keys"]))
 
-    mark_stale(warehouse, missed)
+    mark_stale(warehouse, arriving=missed)
     warehouse.raw.append(missed)
     warehouse.caught_up.append(late)
     return report
@@ -85,7 +85,7 @@ def withdraw_days(warehouse: Warehouse, days: Collection[date]) -> None:
     if not days:
         return
     rows = warehouse.raw.read_partitions(days)
-    mark_stale(warehouse, rows)
+    mark_stale(warehouse, leaving=rows)
     if warehouse.withdrawn.exists():
         rows = rows.exceptAll(warehouse.withdrawn.read_partitions(days))
     warehouse.withdrawn.append(rows)

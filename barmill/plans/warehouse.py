@@ -12,6 +12,8 @@ VALIDATED_BARS = columns(STAGED_BARS, broken_rules=ArrayType(STRING), quarantine
 CURRENT_BARS = columns(
     STAGED_BARS, file_id=LONG, load_date=DATE, uploaded_at=UTC_TIME, merge_id=STRING, merge_action=STRING
 )
+# Where the raw table has gained or lost rows since the fact was last published.
+STALE_DAYS = columns(trade_date=DATE, load_date=DATE, lost_rows=BOOLEAN)
 
 
 class Warehouse:
@@ -28,8 +30,7 @@ class Warehouse:
 
         self.ledger = table_in(spark, root, "load_ledger", LEDGER)
         self.caught_up = table_in(spark, root, "caught_up_files", columns(load_date=DATE, file_id=LONG))
-        # The trade dates whose raw rows have changed since the fact was last published.
-        self.stale_days = table_in(spark, root, "stale_days", columns(trade_date=DATE))
+        self.stale_days = table_in(spark, root, "stale_days", STALE_DAYS)
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> "Warehouse":

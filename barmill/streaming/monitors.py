@@ -51,7 +51,8 @@ class MarketActivity(StreamJob):
 class LateBarRouting(StreamJob):
     """Store each bar as `timely`, `late` or `undated` by its delivery delay, so that late data stays visible.
 
-    `files` gives the upload time of each `file_id`. A bar without a stamp or a listed file is undated.
+    `files` gives the upload time of each `file_id`, as known when the job is made. A bar without a stamp or
+    a listed file is undated.
     """
 
     name = "late_bar_routing"

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from barmill.frames import local_frame
 from barmill.functions.csv_lines import parse_good_lines
-from barmill.operators.daily import MEASURES, revise, summarize, with_day_metrics
+from barmill.operators.daily import CONVENTIONAL, MEASURES, revise, summarize, with_day_metrics
 from barmill.operators.staging import stage_delivered
 from barmill.reports.dashboard import tiles
 from barmill.schema import DAILY_FACT, STRING, columns
@@ -40,6 +40,11 @@ def test_the_dashboard_of_the_worked_example(spark):
     ]
 
 
+def test_conventional_rules_use_all_four_prices_and_the_previous_close(spark):
+    bars = [bar(price=102.0), bar(on="03-02", price=110.0, endprice=120.0, minprice=105.0, maxprice=125.0)]
+    assert rows(summarize(frame(spark, bars), CONVENTIONAL), *MEASURES)[1] == (110, 120, 105, 125, 17.65, 10)
+
+
 def test_times_compare_as_text_with_a_missing_one_first(spark):
     bars = [
         bar(at="08:00:00", price=1.0),

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from barmill.frames import local_frame
 from barmill.plans.convert import import_pandas_lake
-from barmill.plans.queries import load_timestamp
 from barmill.schema import BAR, CSV_NAMES, LONG, STRING, columns
+from barmill.sources.lake import Lake
 from barmill.sources.layouts import MissingColumnError, conform, read_layouts
 from barmill.sources.ledger import read_ledger_csv, stamp_days
 from barmill.sources.manifests import parse_manifests, read_manifest_files, requested_days
@@ -126,10 +126,10 @@ def test_a_csv_ledger_can_be_read(spark, tmp_path):
     assert rows(read_ledger_csv(spark, f"{tmp_path}/ledger.csv")) == [(day("03-01"), datetime(2022, 3, 13, 2, 30, 7))]
 
 
-def test_records_are_stamped_in_utc_to_the_second(spark, odd_dir):
+def test_records_are_stamped_in_utc_to_the_second(spark):
     finished = datetime(2022, 3, 2, 1, 0, 5, 999, timezone(timedelta(hours=2)))
     assert rows(stamp_days(frame(spark, [bar(), bar()]), finished)) == [(day("03-01"), datetime(2022, 3, 1, 23, 0, 5))]
 
     before = datetime.now(UTC).replace(microsecond=0)
-    [(stamp,)] = set(rows(load_timestamp(spark, odd_dir), "last_modified_date"))
+    [(stamp,)] = rows(stamp_days(frame(spark, [bar()])), "last_modified_date")
     assert before <= stamp.replace(tzinfo=UTC) <= datetime.now(UTC)

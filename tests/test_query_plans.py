@@ -51,13 +51,21 @@ def test_a_month_of_the_stored_fact_reads_one_folder(spark, odd_dir):
     assert {file.split("/")[-2] for file in files} == {"trade_month=2022-02"}
 
 
+@pytest.mark.parametrize("name", ["approx_bar_quantiles", "approx_frequent_securities"])
+def test_only_sketches_are_shuffled_and_a_month_is_merged_in_lanes(spark, sample_dir, name):
+    plan = plan_of(named_queries()[name](spark, sample_dir))
+    _, _, from_first_shuffle_down = plan.split("Exchange ")
+    assert re.match(r"hashpartitioning\(.*lane", from_first_shuffle_down)
+    assert re.search("partial_(kll_sketch_agg|approx_top_k_accumulate)", from_first_shuffle_down)
+    assert plan.count("FileScan") == 1
+    assert not re.search("Join|CartesianProduct|SinglePartition|BatchEvalPython", plan)
+
+
 @pytest.mark.parametrize(
     ("name", "most_shuffles"),
     [
         ("bar_quality_scorecard", 1),
         ("isin_validity_audit", 1),
-        ("approx_bar_quantiles", 1),
-        ("approx_frequent_securities", 1),
         ("running_vwap", 2),
         ("trailing_range", 2),
         ("realized_volatility", 2),

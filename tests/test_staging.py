@@ -30,6 +30,11 @@ def test_letter_case_is_ignored_but_spaces_are_not(spark):
     assert rows(stage_delivered(frame(spark, spellings)), "isin") == [(f" {ALPHA}",), (ALPHA.lower(),)]
 
 
+def test_listings_can_be_kept_apart(spark):
+    bars = frame(spark, [bar(price=2.0), bar(price=3.0), bar(price=4.0, securityid=2)])
+    assert rows(stage_delivered(bars, apart=["securityid"]), "securityid", "startprice") == [(1, 2), (2, 4)]
+
+
 def test_a_null_identifier_fails_the_test_only_if_it_wins_its_key(spark):
     bars = [bar(None, price=2.0), bar("", price=1.0), bar(None, at="10:00:00")]
     assert rows(without_identifier(stage_delivered(frame(spark, bars))), "trade_time") == [("10:00:00",)]
