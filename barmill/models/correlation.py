@@ -6,12 +6,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barmill.models.matching import BLOCK_SIZE, best_matches, in_one_cell
+from barmill.models.matching import BLOCK_SIZE, best_among_all, block_count
 from barmill.models.profiles import MIN_RETURNS, return_histories
 from barmill.storage import pin
 
 # A variance this small a part of the sum of squares has lost too many digits in the subtraction.
 CANCELLATION = 1e-4
+# Rows scored at a time, so that the sums of a strip stay in the processor's cache.
+STRIP_ROWS = 64
 
 
 def correlated_peers(
@@ -23,27 +25,35 @@ def correlated_peers(
     `barmill.models.similarity` gives up exactness to avoid that.
     """
     histories = pin(return_histories(candles, min_common_days))
-    everyone = in_one_cell(histories, histories.count(), block_size)
-    matches = best_matches(everyone, everyone, partial(_correlations, min_common_days), count)
+    blocks = block_count(histories.count(), block_size)
+    matches = best_among_all(histories, blocks, partial(_correlations, min_common_days), count)
     return matches.select("isin", "place", "peer_isin", "common_days", F.col("score").alias("correlation"))
 
 
 def _correlations(min_common_days: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Pearson's correlation of each row of `left` with each of `right`, over the days that both have."""
-    has_x, has_y = np.isfinite(left).astype(float), np.isfinite(right).astype(float)
-    x, y = (np.nan_to_num(side - np.nanmean(side, axis=1, keepdims=True)) for side in (left, right))
-    common = has_x @ has_y.T
-    common[common < min_common_days] = np.nan
-    sum_x, sum_y = x @ has_y.T, has_x @ y.T
-    squares_x, squares_y = (x * x) @ has_y.T, has_x @ (y * y).T
-    spread_x, spread_y = squares_x - sum_x * sum_x / common, squares_y - sum_y * sum_y / common
-    with np.errstate(divide="ignore", invalid="ignore"):
-        scores = (x @ y.T - sum_x * sum_y / common) / np.sqrt(spread_x * spread_y)
-
-    is_doubtful = (spread_x <= CANCELLATION * squares_x) | (spread_y <= CANCELLATION * squares_y)
-    for row in np.flatnonzero(is_doubtful.any(axis=1)):
-        scores[row, is_doubtful[row]] = _careful_correlations(left[row], right[is_doubtful[row]])
-    return np.clip(scores, -1, 1)
+    has_y, y, y_squared = (np.ascontiguousarray(part.T) for part in _moment_terms(right))
+    scores = np.empty((len(left), len(right)))
+    for start in range(0, len(left), STRIP_ROWS):
+        strip, its_scores = left[start : start + STRIP_ROWS], scores[start : start + STRIP_ROWS]
+        has_x, x, x_squared = _moment_terms(strip)
+        common = has_x @ has_y
+        common[common < min_common_days] = np.nan
+        sum_x, sum_y, squares_x, squares_y = x @ has_y, has_x @ y, x_squared @ has_y, has_x @ y_squared
+        spread_x, spread_y = squares_x - sum_x * sum_x / common, squares_y - sum_y * sum_y / common
+        with np.errstate(divide="ignore", invalid="ignore"):
+            its_scores[:] = (x @ y - sum_x * sum_y / common) / np.sqrt(spread_x * spread_y)
+
+        is_doubtful = (spread_x <= CANCELLATION * squares_x) | (spread_y <= CANCELLATION * squares_y)
+        for row in np.flatnonzero(is_doubtful.any(axis=1)):
+            its_scores[row, is_doubtful[row]] = _careful_correlations(strip[row], right[is_doubtful[row]])
+    return scores.clip(-1, 1, out=scores)
+
+
+def _moment_terms(returns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The powers 0, 1 and 2 of each row's centred returns; 0 on absent days."""
+    centred = np.nan_to_num(returns - np.nanmean(returns, axis=1, keepdims=True))
+    return np.isfinite(returns).astype(float), centred, centred * centred
 
 
 def _careful_correlations(one: np.ndarray, others: np.ndarray) -> np.ndarray:

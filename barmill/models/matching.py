@@ -6,7 +6,7 @@ the number of blocks.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ BLOCK_SIZE = 2048
 MATCHES = columns(isin=STRING, peer_isin=STRING, score=DOUBLE, common_days=LONG)
 
 Scorer = Callable[[np.ndarray, np.ndarray], np.ndarray]
-"""Scores the rows of one securities-by-days matrix against another's. NaN is an absent day, or no score."""
+"""Scores the rows of one securities-by-days matrix against another's, symmetrically. NaN is no value."""
 
 
 def block_count(securities: int, block_size: int) -> int:
@@ -32,18 +32,26 @@ def block_count(securities: int, block_size: int) -> int:
     return max(1, math.ceil(securities / block_size))
 
 
-def in_one_cell(histories: DataFrame, securities: int, block_size: int) -> DataFrame:
-    """Lay histories out for `best_matches` so that every security meets every other."""
-    blocks = F.lit(block_count(securities, block_size))
-    return histories.withColumns({"cell": F.lit(0), "seeker_blocks": blocks, "candidate_blocks": blocks})
+def best_among_all(histories: DataFrame, blocks: int, scorer: Scorer, count: int) -> DataFrame:
+    """For each packed history, the `count` others that score highest. Two blocks meet only once, for both."""
+    everyone = histories.withColumns(
+        {"cell": F.lit(0), "seeker_blocks": F.lit(blocks), "candidate_blocks": F.lit(blocks)}
+    )
+    tiles = _tiles(everyone, everyone).where(F.col("row") <= F.col("column"))
+    return _best_of_tiles(tiles.withColumn("is_mutual", F.col("row") < F.col("column")), scorer, count)
 
 
-def best_matches(seekers: DataFrame, candidates: DataFrame, scorer: Scorer, count: int) -> DataFrame:
+def best_in_cells(seekers: DataFrame, candidates: DataFrame, scorer: Scorer, count: int) -> DataFrame:
     """For each seeker, the `count` other securities that score highest among the candidates of its cells.
 
     Both sides are packed histories with a `cell`, and that cell's numbers of `seeker_blocks` and
     `candidate_blocks`. A seeker may visit several cells; a candidate lives in one.
     """
+    return _best_of_tiles(_tiles(seekers, candidates).withColumn("is_mutual", F.lit(False)), scorer, count)
+
+
+def _tiles(seekers: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Within its cell, send each seeker along its row of tiles and each candidate down its column."""
 
     def own(blocks: str) -> Column:
         return F.pmod(F.xxhash64("isin"), blocks).cast("int")
@@ -51,46 +59,56 @@ def best_matches(seekers: DataFrame, candidates: DataFrame, scorer: Scorer, coun
     def every(blocks: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
 
-    def tiled(side: DataFrame, is_seeker: bool, row: Column, column: Column) -> DataFrame:
+    def placed(side: DataFrame, is_seeker: bool, row: Column, column: Column) -> DataFrame:
         history = ["isin", "days", "values", F.lit(is_seeker).alias("is_seeker")]
         return side.select("cell", row.alias("row"), column.alias("column"), *history)
 
+    along_rows = placed(seekers, True, own("seeker_blocks"), every("candidate_blocks"))
+    return along_rows.union(placed(candidates, False, every("seeker_blocks"), own("candidate_blocks")))
+
+
+def _best_of_tiles(tiles: DataFrame, scorer: Scorer, count: int) -> DataFrame:
     def match_tile(tile: pa.Table) -> pa.Table:
-        return _best_in_tile(tile, scorer, count)
+        return pa.Table.from_batches(_match_tile(tile.sort_by("isin"), scorer, count), to_arrow_schema(MATCHES))
 
-    tiles = tiled(seekers, True, own("seeker_blocks"), every("candidate_blocks")).unionByName(
-        tiled(candidates, False, every("seeker_blocks"), own("candidate_blocks"))
-    )
     # Tiles are small in bytes but heavy in arithmetic; a fixed task count keeps Spark from merging them.
-    tasks = int(seekers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tile = ["cell", "row", "column"]
     matches = tiles.repartition(tasks, *tile).groupBy(*tile).applyInArrow(match_tile, MATCHES)
     return top_per_group(matches, ["isin"], [F.desc("score"), "peer_isin"], count)
 
 
-def _best_in_tile(tile: pa.Table, scorer: Scorer, count: int) -> pa.Table:
-    tile = tile.sort_by("isin")
+def _match_tile(tile: pa.Table, scorer: Scorer, count: int) -> Iterator[pa.RecordBatch]:
     is_seeker = tile["is_seeker"].to_numpy()
     seekers, candidates = Histories.of(tile.filter(is_seeker)), Histories.of(tile.filter(~is_seeker))
-    schema = to_arrow_schema(MATCHES)
     if not seekers or not candidates:
-        return schema.empty_table()
-
+        return
     calendar = np.union1d(seekers.days, candidates.days)
-    left, right = seekers.on_calendar(calendar, np.nan), candidates.on_calendar(calendar, np.nan)
-    scores = scorer(left, right)
+    scores = scorer(seekers.on_calendar(calendar, np.nan), candidates.on_calendar(calendar, np.nan))
     scores[np.isnan(scores)] = -np.inf
-    _, same_left, same_right = np.intersect1d(seekers.isins, candidates.isins, return_indices=True)
-    scores[same_left, same_right] = -np.inf
+    rule_out_self(scores, seekers, candidates)
+    if tile["is_mutual"][0].as_py():
+        yield from _take_best(scores.T.copy(), candidates, seekers, calendar, count)
+    yield from _take_best(scores, seekers, candidates, calendar, count)
+
+
+def rule_out_self(scores: np.ndarray, seekers: Histories, candidates: Histories) -> None:
+    """Give the lowest possible score wherever a security meets itself."""
+    _, rows, places = np.intersect1d(seekers.isins, candidates.isins, return_indices=True)
+    scores[rows, places] = -np.inf
+
 
-    places = []
+def _take_best(
+    scores: np.ndarray, seekers: Histories, candidates: Histories, calendar: np.ndarray, count: int
+) -> Iterator[pa.RecordBatch]:
+    """Take each row's highest score out of the matrix, `count` times."""
+    left, right = (np.isfinite(side.on_calendar(calendar, np.nan)) for side in (seekers, candidates))
     for _ in range(count):
         # Candidates are sorted and argmax takes the first, so ties go to the least identifier.
         best = scores.argmax(axis=1)
         rows = np.flatnonzero(scores[np.arange(len(best)), best] > -np.inf)
         peers = best[rows]
-        common_days = np.isfinite(left[rows] + right[peers]).sum(axis=1)
+        common_days = (left[rows] & right[peers]).sum(axis=1)
         found = [seekers.isins.take(rows), candidates.isins.take(peers), scores[rows, peers], common_days]
-        places.append(pa.table(found, schema=schema))
+        yield pa.record_batch(found, schema=to_arrow_schema(MATCHES))
         scores[rows, peers] = -np.inf
-    return pa.concat_tables(places)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmill.frames import local_frame
-from barmill.models.matching import BLOCK_SIZE, best_matches, block_count, in_one_cell
+from barmill.models.matching import BLOCK_SIZE, best_among_all, best_in_cells, block_count, rule_out_self
 from barmill.models.profiles import calendar_of, return_profiles
 from barmill.operators.ranking import top_per_group
 from barmill.schema import DOUBLE, INT, LONG, columns
@@ -55,11 +55,12 @@ def similar_peers(
     """
     profiles = pin(return_profiles(candles))
     securities = profiles.count()
-    everyone = in_one_cell(profiles, securities, block_size)
-    is_large = securities > EXACT_BLOCKS * block_size
-    nearby = _in_nearby_cells(profiles, securities, count, max_loss, block_size) if is_large else None
-    seekers, candidates = nearby or (everyone, everyone)
-    matches = best_matches(seekers, candidates, _dot_products, count)
+    blocks = block_count(securities, block_size)
+    nearby = _in_nearby_cells(profiles, securities, count, max_loss, block_size) if blocks > EXACT_BLOCKS else None
+    if nearby:
+        matches = best_in_cells(*nearby, _dot_products, count)
+    else:
+        matches = best_among_all(profiles, blocks, _dot_products, count)
     return matches.select("isin", "peer_isin", "place", F.col("score").alias("similarity"))
 
 
@@ -158,8 +159,7 @@ def _try_widths(
     for batch in batches:
         candidates = Histories.of(batch)
         scores = seekers @ candidates.on_calendar(index.calendar).T
-        _, same_seeker, same_candidate = np.intersect1d(trial.isins, candidates.isins, return_indices=True)
-        scores[same_seeker, same_candidate] = -np.inf
+        rule_out_self(scores, trial, candidates)
         ranks = cell_ranks[:, batch["cell"].to_numpy()]
         for width in widths:
             best = np.sort(np.where(ranks < width, scores, -np.inf), axis=1)[:, -count:]

@@ -1,5 +1,6 @@
 """The Spark session of the command line. The library itself works in any session it is handed."""
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -22,6 +23,7 @@ SETTINGS = {
 }
 
 SINGLE_MACHINE_SETTINGS = {
+    "spark.sql.shuffle.partitions": str(os.cpu_count() or 1),
     # Listing a few thousand local folders directly is quicker than scheduling a job for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     # Local files are cheap to open, so even a small table is worth sharing between all cores.
