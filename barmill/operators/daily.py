@@ -4,18 +4,17 @@ By default all four of its prices come from the bars' *start* price, and its cha
 *today's* close. Existing dashboards depend on both; `CONVENTIONAL` gives the textbook figures instead.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barmill.frames import is_among
 from barmill.functions.dates import bar_minute, is_bar_time, minute_text, month_label
 from barmill.functions.prices import pct_change_of_close, pct_change_on_previous
 from barmill.functions.reuse import built_once
 from barmill.operators.calendar import security_history
+from barmill.operators.footprint import Footprint
 from barmill.operators.ranking import first_per_group
 from barmill.schema import DAILY_FACT
 
@@ -114,16 +113,14 @@ def _fact_columns(rules: FactRules) -> list[Column]:
     return [*blanked, month_label(F.col("trade_date")).alias("trade_month")]
 
 
-def revise(fact: DataFrame, staged: DataFrame, changed_days: Collection[date | None]) -> DataFrame:
-    """`summarize(staged)`, given the fact from before the bars of `changed_days` changed.
+def revise(fact: DataFrame, restaged: DataFrame, footprint: Footprint) -> DataFrame:
+    """The fact after the staged bars inside a footprint have become `restaged`. No other bars are needed.
 
-    Only those days' bars are read. The change in close is worked out again from the daily rows, because
-    a revised close also affects the security's next observed day, however much later that is.
+    The change in close is worked out again from the daily rows, because a revised close also affects the
+    security's next observed day, however much later that is.
     """
-    # Undated bars give the first real day its previous close, which the fact doesn't keep.
-    is_recomputed = is_among("trade_date", {*changed_days, None})
-    recomputed = day_measures(staged.where(is_recomputed))
-    return _to_fact(fact.where(~is_recomputed).select(*recomputed.columns).unionByName(recomputed))
+    recomputed = day_measures(restaged)
+    return _to_fact(footprint.outside(fact).select(*recomputed.columns).union(recomputed))
 
 
 def fact_changes(old: DataFrame, new: DataFrame) -> DataFrame:

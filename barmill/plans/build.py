@@ -1,8 +1,6 @@
 """Build the models: staging from the raw table, a test of staging, and the daily fact."""
 
-from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -11,9 +9,11 @@ from pyspark.sql import functions as F
 from barmill.frames import calendar_values, empty_frame, is_among
 from barmill.operators.cleaning import with_broken_rules
 from barmill.operators.daily import MEASURES, SECURITY_DAY, apply_changes, fact_changes, revise, summarize
+from barmill.operators.footprint import Footprint
 from barmill.operators.staging import stage, without_identifier
 from barmill.plans.warehouse import Warehouse
 from barmill.schema import STAGED_BARS
+from barmill.sources.table import Table
 from barmill.storage import pin
 
 
@@ -66,22 +66,37 @@ def refresh(warehouse: Warehouse) -> Build:
     dates, folders, lost_rows = notes.agg(
         F.collect_set(F.struct("trade_date")), F.collect_set("load_date"), F.bool_or("lost_rows")
     ).first()
-    days = [entry.trade_date for entry in dates]
-    if days:
-        if lost_rows:
-            # A winner may be gone, and the next best row of its key can lie in any folder.
-            candidates = warehouse.raw.read().where(is_among("trade_date", days))
-        else:
-            arrivals = warehouse.raw.read_partitions(folders).where(is_among("trade_date", days))
-            candidates = warehouse.staging.read_partitions(days).union(arrivals.to(STAGED_BARS))
-        warehouse.staging.replace_partitions(stage(candidates), days)
+    if not dates:
+        return Build(failing_bars(warehouse).count())
+
+    footprint = Footprint.of_days([entry.trade_date for entry in dates])
+    is_stale = is_among("trade_date", footprint.days)
+    if lost_rows:
+        # A winner may be gone, and the next best row of its key can lie in any folder.
+        warehouse.staging.replace_partitions(stage(warehouse.raw.read().where(is_stale)), footprint.days)
+    else:
+        footprint = merge_into_staging(warehouse, warehouse.raw.read_partitions(folders).where(is_stale))
     build = Build(failing_bars(warehouse).count())
-    if days and build.passed:
-        update_fact(warehouse, days)
+    if build.passed:
+        update_fact(warehouse.fact, staged_inside(warehouse, footprint), footprint)
         _clear_stale_days(warehouse)
     return build
 
 
+def merge_into_staging(warehouse: Warehouse, raw: DataFrame) -> Footprint:
+    """Let new raw rows compete with the staged ones, rewriting only their days. Returns their footprint."""
+    footprint = Footprint.of_bars(raw)
+    stored = warehouse.staging.read_partitions(footprint.days)
+    winners = stage(footprint.inside(stored).union(raw.to(STAGED_BARS)))
+    warehouse.staging.replace_partitions(footprint.outside(stored).union(winners))
+    return footprint
+
+
+def staged_inside(warehouse: Warehouse, footprint: Footprint) -> DataFrame:
+    """The stored staging rows of a footprint."""
+    return footprint.inside(warehouse.staging.read_partitions(footprint.days))
+
+
 def mark_stale(warehouse: Warehouse, *, arriving: DataFrame | None = None, leaving: DataFrame | None = None) -> None:
     """Note the dates of the bars that are about to enter the raw table, or to leave it."""
     notes = [
@@ -97,16 +112,16 @@ def _clear_stale_days(warehouse: Warehouse) -> None:
         warehouse.stale_days.replace(empty_frame(warehouse.spark, warehouse.stale_days.schema), rebalance=False)
 
 
-def update_fact(warehouse: Warehouse, changed_days: Collection[date | None]) -> DataFrame:
-    """Bring the stored fact in line with staging after some days changed, and return the rows that differ.
+def update_fact(fact: Table, restaged: DataFrame, footprint: Footprint) -> DataFrame:
+    """Revise a stored fact for the new staged bars of a footprint, and return the rows that differ.
 
     Only the months that hold a difference are rewritten.
     """
-    stored, staged = warehouse.fact.read_or_empty(), warehouse.staging.read_partitions({*changed_days, None})
-    changes = pin(fact_changes(stored, revise(stored, staged, changed_days)))
+    stored = fact.read_or_empty()
+    changes = pin(fact_changes(stored, revise(stored, restaged, footprint)))
     months = calendar_values(changes, "trade_month")
     if months:
-        warehouse.fact.replace_partitions(apply_changes(stored.where(is_among("trade_month", months)), changes), months)
+        fact.replace_partitions(apply_changes(stored.where(is_among("trade_month", months)), changes), months)
     return changes.select(*SECURITY_DAY, "change_type", *MEASURES, "old_pct_change")
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barmill.frames import broadcast_if_small, calendar_values
-from barmill.operators.staging import KEY_GROUP, best_per_key, stage, tie_break, to_raw
-from barmill.plans.build import update_fact
+from barmill.operators.staging import KEY_GROUP, best_per_key, tie_break, to_raw
+from barmill.plans.build import merge_into_staging, staged_inside, update_fact
 from barmill.plans.warehouse import Warehouse
 from barmill.schema import STAGED_BARS
 
@@ -19,10 +19,8 @@ def merge_bars(warehouse: Warehouse, bars: DataFrame) -> DataFrame:
     Merging a batch twice changes nothing. The raw table and the staging test aren't involved, so use
     this for a warehouse that is fed by merges only.
     """
-    days = calendar_values(bars, "trade_date")
-    candidates = warehouse.staging.read_partitions(days).unionByName(to_raw(bars).select(*STAGED_BARS.names))
-    warehouse.staging.replace_partitions(stage(candidates))
-    return update_fact(warehouse, days)
+    footprint = merge_into_staging(warehouse, to_raw(bars))
+    return update_fact(warehouse.fact, staged_inside(warehouse, footprint), footprint)
 
 
 def merge_corrections(warehouse: Warehouse, bars: DataFrame, files: DataFrame) -> str:

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barmill.frames import calendar_values
+from barmill.operators.footprint import Footprint
 from barmill.operators.staging import stage_delivered, to_raw
-from barmill.plans.merge import merge_bars
-from barmill.plans.warehouse import Warehouse
-from barmill.schema import LONG, RAW_BARS, REJECTED_LINES, STAGED_BARS, columns
+from barmill.plans.build import update_fact
+from barmill.schema import DAILY_FACT, LONG, RAW_BARS, REJECTED_LINES, STAGED_BARS, columns, without
 from barmill.sources.landing import screen
 from barmill.streaming.job import StreamJob, append_new_keys, append_once
 
+RECEIVED_BARS = columns(without(STAGED_BARS, "bar_key"), batch_id=LONG)
+
 
 class CsvIngest(StreamJob):
     """Append each new landing file's bars to a raw table exactly once, and quarantine its bad lines.
@@ -55,16 +57,24 @@ class Deduplication(StreamJob):
 
 
 class DailyFact(StreamJob):
-    """Keep the daily fact equal to the summary of all bars so far, as copies, corrections and old days arrive."""
+    """Keep the daily fact equal to the summary of all bars so far, as copies, corrections and old days arrive.
+
+    Stored bars are never rewritten. Each batch is appended, and the securities and days that it touches are
+    de-duplicated and summarized again from all their bars.
+    """
 
     name = "daily_fact"
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.warehouse = Warehouse(spark, self.root)
+        self.received = self.table("received_bars", RECEIVED_BARS, "trade_date", "batch_id")
+        self.fact = self.table("daily_fact", DAILY_FACT, "trade_month")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        merge_bars(self.warehouse, batch)
+        append_once(self.received, batch, batch_id)
+        footprint = Footprint.of_bars(batch)
+        touched = footprint.inside(self.received.read_partitions(footprint.days))
+        update_fact(self.fact, stage_delivered(touched), footprint)
 
     def result(self) -> DataFrame:
-        return self.warehouse.fact.read_or_empty()
+        return self.fact.read_or_empty()

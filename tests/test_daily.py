@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from barmill.frames import local_frame
 from barmill.functions.csv_lines import parse_good_lines
 from barmill.operators.daily import CONVENTIONAL, MEASURES, revise, summarize, with_day_metrics
+from barmill.operators.footprint import Footprint
 from barmill.operators.staging import stage_delivered
 from barmill.reports.dashboard import tiles
 from barmill.schema import DAILY_FACT, STRING, columns
@@ -93,8 +94,19 @@ BARS = st.builds(
 
 
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
-@given(st.lists(BARS, min_size=15, max_size=30), st.lists(BARS, min_size=1, max_size=3))
-def test_revising_the_changed_days_equals_a_rebuild(spark, earlier, late):
+@given(st.lists(BARS, min_size=15, max_size=30), st.lists(BARS, min_size=1, max_size=3), st.integers(0, 3))
+def test_revising_a_batchs_footprint_equals_a_rebuild(spark, earlier, late, max_stragglers):
     staged = stage_delivered(frame(spark, earlier + late))
-    revised = revise(fact_of(spark, earlier), staged, {row["trade_date"] for row in late})
-    assert_same_rows(revised, summarize(staged))
+    footprint = Footprint.of_bars(frame(spark, late), max_stragglers)
+    assert_same_rows(revise(fact_of(spark, earlier), footprint.inside(staged), footprint), summarize(staged))
+
+
+def test_a_footprint_takes_busy_days_whole_and_stragglers_singly(spark):
+    footprint = Footprint.of_bars(frame(spark, [bar(ALPHA.lower()), bar(on="03-02"), bar(BETA, "03-02")]), 2)
+    stored = frame(spark, [bar(), bar(GAMMA), bar(GAMMA, "03-02"), bar(GAMMA, None), bar(on="03-03")])
+    assert rows(footprint.inside(stored), "isin", "trade_date") == [
+        (ALPHA, day("03-01")),
+        (GAMMA, None),
+        (GAMMA, day("03-02")),
+    ]
+    assert rows(footprint.outside(stored), "isin", "trade_date") == [(ALPHA, day("03-03")), (GAMMA, day("03-01"))]
