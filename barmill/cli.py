@@ -14,7 +14,7 @@ from barmill.defaults import DEFAULT_DAY, DEFAULT_MONTH, DEFAULT_YEAR
 from barmill.models import queries as model_queries
 from barmill.operators import queries as operator_queries
 from barmill.operators.calendar import month_of, month_start
-from barmill.plans import build, convert, load, merge, repair
+from barmill.plans import build, convert, load, merge, repair, status
 from barmill.plans import queries as plan_queries
 from barmill.plans.warehouse import Warehouse
 from barmill.quality import queries as quality_queries
@@ -154,6 +154,13 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> int:
     return _deliver(build.quarantined_bars(warehouse).groupBy("broken_rules").count(), args)
 
 
+def _status(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Show the size of each layer, and how far each day has come, latest first."""
+    warehouse = Warehouse(spark, args.data)
+    print(*[f"{name}={size}" for name, size in status.layer_sizes(warehouse)._asdict().items()])
+    return _deliver(status.day_status(warehouse).orderBy("load_date", ascending=False), args)
+
+
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> int:
     """Show a month's dashboard tiles from the stored fact."""
     return _deliver(dashboard.tiles(Warehouse(spark, args.data).fact_month(args.month), args.month), args)
@@ -226,6 +233,7 @@ def _parser() -> argparse.ArgumentParser:
     command("roll-back", _roll_back)
     command("correct", _correct, shows_rows=True)("--date", type=day, required=True, help="yyyy-MM-dd")
     command("validate", _validate, shows_rows=True)
+    command("status", _status, shows_rows=True)
     option = command("dashboard", _dashboard, shows_rows=True)
     option("--month", type=month, default=DEFAULT_MONTH, help="yyyy-MM (default: %(default)s)")
     command("sql", _sql, shows_rows=True)("statement")

@@ -1,6 +1,7 @@
 """Small helpers for moving calendar-sized facts in and out of DataFrames."""
 
 from collections.abc import Collection, Iterable, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from barmill.functions.statistics import total
+
 # Rows of keys or file paths that may be copied to every executor: some tens of megabytes.
 BROADCAST_ROWS = 200_000
 
@@ -39,6 +42,12 @@ def is_among(column: str, values: Collection) -> Column:
     return listed | F.col(column).isNull() if None in values else listed
 
 
+def add_up(key: str, *figures: DataFrame) -> DataFrame:
+    """Put the figures of several frames side by side, one row per `key`, null included. What is missing is 0."""
+    stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), figures)
+    return stacked.groupBy(key).agg(*[total(name).alias(name) for name in stacked.columns if name != key])
+
+
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     """Broadcast a narrow join side whose counted size allows it; otherwise leave the join to a shuffle."""
     return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows

@@ -15,10 +15,10 @@ def built_once(build: Builder) -> Builder:
     Each node of an expression costs several calls into the JVM, which adds up to seconds per streaming batch.
     Columns are immutable, so sharing them is safe; callers must not change a returned list or dict.
     """
-    in_context = lru_cache(maxsize=16)(lambda _context, *arguments: build(*arguments))
+    in_context = lru_cache(maxsize=16)(lambda _context, *args, **kwargs: build(*args, **kwargs))
 
     @wraps(build)
-    def remembered(*arguments):
-        return in_context(SparkContext._active_spark_context, *arguments)
+    def remembered(*args, **kwargs):
+        return in_context(SparkContext._active_spark_context, *args, **kwargs)
 
     return remembered

@@ -73,7 +73,7 @@ def _day_measures(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
 
 def distinct_security_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each security and day that has staged bars: the grain of the fact."""
-    return Dataset(spark, data_dir).staged().select(*SECURITY_DAY).distinct()
+    return staging.staged_security_days(Dataset(spark, data_dir).lake_bars())
 
 
 def daily_opening_price(spark: SparkSession, data_dir: str) -> DataFrame:

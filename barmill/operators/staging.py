@@ -59,9 +59,20 @@ def stage_delivered(bars: DataFrame, apart: Sequence[str] = ()) -> DataFrame:
     Rows are grouped by the parts of the key, so that the SHA-1 isn't shuffled, and isn't computed at all
     unless it is used. Rows that differ in a column of `apart`, such as `securityid`, are no copies of each other.
     """
+    return _delivered_winners(bars, tie_break(), apart).withColumn("bar_key", bar_key()).to(STAGED_BARS)
+
+
+def staged_security_days(bars: DataFrame) -> DataFrame:
+    """The distinct `isin` and `trade_date` of `stage_delivered(bars)`, from four columns instead of all.
+
+    The first two terms of the tie-break, price and identifier, already settle which spelling wins a key.
+    """
+    return _delivered_winners(bars, tie_break()[:2]).select("isin", "trade_date").distinct()
+
+
+def _delivered_winners(bars: DataFrame, order: Sequence[Column], apart: Sequence[str] = ()) -> DataFrame:
     parts = {"key_order": key_order(), "key_isin": key_part("isin"), "key_time": key_part("trade_time")}
-    winners = first_per_group(bars.withColumns(_finite_prices() | parts), [*parts, "trade_date", *apart], tie_break())
-    return winners.withColumn("bar_key", bar_key()).to(STAGED_BARS)
+    return first_per_group(bars.withColumns(_finite_prices() | parts), [*parts, "trade_date", *apart], order)
 
 
 def without_identifier(staged: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barmill.frames import add_up
 from barmill.functions.identifiers import has_check_digit, has_isin_form, normal_isin
 from barmill.functions.keys import key_hash
 from barmill.functions.prices import is_price
@@ -54,16 +55,13 @@ def repeated_keys(raw: DataFrame) -> DataFrame:
 def reconcile(raw: DataFrame, staged: DataFrame, fact: DataFrame) -> DataFrame:
     """Rows and volume of each layer per trade date, and the volume that goes missing between layers."""
     layers = {"raw": (raw, "tradedvolume"), "staging": (staged, "tradedvolume"), "fact": (fact, "traded_volume")}
-    raw_days, staged_days, fact_days = (
+    days = [
         rows.groupBy("trade_date").agg(F.count("*").alias(f"{name}_rows"), F.sum(volume).alias(f"{name}_volume"))
         for name, (rows, volume) in layers.items()
-    )
-    amounts = [f"{name}_{amount}" for amount in ("rows", "volume") for name in layers]
+    ]
     return (
-        raw_days.unionByName(staged_days, allowMissingColumns=True)
-        .unionByName(fact_days, allowMissingColumns=True)
-        .groupBy("trade_date")
-        .agg(*[total(name).alias(name) for name in amounts])
+        add_up("trade_date", *days)
+        .select("trade_date", *[f"{name}_{amount}" for amount in ("rows", "volume") for name in layers])
         .withColumn("duplicate_volume", F.col("raw_volume") - F.col("staging_volume"))
         .withColumn("lost_volume", F.col("staging_volume") - F.col("fact_volume"))
     )

@@ -75,8 +75,11 @@ def measure_correlations(fact: DataFrame) -> DataFrame:
     )
 
 
-def security_turnover(fact: DataFrame) -> DataFrame:
-    """The securities traded in each month: how many are new, have entered, or have dropped out."""
+def security_churn(fact: DataFrame) -> DataFrame:
+    """The securities traded in each month: how many are new, have entered, or have dropped out.
+
+    Of the fact, only `isin` and `trade_date` are needed.
+    """
     month, history = F.col("month"), Window.partitionBy("isin").orderBy("month")
     traded = fact.where(is_identified()).select("isin", F.trunc("trade_date", "month").alias("month")).distinct()
     counts = (

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from barmill.dataset import Dataset
 from barmill.defaults import DEFAULT_MONTH
+from barmill.operators.staging import staged_security_days
 from barmill.plans import queries as trial_builds
 from barmill.reports import dashboard, market, sketches
 from barmill.sources.table import Table
@@ -34,7 +35,7 @@ def min_vs_max_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_unique_securities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The securities traded in each month, and how many are new or dropped out against the month before."""
-    return dashboard.security_turnover(Dataset(spark, data_dir).fact())
+    return dashboard.security_churn(staged_security_days(Dataset(spark, data_dir).lake_bars()))
 
 
 def monthly_measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ jobs apply the same rules.
 """
 
 import re
+import warnings
 from dataclasses import dataclass
 from datetime import date
 from urllib.parse import unquote
@@ -20,6 +21,7 @@ from barmill.functions.statistics import total
 from barmill.functions.text import decode_uri, file_id, file_name, folder_name
 from barmill.operators.ranking import top_per_group
 from barmill.schema import BOOLEAN, CSV_HEADER, LAKE_BARS, LONG, REJECTED_LINES, STRING, columns
+from barmill.sources.watch import file_stream
 from barmill.storage import matching_paths, pin
 
 # `path` is the file's URI, percent-encoded.
@@ -46,17 +48,18 @@ def _with_origin(text: DataFrame) -> DataFrame:
 def read_lines(spark: SparkSession, base: str, period: int | date | None = None) -> DataFrame:
     """The lines of the `.csv` files directly in the folders of one year, of one day, or of all days."""
     pattern = _file_pattern(base, period)
-    if not matching_paths(spark, pattern):
+    paths = matching_paths(spark, pattern)
+    hidden = [path for path in paths if path.rpartition("/")[2].startswith(("_", "."))]
+    if hidden:
+        warnings.warn(f"Spark takes {len(hidden)} files for hidden and skips them, such as {hidden[0]}", stacklevel=2)
+    if len(paths) == len(hidden):
         return empty_frame(spark, LINES)
     return _with_origin(spark.read.text(pattern))
 
 
 def stream_lines(spark: SparkSession, base: str, files_per_batch: int | None = None) -> DataFrame:
     """`read_lines` for all years, as a stream that picks up each new file once."""
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _with_origin(reader.text(_file_pattern(base, None)))
+    return _with_origin(file_stream(spark, files_per_batch).text(_file_pattern(base, None)))
 
 
 def file_refusal(year: int | None = None) -> Column:

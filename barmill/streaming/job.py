@@ -10,14 +10,13 @@ from pyspark.sql.types import StructType
 
 from barmill.sources.lake import Lake
 from barmill.sources.table import Table, table_in
+from barmill.sources.watch import file_stream
 
 
 def stream_lake(lake: Lake, files_per_batch: int | None = None) -> DataFrame:
     """The lake's bars as a stream that picks up each new Parquet file once."""
-    reader = lake.spark.readStream.schema(lake.bars.schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(lake.bars.path).select(*lake.bars.schema.names)
+    schema = lake.bars.schema
+    return file_stream(lake.spark, files_per_batch).schema(schema).parquet(lake.bars.path).to(schema)
 
 
 class StreamJob(ABC):

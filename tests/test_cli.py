@@ -25,6 +25,9 @@ def test_from_landing_files_to_reports(spark, tmp_path, barmill):
     assert "2022-03-03 no_files 0" in barmill("load", "--file", write_manifest(tmp_path / "march.json", "2022-03"))
     assert rows(Warehouse(spark, f"{tmp_path}/data").fact.read()) == WORKED_FACT
 
+    shown = barmill("status")
+    assert "raw_rows=12 staging_rows=11 fact_rows=6 fact_volume=260" in shown
+    assert "|2022-02-28|5|4|0|1|1|65|" in shown.replace(" ", "")
     assert "unique_securities" in barmill("dashboard", "--month", "2022-02")
     assert "|260 " in barmill("sql", "SELECT sum(traded_volume) FROM daily_fact")
     assert "|inserted    |4 " in barmill("correct", "--date", "2022-02-28")

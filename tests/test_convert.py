@@ -78,6 +78,12 @@ def test_a_year_without_files_gives_an_empty_lake(landing, lake):
     assert lake.bars.read().isEmpty()
 
 
+def test_files_that_spark_hides_are_pointed_out(spark, landing):
+    write_csv(landing / "2022-03-01/_a.csv", [GOOD])
+    with pytest.warns(UserWarning, match="_a.csv"):
+        assert read_lines(spark, str(landing)).isEmpty()
+
+
 def test_a_file_split_between_tasks_is_judged_by_its_first_line(spark, landing, configure):
     configure({"spark.sql.files.maxPartitionBytes": "1000"})
     write_csv(landing / "2022-03-01/long.csv", [GOOD, CSV_HEADER] * 20)

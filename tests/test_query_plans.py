@@ -41,6 +41,20 @@ def test_the_fact_takes_one_scan_and_no_join_or_key_digest(spark, sample_dir):
     assert re.search(r"HashAggregate\(.*partial_min_by", plan)
 
 
+@pytest.mark.parametrize(
+    ("name", "needed"),
+    [
+        ("monthly_unique_securities", {"isin", "trade_date", "trade_time", "startprice"}),
+        ("feed_outages", {"trade_date", "trade_time"}),
+        ("isin_validity_audit", {"isin"}),
+    ],
+)
+def test_only_the_needed_columns_are_read(spark, sample_dir, name, needed):
+    plan = plan_of(named_queries()[name](spark, sample_dir))
+    [schema] = re.findall(r"ReadSchema: struct<(.*)>", plan)
+    assert set(re.findall(r"(\w+):", schema)) == needed
+
+
 def test_a_month_filter_passes_through_de_duplication_to_the_scan(spark, sample_dir):
     plan = plan_of(named_queries()["analysis_month_extract"](spark, sample_dir, "2022-02"))
     assert re.search(r"PushedFilters: \[.*LessThanOrEqual\(trade_date,2022-02-28\)", plan)

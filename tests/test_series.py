@@ -6,7 +6,7 @@ import pytest
 
 from barmill.series import queries
 from barmill.series.splits import adjust_for_splits
-from barmill.series.ticks import price_moves
+from barmill.series.ticks import price_moves, price_spikes
 from tests.builders import bar, candles, daily_bars, day, frame, isin, rows
 from tests.compare import assert_same_rows, stated_rows
 
@@ -37,6 +37,26 @@ def test_small_steps_add_up_to_a_move_and_a_jump_is_one_move(spark):
     ]
 
 
+def test_spikes_are_found_at_the_edges_and_in_the_middle_of_long_days(spark):
+    rng = np.random.default_rng(2)
+    days = [rng.normal(level, 0.5, size) for level, size in [(100, 40), (200, 1), (100, 2), (60, 35), (100, 50)]]
+    days[4][25] = 10
+    bars = [
+        bar(on=f"03-0{number}", at=f"09:{minute:02}:00", price=price)
+        for number, prices in enumerate(days, start=1)
+        for minute, price in enumerate(prices)
+    ]
+    prices = [row["endprice"] for row in bars]
+    medians = [np.median(prices[max(0, n - 5) : n] + prices[n + 1 : n + 6]) for n in range(len(bars))]
+    expected = [
+        (row["trade_date"], row["trade_time"], median)
+        for row, median in zip(bars, medians)
+        if abs(row["endprice"] / median - 1) > 0.2
+    ]
+    assert len(expected) > 3
+    assert rows(price_spikes(frame(spark, bars)), "trade_date", "trade_time", "neighbour_median") == expected
+
+
 def smoothed(values, weight):
     results = list(values[:1])
     for value in values[1:]:

@@ -1,5 +1,6 @@
 """Streaming jobs across batches, restarts and crashes."""
 
+import os
 from datetime import datetime
 from unittest.mock import patch
 
@@ -55,6 +56,7 @@ def test_each_landing_file_is_ingested_once_even_if_it_reaches_an_old_folder(spa
 
     write_csv(landing / "2022-03-01/a[1].csv", [WORKED_LINES[1], "made-up bad line"])
     write_csv(landing / "2021-12-31/a.csv", [WORKED_LINES[2]])
+    os.utime(landing / "2021-12-31/a.csv", (0, datetime(2021, 12, 31).timestamp()))
     write_csv(landing / "2022-03-02/a.csv", [WORKED_LINES[4]], header="not the header")
     crash_and_resume(job, stream_lines(spark, str(landing)))
     assert rows(job.result(), "startprice") == [(100,), (102,), (102,), (104,)]
