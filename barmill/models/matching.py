@@ -20,6 +20,8 @@ from barmill.series.histories import Histories
 
 # A block-by-block score matrix takes 32 MB.
 BLOCK_SIZE = 2048
+# About a minute of work.
+TILES_PER_TASK = 128
 
 MATCHES = columns(isin=STRING, peer_isin=STRING, score=DOUBLE, common_days=LONG)
 
@@ -38,16 +40,18 @@ def best_among_all(histories: DataFrame, blocks: int, scorer: Scorer, count: int
         {"cell": F.lit(0), "seeker_blocks": F.lit(blocks), "candidate_blocks": F.lit(blocks)}
     )
     tiles = _tiles(everyone, everyone).where(F.col("row") <= F.col("column"))
-    return _best_of_tiles(tiles.withColumn("is_mutual", F.col("row") < F.col("column")), scorer, count)
+    mutual = tiles.withColumn("is_mutual", F.col("row") < F.col("column"))
+    return _best_of_tiles(mutual, blocks * (blocks + 1) // 2, scorer, count)
 
 
-def best_in_cells(seekers: DataFrame, candidates: DataFrame, scorer: Scorer, count: int) -> DataFrame:
+def best_in_cells(seekers: DataFrame, candidates: DataFrame, tile_count: int, scorer: Scorer, count: int) -> DataFrame:
     """For each seeker, the `count` other securities that score highest among the candidates of its cells.
 
     Both sides are packed histories with a `cell`, and that cell's numbers of `seeker_blocks` and
-    `candidate_blocks`. A seeker may visit several cells; a candidate lives in one.
+    `candidate_blocks`, whose products add up to `tile_count`. A seeker may visit several cells; a candidate
+    lives in one.
     """
-    return _best_of_tiles(_tiles(seekers, candidates).withColumn("is_mutual", F.lit(False)), scorer, count)
+    return _best_of_tiles(_tiles(seekers, candidates).withColumn("is_mutual", F.lit(False)), tile_count, scorer, count)
 
 
 def _tiles(seekers: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -67,12 +71,13 @@ def _tiles(seekers: DataFrame, candidates: DataFrame) -> DataFrame:
     return along_rows.union(placed(candidates, False, every("seeker_blocks"), own("candidate_blocks")))
 
 
-def _best_of_tiles(tiles: DataFrame, scorer: Scorer, count: int) -> DataFrame:
+def _best_of_tiles(tiles: DataFrame, tile_count: int, scorer: Scorer, count: int) -> DataFrame:
     def match_tile(tile: pa.Table) -> pa.Table:
         return pa.Table.from_batches(_match_tile(tile.sort_by("isin"), scorer, count), to_arrow_schema(MATCHES))
 
-    # Tiles are small in bytes but heavy in arithmetic; a fixed task count keeps Spark from merging them.
-    tasks = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Tiles are small in bytes but heavy in arithmetic, so their number, not their size, sets that of the tasks.
+    cores = tiles.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(tile_count, 4 * cores), tile_count // TILES_PER_TASK)
     tile = ["cell", "row", "column"]
     matches = tiles.repartition(tasks, *tile).groupBy(*tile).applyInArrow(match_tile, MATCHES)
     return top_per_group(matches, ["isin"], [F.desc("score"), "peer_isin"], count)

@@ -70,10 +70,10 @@ def _dot_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def _in_nearby_cells(
     profiles: DataFrame, securities: int, count: int, max_loss: float, block_size: int
-) -> tuple[DataFrame, DataFrame] | None:
-    """Seekers in every cell they search and candidates in their home cell. Crowded cells get more blocks.
+) -> tuple[DataFrame, DataFrame, int] | None:
+    """Seekers in every cell they search, candidates in their home cell, and the number of tiles.
 
-    None if most cells would have to be searched anyway.
+    Crowded cells get more blocks. None if most cells would have to be searched anyway.
     """
     index = _train(profiles, min(MAX_CELLS, math.isqrt(securities)))
     placed = columns(profiles.schema, cell=LONG)
@@ -92,7 +92,8 @@ def _in_nearby_cells(
     layout = F.broadcast(
         local_frame(profiles.sparkSession, blocks, columns(cell=LONG, seeker_blocks=INT, candidate_blocks=INT))
     )
-    return seekers.join(layout, "cell"), candidates.join(layout, "cell")
+    tile_count = sum(seeker_blocks * candidate_blocks for _, seeker_blocks, candidate_blocks in blocks)
+    return seekers.join(layout, "cell"), candidates.join(layout, "cell"), tile_count
 
 
 def _sample(profiles: DataFrame, size: int, purpose: str) -> Histories:

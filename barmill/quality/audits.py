@@ -7,7 +7,6 @@ from barmill.frames import add_up
 from barmill.functions.identifiers import has_check_digit, has_isin_form, normal_isin
 from barmill.functions.keys import key_hash
 from barmill.functions.prices import is_price
-from barmill.functions.statistics import total
 from barmill.operators.cleaning import is_clean, rules
 from barmill.schema import BAR
 

@@ -51,20 +51,31 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Look for new input every `interval`, such as `1 minute`; without one, stop when all is processed."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
-            self.transform(stream)
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.write_batch)
-            .option("checkpointLocation", f"{self.root}/progress")
-            .trigger(**trigger)
-            .start()
-        )
+        writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.write_batch)
+        return writer.option("checkpointLocation", f"{self.root}/progress").trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived, then return."""
         self.start(stream).awaitTermination()
 
 
+class AggregatingJob(StreamJob):
+    """A job whose `transform` keeps an aggregate in Spark's state store.
+
+    Spark opens one store per shuffle partition and writes to each in every batch. That setting is sized for
+    bars, not for aggregates, so the stream starts with at most one store per core.
+    """
+
+    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+        settings, name = stream.sparkSession.conf, "spark.sql.shuffle.partitions"
+        partitions = settings.get(name)
+        settings.set(name, min(int(partitions), self.spark.sparkContext.defaultParallelism))
+        try:
+            return super().start(stream, interval)
+        finally:
+            settings.set(name, partitions)
+
+
 def append_once(table: Table, rows: DataFrame, batch_id: int, *, rebalance: bool = True) -> None:
     """Append a batch to a table that is partitioned by `batch_id`; a repeat replaces the first attempt."""
     table.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), rebalance=rebalance)

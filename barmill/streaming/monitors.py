@@ -8,13 +8,13 @@ from barmill.functions.dates import bar_minute, bar_timestamp, epoch_minute, epo
 from barmill.functions.statistics import total
 from barmill.schema import LAKE_BARS, LONG, STRING, UTC_TIME, columns
 from barmill.storage import pin
-from barmill.streaming.job import StreamJob, append_once
+from barmill.streaming.job import AggregatingJob, StreamJob, append_once
 
 ACTIVITY = columns(window_start=UTC_TIME, securitytype=STRING, row_count=LONG, volume=LONG, trades=LONG)
 ROUTED_BARS = columns(LAKE_BARS, delay_seconds=LONG, route=STRING, batch_id=LONG)
 
 
-class MarketActivity(StreamJob):
+class MarketActivity(AggregatingJob):
     """Rows, volume and trades per security type in sliding intervals. Repeats count: this measures the feed."""
 
     name = "market_activity"

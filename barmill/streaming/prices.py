@@ -8,7 +8,7 @@ from barmill.functions.dates import is_stamped, month_label
 from barmill.functions.prices import is_price, relative_change
 from barmill.operators.calendar import month_of
 from barmill.schema import DATE, DOUBLE, LONG, STRING, columns
-from barmill.streaming.job import StreamJob, append_new_keys
+from barmill.streaming.job import AggregatingJob, StreamJob, append_new_keys
 
 BOARD = columns(
     isin=STRING, currency=STRING, last_date=DATE, last_time=STRING, last_price=DOUBLE, day_high=DOUBLE, day_low=DOUBLE
@@ -18,7 +18,7 @@ ALERT_KEY = columns(isin=STRING, trade_date=DATE, trade_time=STRING, direction=S
 ALERTS = columns(ALERT_KEY, previous_close=DOUBLE, month=STRING, batch_id=LONG)
 
 
-class PriceBoard(StreamJob):
+class PriceBoard(AggregatingJob):
     """Each security's latest price per currency and that day's range, which late bars never set back.
 
     Every figure is a maximum that compares dates first, so the order of arrival can't matter and the state

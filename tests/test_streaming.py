@@ -109,6 +109,16 @@ def test_late_bars_widen_the_days_range_but_never_set_the_board_back(spark, tmp_
     ]
 
 
+def test_an_aggregate_gets_one_store_per_core_and_leaves_the_session_as_it_was(spark, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": "5000"})
+    lake, job = Lake(spark, str(tmp_path)), PriceBoard(spark, str(tmp_path))
+    write_parquet(f"{lake.bars.path}/part.parquet", [bar()])
+    query = job.start(stream_lake(lake))
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+
+
 def test_each_minute_alerts_once_per_direction(spark, tmp_path, feed):
     job = PriceAlerts(spark, str(tmp_path), candles(spark, [bar(on="02-28"), bar()]))
     first = [bar(price=106.0), bar(at="10:00:00", price=104.0), bar(on="02-28", price=500.0)]
