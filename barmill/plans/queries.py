@@ -17,7 +17,7 @@ from barmill.sources.ledger import stamp_days
 def staging_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the raw table, rebuild staging from it, and return staging: one bar per security and minute."""
     warehouse = Warehouse.in_scratch(spark)
-    warehouse.raw.append(Dataset(spark, data_dir).raw())
+    load.fill_raw(warehouse, Dataset(spark, data_dir).lake_bars())
     build.build_staging(warehouse)
     return warehouse.staging.read()
 

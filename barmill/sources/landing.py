@@ -10,8 +10,9 @@ from dataclasses import dataclass
 from datetime import date
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from barmill.frames import broadcast_if_small, empty_frame
 from barmill.functions.csv_lines import is_good_line, is_usual_line, parse_good_lines, refusal_reason
@@ -22,7 +23,7 @@ from barmill.functions.text import decode_uri, file_id, file_name, folder_name
 from barmill.operators.ranking import top_per_group
 from barmill.schema import BOOLEAN, CSV_HEADER, LAKE_BARS, LONG, REJECTED_LINES, STRING, columns
 from barmill.sources.watch import file_stream
-from barmill.storage import matching_paths, pin
+from barmill.storage import encoded_folder, matching_paths, pin
 
 # `path` is the file's URI, percent-encoded.
 LINES = columns(path=STRING, file_size=LONG, in_first_split=BOOLEAN, line_text=STRING)
@@ -31,9 +32,21 @@ LINES = columns(path=STRING, file_size=LONG, in_first_split=BOOLEAN, line_text=S
 ACCEPTED = ("read", "no_rows")
 
 
-def _file_pattern(base: str, period: int | date | None) -> str:
+def _folder_pattern(base: str, period: int | date | None) -> str:
     folders = f"{period:04}-??-??" if isinstance(period, int) else period or "????-??-??"
-    return f"{base.rstrip('/')}/{folders}/*.csv"
+    return f"{base.rstrip('/')}/{folders}"
+
+
+def _lines_in_folders(reader: DataFrameReader | DataStreamReader, base: str, period: int | date | None) -> DataFrame:
+    """Give Spark folders to list, in parallel; a glob of files would have it look each one up a second time.
+
+    The look-up is recursive only to keep a subfolder such as `a=b` from passing for a partition.
+    """
+    text = reader.text(_folder_pattern(base, period), pathGlobFilter="*.csv", recursiveFileLookup=True)
+    path = F.col("_metadata.file_path")
+    below_base = F.substring_index(path, f"{encoded_folder(text.sparkSession, base)}/", -1)
+    is_in_subfolder = (below_base != path) & (below_base != F.substring_index(path, "/", -2))
+    return _with_origin(text.where(~is_in_subfolder))
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
@@ -47,19 +60,18 @@ def _with_origin(text: DataFrame) -> DataFrame:
 
 def read_lines(spark: SparkSession, base: str, period: int | date | None = None) -> DataFrame:
     """The lines of the `.csv` files directly in the folders of one year, of one day, or of all days."""
-    pattern = _file_pattern(base, period)
-    paths = matching_paths(spark, pattern)
+    paths = matching_paths(spark, f"{_folder_pattern(base, period)}/*.csv")
     hidden = [path for path in paths if path.rpartition("/")[2].startswith(("_", "."))]
     if hidden:
         warnings.warn(f"Spark takes {len(hidden)} files for hidden and skips them, such as {hidden[0]}", stacklevel=2)
     if len(paths) == len(hidden):
         return empty_frame(spark, LINES)
-    return _with_origin(spark.read.text(pattern))
+    return _lines_in_folders(spark.read, base, period)
 
 
 def stream_lines(spark: SparkSession, base: str, files_per_batch: int | None = None) -> DataFrame:
     """`read_lines` for all years, as a stream that picks up each new file once."""
-    return _with_origin(file_stream(spark, files_per_batch).text(_file_pattern(base, None)))
+    return _lines_in_folders(file_stream(spark, files_per_batch), base, None)
 
 
 def file_refusal(year: int | None = None) -> Column:

@@ -32,6 +32,13 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n").split("\n")
 
 
+def encoded_folder(spark: SparkSession, path: str) -> str:
+    """A folder's host and absolute path as they appear in the `_metadata.file_path` of the files below it."""
+    filesystem, location = _locate(spark, path)
+    uri = urlsplit(filesystem.makeQualified(location).toUri().toString())
+    return f"{uri.netloc}{uri.path}".rstrip("/")
+
+
 def arrow_uri(spark: SparkSession, path: str) -> str:
     """`path` as a full URI that `open_filesystem` can resolve inside a task."""
     filesystem, location = _locate(spark, path)

@@ -59,8 +59,8 @@ class Deduplication(StreamJob):
 class DailyFact(StreamJob):
     """Keep the daily fact equal to the summary of all bars so far, as copies, corrections and old days arrive.
 
-    Stored bars are never rewritten. Each batch is appended, and the securities and days that it touches are
-    de-duplicated and summarized again from all their bars.
+    Stored bars are never rewritten. Each batch's winners are appended, and the securities and days that it
+    touches are de-duplicated and summarized again from the winners of all batches.
     """
 
     name = "daily_fact"
@@ -71,7 +71,7 @@ class DailyFact(StreamJob):
         self.fact = self.table("daily_fact", DAILY_FACT, "trade_month")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        append_once(self.received, batch, batch_id)
+        append_once(self.received, stage_delivered(batch), batch_id)
         footprint = Footprint.of_bars(batch)
         touched = footprint.inside(self.received.read_partitions(footprint.days))
         update_fact(self.fact, stage_delivered(touched), footprint)

@@ -15,7 +15,7 @@ SWAPPED_HEADER = CSV_HEADER.replace("MaxPrice,MinPrice", "MinPrice,MaxPrice")
 
 @pytest.fixture
 def landing(tmp_path):
-    return tmp_path / "landing area"
+    return tmp_path / "landing é+% area"
 
 
 @pytest.fixture
@@ -28,8 +28,9 @@ def test_only_the_years_dated_csv_files_with_the_standard_header_are_read(landin
     write_csv(landing / "2022-03-02/header_only.csv", [])
     write_csv(landing / "2022-03-03/swapped.csv", [GOOD], SWAPPED_HEADER)
     (landing / "2022-03-03/zero.csv").touch()
-    for ignored in ["2021-12-31/a.csv", "2022-02-30/a.csv", "2022-03-01/old/a.csv", "2022-03-01/a.CSV", "in/a.csv"]:
-        write_csv(landing / ignored, [OTHER, BAD])
+    write_csv(landing / "2022-03-01/a.CSV", [OTHER, BAD])
+    for ignored in ["2021-12-31", "2022-02-30", "in", "2022-03-01/old", "2022-03-01/2022-03-02", "2022-03-01/a=b"]:
+        write_csv(landing / ignored / "a.csv", [OTHER, BAD])
 
     assert convert_landing(str(landing), lake) == Conversion(["2022-03-01", "2022-03-02"], 2, 1, 2, 4)
     assert rows(lake.bars.read(), "load_date", "trade_time", "startprice") == [(day("03-01"), "16:29:00", 102)] * 2
