@@ -63,8 +63,13 @@ def day_deviations(clean: DataFrame) -> DataFrame:
 
 
 def _in_sigmas(name: str, security: WindowSpec) -> Column:
-    spread = F.greatest(MAD_TO_SIGMA * F.median(F.abs(name)).over(security), F.lit(MIN_SPREADS[name]))
-    return F.coalesce(F.col(name) / spread, F.lit(0.0))
+    spreads = [MAD_TO_SIGMA * F.median(F.abs(name)).over(security), F.lit(MIN_SPREADS[name])]
+    # A thinly traded security mostly has one bar and no path at all. A second bar shouldn't count as an event.
+    if name in ("open_to_close", "price_range"):
+        spreads.append(F.median(F.abs("daily_return")).over(security))
+    if name == "activity":
+        spreads.append(F.log1p(1 / F.sqrt(F.avg("bars").over(security))))
+    return F.coalesce(F.col(name) / F.greatest(*spreads), F.lit(0.0))
 
 
 def score_days(clean: DataFrame) -> DataFrame:

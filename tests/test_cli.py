@@ -1,9 +1,12 @@
 """The command line, from landing files to reports."""
 
+import time
+
 import pytest
 
 from barmill.cli import main, named_queries
 from barmill.plans.warehouse import Warehouse
+from barmill.streaming.ingest import CsvIngest
 from tests.builders import WORKED_FACT, WORKED_LINES, rows, write_csv, write_manifest, write_worked_landing
 
 
@@ -37,6 +40,24 @@ def test_from_landing_files_to_reports(spark, tmp_path, barmill):
     assert rows(spark.read.parquet(f"{tmp_path}/board"), "last_price") == [(10,), (41,), (95,)]
 
 
+def test_a_file_that_comes_after_its_load_is_caught_up_and_streamed(spark, tmp_path, barmill):
+    landing = ["--landing", f"{tmp_path}/in"]
+    write_csv(tmp_path / "in/2022-04-22/a.csv", WORKED_LINES[:5])
+    barmill("convert", *landing)
+    barmill("load", "--no-build")
+    barmill("ingest", *landing)
+
+    write_csv(tmp_path / "in/2022-04-22/b.csv", WORKED_LINES[5:])
+    # Uploads and loads are stamped to the second.
+    time.sleep(1)
+    barmill("convert", *landing)
+    assert "2022-04-22 skipped" in barmill("load")
+    barmill("catch-up")
+    assert rows(Warehouse(spark, f"{tmp_path}/data").fact.read()) == WORKED_FACT
+    barmill("ingest", *landing)
+    assert CsvIngest(spark, f"{tmp_path}/data/streams").result().count() == len(WORKED_LINES)
+
+
 def test_a_blocked_load_fails_until_its_day_is_rolled_back(tmp_path, barmill):
     write_csv(tmp_path / "in/2022-04-22/a.csv", [WORKED_LINES[0][12:]])
     write_csv(tmp_path / "in/2022-04-25/a.csv", WORKED_LINES)

@@ -215,6 +215,13 @@ def test_planted_oddities_score_highest_and_are_explained(spark):
     ]
 
 
+def test_a_second_bar_of_a_thin_security_is_no_event(spark):
+    closes = 100 * np.exp(np.random.default_rng(1).normal(0, 0.02, 40).cumsum())
+    second_bar = bar(isin(1), "01-23", "09:05:00", closes[20] * 1.02, volume=5)
+    scored = score_days(frame(spark, [*daily_bars(isin(1), closes), second_bar]))
+    assert dict(rows(scored, "trade_date", "score"))[day("01-23")] < 3
+
+
 def test_every_day_of_a_security_with_a_history_gets_a_finite_score(spark, data_dir, daily):
     scored = to_pandas(queries.unusual_trading_days(spark, data_dir), "isin", "trade_date")
     expected = daily[daily.groupby("isin").bars.transform("size") >= 10]
