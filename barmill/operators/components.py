@@ -7,6 +7,7 @@ with the logarithm of a component's size, not with the length of its chains, and
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barmill.frames import for_skewed_join
 from barmill.storage import pin
 
 
@@ -29,7 +30,7 @@ def _downward(edges: DataFrame) -> DataFrame:
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("other").alias("least"))
+    return for_skewed_join(links.groupBy("node").agg(F.min("other").alias("least")))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

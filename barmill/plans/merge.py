@@ -5,11 +5,12 @@ import uuid
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barmill.frames import broadcast_if_small, calendar_values
+from barmill.frames import calendar_values
 from barmill.operators.staging import KEY_GROUP, best_per_key, tie_break, to_raw
 from barmill.plans.build import merge_into_staging, staged_inside, update_fact
 from barmill.plans.warehouse import Warehouse
 from barmill.schema import STAGED_BARS
+from barmill.sources.lake import with_upload_times
 
 
 def merge_bars(warehouse: Warehouse, bars: DataFrame) -> DataFrame:
@@ -32,8 +33,7 @@ def merge_corrections(warehouse: Warehouse, bars: DataFrame, files: DataFrame) -
     """
     merge_id = uuid.uuid4().hex
     newest_first = [F.desc_nulls_last("uploaded_at"), F.desc("file_id"), F.desc("load_date")]
-    uploads = broadcast_if_small(files.select("file_id", "uploaded_at"), files.count())
-    incoming = to_raw(bars).drop("numberoftrades").join(uploads, "file_id", "left")
+    incoming = with_upload_times(to_raw(bars).drop("numberoftrades"), files)
     stored = warehouse.current.read_partitions(calendar_values(bars, "trade_date"))
 
     # A key's first two rows in this order include the stored one, which has a merge_id, and the best incoming

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barmill.frames import broadcast_if_small, calendar_values, is_among
+from barmill.frames import BROADCAST_ROWS, calendar_values, is_among, join_files
 from barmill.functions.statistics import total
 from barmill.operators.staging import to_raw, without_identifier
 from barmill.plans.build import Build, mark_stale, refresh
@@ -54,8 +54,8 @@ def catch_up(lake: Lake, warehouse: Warehouse) -> DataFrame:
     if not file_count:
         return late.withColumn("new_keys", F.lit(0).cast("long"))
 
-    late_ids = broadcast_if_small(late.select(*FILE_IN_FOLDER), file_count)
-    missed = to_raw(lake_bars.where(is_among("load_date", folders)).join(late_ids, FILE_IN_FOLDER, "left_semi"))
+    in_folders = lake_bars.where(is_among("load_date", folders))
+    missed = to_raw(join_files(in_folders, late.select(*FILE_IN_FOLDER), file_count, FILE_IN_FOLDER, "left_semi"))
     new_keys = _count_new_keys(missed, row_count, warehouse.raw.read_or_empty())
     report = pin(late.join(new_keys, FILE_IN_FOLDER, "left").fillna(0, ["new_keys"]))
 
@@ -68,10 +68,12 @@ def catch_up(lake: Lake, warehouse: Warehouse) -> DataFrame:
 def _count_new_keys(missed: DataFrame, row_count: int, raw: DataFrame) -> DataFrame:
     keys = missed.select(*FILE_IN_FOLDER, "bar_key")
     same_days = raw.where(is_among("trade_date", calendar_values(missed, "trade_date")))
-    known = same_days.join(broadcast_if_small(keys.select("bar_key"), row_count), "bar_key", "left_semi")
+    if row_count <= BROADCAST_ROWS:
+        # Spares shuffling the raw table's other keys.
+        same_days = same_days.join(F.broadcast(keys.select("bar_key")), "bar_key", "left_semi")
     return (
         keys.distinct()
-        .join(known.select("bar_key").distinct(), "bar_key", "left_anti")
+        .join(same_days.select("bar_key").distinct(), "bar_key", "left_anti")
         .groupBy(*FILE_IN_FOLDER)
         .agg(F.count("*").alias("new_keys"))
     )

@@ -9,8 +9,11 @@ from barmill.functions.keys import key_hash
 from barmill.functions.prices import is_price
 from barmill.operators.cleaning import is_clean, rules
 from barmill.schema import BAR
+from barmill.storage import pin
 
 BASIS_POINTS = 10_000
+# A key with more rows than this is hot. Only so many are singled out; any other has under 0.01% of all rows.
+HOT_ROWS, HOT_KEYS = 100_000, 10_000
 
 
 def scorecard(bars: DataFrame) -> DataFrame:
@@ -23,16 +26,26 @@ def scorecard(bars: DataFrame) -> DataFrame:
     )
 
 
+def rows_of_repeated_keys(raw: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
+    """The rows whose key occurs more than once, and perhaps a few whose 64-bit hash collides with another's.
+
+    The hottest keys go around the join. Spark wouldn't split them by itself: it looks for skew in compressed
+    bytes, and copies compress to almost nothing.
+    """
+    hashed = raw.withColumn("key_hash", key_hash())
+    repeated = pin(hashed.groupBy("key_hash").count().where(F.col("count") > 1))
+    hottest = repeated.where(F.col("count") > hot_rows).orderBy(F.desc("count")).take(HOT_KEYS)
+    is_hot = F.col("key_hash").isin([key.key_hash for key in hottest])
+    return hashed.where(is_hot).unionByName(hashed.where(~is_hot).join(repeated, "key_hash", "left_semi"))
+
+
 def repeated_keys(raw: DataFrame) -> DataFrame:
     """For each key with several raw rows: are they copies, different listings, or conflicting versions?
 
-    Most keys occur once. A narrow count by 64-bit hash sets those aside, so that only the rest pay for
-    three distinct counts; a hash collision merely lets a single row through to the final filter.
+    Most keys occur once. They are set aside first, so that only the rest pay for three distinct counts.
     """
-    hashed = raw.withColumn("key_hash", key_hash())
-    repeated = hashed.groupBy("key_hash").count().where(F.col("count") > 1)
     keys = (
-        hashed.join(repeated, "key_hash", "left_semi")
+        rows_of_repeated_keys(raw)
         .groupBy("bar_key")
         .agg(
             F.count("*").alias("row_count"),

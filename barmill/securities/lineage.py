@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barmill.frames import for_skewed_join
 from barmill.functions.identifiers import has_isin_form
 from barmill.operators.components import connected_components
 from barmill.storage import pin
@@ -21,7 +22,7 @@ def lineages(bars: DataFrame) -> DataFrame:
     )
     # Linking to a listing's least identifier takes one edge per identifier instead of one per pair.
     least = listed.groupBy("securityid").agg(F.min("isin").alias("least_isin"))
-    roots = connected_components(listed.join(least, "securityid").select("isin", "least_isin"))
+    roots = connected_components(listed.join(for_skewed_join(least), "securityid").select("isin", "least_isin"))
     rooted = listed.join(roots.withColumnRenamed("node", "isin"), "isin", "left")
     members = rooted.withColumn("lineage_isin", F.coalesce("root", "isin"))
 
@@ -32,4 +33,4 @@ def lineages(bars: DataFrame) -> DataFrame:
         F.min(latest_first)["isin"].alias("current_isin"),
     )
     isins = members.select("isin", "lineage_isin").distinct()
-    return isins.join(summaries, "lineage_isin").select("isin", *summaries.columns)
+    return isins.join(for_skewed_join(summaries), "lineage_isin").select("isin", *summaries.columns)

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barmill.frames import BROADCAST_ROWS, join_files
 from barmill.functions.dates import folder_date
 from barmill.functions.statistics import total
 from barmill.schema import LAKE_BARS, LAKE_FILES, REJECTED_LINES, STRING, columns
 from barmill.sources.table import table_in
+from barmill.storage import pin
 
 
 class Lake:
@@ -35,6 +37,17 @@ def rows_per_file(bars: DataFrame) -> DataFrame:
     return bars.groupBy("load_date", "file_id").agg(F.count("*").alias("row_count"))
 
 
+def with_upload_times(bars: DataFrame, files: DataFrame) -> DataFrame:
+    """Add `uploaded_at`, the time at which each bar's file arrived; null if the file isn't listed."""
+    uploads = files.select("file_id", "uploaded_at")
+    file_count = uploads.count()
+    if file_count > BROADCAST_ROWS:
+        # A batch usually comes from few of the lake's files.
+        uploads = pin(uploads.join(bars.select("file_id").distinct(), "file_id"))
+        file_count = uploads.count()
+    return join_files(bars, uploads, file_count, ["file_id"], "left")
+
+
 def folder_inventory(files: DataFrame, bars: DataFrame) -> DataFrame:
     """Objects, rows and upload times per dated folder. Folders that aren't dates form the null group."""
     sizes = bars.groupBy("file_id").agg(F.count("*").alias("rows"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from barmill.frames import broadcast_if_small, empty_frame
+from barmill.frames import empty_frame, join_files
 from barmill.functions.csv_lines import is_good_line, is_usual_line, parse_good_lines, refusal_reason
 from barmill.functions.dates import parse_date
 from barmill.functions.reuse import built_once
@@ -125,8 +125,8 @@ def screen(lines: DataFrame) -> Delivery:
         .withColumn("occurrences", F.col("occurrences") - (line == CSV_HEADER).cast("long"))
         .where(F.col("occurrences") > 0)
     )
-    refused_files = broadcast_if_small(files.where(~is_accepted).select("path"), refused_count)
-    bars = parse_good_lines(lines.join(refused_files, "path", "left_anti").where(is_good_line())).withColumns(
+    accepted_lines = join_files(lines, files.where(~is_accepted).select("path"), refused_count, ["path"], "left_anti")
+    bars = parse_good_lines(accepted_lines.where(is_good_line())).withColumns(
         {"load_date": folder_name(path).try_cast("date"), "file_id": file_id(path)}
     )
     listed = files.select("file_id", "folder", "file_name", "status", "data_lines", "good_lines")

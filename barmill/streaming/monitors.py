@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barmill.frames import broadcast_if_small, calendar_values
+from barmill.frames import calendar_values
 from barmill.functions.dates import bar_minute, bar_timestamp, epoch_minute, epoch_second, is_stamped, month_label
 from barmill.functions.statistics import total
 from barmill.schema import LAKE_BARS, LONG, STRING, UTC_TIME, columns
+from barmill.sources.lake import with_upload_times
 from barmill.storage import pin
 from barmill.streaming.job import AggregatingJob, StreamJob, append_once
 
@@ -59,8 +60,7 @@ class LateBarRouting(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str, files: DataFrame, max_delay_seconds: int = 86_400):
         super().__init__(spark, root)
-        uploads = files.select("file_id", epoch_second(F.col("uploaded_at")).alias("uploaded"))
-        self.uploads = broadcast_if_small(uploads, uploads.count())
+        self.files = files
         self.max_delay_seconds = max_delay_seconds
         self.routed = self.table("routed_bars", ROUTED_BARS, "route", "batch_id")
 
@@ -69,8 +69,8 @@ class LateBarRouting(StreamJob):
         delay = F.col("delay_seconds")
         route = F.when(delay.isNull(), "undated").when(delay > self.max_delay_seconds, "late").otherwise("timely")
         routed = (
-            batch.join(self.uploads, "file_id", "left")
-            .withColumn("delay_seconds", F.when(is_stamped(), F.col("uploaded") - traded))
+            with_upload_times(batch, self.files)
+            .withColumn("delay_seconds", F.when(is_stamped(), epoch_second(F.col("uploaded_at")) - traded))
             .withColumn("route", route)
         )
         append_once(self.routed, routed, batch_id, rebalance=False)

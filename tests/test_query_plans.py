@@ -2,14 +2,21 @@
 
 import io
 import re
+from collections import Counter
 from contextlib import redirect_stdout
 
 import pytest
+from pyspark.sql import functions as F
 
 from barmill.cli import named_queries
 from barmill.dataset import Dataset
-from barmill.operators.staging import stage
+from barmill.frames import BROADCAST_ROWS, join_files
+from barmill.operators import components
+from barmill.operators.staging import stage, to_raw
 from barmill.plans.queries import month_slice
+from barmill.quality.audits import repeated_keys, rows_of_repeated_keys
+from barmill.sources.lake import with_upload_times
+from tests.builders import bar, rows
 
 
 def plan_of(result) -> str:
@@ -100,3 +107,53 @@ def test_single_pass_queries_share_their_shuffles(spark, sample_dir, name, most_
     assert plan.count("FileScan") == 1
     assert shuffles(plan) <= most_shuffles
     assert not re.search("Join|CartesianProduct|SinglePartition|BatchEvalPython", plan)
+
+
+@pytest.fixture
+def hot_numbers(spark, configure):
+    """Rows of which a third share one `number`, in a session that treats them as too many to broadcast."""
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        }
+    )
+    return spark.range(30_000, numPartitions=6).selectExpr("id", "if(id % 3 = 0, -1, id) AS number")
+
+
+def test_the_copies_of_a_hot_key_are_audited_by_several_tasks(hot_numbers):
+    bars = hot_numbers.withColumns({name: F.lit(value) for name, value in bar().items()})
+    raw = to_raw(bars.withColumns({"isin": F.col("number").cast("string"), "file_id": F.col("id")}))
+    assert rows(repeated_keys(raw), "row_count", "files", "kind") == [(10_000, 10_000, "exact_copy")]
+    tasks = Counter(rows(rows_of_repeated_keys(raw, hot_rows=100).select(F.spark_partition_id())))
+    assert tasks.total() == 10_000
+    assert max(tasks.values()) < 2_000
+
+
+@pytest.mark.parametrize(
+    ("step", "edge"),
+    [(components._large_star, ["id", "number"]), (components._small_star, ["-number", "-id - 1"])],
+    ids=["least node", "greatest node"],
+)
+def test_the_edges_of_a_hub_are_shared_between_tasks(hot_numbers, step, edge):
+    moved = step(hot_numbers.selectExpr(*edge).toDF("node", "other"))
+    moved.collect()
+    assert "skew=true" in plan_of(moved)
+
+
+def test_a_listing_too_long_to_broadcast_is_narrowed_to_the_batch(spark, hot_numbers):
+    files = spark.range(-1, BROADCAST_ROWS).selectExpr("id AS file_id", "2 * id AS uploaded_at")
+    timed = with_upload_times(hot_numbers.withColumnRenamed("number", "file_id"), files)
+    assert "BroadcastHashJoin" in plan_of(timed)
+    assert timed.where("uploaded_at = 2 * file_id").count() == 30_000
+
+
+@pytest.mark.parametrize("how", ["left", "left_semi", "left_anti"])
+def test_the_salted_join_of_files_equals_a_plain_one(spark, hot_numbers, how):
+    files = spark.range(-1, 100).selectExpr("id AS number", "2 * id AS uploaded_at")
+    salted = join_files(hot_numbers, files, BROADCAST_ROWS + 1, ["number"], how)
+    assert re.search(r"hashpartitioning\(number\S+ _salt", plan_of(salted))
+    assert rows(salted) == rows(hot_numbers.join(files, "number", how))
