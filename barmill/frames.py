@@ -11,11 +11,6 @@ from pyspark.sql.types import StructType
 
 from barmill.functions.statistics import total
 
-# Rows of keys or file paths that may be copied to every executor: some tens of megabytes.
-BROADCAST_ROWS = 200_000
-# The number of ways in which a salted join splits each key.
-SALTS = 256
-
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A DataFrame of a few rows given in Python. They go through Arrow, so no Python worker starts."""
@@ -48,25 +43,3 @@ def add_up(key: str, *figures: DataFrame) -> DataFrame:
     """Put the figures of several frames side by side, one row per `key`, null included. What is missing is 0."""
     stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), figures)
     return stacked.groupBy(key).agg(*[total(name).alias(name) for name in stacked.columns if name != key])
-
-
-def join_files(rows: DataFrame, files: DataFrame, file_count: int, key: Sequence[str], how: str) -> DataFrame:
-    """Join rows, of which one file may hold a large share, to a narrow table with `file_count` rows.
-
-    A small table is broadcast. A larger one is salted: the rows of a file are spread by the task that read them.
-    """
-    if file_count <= BROADCAST_ROWS:
-        return rows.join(F.broadcast(files), list(key), how)
-    copies = files.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
-    return salted.join(copies.hint("shuffle_hash"), [*key, "_salt"], how).drop("_salt")
-
-
-def for_skewed_join(aggregate: DataFrame) -> DataFrame:
-    """Prepare an aggregate for being joined back, on its own key, to rows in which some keys are hot.
-
-    Spark splits a hot key between tasks only if both sides of the join come straight from a shuffle. An
-    aggregate is already partitioned by its key and so would get none. The extra shuffle is of the small side,
-    and also shows Spark its true size.
-    """
-    return aggregate.hint("rebalance")

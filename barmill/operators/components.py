@@ -7,7 +7,7 @@ with the logarithm of a component's size, not with the length of its chains, and
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barmill.frames import for_skewed_join
+from barmill.operators.joins import for_skewed_join
 from barmill.storage import pin
 
 

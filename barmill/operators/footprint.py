@@ -8,8 +8,9 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barmill.frames import BROADCAST_ROWS, is_among
+from barmill.frames import is_among
 from barmill.functions.keys import key_part
+from barmill.operators.joins import BROADCAST_ROWS
 from barmill.storage import pin
 
 

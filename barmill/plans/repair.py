@@ -7,8 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barmill.frames import BROADCAST_ROWS, calendar_values, is_among, join_files
+from barmill.frames import calendar_values, is_among
 from barmill.functions.statistics import total
+from barmill.operators.joins import BROADCAST_ROWS, join_files
 from barmill.operators.staging import to_raw, without_identifier
 from barmill.plans.build import Build, mark_stale, refresh
 from barmill.plans.warehouse import Warehouse

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barmill.frames import for_skewed_join
 from barmill.functions.identifiers import has_isin_form
 from barmill.operators.components import connected_components
+from barmill.operators.joins import for_skewed_join
 from barmill.storage import pin
 
 

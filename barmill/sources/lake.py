@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barmill.frames import BROADCAST_ROWS, join_files
 from barmill.functions.dates import folder_date
 from barmill.functions.statistics import total
+from barmill.operators.joins import BROADCAST_ROWS, join_files
 from barmill.schema import LAKE_BARS, LAKE_FILES, REJECTED_LINES, STRING, columns
 from barmill.sources.table import table_in
 from barmill.storage import pin

@@ -14,12 +14,13 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from barmill.frames import empty_frame, join_files
+from barmill.frames import empty_frame
 from barmill.functions.csv_lines import is_good_line, is_usual_line, parse_good_lines, refusal_reason
 from barmill.functions.dates import parse_date
 from barmill.functions.reuse import built_once
 from barmill.functions.statistics import total
 from barmill.functions.text import decode_uri, file_id, file_name, folder_name
+from barmill.operators.joins import join_files
 from barmill.operators.ranking import top_per_group
 from barmill.schema import BOOLEAN, CSV_HEADER, LAKE_BARS, LONG, REJECTED_LINES, STRING, columns
 from barmill.sources.watch import file_stream

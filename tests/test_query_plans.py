@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from barmill.cli import named_queries
 from barmill.dataset import Dataset
-from barmill.frames import BROADCAST_ROWS, join_files
 from barmill.operators import components
+from barmill.operators.joins import BROADCAST_ROWS, join_files
 from barmill.operators.staging import stage, to_raw
 from barmill.plans.queries import month_slice
 from barmill.quality.audits import repeated_keys, rows_of_repeated_keys
