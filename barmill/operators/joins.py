@@ -11,18 +11,23 @@ BROADCAST_ROWS = 200_000
 SALTS = 256
 
 
-def join_files(rows: DataFrame, files: DataFrame, file_count: int, key: Sequence[str], how: str) -> DataFrame:
-    """Join rows, of which one file may hold a large share, to a narrow table with `file_count` rows.
+def join_lookup(rows: DataFrame, lookup: DataFrame, lookup_rows: int, key: Sequence[str], how: str) -> DataFrame:
+    """Join rows, of which one key may hold a large share, to a narrow table with `lookup_rows` rows.
 
-    A small table is broadcast. A larger one is salted: the rows of a file are spread by the task that read them.
+    A small table is broadcast. A larger one is salted: the rows of a key are spread by the task that read them.
     """
-    if file_count <= BROADCAST_ROWS:
-        return rows.join(F.broadcast(files), list(key), how)
-    copies = files.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    if lookup_rows <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), list(key), how)
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
     return salted.join(copies.hint("shuffle_hash"), [*key, "_salt"], how).drop("_salt")
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Count a stored, narrow table and mark it for broadcasting if it is short. A longer one is shuffled."""
+    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
+
+
 def for_skewed_join(aggregate: DataFrame) -> DataFrame:
     """Prepare an aggregate for being joined back, on its own key, to rows in which some keys are hot.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barmill.frames import calendar_values, is_among
 from barmill.functions.statistics import total
-from barmill.operators.joins import BROADCAST_ROWS, join_files
+from barmill.operators.joins import BROADCAST_ROWS, join_lookup
 from barmill.operators.staging import to_raw, without_identifier
 from barmill.plans.build import Build, mark_stale, refresh
 from barmill.plans.warehouse import Warehouse
@@ -56,7 +56,7 @@ def catch_up(lake: Lake, warehouse: Warehouse) -> DataFrame:
         return late.withColumn("new_keys", F.lit(0).cast("long"))
 
     in_folders = lake_bars.where(is_among("load_date", folders))
-    missed = to_raw(join_files(in_folders, late.select(*FILE_IN_FOLDER), file_count, FILE_IN_FOLDER, "left_semi"))
+    missed = to_raw(join_lookup(in_folders, late.select(*FILE_IN_FOLDER), file_count, FILE_IN_FOLDER, "left_semi"))
     new_keys = _count_new_keys(missed, row_count, warehouse.raw.read_or_empty())
     report = pin(late.join(new_keys, FILE_IN_FOLDER, "left").fillna(0, ["new_keys"]))
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barmill.functions.dates import folder_date
 from barmill.functions.statistics import total
-from barmill.operators.joins import BROADCAST_ROWS, join_files
+from barmill.operators.joins import BROADCAST_ROWS, join_lookup
 from barmill.schema import LAKE_BARS, LAKE_FILES, REJECTED_LINES, STRING, columns
 from barmill.sources.table import table_in
 from barmill.storage import pin
@@ -45,7 +45,7 @@ def with_upload_times(bars: DataFrame, files: DataFrame) -> DataFrame:
         # A batch usually comes from few of the lake's files.
         uploads = pin(uploads.join(bars.select("file_id").distinct(), "file_id"))
         file_count = uploads.count()
-    return join_files(bars, uploads, file_count, ["file_id"], "left")
+    return join_lookup(bars, uploads, file_count, ["file_id"], "left")
 
 
 def folder_inventory(files: DataFrame, bars: DataFrame) -> DataFrame:

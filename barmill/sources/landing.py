@@ -20,7 +20,7 @@ from barmill.functions.dates import parse_date
 from barmill.functions.reuse import built_once
 from barmill.functions.statistics import total
 from barmill.functions.text import decode_uri, file_id, file_name, folder_name
-from barmill.operators.joins import join_files
+from barmill.operators.joins import join_lookup
 from barmill.operators.ranking import top_per_group
 from barmill.schema import BOOLEAN, CSV_HEADER, LAKE_BARS, LONG, REJECTED_LINES, STRING, columns
 from barmill.sources.watch import file_stream
@@ -126,7 +126,7 @@ def screen(lines: DataFrame) -> Delivery:
         .withColumn("occurrences", F.col("occurrences") - (line == CSV_HEADER).cast("long"))
         .where(F.col("occurrences") > 0)
     )
-    accepted_lines = join_files(lines, files.where(~is_accepted).select("path"), refused_count, ["path"], "left_anti")
+    accepted_lines = join_lookup(lines, files.where(~is_accepted).select("path"), refused_count, ["path"], "left_anti")
     bars = parse_good_lines(accepted_lines.where(is_good_line())).withColumns(
         {"load_date": folder_name(path).try_cast("date"), "file_id": file_id(path)}
     )

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import urlsplit
 
 import pyarrow.fs
@@ -72,6 +74,18 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Make a new folder in the shared scratch folder, and remove it again when the block ends."""
+    path = scratch_path(spark, purpose)
+    try:
+        yield path
+    finally:
+        filesystem, location = _locate(spark, path)
+        filesystem.delete(location, True)
+        filesystem.cancelDeleteOnExit(location)
+
+
 def pin(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and keep them in the shared scratch folder, where they outlive any executor."""
     context = rows.sparkSession.sparkContext

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from barmill.cli import named_queries
 from barmill.dataset import Dataset
 from barmill.operators import components
-from barmill.operators.joins import BROADCAST_ROWS, join_files
+from barmill.operators.joins import BROADCAST_ROWS, join_lookup
 from barmill.operators.staging import stage, to_raw
 from barmill.plans.queries import month_slice
 from barmill.quality.audits import repeated_keys, rows_of_repeated_keys
@@ -154,6 +154,6 @@ def test_a_listing_too_long_to_broadcast_is_narrowed_to_the_batch(spark, hot_num
 @pytest.mark.parametrize("how", ["left", "left_semi", "left_anti"])
 def test_the_salted_join_of_files_equals_a_plain_one(spark, hot_numbers, how):
     files = spark.range(-1, 100).selectExpr("id AS number", "2 * id AS uploaded_at")
-    salted = join_files(hot_numbers, files, BROADCAST_ROWS + 1, ["number"], how)
+    salted = join_lookup(hot_numbers, files, BROADCAST_ROWS + 1, ["number"], how)
     assert re.search(r"hashpartitioning\(number\S+ _salt", plan_of(salted))
     assert rows(salted) == rows(hot_numbers.join(files, "number", how))
