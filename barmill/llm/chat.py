@@ -64,7 +64,7 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
     replayed = log.repartition("conv_id", "part").withColumns(
         {
             "step": F.row_number().over(in_order),
-            "is_repeat": F.lag(F.struct(*event)).over(in_order).eqNullSafe(F.struct(*event)),
+            "is_repeat": F.lead(F.struct(*event)).over(in_order).eqNullSafe(F.struct(*event)),
             "is_current": restarts.over(so_far) == restarts.over(throughout),
             "first_seq": F.min("seq").over(throughout),
             "speaker": F.coalesce(F.first("role", ignorenulls=True).over(throughout), F.lit("")),

@@ -3,14 +3,21 @@
 The folder holds `<table>.parquet` for `documents`, `benchmark`, `pages` and `labels`.
 """
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barmill.llm.decontamination import find_leaks
+from barmill.llm.jaccard_join import near_duplicate_classes
+from barmill.llm.language_model import train_language_model
 from barmill.llm.mixing import MixPlan, cycled_weights, plan_mix
 from barmill.llm.repetition import measure_repetition
 from barmill.llm.sharding import shard_bits, write_shards
+from barmill.llm.substring_dedup import remove_repeats
+from barmill.llm.token_files import read_token_files, write_token_files
 from barmill.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
+from barmill.llm.words import WHITE_SPACE
 from barmill.storage import scratch_path
 
 URL_RULES = (
@@ -22,6 +29,7 @@ URL_RULES = (
 )
 SHARD_BYTES = 16 << 20
 MIX_WEIGHTS, MIX_BUDGET, MIX_MAX_COPIES = (3, 1, 2), 1.5, 2
+TOKENIZER_FILE, END_ID = "word_bpe_49k.json", 2
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -69,3 +77,41 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each document repeats itself, and whether it is kept."""
     return measure_repetition(read_table(spark, data_dir, "documents"))
+
+
+def encode_and_digest(docs: DataFrame, path: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write token files, by default to scratch space, and read back each document's place, length and CRC-32.
+
+    The tokenizer is looked for in the folder that the environment variable `TOKENIZER_DIR` names, unless one is given.
+    """
+    spark = docs.sparkSession
+    path = path or f"{scratch_path(spark, 'tokens')}/documents"
+    write_token_files(docs, path, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), END_ID)
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all documents as compressed token ids, and describe each as it is read back."""
+    return encode_and_digest(read_table(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a language model on six sevenths of the documents and score all, the `held_out` ones included."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7).eqNullSafe(2)
+    model = train_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.vocabulary.tokens).cast("long").alias("train_tokens")
+    scores = model.score(docs).withColumn("held_out", held_out)
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class, where documents link if they share nine tenths of their three-word shingles."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"), shingle_words=3, threshold=0.9)
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove all repeated stretches of 35 words or more, and return how much each document lost and what is left."""
+    trimmed = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"), window=35)
+    kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), WHITE_SPACE, " "))
+    return trimmed.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))

@@ -96,13 +96,12 @@ class Words:
         """A 64-bit hash of each word."""
         return self.hash_bytes(self.starts, self.ends)
 
-    def encoded(self) -> tuple[np.ndarray, pa.Array]:
-        """The distinct words, after each word's place among them."""
+    def strings(self) -> pa.Array:
+        """The words themselves."""
         edges = np.append(np.column_stack([self.starts, self.ends]), len(self.data))
         buffers = [None, pa.py_buffer(edges), pa.py_buffer(self.data)]
         words_and_gaps = pa.Array.from_buffers(pa.large_string(), 2 * len(self), buffers)
-        words = words_and_gaps.take(np.arange(0, 2 * len(self), 2)).dictionary_encode()
-        return words.indices.to_numpy(), words.dictionary.cast(pa.string())
+        return words_and_gaps.take(np.arange(0, 2 * len(self), 2)).cast(pa.string())
 
     def window_starts(self, width: int) -> np.ndarray:
         """The words at which `width` consecutive words of one text begin."""
