@@ -1,6 +1,7 @@
 """Small helpers for moving calendar-sized facts in and out of DataFrames."""
 
 from collections.abc import Collection, Iterable, Sequence
+from datetime import date
 from functools import reduce
 
 import pyarrow as pa
@@ -11,6 +12,8 @@ from pyspark.sql.types import StructType
 
 from barmill.functions.statistics import total
 
+EPOCH = date(1970, 1, 1)
+
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A DataFrame of a few rows given in Python. They go through Arrow, so no Python worker starts."""
@@ -35,7 +38,12 @@ def calendar_values(rows: DataFrame, column: str) -> list:
 
 def is_among(column: str, values: Collection) -> Column:
     """Like `isin`, but None among the values matches null. Prunes partitions and Parquet row groups."""
-    listed = F.col(column).isin([value for value in values if value is not None])
+    present = [value for value in values if value is not None]
+    if present and all(type(value) is date for value in present):
+        # One statement instead of a dozen calls into the JVM for each day.
+        listed = F.expr(f"`{column}` IN ({', '.join(f'date_from_unix_date({(day - EPOCH).days})' for day in present)})")
+    else:
+        listed = F.col(column).isin(present)
     return listed | F.col(column).isNull() if None in values else listed
 
 

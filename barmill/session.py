@@ -1,7 +1,8 @@
 """The Spark session of the command line. The library itself works in any session it is handed."""
 
 import os
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -39,3 +40,14 @@ def start_session(master: str | None = None, overrides: Mapping[str, str] | None
         if master.startswith("local"):
             settings |= SINGLE_MACHINE_SETTINGS
     return SparkSession.builder.appName("barmill").config(map=settings | dict(overrides or {})).getOrCreate()
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Change a setting for the length of a block, where Spark offers no option on the single read or write."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

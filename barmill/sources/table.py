@@ -1,19 +1,21 @@
 """A plain Parquet folder with a declared schema and layout."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from barmill import storage
-from barmill.frames import empty_frame, is_among
-from barmill.schema import without
+from barmill.frames import calendar_values, empty_frame, is_among
+from barmill.schema import INT, columns
 
 # The folder name that Spark gives to a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # A third smaller than the default codec, mostly on the hex keys, and as fast at this level.
 COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+STATIC, DYNAMIC = ({"partitionOverwriteMode": mode} for mode in ("static", "dynamic"))
 
 
 @dataclass(frozen=True)
@@ -30,11 +32,17 @@ class Table:
     partition_by: tuple[str, ...] = ()
 
     def exists(self) -> bool:
-        return storage.exists(self.spark, self.path)
+        return storage.exists(self.spark, self.path) or self._has_draft()
 
     def read(self) -> DataFrame:
         """All rows. Fails if the table was never written."""
-        return self.spark.read.schema(self.schema).parquet(self.path).to(self.schema)
+        if not self._has_draft():
+            return self._read(self.path)
+        draft = self._read(self._draft)
+        if not self.partition_by:
+            return draft
+        is_drafted = is_among(self.partition_by[0], calendar_values(draft, self.partition_by[0]))
+        return draft.union(self._read(self.path).where(~is_drafted.eqNullSafe(True)))
 
     def read_or_empty(self) -> DataFrame:
         """All rows; none if the table was never written."""
@@ -42,24 +50,36 @@ class Table:
 
     def read_partitions(self, values: Collection) -> DataFrame:
         """The rows with these values in the leading partition column. Other folders aren't even listed."""
-        column = self.partition_by[0]
-        folders = storage.matching_paths(self.spark, f"{self.path}/{column}=*")
-        if not folders:
-            # The table is absent, empty, or was handed to us as flat files.
-            return self.read_or_empty().where(is_among(column, values))
-        names = set(map(_folder_value, values))
-        wanted = [folder for folder in folders if folder.rpartition("=")[2] in names]
+        folders = self._folders()
+        if not folders or self._has_draft():
+            # The table is absent, empty, in mid-replacement, or was handed to us as flat files.
+            return self.read_or_empty().where(is_among(self.partition_by[0], values))
+        wanted = [folders[name] for name in sorted(set(map(_folder_value, values)) & folders.keys())]
         if not wanted:
             return empty_frame(self.spark, self.schema)
         return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*wanted).to(self.schema)
 
+    def partition_names(self) -> list[str]:
+        """The values of the leading partition column, as their folders spell them. Flat files have none."""
+        return sorted(self._folders())
+
+    def versions(self, values: Collection | None = None) -> dict[str, str]:
+        """One data file for each of all or some partitions that have any. Replacing a partition changes it."""
+        folders = self._folders()
+        names = folders.keys() if values is None else folders.keys() & set(map(_folder_value, values))
+        return {name: file for name in names if (file := storage.any_data_file(self.spark, folders[name]))}
+
     def append(self, rows: DataFrame, *, rebalance: bool = True) -> None:
         """Add rows, creating the table on first use."""
+        rows = self._settle_before(rows)
         self._writer(rows, rebalance).mode("append").parquet(self.path)
 
     def replace(self, rows: DataFrame, *, rebalance: bool = True) -> None:
-        """Make `rows` the whole table. A partitioned table keeps its old rows until the new are written."""
-        self._overwrite(rows, rebalance, "*" if self.partition_by else None)
+        """Make `rows` the whole table. It keeps its old rows until the new are written."""
+        if self.partition_by:
+            self._overwrite(rows, rebalance, None)
+        else:
+            self.replace_through_draft(rows.hint("rebalance") if rebalance else rows)
 
     def replace_partitions(self, rows: DataFrame, covering: Collection = (), *, rebalance: bool = True) -> None:
         """Replace the partitions that `rows` fall in, and empty those in `covering` that get no rows.
@@ -67,11 +87,60 @@ class Table:
         Other partitions stay as they are, so repeating a write is harmless. `rows` may be computed from
         the table itself.
         """
-        self._overwrite(rows, rebalance, _any_of(covering))
+        self._overwrite(rows, rebalance, covering)
+
+    def replace_through_draft(
+        self, rows: DataFrame, arrange: Callable[[DataFrame], DataFrame] | None = None, rows_per_file: int = 0
+    ) -> None:
+        """Replace the partitions of `rows`, or all of an unpartitioned table, so that no stop can lose anything.
+
+        The rows are first written beside the table. From the moment that draft is complete, readers see it, and the
+        next write finishes the replacement if this one doesn't. That costs a second write, so it is for rows that
+        can't be made again. `arrange` and `rows_per_file` lay out the final files.
+        """
+        rows = self._settle_before(rows)
+        self._writer(rows, False).options(**{MARK_SUCCESS: True}, **STATIC).mode("overwrite").parquet(self._draft)
+        self.settle(arrange, rows_per_file)
+
+    def settle(self, arrange: Callable[[DataFrame], DataFrame] | None = None, rows_per_file: int = 0) -> None:
+        """Put a complete draft, if there is one, in its place."""
+        if self._has_draft():
+            draft = self._read(self._draft)
+            writer = self._writer(arrange(draft) if arrange else draft, False)
+            writer.options(maxRecordsPerFile=rows_per_file, **DYNAMIC).mode("overwrite").parquet(self.path)
+            storage.rename(self.spark, f"{self._draft}/_SUCCESS", f"{self._draft}/_APPLIED")
+            self._write_nothing(self._draft)
+
+    def clear(self) -> None:
+        """Take all rows out of the table."""
+        self.settle()
+        self._write_nothing(self.path)
 
     def empty_partitions(self, values: Collection) -> None:
         """Take all rows with these partition values out of the table."""
-        self._empty_folders_of(self._files(_any_of(values)))
+        self.settle()
+        self._empty(self.versions(values))
+
+    @property
+    def _draft(self) -> str:
+        return f"{self.path}.draft"
+
+    def _has_draft(self) -> bool:
+        return storage.exists(self.spark, f"{self._draft}/_SUCCESS")
+
+    def _settle_before(self, rows: DataFrame) -> DataFrame:
+        """Finish a stopped replacement ahead of writing `rows`, which may read the very files that this replaces."""
+        if self._has_draft():
+            rows = storage.pin(rows)
+            self.settle()
+        return rows
+
+    def _read(self, path: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(path).to(self.schema)
+
+    def _folders(self) -> dict[str, str]:
+        folders = storage.matching_paths(self.spark, f"{self.path}/{self.partition_by[0]}=*")
+        return {folder.rpartition("=")[2]: folder for folder in folders}
 
     def _writer(self, rows: DataFrame, rebalance: bool) -> DataFrameWriter:
         rows = rows.to(self.schema)
@@ -79,26 +148,21 @@ class Table:
             rows = rows.hint("rebalance", *self.partition_by)
         return rows.write.options(**COMPRESSION).partitionBy(*self.partition_by)
 
-    def _overwrite(self, rows: DataFrame, rebalance: bool, covered: str | None) -> None:
-        old_files = self._files(covered)
-        writer = self._writer(rows, rebalance).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
-        if old_files:
-            # Spark passes over a partition that gets no rows, which shows in its old files being still there.
-            self._empty_folders_of(old_files & self._files(covered))
+    def _overwrite(self, rows: DataFrame, rebalance: bool, covering: Collection | None) -> None:
+        rows = self._settle_before(rows)
+        before = self.versions(covering) if covering or covering is None else {}
+        self._writer(rows, rebalance).options(**DYNAMIC).mode("overwrite").parquet(self.path)
+        # Spark passes over a partition that gets no rows, which shows in its old file being still there.
+        self._empty([name for name, file in before.items() if storage.exists(self.spark, file)])
 
-    def _files(self, value_pattern: str | None) -> set[str]:
-        if value_pattern is None:
-            return set()
-        pattern = f"{self.path}/{self.partition_by[0]}={value_pattern}/*.parquet"
-        return set(storage.matching_paths(self.spark, pattern))
+    def _empty(self, names: Collection[str]) -> None:
+        for name in names:
+            self._write_nothing(f"{self.path}/{self.partition_by[0]}={name}")
 
-    def _empty_folders_of(self, files: set[str]) -> None:
-        folders = sorted({file.rpartition("/")[0] for file in files})
-        if folders:
-            no_rows = empty_frame(self.spark, without(self.schema, *self.partition_by))
-            for folder in folders:
-                no_rows.write.mode("overwrite").parquet(folder)
+    def _write_nothing(self, folder: str) -> None:
+        # A partitioned write of no rows makes no file.
+        nothing = empty_frame(self.spark, columns(part=INT, value=INT)).write.partitionBy("part")
+        nothing.options(**{MARK_SUCCESS: False}, **STATIC).mode("overwrite").parquet(folder)
 
 
 def _folder_value(value: object) -> str:
@@ -106,11 +170,6 @@ def _folder_value(value: object) -> str:
     return NULL_PARTITION if value is None else str(value).lower()
 
 
-def _any_of(values: Collection) -> str | None:
-    """A glob for the folder names of these partition values; None if there are no values."""
-    return "{" + ",".join(map(_folder_value, values)) + "}" if values else None
-
-
 def table_in(spark: SparkSession, root: str, name: str, schema: StructType, *partition_by: str) -> Table:
     """The table `name` of a data folder, which lies at `<root>/<name>.parquet`."""
     return Table(spark, f"{root.rstrip('/')}/{name}.parquet", schema, partition_by)

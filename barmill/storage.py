@@ -3,19 +3,27 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from functools import lru_cache
 from urllib.parse import urlsplit
 
 import pyarrow.fs
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 # Hadoop's URI schemes that Arrow knows under another name.
 ARROW_SCHEMES = {"s3a": "s3"}
 
 
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext):
+    return getattr(context._jvm, "org.apache.hadoop.fs.Path"), context._jsc.hadoopConfiguration()
+
+
 def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    path_class, configuration = _hadoop(spark.sparkContext)
+    location = path_class(path)
+    return location.getFileSystem(configuration), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -34,6 +42,47 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n").split("\n")
 
 
+def any_data_file(spark: SparkSession, folder: str) -> str | None:
+    """The path of one Parquet file in or below a folder, found without listing all of them."""
+    filesystem, location = _locate(spark, folder)
+    entries = filesystem.listStatusIterator(location)
+    while entries.hasNext():
+        path = entries.next().getPath().toString()
+        if path.endswith(".parquet"):
+            return path
+        if "=" in path.rpartition("/")[2] and (found := any_data_file(spark, path)):
+            return found
+    return None
+
+
+def read_small_files(spark: SparkSession, pattern: str) -> list[tuple[str, bytes]]:
+    """The name and content of each file at a path or glob, including names that Spark hides or can't parse."""
+    folder, slash, name = pattern.rpartition("/")
+    contents = []
+    for path in matching_paths(spark, folder or slash or "."):
+        filesystem, location = _locate(spark, path)
+        # A local file system looks for a checksum file, whose name it can't make up if there is a colon in it.
+        reader = filesystem.getRawFileSystem() if filesystem.getUri().getScheme() == "file" else filesystem
+        files = {entry.getPath().getName(): entry.getPath() for entry in reader.listStatus(location) if entry.isFile()}
+        if name in files:
+            files = {name: files[name]}
+        else:
+            wildcard = getattr(spark._jvm, "org.apache.hadoop.fs.GlobPattern")(name)
+            files = {found: file for found, file in files.items() if wildcard.matches(found)}
+        for found, file in files.items():
+            if not (found.startswith(".") and found.endswith(".crc")):
+                with closing(reader.open(file)) as stream:
+                    contents.append((found, bytes(stream.readAllBytes())))
+    return contents
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file another name."""
+    filesystem, location = _locate(spark, path)
+    if not filesystem.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"{path} couldn't be renamed")
+
+
 def encoded_folder(spark: SparkSession, path: str) -> str:
     """A folder's host and absolute path as they appear in the `_metadata.file_path` of the files below it."""
     filesystem, location = _locate(spark, path)

@@ -65,6 +65,24 @@ def test_a_failed_replacement_keeps_the_old_rows(table):
     assert rows(table.read()) == before
 
 
+def test_an_unpartitioned_table_is_whole_wherever_its_replacement_stops(spark, tmp_path):
+    flat = Table(spark, f"{tmp_path}/flat", SCHEMA)
+    flat.append(local_frame(spark, [(FIRST, 1), (SECOND, 2)], SCHEMA))
+
+    def doomed(rows):
+        return rows.withColumn("value", F.when(F.col("value") < 2, 0).otherwise(F.raise_error("lost")))
+
+    with pytest.raises(SparkRuntimeException):
+        flat.replace(doomed(flat.read()), rebalance=False)
+    assert rows(flat.read()) == [(FIRST, 1), (SECOND, 2)]
+
+    with pytest.raises(SparkRuntimeException):
+        flat.replace_through_draft(flat.read().where("value = 2"), arrange=doomed)
+    assert rows(flat.read()) == [(SECOND, 2)]
+    flat.append(flat.read().withColumn("on", F.lit(THIRD)))
+    assert rows(flat.read()) == rows(spark.read.parquet(flat.path)) == [(SECOND, 2), (THIRD, 2)]
+
+
 def test_scratch_paths_are_new_and_lie_in_the_shared_folder(spark):
     one, other = scratch_path(spark, "trial"), scratch_path(spark, "trial")
     assert one != other
