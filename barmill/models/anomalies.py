@@ -24,6 +24,7 @@ MIN_SPREADS = {
     "activity": 0.2,
     "timing": 0.25,
 }
+MOVES = ("overnight_gap", "open_to_close")
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
 MAD_TO_SIGMA = 1.4826
 # Deviations are cut to this while learning which traits go together, so that outliers don't hide themselves.
@@ -49,27 +50,37 @@ def _traits() -> dict[str, Column]:
 def day_deviations(clean: DataFrame) -> DataFrame:
     """How many robust standard deviations each day's traits lie from what is normal for that security.
 
-    Securities with fewer than `MIN_DAYS` days have no normal yet and are left out.
+    A security with fewer than `MIN_DAYS` days has no spreads of its own yet. It gets the median spreads of the
+    other securities, and its price moves are measured from no move at all.
     """
     volume_minute = F.try_divide(F.sum(F.col("minute").cast("double") * F.col("tradedvolume")), F.sum("tradedvolume"))
-    security, traits = Window.partitionBy("isin"), _traits()
-    return (
+    security, traits, is_new = Window.partitionBy("isin"), _traits(), F.col("is_new")
+    normal = {name: F.median(name).over(security) for name in traits}
+    normal |= {name: F.when(is_new, 0.0).otherwise(normal[name]) for name in MOVES}
+    spreads = [_spread(name, security).alias(f"{name}_sd") for name in traits]
+    days = pin(
         daily_candles(clean, volume_minute.alias("volume_minute"))
-        .withColumns({**traits, "days": F.count("*").over(security)})
-        .where(F.col("days") >= MIN_DAYS)
-        .withColumns({name: F.col(name) - F.median(name).over(security) for name in traits})
-        .select("isin", "trade_date", *[_in_sigmas(name, security).alias(f"{name}_z") for name in traits])
+        .withColumns({**traits, "is_new": F.count("*").over(security) < MIN_DAYS})
+        .withColumns({name: F.col(name) - normal[name] for name in traits})
+        .select("isin", "trade_date", is_new, *traits, *spreads)
     )
+    market = days.where(~is_new).agg(*[F.percentile_approx(f"{name}_sd", 0.5).alias(name) for name in traits]).first()
 
+    def in_sigmas(name: str) -> Column:
+        spread = F.when(is_new, market[name] or MIN_SPREADS[name]).otherwise(F.col(f"{name}_sd"))
+        return F.coalesce(F.col(name) / spread, F.lit(0.0)).alias(f"{name}_z")
 
-def _in_sigmas(name: str, security: WindowSpec) -> Column:
+    return days.select("isin", "trade_date", *map(in_sigmas, traits))
+
+
+def _spread(name: str, security: WindowSpec) -> Column:
     spreads = [MAD_TO_SIGMA * F.median(F.abs(name)).over(security), F.lit(MIN_SPREADS[name])]
     # A thinly traded security mostly has one bar and no path at all. A second bar shouldn't count as an event.
     if name in ("open_to_close", "price_range"):
         spreads.append(F.median(F.abs("daily_return")).over(security))
     if name == "activity":
         spreads.append(F.log1p(1 / F.sqrt(F.avg("bars").over(security))))
-    return F.coalesce(F.col(name) / F.greatest(*spreads), F.lit(0.0))
+    return F.greatest(*spreads)
 
 
 def score_days(clean: DataFrame) -> DataFrame:
@@ -79,7 +90,7 @@ def score_days(clean: DataFrame) -> DataFrame:
     It uses how traits go together across the whole market: a wide range on thin volume scores higher than
     the same range on a busy day.
     """
-    deviations = pin(day_deviations(clean))
+    deviations = day_deviations(clean)
     names = [f"{name}_z" for name in MIN_SPREADS]
     limited = {name: F.least(F.greatest(name, F.lit(-LEARNING_LIMIT)), F.lit(LEARNING_LIMIT)) for name in names}
     covariance = moments_of(deviations.withColumns(limited), names).covariance

@@ -4,19 +4,17 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from barmill.frames import empty_frame, local_frame
-from barmill.models.profiles import DENSE_GRAM_DAYS, Product, calendar_of, gram_product, return_profiles
+from barmill.models.profiles import calendar_of, gram_matrix, return_profiles
 from barmill.schema import DATE, DOUBLE, INT, columns
 from barmill.storage import pin
 
 FACTORS = columns(factor_no=INT, trade_date=DATE, score=DOUBLE, explained_share=DOUBLE)
 
-# Shares and residuals below this are rounding noise.
+# Shares below this are rounding noise.
 NEGLIGIBLE = 1e-11
-# Extra directions searched in each pass; they cost little and save passes.
-SPARE_DIRECTIONS = 13
 
 
-def common_factors(candles: DataFrame, count: int = 3, dense_days: int = DENSE_GRAM_DAYS) -> DataFrame:
+def common_factors(candles: DataFrame, count: int = 3) -> DataFrame:
     """The `count` orthogonal daily series that explain most of the return profiles, and how much.
 
     These are the leading eigenvectors of the profiles' Gram matrix. Each has length 1 and its largest entry
@@ -27,8 +25,8 @@ def common_factors(candles: DataFrame, count: int = 3, dense_days: int = DENSE_G
     if not securities:
         return empty_frame(candles.sparkSession, FACTORS)
     calendar = calendar_of(profiles)
-    product = gram_product(profiles, calendar, dense_days)
-    shares, factors = _leading_eigenpairs(lambda vectors: product(vectors) / securities, len(calendar), count)
+    shares, factors = np.linalg.eigh(gram_matrix(profiles, calendar) / securities)
+    shares, factors = shares[::-1][:count], factors[:, ::-1][:, :count]
 
     dates = calendar.astype("datetime64[D]").tolist()
     rows = [
@@ -38,18 +36,3 @@ def common_factors(candles: DataFrame, count: int = 3, dense_days: int = DENSE_G
         for day, score in zip(dates, factor * np.sign(factor[np.abs(factor).argmax()]))
     ]
     return local_frame(candles.sparkSession, rows, FACTORS)
-
-
-def _leading_eigenpairs(product: Product, size: int, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Block Lanczos: widen an orthonormal basis, one product at a time, until its best vectors are exact."""
-    basis, images = np.empty((size, 0)), np.empty((size, 0))
-    block = np.random.default_rng(0).standard_normal((size, count + SPARE_DIRECTIONS))
-    while True:
-        directions = np.linalg.qr(np.hstack([basis, block])).Q[:, basis.shape[1] :]
-        block = product(directions)
-        basis, images = np.hstack([basis, directions]), np.hstack([images, block])
-        values, mixes = np.linalg.eigh(basis.T @ images)
-        values, mixes = values[::-1][:count], mixes[:, ::-1][:, :count]
-        vectors = basis @ mixes
-        if basis.shape[1] == size or np.abs(images @ mixes - vectors * values).max() < NEGLIGIBLE:
-            return values, vectors

@@ -91,13 +91,13 @@ def _match_tile(tile: pa.Table, scorer: Scorer, count: int) -> Iterator[pa.Recor
     calendar = np.union1d(seekers.days, candidates.days)
     scores = scorer(seekers.on_calendar(calendar, np.nan), candidates.on_calendar(calendar, np.nan))
     scores[np.isnan(scores)] = -np.inf
-    rule_out_self(scores, seekers, candidates)
+    _rule_out_self(scores, seekers, candidates)
     if tile["is_mutual"][0].as_py():
         yield from _take_best(scores.T.copy(), candidates, seekers, calendar, count)
     yield from _take_best(scores, seekers, candidates, calendar, count)
 
 
-def rule_out_self(scores: np.ndarray, seekers: Histories, candidates: Histories) -> None:
+def _rule_out_self(scores: np.ndarray, seekers: Histories, candidates: Histories) -> None:
     """Give the lowest possible score wherever a security meets itself."""
     _, rows, places = np.intersect1d(seekers.isins, candidates.isins, return_indices=True)
     scores[rows, places] = -np.inf

@@ -1,10 +1,9 @@
 """Return histories as rows of a securities-by-days matrix, and products with that matrix.
 
-The matrix itself stays spread over the cluster. Only vectors with one entry per trading day come back.
+The matrix itself stays spread over the cluster. Only sums over its rows come back.
 """
 
 from collections.abc import Callable, Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +16,6 @@ from barmill.series.histories import Histories, pack
 
 MIN_RETURNS = 20
 
-# Up to this many trading days, the days-by-days Gram matrix (2 MB) is fetched whole in a single pass.
-DENSE_GRAM_DAYS = 512
-
-Product = Callable[[np.ndarray], np.ndarray]
-
 
 def _varied_returns(candles: DataFrame, min_returns: int) -> DataFrame:
     value, security = F.col("usable_return"), Window.partitionBy("isin")
@@ -48,27 +42,22 @@ def calendar_of(histories: DataFrame) -> np.ndarray:
     return np.array(calendar_values(histories.select(F.explode("days").alias("day")), "day"), dtype=np.int32)
 
 
-def gram_product(histories: DataFrame, calendar: np.ndarray, dense_days: int = DENSE_GRAM_DAYS) -> Product:
-    """A function that multiplies days-by-k matrices by X'X, where the rows of X are the pinned `histories`.
-
-    For a short calendar, X'X is computed once. For a long one it is never formed: each product is a pass.
-    """
+def gram_matrix(histories: DataFrame, calendar: np.ndarray) -> np.ndarray:
+    """X'X, in one pass, where the rows of X are the packed `histories`. The calendar bounds its size."""
+    return summed_matrix(histories, calendar, lambda rows: rows.T @ rows, len(calendar))
 
-    def on_cluster(vectors: np.ndarray) -> np.ndarray:
-        parts = histories.mapInArrow(partial(_partial_product, calendar, vectors), columns(cell=LONG, value=DOUBLE))
-        cells = parts.groupBy("cell").agg(F.sum("value").alias("value")).toArrow().sort_by("cell")
-        return cells["value"].to_numpy().reshape(vectors.shape)
 
-    if len(calendar) > dense_days:
-        return on_cluster
-    return partial(np.matmul, on_cluster(np.eye(len(calendar))))
+def summed_matrix(
+    histories: DataFrame, calendar: np.ndarray, summarize: Callable[[np.ndarray], np.ndarray], height: int
+) -> np.ndarray:
+    """The sum of the `height`-by-days matrices that `summarize` makes of each batch of securities-by-days rows."""
+    shape = height, len(calendar)
 
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = sum((summarize(Histories.of(batch).on_calendar(calendar)) for batch in batches), np.zeros(shape))
+        yield pa.record_batch({"cell": np.flatnonzero(part), "value": part[part != 0]})
 
-def _partial_product(
-    calendar: np.ndarray, vectors: np.ndarray, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    product = np.zeros(vectors.shape)
-    for batch in batches:
-        rows = Histories.of(batch).on_calendar(calendar)
-        product += rows.T @ (rows @ vectors)
-    yield pa.record_batch({"cell": np.arange(product.size), "value": product.ravel()})
+    parts = histories.mapInArrow(add_up, columns(cell=LONG, value=DOUBLE))
+    cells, total = parts.groupBy("cell").agg(F.sum("value").alias("value")).toArrow(), np.zeros(shape)
+    total.flat[cells["cell"].to_numpy()] = cells["value"].to_numpy()
+    return total

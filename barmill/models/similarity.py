@@ -1,13 +1,12 @@
 """Approximately the most similar securities, through an inverted-file index over return profiles.
 
 Profiles are divided into cells around centres, and each security searches only the cells nearest to it.
-How many that must be depends on the data, so it is measured: a sample of securities is compared with all
-others, and the search is made just wide enough to come within `max_loss` of their exact answers.
+How many that must be depends on the data, so the search is widened, for all securities, until that stops paying.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -15,34 +14,35 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barmill.frames import local_frame
-from barmill.models.matching import BLOCK_SIZE, best_among_all, best_in_cells, block_count, rule_out_self
-from barmill.models.profiles import calendar_of, return_profiles
+from barmill.frames import empty_frame, local_frame
+from barmill.models.matching import BLOCK_SIZE, MATCHES, best_in_cells, block_count
+from barmill.models.profiles import calendar_of, return_profiles, summed_matrix
 from barmill.operators.ranking import top_per_group
-from barmill.schema import DOUBLE, INT, LONG, columns
+from barmill.schema import INT, LONG, columns
 from barmill.series.histories import Histories
 from barmill.storage import pin
 
-# Up to this many blocks of securities, comparing them all is cheaper than building an index.
-EXACT_BLOCKS = 4
-# These bound what leaves the cluster: at most MAX_CELLS * SAMPLE_PER_CELL profiles.
-MAX_CELLS = 1024
-SAMPLE_PER_CELL = 32
-TRIAL_SECURITIES = 256
-TRAINING_PASSES = 8
+# Training ends when a pass raises the mean similarity of the profiles to their centres by less than this.
+TRAINING_TOLERANCE = 0.005
 
 
 @dataclass(frozen=True)
 class CellIndex:
-    """Unit-length centres over a calendar, and the number of securities that live in each one's cell."""
+    """Unit-length centres over a calendar. There are as many as the square root of the number of securities."""
 
     calendar: np.ndarray
     centres: np.ndarray
-    sizes: np.ndarray | None = None
 
-    def cells_by_nearness(self, profiles: Histories) -> np.ndarray:
-        """For each profile, all cells from the nearest, which is its home, to the farthest."""
-        return np.argsort(-profiles.on_calendar(self.calendar) @ self.centres.T, axis=1, kind="stable")
+    def placed(self, profiles: DataFrame, first: int, last: int) -> DataFrame:
+        """Each profile with each `cell` from its `first` nearest, counted from 0, up to its `last` nearest."""
+
+        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                nearness = Histories.of(batch).on_calendar(self.calendar) @ self.centres.T
+                for cells in np.argsort(-nearness, axis=1, kind="stable").T[first:last]:
+                    yield batch.append_column("cell", pa.array(cells))
+
+        return profiles.mapInArrow(place, columns(profiles.schema, cell=LONG))
 
 
 def similar_peers(
@@ -50,119 +50,68 @@ def similar_peers(
 ) -> DataFrame:
     """For each security, `count` others with a similar return profile, and their true cosine similarity.
 
-    `max_loss` is the expected shortfall of the mean similarity against the exact best peers. A few
-    thousand securities are searched exactly, and so are profiles in which the index finds no structure.
+    The number of cells searched is doubled until everyone has enough peers, and until all further doublings together
+    would gain at most `max_loss` in mean similarity, even if each gained as much as the last one did.
     """
     profiles = pin(return_profiles(candles))
     securities = profiles.count()
-    blocks = block_count(securities, block_size)
-    nearby = _in_nearby_cells(profiles, securities, count, max_loss, block_size) if blocks > EXACT_BLOCKS else None
-    if nearby:
-        matches = best_in_cells(*nearby, _dot_products, count)
-    else:
-        matches = best_among_all(profiles, blocks, _dot_products, count)
-    return matches.select("isin", "peer_isin", "place", F.col("score").alias("similarity"))
+    best = empty_frame(candles.sparkSession, columns(MATCHES, place=INT))
+    if wanted := securities * min(count, securities - 1):
+        index = _train(profiles, securities)
+        candidates, cells = pin(index.placed(profiles, 0, 1)), len(index.centres)
+        residents, searched, merit = _cell_sizes(candidates), 0, 0.0
+        while searched < cells:
+            width = min(max(2 * searched, 1), cells)
+            found = _search(index.placed(profiles, searched, width), candidates, residents, count, block_size)
+            both = best.union(found).drop("place").dropDuplicates(["isin", "peer_isin"])
+            best = pin(top_per_group(both, ["isin"], [F.desc("score"), "peer_isin"], count))
+            # Measured from -1, the least possible similarity, so that a peer that wasn't found counts as the worst.
+            peers, new_merit = best.agg(F.count("*"), F.coalesce(F.sum(F.col("score") + 1), F.lit(0.0))).first()
+            gain, merit, searched = (new_merit - merit) / wanted, new_merit, width
+            if peers == wanted and gain * math.log2(cells / width) <= max_loss:
+                break
+    return best.select("isin", "peer_isin", "place", F.col("score").alias("similarity"))
+
+
+def _train(profiles: DataFrame, securities: int) -> CellIndex:
+    """Spherical k-means from random directions. Each pass sums all profiles by cell on the cluster."""
+    calendar, cells = calendar_of(profiles), math.isqrt(securities)
+    centres = np.random.default_rng(0).standard_normal((cells, len(calendar)))
+    centres /= np.linalg.norm(centres, axis=1, keepdims=True)
+    fit, gain = 0.0, math.inf
+    while gain >= TRAINING_TOLERANCE:
+        sums = summed_matrix(profiles, calendar, partial(_sums_by_cell, centres), cells)
+        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
+        centres = np.divide(sums, lengths, out=centres.copy(), where=lengths > 0)
+        fit, gain = lengths.sum() / securities, lengths.sum() / securities - fit
+    return CellIndex(calendar, centres[(lengths[:, 0] > 0) | (np.arange(cells) == 0)])
 
 
-def _dot_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return np.nan_to_num(left) @ np.nan_to_num(right).T
+def _sums_by_cell(centres: np.ndarray, profiles: np.ndarray) -> np.ndarray:
+    sums = np.zeros_like(centres)
+    np.add.at(sums, (profiles @ centres.T).argmax(axis=1), profiles)
+    return sums
 
 
-def _in_nearby_cells(
-    profiles: DataFrame, securities: int, count: int, max_loss: float, block_size: int
-) -> tuple[DataFrame, DataFrame, int] | None:
-    """Seekers in every cell they search, candidates in their home cell, and the number of tiles.
+def _cell_sizes(placed: DataFrame) -> dict[int, int]:
+    return dict(placed.groupBy("cell").count().collect())
 
-    Crowded cells get more blocks. None if most cells would have to be searched anyway.
-    """
-    index = _train(profiles, min(MAX_CELLS, math.isqrt(securities)))
-    placed = columns(profiles.schema, cell=LONG)
-    candidates = pin(profiles.mapInArrow(partial(_send_home, index), placed))
-    index = replace(index, sizes=_cell_sizes(candidates, index))
-    width = _search_width(candidates, index, count, max_loss)
-    if 2 * width > len(index.centres):
-        return None
-    seekers = profiles.mapInArrow(partial(_send_searching, index, width, count), placed)
 
+def _search(
+    seekers: DataFrame, candidates: DataFrame, residents: dict[int, int], count: int, block_size: int
+) -> DataFrame:
+    """Each seeker's best peers in the cells that it visits. Crowded cells are cut into more blocks."""
     blocks = [
-        (cell, block_count(visitors, block_size), block_count(residents, block_size))
-        for cell, (visitors, residents) in enumerate(zip(_cell_sizes(seekers, index), index.sizes))
+        (cell, block_count(visitors, block_size), block_count(residents.get(cell, 0), block_size))
+        for cell, visitors in _cell_sizes(seekers).items()
     ]
-    # At most MAX_CELLS rows.
+    # One row per cell.
     layout = F.broadcast(
-        local_frame(profiles.sparkSession, blocks, columns(cell=LONG, seeker_blocks=INT, candidate_blocks=INT))
+        local_frame(seekers.sparkSession, blocks, columns(cell=LONG, seeker_blocks=INT, candidate_blocks=INT))
     )
-    tile_count = sum(seeker_blocks * candidate_blocks for _, seeker_blocks, candidate_blocks in blocks)
-    return seekers.join(layout, "cell"), candidates.join(layout, "cell"), tile_count
-
-
-def _sample(profiles: DataFrame, size: int, purpose: str) -> Histories:
-    return Histories.of(profiles.orderBy(F.xxhash64("isin", F.lit(purpose)), "isin").limit(size).toArrow())
+    tiles = sum(seeker_blocks * candidate_blocks for _, seeker_blocks, candidate_blocks in blocks)
+    return best_in_cells(seekers.join(layout, "cell"), candidates.join(layout, "cell"), tiles, _dot_products, count)
 
 
-def _train(profiles: DataFrame, cells: int) -> CellIndex:
-    """Spherical k-means on a sample."""
-    calendar = calendar_of(profiles)
-    sample = _sample(profiles, cells * SAMPLE_PER_CELL, "training").on_calendar(calendar)
-    centres = sample[:cells].copy()
-    for _ in range(TRAINING_PASSES):
-        sums = np.zeros_like(centres)
-        np.add.at(sums, (sample @ centres.T).argmax(axis=1), sample)
-        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
-        np.divide(sums, lengths, out=centres, where=lengths > 0)
-    return CellIndex(calendar, centres)
-
-
-def _cell_sizes(placed: DataFrame, index: CellIndex) -> np.ndarray:
-    sizes = dict(placed.groupBy("cell").count().collect())
-    return np.array([sizes.get(cell, 0) for cell in range(len(index.centres))])
-
-
-def _send_home(index: CellIndex, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield batch.append_column("cell", pa.array(index.cells_by_nearness(Histories.of(batch))[:, 0]))
-
-
-def _send_searching(
-    index: CellIndex, width: int, count: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Send each profile to its `width` nearest cells, and to more until those hold `count` other securities."""
-    for batch in batches:
-        cells = index.cells_by_nearness(Histories.of(batch))
-        sizes = index.sizes[cells]
-        is_wanted = (np.arange(cells.shape[1]) < width) | (sizes.cumsum(axis=1) - sizes <= count)
-        is_searched = is_wanted & (sizes > 0)
-        for rank in np.flatnonzero(is_searched.any(axis=0)):
-            rows = np.flatnonzero(is_searched[:, rank])
-            yield batch.take(rows).append_column("cell", pa.array(cells[rows, rank]))
-
-
-def _search_width(candidates: DataFrame, index: CellIndex, count: int, max_loss: float) -> int:
-    """The fewest cells, in doubling steps, with which the trial securities lose no more than `max_loss`."""
-    cells = len(index.centres)
-    widths = sorted({min(2**power, cells) for power in range(cells.bit_length() + 1)})
-    trial = _sample(candidates, TRIAL_SECURITIES, "trial")
-    found = candidates.mapInArrow(
-        partial(_try_widths, index, trial, widths, count), columns(width=LONG, seeker=LONG, score=DOUBLE)
-    )
-    best = top_per_group(found, ["width", "seeker"], [F.desc("score")], count)
-    # Measured from -1, the least possible similarity, so that a peer that wasn't found counts as the worst.
-    merits = dict(best.groupBy("width").agg(F.sum(F.col("score") + 1)).collect())
-    enough = merits.get(cells, 0) - max_loss * len(trial) * min(count, index.sizes.sum() - 1)
-    return next(width for width in widths if merits.get(width, 0) >= enough)
-
-
-def _try_widths(
-    index: CellIndex, trial: Histories, widths: list[int], count: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Each trial security's best similarities in a batch of candidates, for each width of search."""
-    seekers, cell_ranks = trial.on_calendar(index.calendar), index.cells_by_nearness(trial).argsort(axis=1)
-    for batch in batches:
-        candidates = Histories.of(batch)
-        scores = seekers @ candidates.on_calendar(index.calendar).T
-        rule_out_self(scores, trial, candidates)
-        ranks = cell_ranks[:, batch["cell"].to_numpy()]
-        for width in widths:
-            best = np.sort(np.where(ranks < width, scores, -np.inf), axis=1)[:, -count:]
-            rows, places = np.nonzero(best > -np.inf)
-            yield pa.record_batch({"width": np.full(len(rows), width), "seeker": rows, "score": best[rows, places]})
+def _dot_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.nan_to_num(left) @ np.nan_to_num(right).T

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from barmill.frames import local_frame
 from barmill.models.moments import moments_of, weighted_sum
-from barmill.models.profiles import DENSE_GRAM_DAYS, Product, gram_product
+from barmill.models.profiles import gram_matrix
 from barmill.operators.calendar import security_history
 from barmill.schema import DATE, DOUBLE, columns
 from barmill.series.histories import pack
@@ -23,7 +23,7 @@ MIN_EARLIER_DAYS = 5
 RIDGE_ROWS = 10
 
 
-def expected_volumes(candles: DataFrame, dense_days: int = DENSE_GRAM_DAYS) -> DataFrame:
+def expected_volumes(candles: DataFrame) -> DataFrame:
     """Fit log volume as a security's effect plus a day's effect, by exact least squares.
 
     Given the days' effects, a security's effect is a mean over its own rows. Substituting that leaves one
@@ -41,7 +41,7 @@ def expected_volumes(candles: DataFrame, dense_days: int = DENSE_GRAM_DAYS) -> D
     )
     # One row per trading day.
     effects = F.broadcast(
-        local_frame(candles.sparkSession, _day_effects(traded, dense_days), columns(trade_date=DATE, day_effect=DOUBLE))
+        local_frame(candles.sparkSession, _day_effects(traded), columns(trade_date=DATE, day_effect=DOUBLE))
     )
     expected = F.exp(F.avg(log_volume - F.col("day_effect")).over(security) + F.col("day_effect"))
     return (
@@ -51,25 +51,23 @@ def expected_volumes(candles: DataFrame, dense_days: int = DENSE_GRAM_DAYS) -> D
     )
 
 
-def _day_effects(traded: DataFrame, dense_days: int) -> list[tuple[date, float]]:
+def _day_effects(traded: DataFrame) -> list[tuple[date, float]]:
     days = sorted(traded.groupBy(F.unix_date("trade_date")).agg(F.count("*"), F.sum("deviation")).collect())
     if not days:
         return []
     calendar, securities, deviations = map(np.array, zip(*days))
-    weights = pack(traded, "weight")
-    shared = gram_product(pin(weights) if len(calendar) > dense_days else weights, calendar, dense_days)
-    effects = _solve(lambda effect: securities * effect - shared(effect[:, None])[:, 0], deviations, securities)
+    effects = _solve(np.diag(securities) - gram_matrix(pack(traded, "weight"), calendar), deviations, securities)
     return list(zip(calendar.astype("datetime64[D]").tolist(), effects))
 
 
-def _solve(product: Product, target: np.ndarray, scale: np.ndarray) -> np.ndarray:
+def _solve(matrix: np.ndarray, target: np.ndarray, scale: np.ndarray) -> np.ndarray:
     """Conjugate gradients, preconditioned by `scale`. The system may be singular; any solution will do."""
     solution, residual = np.zeros(len(target)), target
     direction = residual / scale
     for _ in range(100 + 10 * len(target)):
         if np.abs(residual / scale).max() <= TOLERANCE:
             return solution
-        image, size = product(direction), residual @ (residual / scale)
+        image, size = matrix @ direction, residual @ (residual / scale)
         step = size / (direction @ image)
         solution, residual = solution + step * direction, residual - step * image
         direction = residual / scale + direction * (residual @ (residual / scale)) / size

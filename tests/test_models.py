@@ -48,13 +48,13 @@ def test_expected_volumes_are_the_least_squares_fit(spark, data_dir, daily):
     assert_least_squares(fitted)
 
 
-@pytest.mark.parametrize(("links", "dense_days"), [(60, 512), (3, 0)], ids=["long chain", "products on the cluster"])
-def test_expected_volumes_are_exact_on_barely_connected_and_separate_securities(spark, links, dense_days):
+@pytest.mark.parametrize("links", [60, 3])
+def test_expected_volumes_are_exact_on_barely_connected_and_separate_securities(spark, links):
     rng = np.random.default_rng(8)
     bars = daily_bars("apart", [1, 1], [5, 0], first="12-01")
     for number in range(links):
         bars += daily_bars(isin(number), [None] * number + [1] * 3, rng.integers(1, 10**6, number + 3))
-    assert_least_squares(to_pandas(expected_volumes(candles(spark, bars), dense_days), "isin"))
+    assert_least_squares(to_pandas(expected_volumes(candles(spark, bars)), "isin"))
 
 
 def test_forecasts_beat_the_previous_day_on_held_out_days(spark, data_dir, daily):
@@ -227,3 +227,11 @@ def test_every_day_of_a_security_with_a_history_gets_a_finite_score(spark, data_
     expected = daily[daily.groupby("isin").bars.transform("size") >= 10]
     assert list(zip(scored["isin"], scored.trade_date)) == list(zip(expected["isin"], expected.trade_date))
     assert np.isfinite(scored.score).all()
+
+
+def test_a_short_history_is_scored_with_the_markets_spreads(spark):
+    steady = daily_bars(isin(1), [100 + step % 2 for step in range(12)])
+    scored = score_days(frame(spark, [*steady, *daily_bars(isin(2), [50, 50, 75]), *daily_bars(isin(3), [9])]))
+    assert scored.count() == 16
+    oddest = scored.orderBy("score", ascending=False).first()
+    assert (oddest["isin"], oddest["trade_date"].day, oddest["main_reason"]) == (isin(2), 5, "overnight_gap")

@@ -99,8 +99,8 @@ def similarity_loss(found, returns: pd.DataFrame) -> float:
     return np.sort(exact)[:, -count:].mean() - peers.similarity.mean()
 
 
-def test_a_small_market_is_searched_exactly(spark, data_dir, folder_returns):
-    assert similarity_loss(queries.similar_securities(spark, data_dir), folder_returns) < 1e-9
+def test_the_index_comes_close_to_the_exact_peers(spark, data_dir, folder_returns):
+    assert similarity_loss(queries.similar_securities(spark, data_dir), folder_returns) < 0.015
 
 
 def test_with_few_securities_the_index_still_returns_all_others(spark, awkward_returns):
@@ -114,15 +114,16 @@ def test_the_index_searches_only_as_widely_as_the_data_needs(spark, monkeypatch,
     sectors = rng.normal(size=(20, 40))[rng.integers(20, size=900)]
     matrix = 0.01 * (sector_strength * sectors + rng.normal(size=(900, 40)))
     matrix[:300] = matrix[0]
-    returns, widths, choose = return_table(matrix), [], similarity._search_width
+    returns, widths, place = return_table(matrix), [], similarity.CellIndex.placed
 
-    def choose_and_note(*arguments):
-        widths.append(choose(*arguments))
-        return widths[-1]
+    def place_and_note(index, profiles, first, last):
+        widths.append(last)
+        return place(index, profiles, first, last)
 
-    monkeypatch.setattr(similarity, "_search_width", choose_and_note)
+    monkeypatch.setattr(similarity.CellIndex, "placed", place_and_note)
     assert similarity_loss(similarity.similar_peers(as_candles(spark, returns), block_size=128), returns) < 0.03
-    assert widths[0] <= most_cells
+    # The last doubling only shows that the width before it was enough.
+    assert widths[-2] <= most_cells
 
 
 def assert_leading_factors(found, returns: pd.DataFrame, count: int):
@@ -139,8 +140,8 @@ def test_factors_equal_a_singular_value_decomposition(spark, data_dir, folder_re
     assert_leading_factors(queries.return_factors(spark, data_dir), folder_returns, 3)
 
 
-def test_factors_are_the_same_when_the_gram_matrix_is_never_formed(spark, awkward_returns):
-    assert_leading_factors(common_factors(as_candles(spark, awkward_returns), dense_days=0), awkward_returns, 3)
+def test_factors_are_right_on_gaps_copies_and_constant_stretches(spark, awkward_returns):
+    assert_leading_factors(common_factors(as_candles(spark, awkward_returns)), awkward_returns, 3)
 
 
 def test_factors_that_explain_nothing_are_left_out(spark, awkward_returns):
