@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +12,11 @@ from barmill.functions.dates import minute_text
 from barmill.functions.prices import relative_change
 from barmill.functions.statistics import median_of
 from barmill.operators.calendar import security_history
-from barmill.schema import DOUBLE, LONG, columns
+from barmill.schema import DATE, DOUBLE, INT, LONG, STRING, columns
 from barmill.series.candles import with_minute
 
+MOVES = columns(isin=STRING, trade_date=DATE, minute=INT, endprice=DOUBLE, event_no=LONG, anchor_price=DOUBLE)
+
 
 def _last(values: Column, count: int) -> Column:
     return F.slice(values, F.greatest(F.size(values) - count + 1, F.lit(1)), count)
@@ -24,15 +27,19 @@ def _spans_more_than(prices: Column, threshold: float) -> Column:
     return relative_change(F.array_max(prices), F.array_min(prices)) > threshold
 
 
+def _day_paths(clean: DataFrame) -> DataFrame:
+    """One row per security and day, whose `path` has each bar's `minute` and `endprice` in time order."""
+    # Collecting before the shuffle wouldn't shrink anything.
+    bars = with_minute(clean).repartition("isin", "trade_date").groupBy("isin", "trade_date")
+    return bars.agg(F.sort_array(F.collect_list(F.struct("minute", "endprice"))).alias("path"))
+
+
 def _paths_worth_judging(clean: DataFrame, reach: int, threshold: float) -> DataFrame:
     """One row per security and day with `minutes` and end `prices` in time order.
 
     The middle of a calm day is cut out: those bars are no spikes, and no neighbours of any bar that might be.
     """
-    # Collecting before the shuffle wouldn't shrink anything.
-    bars = with_minute(clean).repartition("isin", "trade_date").groupBy("isin", "trade_date")
-    days = bars.agg(F.sort_array(F.collect_list(F.struct("minute", "endprice"))).alias("path"))
-    path, rim = F.col("path"), 2 * reach
+    days, path, rim = _day_paths(clean), F.col("path"), 2 * reach
     has_calm_middle = (F.size(path) > 2 * rim) & ~_spans_more_than(path["endprice"], threshold)
     kept = F.when(has_calm_middle, F.concat(F.slice(path, 1, rim), _last(path, rim))).otherwise(path)
     return days.withColumn("path", kept).select(
@@ -76,13 +83,20 @@ def price_spikes(clean: DataFrame, reach: int = 5, min_neighbours: int = 4, thre
 def price_moves(clean: DataFrame, threshold: float = 0.02) -> DataFrame:
     """The bars at which a security's price has moved by `threshold` since the last such bar.
 
-    Each event depends on the one before, so a security's bars are walked in order. Spark sorts them, on disk
-    if need be, and they stream past in batches with one price as state. However often a security was
-    delivered, it has at most one clean bar per minute, so the calendar bounds the walk.
+    Each event depends on the one before. Days are first packed side by side, each with its lowest and highest price,
+    so only one row per day goes to the security's task. There, a day that stays near the anchor is passed over, and the
+    others are searched with one vector operation per event.
     """
-    bars = with_minute(clean).select("isin", "trade_date", "minute", "endprice")
-    ordered = bars.repartition("isin").sortWithinPartitions("isin", "trade_date", "minute")
-    events = ordered.mapInArrow(partial(_walk, threshold), columns(bars.schema, event_no=LONG, anchor_price=DOUBLE))
+    days = _day_paths(clean).select(
+        "isin",
+        "trade_date",
+        F.col("path.minute").alias("minutes"),
+        F.col("path.endprice").alias("prices"),
+        F.array_min("path.endprice").alias("low"),
+        F.array_max("path.endprice").alias("high"),
+    )
+    ordered = days.repartition("isin").sortWithinPartitions("isin", "trade_date")
+    events = ordered.mapInArrow(partial(_walk, threshold), MOVES)
     return events.select(
         "isin",
         "event_no",
@@ -97,18 +111,20 @@ def price_moves(clean: DataFrame, threshold: float = 0.02) -> DataFrame:
 def _walk(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     security, anchor, event_no = None, 0.0, 0
     for batch in batches:
-        rows, numbers, anchors = [], [], []
-        isins, prices = batch["isin"].to_numpy(zero_copy_only=False), batch["endprice"].to_numpy()
-        for row, (isin, price) in enumerate(zip(isins.tolist(), prices.tolist())):
+        prices, ends = batch["prices"].flatten().to_numpy(), np.cumsum(batch["prices"].value_lengths()).tolist()
+        days = zip(*(batch[name].to_pylist() for name in ("isin", "low", "high")), [0, *ends], ends)
+        found, anchors = [], []
+        for row, (isin, low, high, bar, end) in enumerate(days):
             if isin != security:
-                security, anchor, event_no = isin, price, 0
-            elif abs(price / anchor - 1) >= threshold:
+                security, anchor, event_no = isin, prices[bar], 0
+            while bar < end and max(high / anchor - 1, 1 - low / anchor) >= threshold:
+                has_moved = np.abs(prices[bar:end] / anchor - 1) >= threshold
+                if not has_moved[first := has_moved.argmax()]:
+                    break
                 event_no += 1
-                rows.append(row)
-                numbers.append(event_no)
+                found.append((row, bar + first, event_no))
                 anchors.append(anchor)
-                anchor = price
-        events = batch.take(pa.array(rows, pa.int64()))
-        yield events.append_column("event_no", pa.array(numbers, pa.int64())).append_column(
-            "anchor_price", pa.array(anchors, pa.float64())
-        )
+                anchor, bar = prices[bar + first], bar + first + 1
+        rows, bars, numbers = np.array(found, np.int64).reshape(-1, 3).T
+        when = [batch["isin"].take(rows), batch["trade_date"].take(rows), batch["minutes"].flatten().take(bars)]
+        yield pa.record_batch([*when, prices[bars], numbers, np.array(anchors, np.float64)], MOVES.names)
