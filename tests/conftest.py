@@ -4,9 +4,20 @@ import os
 
 import pytest
 
+from barmill import schema
+from barmill.cli import named_queries
 from barmill.session import start_session
+from tests.builders import rows, write_parquet
 from tests.odd_tables import write_odd_tables
 
+OTHER_TABLES = {
+    "lake_files": schema.LAKE_FILES,
+    "load_ledger": schema.LEDGER,
+    "backfill_manifests": schema.MANIFESTS,
+    "landing_files": schema.LANDING_FILES,
+    "landing_lines": schema.LANDING_LINES,
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -57,3 +68,18 @@ def configure(spark):
     yield change
     for name, value in before.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def answer(spark, tmp_path):
+    """Run a named query on a data folder of a few rows, and return its sorted rows, or some of their columns."""
+
+    def run(query: str, bars: list[dict], *names: str, **tables: list[tuple]) -> list[tuple]:
+        write_parquet(tmp_path / "lake_bars.parquet", bars)
+        for name, records in tables.items():
+            declared = OTHER_TABLES[name]
+            write_parquet(tmp_path / f"{name}.parquet", [dict(zip(declared.names, row)) for row in records], declared)
+        found = rows(named_queries()[query](spark, str(tmp_path)), *names)
+        return [tuple(pytest.approx(v, abs=1e-9) if isinstance(v, float) else v for v in row) for row in found]
+
+    return run
