@@ -14,7 +14,7 @@ from barmill.defaults import DEFAULT_DAY, DEFAULT_MONTH, DEFAULT_YEAR
 from barmill.models import queries as model_queries
 from barmill.operators import queries as operator_queries
 from barmill.operators.calendar import month_of, month_start
-from barmill.plans import build, convert, load, merge, repair, status
+from barmill.plans import build, compaction, convert, load, merge, repair, status, takeover, tolerant
 from barmill.plans import queries as plan_queries
 from barmill.plans.warehouse import Warehouse
 from barmill.quality import queries as quality_queries
@@ -25,7 +25,7 @@ from barmill.series import queries as series_queries
 from barmill.session import start_session
 from barmill.sources import queries as source_queries
 from barmill.sources.lake import Lake
-from barmill.sources.landing import stream_lines
+from barmill.sources.objects import SkippedObjectsError, list_objects
 from barmill.streaming.ingest import CsvIngest, DailyFact, Deduplication
 from barmill.streaming.job import stream_lake
 from barmill.streaming.monitors import LateBarRouting, MarketActivity
@@ -94,30 +94,54 @@ def _deliver(rows: DataFrame, args: argparse.Namespace) -> int:
 def _convert(spark: SparkSession, args: argparse.Namespace) -> int:
     """Convert a year, or a day, of landing CSV files into the lake."""
     lake, period = Lake(spark, args.data), args.date or args.year
-    found = convert.convert_landing(args.landing, lake, period, strict=args.strict, check_only=args.check_only)
+    options = {name: getattr(args, name) for name in ("strict", "check_only", "allow_mark")}
+    found = convert.convert_landing(args.landing, lake, period, **options)
     print(f"Accepted {found.good_lines} bars from {found.files_read} files in {len(found.days)} day folders.")
     print(f"Refused {found.bad_lines} lines, and {found.files_with_bad_header} files for their header.")
     return 0
 
 
 def _import_lake(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Take over dated folders of Parquet files that pandas wrote."""
-    convert.import_pandas_lake(args.source, Lake(spark, args.data), nanosecond_dates=args.date_unit == "ns")
+    """Copy dated folders of Parquet files, such as pandas writes, into the lake."""
+    print(f"Imported {len(takeover.import_lake(args.source, Lake(spark, args.data)))} day folders.")
     return 0
 
 
+def _take_over(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Take over an earlier loader's Parquet lake and CSV ledger, and build the models."""
+    return _verdict(takeover.take_over(args.source, args.ledger, Lake(spark, args.data), Warehouse(spark, args.data)))
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load a day, or the months of a manifest, and bring the models up to date."""
-    lake, warehouse = Lake(spark, args.data), Warehouse(spark, args.data)
-    if args.file in load.NO_MANIFEST:
-        done = load.load_day(lake, warehouse, args.date, build_models=not args.no_build)
+    warehouse, options = Warehouse(spark, args.data), {"build_models": not args.no_build}
+    days, invalid = ([args.date], []) if args.file in load.NO_MANIFEST else load.days_of_manifests(spark, args.file)
+    if args.objects:
+        listing = list_objects(spark, args.objects)
+        done = tolerant.load_objects(listing, args.objects, warehouse, days, skip_bad=args.skip_bad, **options)
+        print(f"{tolerant.skipped_objects(warehouse).count()} objects are skipped.")
     else:
-        done = load.backfill(lake, warehouse, args.file, build_models=not args.no_build)
+        done = load.load_days(Lake(spark, args.data), warehouse, days, **options)
     for load_date, outcome in done.outcomes.items():
         print(load_date, outcome, done.rows_appended.get(load_date, 0))
-    for name in done.invalid_manifests:
+    for name in invalid:
         print(f"Manifest {name} is invalid and was ignored.", file=sys.stderr)
-    return _verdict(done.build) or int(bool(done.invalid_manifests))
+    return _verdict(done.build) or int(bool(invalid))
+
+
+def _retry_skipped(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Load the skipped objects that have been restored, and show those that are still skipped."""
+    warehouse = Warehouse(spark, args.data)
+    done = tolerant.retry_skipped(args.objects, warehouse)
+    _deliver(tolerant.skipped_objects(warehouse), args)
+    return _verdict(done.build)
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Rewrite the day folders of a table that hold more files than their rows need."""
+    table = getattr(Warehouse(spark, args.data), args.table)
+    print(f"Compacted {len(compaction.compact(table, args.rows_per_file))} folders.")
+    return 0
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -126,9 +150,11 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _catch_up(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Load the lake files that arrived after their day was recorded."""
-    warehouse = Warehouse(spark, args.data)
-    _deliver(repair.catch_up(Lake(spark, args.data), warehouse), args)
+    """Load the lake files that arrived, or were sent again, after their day was recorded."""
+    lake, warehouse = Lake(spark, args.data), Warehouse(spark, args.data)
+    for load_date in repair.reload_revised(lake, warehouse):
+        print(load_date, "reloaded")
+    _deliver(repair.catch_up(lake, warehouse), args)
     return _verdict(build.refresh(warehouse))
 
 
@@ -183,8 +209,8 @@ def _period(args: argparse.Namespace) -> dict:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> int:
     """Stream new landing files into a raw table of their own."""
-    lines = stream_lines(spark, args.landing, args.files_per_batch)
-    CsvIngest(spark, f"{args.data}/streams").start(lines, args.interval).awaitTermination()
+    job = CsvIngest(spark, f"{args.data}/streams", args.landing, allow_mark=args.allow_mark)
+    job.start(job.source(args.files_per_batch), args.interval).awaitTermination()
     return 0
 
 
@@ -221,13 +247,23 @@ def _parser() -> argparse.ArgumentParser:
     option("--date", type=day, help="convert only this day's folder")
     option("--strict", action="store_true", help="fail on a bad line or header instead of setting it aside")
     option("--check-only", action="store_true", help="write only the table of rejected lines")
+    option("--allow-mark", action="store_true", help="accept a byte order mark before the header")
     option = command("import-lake", _import_lake)
     option("--source", required=True, help="the folder that holds the dated folders of Parquet files")
-    option("--date-unit", choices=["ns", "us"], default="ns", help="how Date is stored (default: %(default)s)")
+    option = command("take-over", _take_over)
+    option("--source", required=True, help="the folder that holds the dated folders of Parquet files")
+    option("--ledger", required=True, help="the CSV file of finished loads")
     option = command("load", _load)
     option("--date", type=day, default=DEFAULT_DAY, help="yyyy-MM-dd (default: %(default)s)")
     option("--file", default="", help="a JSON manifest of months, or a glob of several; replaces --date")
     option("--no-build", action="store_true", help="leave the models to a later load or build")
+    option("--objects", help="load from these dated folders of Parquet objects, each checked first, not from the lake")
+    option("--skip-bad", action="store_true", help="with --objects: note and pass over damaged objects")
+    option = command("retry-skipped", _retry_skipped, shows_rows=True)
+    option("--objects", required=True, help="the folder that the skipped objects were to be loaded from")
+    option = command("compact", _compact)
+    option("--table", choices=["raw", "staging", "current", "withdrawn"], default="raw", help="default: %(default)s")
+    option("--rows-per-file", type=int, default=compaction.ROWS_PER_FILE, help="default: %(default)s")
     command("build", _build)("--full", action="store_true", help="redo all days, not only the changed ones")
     command("catch-up", _catch_up, shows_rows=True)
     command("roll-back", _roll_back)
@@ -243,6 +279,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--year", type=int, help="for the queries that cover one year")
     option = command("ingest", _ingest, streams=True)
     option("--landing", required=True, help="the folder that holds the dated folders of CSV files")
+    option("--allow-mark", action="store_true", help="accept a byte order mark before the header")
     command("stream", _stream, shows_rows=True, streams=True)("job", choices=[kind.name for kind in LAKE_STREAMS])
     return parser
 
@@ -258,8 +295,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if args.command == "query":
         for name in _period(args).keys() - inspect.signature(named_queries()[args.name]).parameters:
             parser.error(f"{args.name} takes no --{name}")
+    if args.command == "load" and args.skip_bad and not args.objects:
+        parser.error("--skip-bad needs --objects")
     try:
         return args.run(start_session(args.master), args)
-    except (convert.BadDeliveryError, FileNotFoundError) as error:
+    except (convert.BadDeliveryError, SkippedObjectsError, FileNotFoundError) as error:
         print(error, file=sys.stderr)
         return 1

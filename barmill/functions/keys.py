@@ -16,6 +16,7 @@ def key_part(name: str) -> Column:
     return F.lower(F.coalesce(F.col(name).cast("string"), F.lit(KEY_PARTS[name])))
 
 
+@built_once
 def key_text() -> Column:
     """The readable key, such as `de000test001_2022-02-28_08:00:00`."""
     return F.concat_ws(KEY_SEPARATOR, *map(key_part, KEY_PARTS))
@@ -30,7 +31,7 @@ def bar_key() -> Column:
 @built_once
 def key_hash() -> Column:
     """A quick 64-bit hash that is equal for equal keys. It may collide, so it never decides on its own."""
-    return F.xxhash64(key_part("isin"), "trade_date", key_part("trade_time"))
+    return F.xxhash64(key_text())
 
 
 @built_once
@@ -41,5 +42,7 @@ def key_order() -> Column:
     nearly every comparison there, and leaves the bars in an order that compresses and aggregates well.
     """
     day = F.coalesce(F.unix_date("trade_date"), F.lit(0)).cast("long")
-    security, time = F.pmod(F.xxhash64(key_part("isin")), 2**28), F.pmod(F.xxhash64(key_part("trade_time")), 2**16)
+    # Where the parts hold separators themselves, only the two ends of the key's text are certain to be equal.
+    security = F.pmod(F.xxhash64(F.substring_index(key_part("isin"), KEY_SEPARATOR, 1)), 2**28)
+    time = F.pmod(F.xxhash64(F.substring_index(key_part("trade_time"), KEY_SEPARATOR, -1)), 2**16)
     return F.shiftleft(day, 44).bitwiseOR(F.shiftleft(security, 16)).bitwiseOR(time)

@@ -20,10 +20,15 @@ def folder_name(path: Column) -> Column:
 
 
 def file_id(path: Column) -> Column:
-    """A hash of a file's folder and name, which stays the same if the folders above are moved."""
+    """A hash of the folder and name in a file's URI, which stays the same if the folders above are moved."""
     return F.xxhash64(F.substring_index(path, "/", -2))
 
 
 def decode_uri(text: Column) -> Column:
     """Undo the percent-encoding of the paths that Spark reports. A plus sign stays a plus sign."""
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
+def encode_uri(text: Column) -> Column:
+    """Percent-encode as little as lets `decode_uri` give the text back."""
+    return F.replace(text, F.lit("%"), F.lit("%25"))

@@ -123,25 +123,27 @@ def revise(fact: DataFrame, restaged: DataFrame, footprint: Footprint) -> DataFr
     return _to_fact(footprint.outside(fact).select(*recomputed.columns).union(recomputed))
 
 
-def fact_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+def fact_changes(old: DataFrame, new: DataFrame, is_settled: Column | None = None) -> DataFrame:
     """The rows in which two facts differ, with their new measures, `old_pct_change` and `change_type`.
 
     The type is `inserted`, `updated`, or `deleted` when a new winner spells the identifier differently.
+    Old rows for which `is_settled` holds count as unchanged.
     """
 
-    def packed(fact: DataFrame, name: str) -> DataFrame:
+    def packed(fact: DataFrame, name: str, *more: Column) -> DataFrame:
         # Structs compare their nulls as equal, both in the join and in the test for a change.
         key = F.struct(*SECURITY_DAY, "trade_month")
-        return fact.select(key.alias("key"), F.struct(*MEASURES).alias(name))
+        return fact.select(key.alias("key"), F.struct(*MEASURES).alias(name), *more)
 
     change_type = (
-        F.when(F.col("old").isNull(), "inserted")
+        F.when(F.col("is_settled"), None)
+        .when(F.col("old").isNull(), "inserted")
         .when(F.col("new").isNull(), "deleted")
         .when(F.col("old") != F.col("new"), "updated")
     )
     old_change = F.col("old.pct_change_closing_price")
     return (
-        packed(old, "old")
+        packed(old, "old", F.lit(is_settled).cast("boolean").alias("is_settled"))
         .join(packed(new, "new"), "key", "full")
         .select("key.*", "new.*", change_type.alias("change_type"), old_change.alias("old_pct_change"))
         .where(F.col("change_type").isNotNull())

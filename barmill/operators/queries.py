@@ -64,7 +64,7 @@ def dedupe_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def not_null_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged bars without an identifier; any one of them blocks a build."""
-    return staging.without_identifier(Dataset(spark, data_dir).staged())
+    return staging.staged_without_identifier(Dataset(spark, data_dir).lake_bars())
 
 
 def _day_measures(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barmill.functions.keys import bar_key, key_order, key_part
+from barmill.functions.keys import bar_key, key_order, key_text
 from barmill.functions.prices import finite
 from barmill.functions.reuse import built_once
+from barmill.operators.layout import Layout
 from barmill.operators.ranking import first_per_group, top_per_group
 from barmill.schema import PRICES, STAGED_BARS
 
@@ -56,12 +57,38 @@ def stage(raw: DataFrame) -> DataFrame:
 def stage_delivered(bars: DataFrame, apart: Sequence[str] = ()) -> DataFrame:
     """The same rows as `stage(to_raw(bars))`, at less cost.
 
-    Rows are grouped by the parts of the key, so that the SHA-1 isn't shuffled, and isn't computed at all
+    Rows are grouped by the text of the key, so that the SHA-1 isn't shuffled, and isn't computed at all
     unless it is used. Rows that differ in a column of `apart`, such as `securityid`, are no copies of each other.
     """
     return _delivered_winners(bars, tie_break(), apart).withColumn("bar_key", bar_key()).to(STAGED_BARS)
 
 
+def stage_for_writing(bars: DataFrame) -> DataFrame:
+    """The staging rows of raw or delivered bars, in partitions that can be written by day as they are.
+
+    One shuffle, on the day and a bucket of the key, serves both the de-duplication and the write. Only the copies of
+    hot keys take a detour, on which each task keeps just one of them.
+    """
+    if "bar_key" in bars.columns:
+        key, rows = "bar_key", bars.to(STAGED_BARS)
+    else:
+        key, rows = "key_text", bars.withColumns(_finite_prices()).withColumn("key_text", key_text())
+    rows, group = rows.withColumn("key_order", key_order()), ["key_order", key, "trade_date"]
+    layout = Layout.of(rows, "trade_date", "key_order")
+    if layout.hot_keys:
+        is_hot = F.col("key_order").isin(layout.hot_keys)
+        rows = rows.where(~is_hot).union(first_per_group(rows.where(is_hot), group, tie_break()))
+    spread = rows.withColumn("bucket", layout.bucket(F.col("key_order"))).repartition("trade_date", "bucket")
+    winners = first_per_group(spread, [*group, "bucket"], tie_break())
+    return (winners if key == "bar_key" else winners.withColumn("bar_key", bar_key())).to(STAGED_BARS)
+
+
+def staged_without_identifier(bars: DataFrame) -> DataFrame:
+    """`without_identifier(stage_delivered(bars))`, from only the bars that can share a key with a null `isin`."""
+    isin = F.col("isin")
+    return without_identifier(stage_delivered(bars.where(isin.isNull() | (isin == "") | isin.startswith("_"))))
+
+
 def staged_security_days(bars: DataFrame) -> DataFrame:
     """The distinct `isin` and `trade_date` of `stage_delivered(bars)`, from four columns instead of all.
 
@@ -71,7 +98,7 @@ def staged_security_days(bars: DataFrame) -> DataFrame:
 
 
 def _delivered_winners(bars: DataFrame, order: Sequence[Column], apart: Sequence[str] = ()) -> DataFrame:
-    parts = {"key_order": key_order(), "key_isin": key_part("isin"), "key_time": key_part("trade_time")}
+    parts = {"key_order": key_order(), "key_text": key_text()}
     return first_per_group(bars.withColumns(_finite_prices() | parts), [*parts, "trade_date", *apart], order)
 
 

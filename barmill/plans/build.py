@@ -6,15 +6,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barmill.frames import calendar_values, empty_frame, is_among
+from barmill.frames import is_among
 from barmill.operators.cleaning import with_broken_rules
-from barmill.operators.daily import MEASURES, SECURITY_DAY, apply_changes, fact_changes, revise, summarize
+from barmill.operators.daily import summarize
 from barmill.operators.footprint import Footprint
-from barmill.operators.staging import stage, without_identifier
+from barmill.operators.staging import stage, stage_for_writing, without_identifier
+from barmill.plans.fact_updates import update_edges, update_fact
 from barmill.plans.warehouse import Warehouse
 from barmill.schema import STAGED_BARS
-from barmill.sources.table import Table
-from barmill.storage import pin
 
 
 @dataclass(frozen=True)
@@ -30,7 +29,7 @@ class Build:
 
 def build_staging(warehouse: Warehouse) -> None:
     """Replace staging with one row per key of the raw table."""
-    warehouse.staging.replace(stage(warehouse.raw.read()))
+    warehouse.staging.replace(stage_for_writing(warehouse.raw.read()), rebalance=False)
 
 
 def build_fact(warehouse: Warehouse) -> None:
@@ -49,12 +48,15 @@ def rebuild(warehouse: Warehouse) -> Build:
     build = Build(failing_bars(warehouse).count())
     if build.passed:
         build_fact(warehouse)
-        _clear_stale_days(warehouse)
+        update_edges(warehouse.fact)
+        warehouse.stale_days.clear()
+    else:
+        mark_stale(warehouse, leaving=warehouse.raw.read())
     return build
 
 
 def refresh(warehouse: Warehouse) -> Build:
-    """Reach the same tables as `rebuild` by redoing only the trade dates noted with `mark_stale`.
+    """Reach the same tables as `rebuild` by redoing, and testing, only the trade dates noted with `mark_stale`.
 
     The cost of a daily load therefore follows the days it touches, not the length of the history. The
     notes are cleared last, so days left over from a failed test or a crash are picked up next time.
@@ -67,19 +69,21 @@ def refresh(warehouse: Warehouse) -> Build:
         F.collect_set(F.struct("trade_date")), F.collect_set("load_date"), F.bool_or("lost_rows")
     ).first()
     if not dates:
-        return Build(failing_bars(warehouse).count())
+        return Build(0)
 
-    footprint = Footprint.of_days([entry.trade_date for entry in dates])
-    is_stale = is_among("trade_date", footprint.days)
+    stale = footprint = Footprint.of_days([entry.trade_date for entry in dates])
+    is_stale = is_among("trade_date", stale.days)
     if lost_rows:
         # A winner may be gone, and the next best row of its key can lie in any folder.
-        warehouse.staging.replace_partitions(stage(warehouse.raw.read().where(is_stale)), footprint.days)
+        restaged = stage_for_writing(warehouse.raw.read().where(is_stale))
+        warehouse.staging.replace_partitions(restaged, stale.days, rebalance=False)
     else:
         footprint = merge_into_staging(warehouse, warehouse.raw.read_partitions(folders).where(is_stale))
-    build = Build(failing_bars(warehouse).count())
+    staged = warehouse.staging.read_partitions(stale.days)
+    build = Build(without_identifier(staged).count())
     if build.passed:
-        update_fact(warehouse.fact, staged_inside(warehouse, footprint), footprint)
-        _clear_stale_days(warehouse)
+        update_fact(warehouse.fact, footprint.inside(staged), footprint)
+        warehouse.stale_days.clear()
     return build
 
 
@@ -107,24 +111,6 @@ def mark_stale(warehouse: Warehouse, *, arriving: DataFrame | None = None, leavi
     warehouse.stale_days.append(reduce(DataFrame.union, notes).distinct(), rebalance=False)
 
 
-def _clear_stale_days(warehouse: Warehouse) -> None:
-    if warehouse.stale_days.exists():
-        warehouse.stale_days.replace(empty_frame(warehouse.spark, warehouse.stale_days.schema), rebalance=False)
-
-
-def update_fact(fact: Table, restaged: DataFrame, footprint: Footprint) -> DataFrame:
-    """Revise a stored fact for the new staged bars of a footprint, and return the rows that differ.
-
-    Only the months that hold a difference are rewritten.
-    """
-    stored = fact.read_or_empty()
-    changes = pin(fact_changes(stored, revise(stored, restaged, footprint)))
-    months = calendar_values(changes, "trade_month")
-    if months:
-        fact.replace_partitions(apply_changes(stored.where(is_among("trade_month", months)), changes), months)
-    return changes.select(*SECURITY_DAY, "change_type", *MEASURES, "old_pct_change")
-
-
 def validate(warehouse: Warehouse, staged: DataFrame) -> None:
     """Store the clean bars and, apart from them, the refused ones with the rules they break, in one pass."""
     judged = with_broken_rules(staged).withColumn("quarantined", F.col("broken_rules").isNotNull())

@@ -1,19 +1,18 @@
-"""Fill the Parquet lake: from landing CSV files, or from an older lake of one object per file."""
+"""Fill the Parquet lake from landing CSV files."""
 
-from dataclasses import dataclass
+import uuid
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmill.defaults import DEFAULT_YEAR
-from barmill.functions.dates import folder_date
-from barmill.functions.statistics import total
-from barmill.functions.text import decode_uri, file_id
+from barmill.frames import is_among, local_frame
 from barmill.sources.lake import Lake
-from barmill.sources.landing import ACCEPTED, read_lines, screen
-from barmill.sources.layouts import read_pandas_layout
+from barmill.sources.landing import ACCEPTED, Tally, read_lines, screen
 from barmill.sources.ledger import utc_stamp
+from barmill.sources.table import Table
 
 
 class BadDeliveryError(ValueError):
@@ -21,78 +20,82 @@ class BadDeliveryError(ValueError):
 
 
 @dataclass(frozen=True)
-class Conversion:
+class Conversion(Tally):
     """What a conversion found."""
 
-    days: list[str]
-    files_read: int
-    files_with_bad_header: int
-    good_lines: int
-    bad_lines: int
+    changed_files: dict[str, int] = field(default_factory=dict, compare=False)
+    """For each folder that has files with lines, the number of those whose content is new or different."""
 
 
 def convert_landing(
-    landing: str, lake: Lake, period: int | date = DEFAULT_YEAR, *, strict: bool = False, check_only: bool = False
+    landing: str,
+    lake: Lake,
+    period: int | date = DEFAULT_YEAR,
+    *,
+    strict: bool = False,
+    check_only: bool = False,
+    allow_mark: bool = False,
 ) -> Conversion:
     """Write the good lines of a year's, or a day's, folders to the lake, and the bad ones to its reject table.
 
-    A day with an accepted file is replaced as a whole and other days are left alone, so the job can be
-    run again after files are fixed or added. With `strict`, a bad line or header raises `BadDeliveryError`
-    before anything is written. With `check_only`, only the reject table is written.
+    Files are recognized by a fingerprint of their content. A day whose accepted files aren't those of its last
+    conversion is replaced as a whole, and all other days are left alone. If that changes earlier rows, the day is
+    noted in the lake's revisions, from which `barmill.plans.repair.reload_revised` mends the warehouse.
+
+    With `strict`, a bad line or header raises `BadDeliveryError` before anything is written. With `check_only`, only
+    the reject table is written. With `allow_mark`, a header may follow a byte order mark.
     """
-    delivery = screen(read_lines(lake.spark, landing, period))
-    found = _tally(delivery.files)
+    delivery = screen(read_lines(lake.spark, landing, period), landing, allow_mark=allow_mark)
+    found = delivery.tally
     if strict and (found.bad_lines or found.files_with_bad_header):
         raise BadDeliveryError(
             f"{landing} holds {found.bad_lines} bad lines and {found.files_with_bad_header} wrong headers for {period}"
         )
-    _replace_rejects(lake, delivery.rejected_lines, found.days)
-    if not check_only:
+    if check_only:
+        _replace_days(lake.rejected_lines, delivery.rejected_lines, found.days)
+        return Conversion(**vars(found))
+
+    accepted = delivery.files.where(F.col("status").isin(*ACCEPTED))
+    folders = _compare(accepted, _of_days(lake.converted_files, found.days)).collect()
+    days = [folder.folder for folder in folders if folder.differs]
+    if revised := [(date.fromisoformat(folder.folder), uuid.uuid4().hex) for folder in folders if folder.lost_content]:
+        lake.revisions.append(local_frame(lake.spark, revised, lake.revisions.schema))
+    if days or not lake.bars.exists():
+        is_due = is_among("folder", days)
+        _replace_days(lake.rejected_lines, delivery.rejected_lines.where(is_due), days)
         # Each split belongs to one day, so without a shuffle there are no more Parquet files than splits.
-        lake.bars.replace_partitions(delivery.bars, found.days, rebalance=False)
-        accepted = delivery.files.where(F.col("status").isin(*ACCEPTED))
-        _list_new_files(lake, accepted.withColumn("object_path", F.concat_ws("/", "folder", "file_name")))
-    return found
-
+        bars = delivery.bars.where(is_among("load_date", list(map(date.fromisoformat, days))))
+        lake.bars.replace_partitions(bars, days, rebalance=False)
+        list_new_files(lake, accepted.withColumn("object_path", F.concat_ws("/", "folder", "file_name")))
+        _replace_days(lake.converted_files, accepted.where(is_due), days)
+    return Conversion(**vars(found), changed_files={row.folder: row.changed_files for row in folders if row.has_lines})
+
+
+def _compare(files: DataFrame, converted: DataFrame) -> DataFrame:
+    """Per folder: how its files differ from those that were converted last."""
+    both = files.join(converted.drop("month").withColumn("is_old", F.lit(True)), converted.columns[:3], "full")
+    is_gone, is_new, has_lines = F.col("status").isNull(), F.col("is_old").isNull(), F.col("status") == "read"
+    return both.groupBy("folder").agg(
+        F.bool_or(is_gone | is_new).alias("differs"),
+        F.bool_or(is_gone).alias("lost_content"),
+        F.bool_or(has_lines).alias("has_lines"),
+        F.count_if(is_new & has_lines).alias("changed_files"),
+    )
 
-def import_pandas_lake(source: str, lake: Lake, *, nanosecond_dates: bool = True) -> None:
-    """Take over the objects at `<source>/<yyyy-MM-dd>/*.parquet`, replacing those days of the lake.
 
-    They must be in the layout of `barmill.sources.layouts.read_pandas_layout`.
-    """
-    path = F.col("object_path")
-    pattern = f"{source.rstrip('/')}/????-??-??/*.parquet"
-    bars = (
-        read_pandas_layout(lake.spark, pattern, nanosecond_dates=nanosecond_dates)
-        .withColumns({"load_date": folder_date(path), "file_id": file_id(path)})
-        .where(F.col("load_date").isNotNull())
-    )
-    lake.bars.replace_partitions(bars, rebalance=False)
-    files = bars.select("file_id", path).distinct()
-    _list_new_files(lake, files.withColumn("object_path", decode_uri(F.substring_index(path, "/", -2))))
-
-
-def _tally(files: DataFrame) -> Conversion:
-    is_accepted = F.col("status").isin(*ACCEPTED)
-    totals = files.agg(
-        F.sort_array(F.collect_set(F.when(is_accepted, F.col("folder")))).alias("days"),
-        F.count_if(is_accepted).alias("files_read"),
-        F.count_if(F.col("status") == "bad_header").alias("files_with_bad_header"),
-        total(F.when(is_accepted, F.col("good_lines"))).alias("good_lines"),
-        total(F.when(is_accepted, F.col("data_lines") - F.col("good_lines"))).alias("bad_lines"),
-    )
-    return Conversion(**totals.first().asDict())
+def _of_days(table: Table, days: list[str]) -> DataFrame:
+    return table.read_partitions({day[:7] for day in days}).where(is_among("folder", days))
 
 
-def _replace_rejects(lake: Lake, rejected_lines: DataFrame, days: list[str]) -> None:
-    """Rejects are few, so they are stored by month; those of a month's other days are carried over."""
+def _replace_days(table: Table, rows: DataFrame, days: list[str]) -> None:
+    """For small tables, which are stored by month: the rows of a month's other days are carried over."""
     months = {day[:7] for day in days}
-    others = lake.rejected_lines.read_partitions(months).where(~F.col("folder").isin(days))
-    new = rejected_lines.withColumn("month", F.substring("folder", 1, 7))
-    lake.rejected_lines.replace_partitions(others.unionByName(new), months)
+    others = table.read_partitions(months).where(~is_among("folder", days))
+    new = rows.withColumn("month", F.substring("folder", 1, 7)).to(table.schema)
+    table.replace_partitions(others.union(new), months)
 
 
-def _list_new_files(lake: Lake, files: DataFrame) -> None:
+def list_new_files(lake: Lake, files: DataFrame) -> None:
     """Note when each file first reached the lake; that is how files that came after their load are found."""
     new_files = files.join(lake.files.read_or_empty(), "file_id", "left_anti")
     lake.files.append(new_files.withColumn("uploaded_at", utc_stamp()))

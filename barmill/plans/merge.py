@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from barmill.frames import calendar_values
 from barmill.operators.staging import KEY_GROUP, best_per_key, tie_break, to_raw
-from barmill.plans.build import merge_into_staging, staged_inside, update_fact
+from barmill.plans.build import merge_into_staging, staged_inside
+from barmill.plans.fact_updates import update_fact
 from barmill.plans.warehouse import Warehouse
 from barmill.schema import STAGED_BARS
 from barmill.sources.lake import with_upload_times

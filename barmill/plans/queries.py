@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from barmill.dataset import Dataset
 from barmill.defaults import DEFAULT_MONTH
 from barmill.functions.text import folder_name
+from barmill.operators.staging import stage_for_writing
 from barmill.plans import build, load
 from barmill.plans.warehouse import Warehouse
 from barmill.sources.ledger import stamp_days
@@ -25,7 +26,7 @@ def staging_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and return the daily fact: open, close, low, high, change in close and volume per security."""
     warehouse = Warehouse.in_scratch(spark)
-    warehouse.staging.replace(Dataset(spark, data_dir).staged())
+    warehouse.staging.replace(stage_for_writing(Dataset(spark, data_dir).lake_bars()), rebalance=False)
     build.build_fact(warehouse)
     return warehouse.fact.read()
 

@@ -1,4 +1,4 @@
-"""Repairs for what ordinary loads can't mend: files that came too late, and days that block the build."""
+"""Repairs for what ordinary loads can't mend: files that came late or again, and days that block the build."""
 
 from collections.abc import Collection
 from dataclasses import dataclass
@@ -7,11 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barmill.defaults import DEFAULT_YEAR
 from barmill.frames import calendar_values, is_among
 from barmill.functions.statistics import total
 from barmill.operators.joins import BROADCAST_ROWS, join_lookup
 from barmill.operators.staging import to_raw, without_identifier
 from barmill.plans.build import Build, mark_stale, refresh
+from barmill.plans.convert import Conversion, convert_landing
+from barmill.plans.load import backfill, replace_raw_days
 from barmill.plans.warehouse import Warehouse
 from barmill.sources.lake import Lake, rows_per_file
 from barmill.sources.ledger import first_records
@@ -80,6 +83,41 @@ def _count_new_keys(missed: DataFrame, row_count: int, raw: DataFrame) -> DataFr
     )
 
 
+def reload_revised(lake: Lake, warehouse: Warehouse) -> list[date]:
+    """Copy afresh the loaded days whose files were fixed and sent again, and return those days.
+
+    The ledger stays as it is, and the next `refresh` takes the change into the models. Each revision is remembered
+    once it is applied, so a second run does nothing.
+    """
+    unseen = pin(lake.revisions.read_or_empty().subtract(warehouse.reloads.read_or_empty()))
+    if not (revised := calendar_values(unseen, "load_date")):
+        return []
+    recorded = warehouse.ledger.read_or_empty().select("load_date").where(is_among("load_date", revised))
+    days = calendar_values(recorded.union(warehouse.raw.read_partitions(revised).select("load_date")), "load_date")
+    if days:
+        bars = lake.bars.read_partitions(days)
+        replace_raw_days(warehouse, to_raw(bars), days)
+        # Late files of these days have come along.
+        warehouse.caught_up.append(bars.select(*FILE_IN_FOLDER).subtract(warehouse.caught_up.read_or_empty()))
+    warehouse.reloads.append(unseen)
+    return days
+
+
+def sync_landing(
+    landing: str, lake: Lake, warehouse: Warehouse, manifest_path: str, period: int | date = DEFAULT_YEAR
+) -> tuple[Conversion, Build | None]:
+    """Bring all tables in line with the landing files: convert what changed, reload it, load what is due, build once.
+
+    The build is None if nothing was due or reloaded.
+    """
+    conversion = convert_landing(landing, lake, period)
+    reload_revised(lake, warehouse)
+    build = backfill(lake, warehouse, manifest_path).build
+    if build is None and not warehouse.stale_days.read_or_empty().isEmpty():
+        build = refresh(warehouse)
+    return conversion, build
+
+
 def withdraw_days(warehouse: Warehouse, days: Collection[date]) -> None:
     """Move the raw rows of these load dates to the quarantine and drop their ledger records.
 
@@ -93,7 +131,8 @@ def withdraw_days(warehouse: Warehouse, days: Collection[date]) -> None:
         rows = rows.exceptAll(warehouse.withdrawn.read_partitions(days))
     warehouse.withdrawn.append(rows)
     if warehouse.ledger.exists():
-        warehouse.ledger.replace(pin(warehouse.ledger.read().where(~is_among("load_date", days))))
+        warehouse.ledger.replace(warehouse.ledger.read().where(~is_among("load_date", days)))
+    warehouse.object_loads.empty_partitions(days)
     warehouse.raw.empty_partitions(days)
 
 

@@ -5,6 +5,7 @@ from pyspark.sql.types import ArrayType
 
 from barmill.operators.calendar import month_of, month_start
 from barmill.schema import BOOLEAN, DAILY_FACT, DATE, LEDGER, LONG, RAW_BARS, STAGED_BARS, STRING, UTC_TIME, columns
+from barmill.sources.lake import REVISIONS
 from barmill.sources.table import table_in
 from barmill.storage import scratch_path
 
@@ -14,6 +15,8 @@ CURRENT_BARS = columns(
 )
 # Where the raw table has gained or lost rows since the fact was last published.
 STALE_DAYS = columns(trade_date=DATE, load_date=DATE, lost_rows=BOOLEAN)
+# What became of each listed object of a day that was loaded object by object.
+OBJECT_LOADS = columns(file_id=LONG, object_path=STRING, status=STRING, load_date=DATE)
 
 
 class Warehouse:
@@ -31,6 +34,8 @@ class Warehouse:
         self.ledger = table_in(spark, root, "load_ledger", LEDGER)
         self.caught_up = table_in(spark, root, "caught_up_files", columns(load_date=DATE, file_id=LONG))
         self.stale_days = table_in(spark, root, "stale_days", STALE_DAYS)
+        self.reloads = table_in(spark, root, "reloaded_revisions", REVISIONS)
+        self.object_loads = table_in(spark, root, "object_loads", OBJECT_LOADS, "load_date")
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> "Warehouse":

@@ -1,15 +1,23 @@
 """The lake: typed bars as they were delivered, repeats included, in one folder per delivery day."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barmill.frames import is_among
 from barmill.functions.dates import folder_date
 from barmill.functions.statistics import total
 from barmill.operators.joins import BROADCAST_ROWS, join_lookup
-from barmill.schema import LAKE_BARS, LAKE_FILES, REJECTED_LINES, STRING, columns
+from barmill.schema import DATE, LAKE_BARS, LAKE_FILES, LONG, REJECTED_LINES, STRING, columns
 from barmill.sources.table import table_in
 from barmill.storage import pin
 
+CONVERTED_FILES = columns(folder=STRING, file_id=LONG, fingerprint=LONG, month=STRING)
+# A day whose earlier rows a conversion has changed, so that copies of them are out of date.
+REVISIONS = columns(load_date=DATE, revision=STRING)
+
 
 class Lake:
     """The lake's tables in a data folder."""
@@ -19,6 +27,14 @@ class Lake:
         self.bars = table_in(spark, root, "lake_bars", LAKE_BARS, "load_date")
         self.files = table_in(spark, root, "lake_files", LAKE_FILES)
         self.rejected_lines = table_in(spark, root, "rejected_lines", columns(REJECTED_LINES, month=STRING), "month")
+        self.converted_files = table_in(spark, root, "converted_files", CONVERTED_FILES, "month")
+        self.revisions = table_in(spark, root, "lake_revisions", REVISIONS)
+
+    def bars_except(self, days: Collection[date]) -> DataFrame:
+        """The bars of all other folders. Those of `days` aren't even listed."""
+        if folders := self.bars.partition_names():
+            return self.bars.read_partitions(set(folders) - set(map(str, days)))
+        return self.bars.read().where(~is_among("load_date", days))
 
 
 def rows_per_day(bars: DataFrame) -> DataFrame:

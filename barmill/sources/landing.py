@@ -4,11 +4,8 @@ Files are read as splittable text, so a very large file is shared between tasks,
 jobs apply the same rules.
 """
 
-import re
-import warnings
 from dataclasses import dataclass
 from datetime import date
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -19,63 +16,68 @@ from barmill.functions.csv_lines import is_good_line, is_usual_line, parse_good_
 from barmill.functions.dates import parse_date
 from barmill.functions.reuse import built_once
 from barmill.functions.statistics import total
-from barmill.functions.text import decode_uri, file_id, file_name, folder_name
+from barmill.functions.text import decode_uri, encode_uri, file_id, file_name, folder_name
 from barmill.operators.joins import join_lookup
 from barmill.operators.ranking import top_per_group
 from barmill.schema import BOOLEAN, CSV_HEADER, LAKE_BARS, LONG, REJECTED_LINES, STRING, columns
+from barmill.sources.listing import folder_pattern, list_files, read_by_ranges, spark_can_open, starts_with_mark
 from barmill.sources.watch import file_stream
 from barmill.storage import encoded_folder, matching_paths, pin
 
-# `path` is the file's URI, percent-encoded.
+# `path` is the file's URI, or at least its folder and name, percent-encoded.
 LINES = columns(path=STRING, file_size=LONG, in_first_split=BOOLEAN, line_text=STRING)
 
 # A file with one of these statuses is converted, even if it turns out to hold nothing.
 ACCEPTED = ("read", "no_rows")
-
-
-def _folder_pattern(base: str, period: int | date | None) -> str:
-    folders = f"{period:04}-??-??" if isinstance(period, int) else period or "????-??-??"
-    return f"{base.rstrip('/')}/{folders}"
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def _lines_in_folders(reader: DataFrameReader | DataStreamReader, base: str, period: int | date | None) -> DataFrame:
-    """Give Spark folders to list, in parallel; a glob of files would have it look each one up a second time.
+    """The lines of the files that Spark opens. It gets folders, which it lists in parallel, and not a glob of files.
 
     The look-up is recursive only to keep a subfolder such as `a=b` from passing for a partition.
     """
-    text = reader.text(_folder_pattern(base, period), pathGlobFilter="*.csv", recursiveFileLookup=True)
+    text = reader.text(folder_pattern(base, period), pathGlobFilter="*.csv", recursiveFileLookup=True)
     path = F.col("_metadata.file_path")
     below_base = F.substring_index(path, f"{encoded_folder(text.sparkSession, base)}/", -1)
     is_in_subfolder = (below_base != path) & (below_base != F.substring_index(path, "/", -2))
-    return _with_origin(text.where(~is_in_subfolder))
-
-
-def _with_origin(text: DataFrame) -> DataFrame:
-    return text.select(
-        F.col("_metadata.file_path").alias("path"),
+    return text.where(~is_in_subfolder & spark_can_open(F.col("_metadata.file_name"))).select(
+        path.alias("path"),
         F.col("_metadata.file_size").alias("file_size"),
         (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
         F.col("value").alias("line_text"),
     )
 
 
+def unopened_files(spark: SparkSession, base: str, period: int | date | None = None) -> DataFrame:
+    """The `.csv` files of the dated folders that Spark's reader leaves out because of their names."""
+    return list_files(spark, base, period, ".csv").where(~spark_can_open(F.col("file_name")))
+
+
+def lines_of(files: DataFrame, base: str) -> DataFrame:
+    """The lines of listed files, whatever their names."""
+    path = F.concat_ws("/", encode_uri(F.col("folder")), encode_uri(F.col("file_name")))
+    return read_by_ranges(files, base).withColumn("path", path).to(LINES)
+
+
 def read_lines(spark: SparkSession, base: str, period: int | date | None = None) -> DataFrame:
-    """The lines of the `.csv` files directly in the folders of one year, of one day, or of all days."""
-    paths = matching_paths(spark, f"{_folder_pattern(base, period)}/*.csv")
-    hidden = [path for path in paths if path.rpartition("/")[2].startswith(("_", "."))]
-    if hidden:
-        warnings.warn(f"Spark takes {len(hidden)} files for hidden and skips them, such as {hidden[0]}", stacklevel=2)
-    if len(paths) == len(hidden):
+    """The lines of all `.csv` files directly in the folders of one year, of one day, or of all days."""
+    if not matching_paths(spark, folder_pattern(base, period)):
         return empty_frame(spark, LINES)
-    return _lines_in_folders(spark.read, base, period)
+    return _lines_in_folders(spark.read, base, period).union(lines_of(unopened_files(spark, base, period), base))
 
 
 def stream_lines(spark: SparkSession, base: str, files_per_batch: int | None = None) -> DataFrame:
-    """`read_lines` for all years, as a stream that picks up each new file once."""
-    return _lines_in_folders(file_stream(spark, files_per_batch), base, None)
+    """The lines of each new file that Spark opens, once, as a stream.
 
+    The stream has a batch at every trigger, even an empty one, so that its job can look for `unopened_files` too.
+    """
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).option("numPartitions", 1).load()
+    no_lines = ticks.where("value < 0").select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in LINES])
+    return _lines_in_folders(file_stream(spark, files_per_batch), base, None).union(no_lines)
 
-def file_refusal(year: int | None = None) -> Column:
+
+def file_refusal(year: int | None = None, allow_mark: bool = False) -> Column:
     """Why a file isn't converted, from its `folder`, `file_name` and `header_line`; null if it is."""
     day = parse_date(F.col("folder"))
     refusal = F.when(day.isNull(), "not_dated")
@@ -84,14 +86,25 @@ def file_refusal(year: int | None = None) -> Column:
     return (
         refusal.when(~F.col("file_name").endswith(".csv"), "not_csv")
         .when(F.col("header_line").isNull(), "zero_bytes")
-        .when(F.col("header_line") != CSV_HEADER, "bad_header")
+        .when(~F.col("header_line").isin(CSV_HEADER, BYTE_ORDER_MARK * allow_mark + CSV_HEADER), "bad_header")
     )
 
 
 @built_once
-def file_status(year: int | None = None) -> Column:
+def file_status(year: int | None = None, allow_mark: bool = False) -> Column:
     """The `file_refusal`, or else `read` or `no_rows` according to the file's `data_lines`."""
-    return F.coalesce(file_refusal(year), F.when(F.col("data_lines") == 0, "no_rows").otherwise("read"))
+    return F.coalesce(file_refusal(year, allow_mark), F.when(F.col("data_lines") == 0, "no_rows").otherwise("read"))
+
+
+@dataclass(frozen=True)
+class Tally:
+    """The totals of a set of landing files. `days` are the folders with an accepted file."""
+
+    days: list[str]
+    files_read: int
+    files_with_bad_header: int
+    good_lines: int
+    bad_lines: int
 
 
 @dataclass(frozen=True)
@@ -99,26 +112,30 @@ class Delivery:
     """What a set of landing files holds."""
 
     files: DataFrame
-    """One row per file that isn't empty: `file_id`, `folder`, `file_name`, `status` and line counts."""
+    """One row per file that isn't empty: `file_id`, `folder`, `file_name`, `status`, line counts and `fingerprint`."""
     bars: DataFrame
     """The good lines of the accepted files, in the lake's schema."""
     rejected_lines: DataFrame
     """Their bad lines, with the reason and the number of occurrences."""
+    tally: Tally
 
 
-def screen(lines: DataFrame) -> Delivery:
-    """Sort the lines of whole files into typed bars and rejects.
+def screen(lines: DataFrame, base: str, *, allow_mark: bool = False) -> Delivery:
+    """Sort the lines of whole files under `base` into typed bars and rejects.
 
     A first pass keeps only a count per file and the few lines that don't look like a usual bar, the header
     among them. That settles which files and lines are refused before anything is written. The bars are a
-    second pass over the files, without a shuffle.
+    second pass over the files, without a shuffle. A byte order mark spoils a header, unless `allow_mark` is set.
     """
     is_accepted, line, path = F.col("status").isin(*ACCEPTED), F.col("line_text"), F.col("path")
-    findings, files = _inspect(lines)
-    refused_count, has_repeats = files.agg(F.count_if(~is_accepted), F.bool_or("was_read_twice")).first()
-    if has_repeats:
-        lines = _read_afresh(files)
-        findings, files = _inspect(lines)
+    findings, files = _inspect(lines, base, allow_mark)
+    tally = _tally(files)
+    if tally.pop("has_repeats"):
+        # Spark 4.1's file stream repeats all files of a batch if one name looks like `a[1].csv`.
+        lines = lines_of(files, base)
+        findings, files = _inspect(lines, base, allow_mark)
+        (tally := _tally(files)).pop("has_repeats")
+    refused_count = tally.pop("refused")
 
     rejected_lines = (
         findings.where(F.col("reason").isNotNull() & (line != ""))
@@ -130,19 +147,27 @@ def screen(lines: DataFrame) -> Delivery:
     bars = parse_good_lines(accepted_lines.where(is_good_line())).withColumns(
         {"load_date": folder_name(path).try_cast("date"), "file_id": file_id(path)}
     )
-    listed = files.select("file_id", "folder", "file_name", "status", "data_lines", "good_lines")
-    return Delivery(listed, bars.to(LAKE_BARS), rejected_lines.to(REJECTED_LINES))
+    listed = files.select("file_id", "folder", "file_name", "status", "data_lines", "good_lines", "fingerprint")
+    return Delivery(listed, bars.to(LAKE_BARS), rejected_lines.to(REJECTED_LINES), Tally(**tally))
 
 
-def _inspect(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _inspect(lines: DataFrame, base: str, allow_mark: bool) -> tuple[DataFrame, DataFrame]:
     findings = pin(_unusual_lines(lines))
-    return findings, pin(_judge_files(findings))
-
-
-def _read_afresh(files: DataFrame) -> DataFrame:
-    """Read a batch's files once each. Spark 4.1's file stream repeats them all if a name looks like `a[1].csv`."""
-    paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(row.path)) for row in files.select("path").collect()]
-    return _with_origin(files.sparkSession.read.text(paths))
+    return findings, pin(_judge_files(findings, base, allow_mark))
+
+
+def _tally(files: DataFrame) -> dict:
+    is_accepted = F.col("status").isin(*ACCEPTED)
+    totals = files.agg(
+        F.sort_array(F.collect_set(F.when(is_accepted, F.col("folder")))).alias("days"),
+        F.count_if(is_accepted).alias("files_read"),
+        F.count_if(F.col("status") == "bad_header").alias("files_with_bad_header"),
+        total(F.when(is_accepted, F.col("good_lines"))).alias("good_lines"),
+        total(F.when(is_accepted, F.col("data_lines") - F.col("good_lines"))).alias("bad_lines"),
+        F.count_if(~is_accepted).alias("refused"),
+        F.bool_or("was_read_twice").alias("has_repeats"),
+    )
+    return totals.first().asDict()
 
 
 def _unusual_lines(lines: DataFrame) -> DataFrame:
@@ -154,35 +179,41 @@ def _unusual_lines(lines: DataFrame) -> DataFrame:
         F.when(~is_usual_line(), F.col("line_text")).alias("line_text"),
         F.when(F.col("in_first_split"), F.monotonically_increasing_id()).alias("position"),
         F.octet_length("line_text").alias("bytes"),
+        # Sums of two 32-bit hashes neither overflow nor depend on how a file is split.
+        F.shiftright(F.xxhash64("line_text"), 32).alias("hash"),
+        F.hash("line_text").alias("other_hash"),
     )
+    sums = [F.sum(name).alias(name) for name in ("bytes", "hash", "other_hash")]
     return (
         positioned.groupBy("path", "file_size", "line_text")
-        .agg(F.count("*").alias("occurrences"), F.min("position").alias("position"), F.sum("bytes").alias("bytes"))
+        .agg(F.count("*").alias("occurrences"), F.min("position").alias("position"), *sums)
         .withColumn("reason", refusal_reason())
     )
 
 
-def _judge_files(findings: DataFrame) -> DataFrame:
+def _judge_files(findings: DataFrame, base: str, allow_mark: bool) -> DataFrame:
     path, occurrences = F.col("path"), F.col("occurrences")
-    counted = findings.groupBy("path").agg(
+    counted = findings.groupBy("path", "file_size").agg(
         F.min_by("line_text", "position").alias("first_line"),
         total(F.when(~F.col("line_text").eqNullSafe(""), occurrences)).alias("filled_lines"),
         total(F.when(F.col("reason").isNull(), occurrences)).alias("good_lines"),
         # Every line but the last is followed by at least one byte of line ending.
         (F.sum(F.col("bytes") + occurrences) - 1 > F.max("file_size")).alias("was_read_twice"),
+        F.xxhash64("file_size", F.sum("hash"), F.sum("other_hash")).alias("fingerprint"),
     )
+    is_marked = starts_with_mark(findings.sparkSession, base, decode_uri(F.substring_index(path, "/", -2)))
     described = {
         "file_id": file_id(path),
         "folder": decode_uri(folder_name(path)),
         "file_name": decode_uri(file_name(path)),
         # A file that starts with a usual bar has no header.
-        "header_line": F.coalesce("first_line", F.lit("")),
+        "header_line": F.concat_ws("", F.when(is_marked, BYTE_ORDER_MARK), "first_line"),
         "data_lines": F.col("filled_lines") - (~F.col("first_line").eqNullSafe("")).cast("long"),
     }
-    return counted.withColumns(described).withColumn("status", file_status())
+    return counted.withColumns(described).withColumn("status", file_status(None, allow_mark))
 
 
-def audit_files(files: DataFrame, lines: DataFrame, year: int) -> DataFrame:
+def audit_files(files: DataFrame, lines: DataFrame, year: int, *, allow_mark: bool = False) -> DataFrame:
     """The status and line counts of every file of a landing area that is kept as two tables."""
     is_empty = F.col("line_text") == ""
     counts = lines.groupBy("file_id").agg(
@@ -194,7 +225,7 @@ def audit_files(files: DataFrame, lines: DataFrame, year: int) -> DataFrame:
         "folder",
         "file_name",
         parse_date(F.col("folder")).alias("load_date"),
-        file_status(year).alias("status"),
+        file_status(year, allow_mark).alias("status"),
         "data_lines",
         "empty_lines",
     )

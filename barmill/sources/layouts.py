@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField, TimestampType
 
 from barmill.functions.dates import parse_clock, time_text
-from barmill.schema import BAR, CSV_NAMES, LONG, UTC_TIME, columns
+from barmill.schema import BAR, CSV_NAMES
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
@@ -61,16 +61,3 @@ def _time_from_micros(micros: Column) -> Column:
 def read_layouts(spark: SparkSession, paths: Iterable[str], keep: Sequence[str] = ()) -> DataFrame:
     """Read Parquet folders, each written in one layout of its own, as one table of bars. Repeats stay."""
     return reduce(DataFrame.unionByName, [conform(spark.read.parquet(path), keep) for path in paths])
-
-
-def read_pandas_layout(spark: SparkSession, path: str, *, nanosecond_dates: bool = True) -> DataFrame:
-    """Read bars that pandas wrote with the CSV names, `Date` as a datetime and `Time` as a time of day.
-
-    Spark refuses those two Parquet types unless they are declared as the integers they are stored in.
-    Older writers stored `Date` in microseconds; pass `nanosecond_dates=False` for their files.
-    Returns the bar columns and `object_path`, the file that each bar came from.
-    """
-    stored_types = {CSV_NAMES[field.name]: field.dataType for field in BAR}
-    stored_types |= {"Date": LONG if nanosecond_dates else UTC_TIME, "Time": LONG}
-    stored = spark.read.schema(columns(**stored_types)).parquet(path)
-    return conform(stored.withColumn("object_path", F.col("_metadata.file_path")), keep=["object_path"])

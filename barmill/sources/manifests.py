@@ -7,41 +7,36 @@ loading part of what was asked for would go unnoticed.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barmill.frames import empty_frame, local_frame
+from barmill.frames import local_frame
 from barmill.functions.dates import days_of_months, parse_month
-from barmill.functions.text import decode_uri, matches
-from barmill.schema import MANIFESTS, STRING, columns
-from barmill.storage import matching_paths
+from barmill.functions.text import matches
+from barmill.schema import MANIFESTS
+from barmill.storage import read_small_files
 
 MANIFEST_SCHEMA = "struct<load_date: array<string>>"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def read_manifest_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """`file_name` and `json_text` of the files at a path or glob; a file of zero bytes has empty text.
+    """`file_name` and `json_text` of the files at a path or glob, whatever their names.
 
     A wildcard may match nothing, but a file that is named outright must exist.
     """
-    paths = matching_paths(spark, pattern)
-    if not paths:
-        if "*" in pattern:
-            return empty_frame(spark, MANIFESTS)
+    files = read_small_files(spark, pattern)
+    if not files and "*" not in pattern:
         raise FileNotFoundError(f"No manifest at {pattern}")
-    names = local_frame(spark, {(path.rpartition("/")[2],) for path in paths}, columns(file_name=STRING))
-    texts = spark.read.text(pattern, wholetext=True).select(
-        decode_uri(F.col("_metadata.file_name")).alias("file_name"), F.col("value").alias("json_text")
-    )
-    return names.join(texts, "file_name", "left").fillna("", ["json_text"])
+    return local_frame(spark, [(name, content.decode(errors="replace")) for name, content in files], MANIFESTS)
 
 
 def parse_manifests(texts: DataFrame) -> DataFrame:
     """`file_name` and `months`: the first days of the distinct months listed, or null if it is invalid."""
     text = F.col("json_text")
-    # Parsed as the only element of an array, because Spark would overlook text that follows the object.
-    documents = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{MANIFEST_SCHEMA}>", STRICT_JSON)
-    is_one_object = (
-        matches(text, r"(?s)\s*\{.*\}\s*") & F.try_parse_json(text).isNotNull() & (F.size("documents") == 1)
-    )
+    # Spark would overlook whatever follows the object. So it is parsed as the first element of an array, and must be
+    # followed directly by a second one that no text can contain: one with the text's own digest.
+    listed = F.format_string('[%s,{"load_date":["%s"]}]', text, F.sha2(text, 256))
+    documents = F.from_json(listed, f"array<{MANIFEST_SCHEMA}>", STRICT_JSON)
+    is_followed = F.get("documents", 1)["load_date"] == F.array(F.sha2(text, 256))
+    is_one_object = matches(text, r"(?s)\s*\{.*\}\s*") & is_followed
     entries = F.when(is_one_object, F.get("documents", 0)["load_date"])
     parsed = texts.withColumn("documents", documents).withColumn("months", F.transform(entries, parse_month))
     all_real = F.forall("months", lambda month: month.isNotNull())

@@ -1,31 +1,57 @@
 """Load a listing of Parquet objects of which some may be gone, damaged or wrongly typed.
 
 Spark's `ignoreCorruptFiles` keeps the rows it read before the damage and doesn't say which files it gave
-up on. Here an object loads wholly or not at all, and every skipped one is reported. The listing is a
-DataFrame and each row group is a unit of work, so neither many objects nor one huge object is a bottleneck.
+up on. Here an object loads wholly or not at all, and every skipped one is reported. Objects are first probed inside
+tasks, a row group at a time, so neither many objects nor one huge object is a bottleneck. The sound ones are then
+read by Spark's own scan.
+
+Besides the declared layout, objects may have the one that pandas makes of a CSV file: the header's names, a
+timestamp and a time of day, doubles for whole numbers of which some are missing, and doubles or no type at all for
+an empty column.
 """
 
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial, reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from barmill.schema import BAR, INT, LONG, STRING, columns
-from barmill.storage import arrow_uri, open_filesystem, pin
+from barmill.frames import empty_frame
+from barmill.functions.statistics import total
+from barmill.functions.text import decode_uri, encode_uri, file_id
+from barmill.operators.joins import join_lookup
+from barmill.schema import BAR, CSV_NAMES, INT, LONG, STRING, columns
+from barmill.sources.layouts import conform
+from barmill.sources.listing import list_files, spark_can_open
+from barmill.storage import arrow_uri, encoded_folder, open_filesystem, pin
 
 LOADED, MISSING, UNREADABLE = "loaded", "missing", "unreadable"
 
-# An object that can't be opened has one such row, without a row group.
-ROW_GROUPS = columns(file_id=LONG, object_path=STRING, row_group=INT, failure=STRING, rows=LONG, volume=LONG)
+# An object that can't be opened has one such row, without a row group. `layout` is the schema to read it with.
+ROW_GROUPS = columns(
+    file_id=LONG, object_path=STRING, layout=STRING, row_group=INT, bytes=LONG, failure=STRING, rows=LONG, volume=LONG
+)
 SCANNED_BARS = columns(BAR, file_id=LONG)
 
+OBJECTS_PER_TASK, BYTES_PER_TASK = 256, 256 << 20
+# The types in which each kind of column may be stored, each with the type that Spark must be told to read it.
+TEXTS = {pa.string(): "string", pa.large_string(): "string"}
+NUMBERS = {pa.int64(): "bigint", pa.float64(): "double"}
+DATES = {pa.date32(): "date", pa.timestamp("ns"): "bigint", pa.timestamp("us"): "timestamp_ntz"}
+TIMES = TEXTS | {pa.time64("us"): "bigint"}
+# How the Parquet decoder's complaints about the bytes begin. Any other input error may be the network's.
+SIGNS_OF_DAMAGE = re.compile(
+    r"Couldn't deserialize thrift|Deserializing page header|Corrupt|Unexpected end of stream|\w+ decompression failed"
+    r"|Invalid (page|column|number of|or corrupt|or truncated)|Page was smaller|(Data )?[Pp]age |Unknown encoding"
+)
+
 Opener = Callable[[], pq.ParquetFile]
 
 
@@ -37,31 +63,64 @@ class SkippedObjectsError(RuntimeError):
 class ObjectScan:
     """The outcome of `scan_objects`."""
 
-    bars: DataFrame
-    """The bar columns and `file_id` of the objects that loaded."""
+    root: str
+    row_groups: DataFrame
     report: DataFrame
     """Per listed object: `file_id`, `object_path`, `status`, `rows_loaded` and `volume_loaded`."""
 
+    @cached_property
+    def bars(self) -> DataFrame:
+        """The bar columns and `file_id` of the sound objects. Fails rather than skips if one was damaged since."""
+        failed = self.row_groups.where(F.col("failure").isNotNull())
+        sound = self.row_groups.join(failed, "file_id", "left_anti")
+        sound = pin(sound.withColumn("is_plain", spark_can_open(F.col("object_path"))))
+        parts = [empty_frame(sound.sparkSession, SCANNED_BARS)]
+        for layout, is_plain in sound.select("layout", "is_plain").distinct().collect():
+            alike = sound.where((F.col("layout") == layout) & (F.col("is_plain") == is_plain))
+            stored = (self._scan if is_plain else self._read_in_tasks)(alike, StructType.fromDDL(layout))
+            nulls = {name: F.lit(None).cast(BAR[name].dataType) for name in _absent(stored.columns)}
+            parts.append(conform(stored.withColumns(nulls), keep=["file_id"]))
+        return reduce(DataFrame.unionByName, parts)
+
+    def _scan(self, row_groups: DataFrame, layout: StructType) -> DataFrame:
+        spark, objects = row_groups.sparkSession, row_groups.select("file_id", "object_path").distinct()
+        # Spark plans any file scan from a list of the files.
+        paths = objects.toArrow()["object_path"].to_pylist()
+        literal = [re.sub(r"[][{}*?\\]", r"\\\g<0>", f"{self.root}/{path}") for path in sorted(set(paths))]
+        uri, folder = F.col("_metadata.file_path"), f"{encoded_folder(spark, self.root)}/"
+        path = decode_uri(F.substr(uri, F.instr(uri, folder) + len(folder)))
+        stored = spark.read.schema(layout).parquet(*literal).withColumn("object_path", path)
+        return join_lookup(stored, objects, len(paths), ["object_path"], "left")
+
+    def _read_in_tasks(self, row_groups: DataFrame, layout: StructType) -> DataFrame:
+        """For the rare object whose name Spark can't take."""
+        schema = columns(layout, file_id=LONG)
+        return _visit(_by_bytes(row_groups), self.root, partial(_read_row_group, to_arrow_schema(schema)), schema)
+
+
+def list_objects(spark: SparkSession, root: str) -> DataFrame:
+    """A listing of the objects at `<root>/<yyyy-MM-dd>/*.parquet`, made inside tasks."""
+    path = F.concat_ws("/", "folder", "file_name")
+    files = list_files(spark, root, None, ".parquet")
+    return files.select(file_id(encode_uri(path)).alias("file_id"), path.alias("object_path"))
+
 
 def scan_objects(listing: DataFrame, root: str, *, strict: bool = False) -> ObjectScan:
-    """Read the objects that `listing` names by `file_id` and `object_path`, relative to `root`.
+    """Probe the objects that `listing` names by `file_id` and `object_path`, relative to `root`.
 
-    Every row group is first read in full and only counted, which settles the report. `bars` reads the sound
-    objects again, and fails rather than skips if one has been damaged since. With `strict`, a skipped object
-    raises `SkippedObjectsError`.
+    Every row group is decoded once and only counted, which settles the report. An error that doesn't point to a
+    missing or damaged object fails the task. With `strict`, a skipped object raises `SkippedObjectsError`.
     """
-    uri = arrow_uri(listing.sparkSession, root)
-    objects = listing.select("file_id", "object_path")
-    row_groups = _visit(objects, uri, _list_row_groups, ROW_GROUPS)
-    tried = pin(_visit(row_groups, uri, _try_row_group, ROW_GROUPS))
+    root, objects = root.rstrip("/"), listing.select("file_id", "object_path")
+    spread = _in_tasks(objects, objects.count() // OBJECTS_PER_TASK)
+    row_groups = pin(_visit(spread, root, _list_row_groups, ROW_GROUPS))
+    tried = pin(_visit(_by_bytes(row_groups), root, _try_row_group, ROW_GROUPS).hint("rebalance"))
     report = _report(objects, tried)
-
     if strict:
         skipped, example = report.where(F.col("status") != LOADED).agg(F.count("*"), F.min("object_path")).first()
         if skipped:
             raise SkippedObjectsError(f"{skipped} objects can't be loaded, among them {example}")
-    sound = tried.join(tried.where(F.col("failure").isNotNull()), "file_id", "left_anti")
-    return ObjectScan(_visit(sound, uri, _read_row_group, SCANNED_BARS), report)
+    return ObjectScan(root, tried, report)
 
 
 def _report(objects: DataFrame, tried: DataFrame) -> DataFrame:
@@ -77,8 +136,17 @@ def _report(objects: DataFrame, tried: DataFrame) -> DataFrame:
     )
 
 
-def _visit(entries: DataFrame, uri: str, visit: Callable, schema: StructType) -> DataFrame:
-    """Spread entries over the cluster and call `visit` with each and the means to open its object."""
+def _in_tasks(entries: DataFrame, tasks: int) -> DataFrame:
+    return entries.repartition(max(tasks, entries.sparkSession.sparkContext.defaultParallelism), *entries.columns)
+
+
+def _by_bytes(row_groups: DataFrame) -> DataFrame:
+    return _in_tasks(row_groups, row_groups.agg(total("bytes")).first()[0] // BYTES_PER_TASK)
+
+
+def _visit(entries: DataFrame, root: str, visit: Callable, schema: StructType) -> DataFrame:
+    """Call `visit` with each entry and the means to open its object."""
+    uri = arrow_uri(entries.sparkSession, root)
 
     def visit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base = open_filesystem(uri)
@@ -87,17 +155,17 @@ def _visit(entries: DataFrame, uri: str, visit: Callable, schema: StructType) ->
                 path = f"{base}/{entry['object_path']}"
                 yield from visit(entry, partial(pq.ParquetFile, path, filesystem=filesystem))
 
-    tasks = entries.sparkSession.sparkContext.defaultParallelism
-    return entries.repartition(tasks, *entries.columns).mapInArrow(visit_all, schema)
+    return entries.mapInArrow(visit_all, schema)
 
 
 def _list_row_groups(entry: dict, open_object: Opener) -> Iterator[pa.RecordBatch]:
     try:
         with open_object() as stored:
-            _stored_names(stored.schema_arrow)
-            found = [entry | {"row_group": number} for number in range(stored.num_row_groups)]
+            layout = ", ".join(f"`{name}` {kind}" for name, kind in _stored_columns(stored).values())
+            sizes = [stored.metadata.row_group(number).total_byte_size for number in range(stored.num_row_groups)]
+        found = [entry | {"layout": layout, "row_group": number, "bytes": size} for number, size in enumerate(sizes)]
     except (OSError, pa.ArrowException) as error:
-        found = [entry | {"failure": _failure_of(error)}]
+        found = [entry | {"failure": failure_of(error)}]
     yield pa.RecordBatch.from_pylist(found, to_arrow_schema(ROW_GROUPS))
 
 
@@ -105,37 +173,62 @@ def _try_row_group(entry: dict, open_object: Opener) -> Iterator[pa.RecordBatch]
     found = entry | {"rows": 0, "volume": 0}
     if entry["failure"] is None:
         try:
-            for bars in _read_row_group(entry, open_object):
-                found["rows"] += len(bars)
-                found["volume"] += pc.sum(bars["tradedvolume"], min_count=0).as_py()
+            with open_object() as stored:
+                names = {declared: name for declared, (name, _) in _stored_columns(stored).items()}
+                for bars in _batches(stored, entry, list(names.values())):
+                    # The cast fails on a fraction.
+                    whole = {name: bars[names[name]].cast(pa.int64()) for name in names if BAR[name].dataType == LONG}
+                    found["rows"] += len(bars)
+                    found["volume"] += pc.sum(whole.get("tradedvolume", [0]), min_count=0).as_py()
         except (OSError, pa.ArrowException) as error:
-            found["failure"] = _failure_of(error)
+            found["failure"] = failure_of(error)
     yield pa.RecordBatch.from_pylist([found], to_arrow_schema(ROW_GROUPS))
 
 
-def _read_row_group(entry: dict, open_object: Opener) -> Iterator[pa.RecordBatch]:
-    schema = to_arrow_schema(SCANNED_BARS)
+def _read_row_group(schema: pa.Schema, entry: dict, open_object: Opener) -> Iterator[pa.RecordBatch]:
     with open_object() as stored:
-        names = _stored_names(stored.schema_arrow)
-        for bars in stored.iter_batches(row_groups=[entry["row_group"]], columns=names, use_threads=False):
-            yield pa.record_batch([*bars.select(names).columns, pa.repeat(entry["file_id"], len(bars))], schema=schema)
+        for bars in _batches(stored, entry, schema.names[:-1]):
+            named = bars.append_column("file_id", pa.repeat(entry["file_id"], len(bars)))
+            yield named.select(schema.names).cast(schema)
+
+
+def _batches(stored: pq.ParquetFile, entry: dict, names: list[str]) -> Iterator[pa.RecordBatch]:
+    return stored.iter_batches(row_groups=[entry["row_group"]], columns=names, use_threads=False)
+
+
+def _absent(names: list[str]) -> list[str]:
+    """The bar columns that aren't among some stored names."""
+    present = {name.lower() for name in names}
+    return [name for name in BAR.names if not present & {name, CSV_NAMES[name].lower()}]
+
+
+def _stored_columns(stored: pq.ParquetFile) -> dict[str, tuple[str, str]]:
+    """The stored name and Spark type of each bar column, but for empty ones without a fit type."""
+    fields = {field.name.lower(): field for field in stored.schema_arrow}
+    if absent := _absent(list(fields)):
+        raise pa.ArrowTypeError(f"There is no column {absent[0]}")
+    found = {}
+    for declared in BAR:
+        field = fields.get(declared.name) or fields[CSV_NAMES[declared.name].lower()]
+        usual = TEXTS if declared.dataType == STRING else NUMBERS
+        types = {"trade_date": DATES, "trade_time": TIMES}.get(declared.name, usual)
+        if field.type in types:
+            found[declared.name] = (field.name, types[field.type])
+        elif field.type not in (pa.null(), pa.float64()) or _has_values(stored, field.name):
+            raise pa.ArrowTypeError(f"{declared.name} is stored as {field.type}")
+    return found
 
 
-def _stored_names(stored: pa.Schema) -> list[str]:
-    """The stored name of each bar column. Raises if one is absent or of another type."""
-    by_name = {field.name.lower(): field for field in stored}
-    for declared in to_arrow_schema(BAR):
-        field = by_name.get(declared.name)
-        equivalent = [pa.large_string()] if declared.type == pa.string() else []
-        if field is None or field.type not in [declared.type, *equivalent]:
-            raise pa.ArrowTypeError(f"{declared.name} isn't stored as {declared.type}")
-    return [by_name[name].name for name in BAR.names]
+def _has_values(stored: pq.ParquetFile, name: str) -> bool:
+    return any(batch[name].null_count < len(batch) for batch in stored.iter_batches(columns=[name], use_threads=False))
 
 
-def _failure_of(error: Exception) -> str:
-    """Name what is wrong with an object. Trouble with the machine is raised, so that Spark retries the task."""
+def failure_of(error: Exception) -> str:
+    """Name what is wrong with an object. Any other trouble is raised, so that Spark retries the task."""
     if isinstance(error, FileNotFoundError):
         return MISSING
-    if isinstance(error, MemoryError) or getattr(error, "errno", None) is not None:
-        raise error
-    return UNREADABLE
+    if isinstance(error, (pa.ArrowInvalid, pa.ArrowTypeError)):
+        return UNREADABLE
+    if isinstance(error, OSError) and error.errno is None and SIGNS_OF_DAMAGE.match(str(error)):
+        return UNREADABLE
+    raise error

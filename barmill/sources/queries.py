@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from barmill.dataset import Dataset
 from barmill.defaults import DEFAULT_YEAR
+from barmill.frames import calendar_values
 from barmill.functions.csv_lines import field_text
 from barmill.functions.dates import folder_date, month_label, parse_clock, parse_date
 from barmill.operators.calendar import days_of_year
@@ -43,7 +44,7 @@ def parse_trade_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def parquet_lake_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake bars that are still to be loaded: those in the folders of unrecorded days."""
     data = Dataset(spark, data_dir)
-    return ledger.of_pending_days(data.lake_bars(), data.ledger())
+    return data.lake.bars_except(calendar_values(data.ledger(), "load_date"))
 
 
 def lake_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

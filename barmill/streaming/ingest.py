@@ -1,36 +1,53 @@
 """Streaming forms of the load: CSV files to raw rows, raw rows to staging, and staging to the daily fact."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barmill.frames import calendar_values
+from barmill.functions.dates import is_bar_time
+from barmill.functions.keys import KEY_PARTS, KEY_SEPARATOR
 from barmill.operators.footprint import Footprint
 from barmill.operators.staging import stage_delivered, to_raw
-from barmill.plans.build import update_fact
-from barmill.schema import DAILY_FACT, LONG, RAW_BARS, REJECTED_LINES, STAGED_BARS, columns, without
-from barmill.sources.landing import screen
-from barmill.streaming.job import StreamJob, append_new_keys, append_once
-
-RECEIVED_BARS = columns(without(STAGED_BARS, "bar_key"), batch_id=LONG)
+from barmill.plans.fact_updates import update_fact
+from barmill.schema import DAILY_FACT, LONG, RAW_BARS, REJECTED_LINES, STAGED_BARS, STRING, columns, without
+from barmill.sources.landing import lines_of, screen, stream_lines, unopened_files
+from barmill.storage import pin
+from barmill.streaming.job import StreamJob, append_compactly, append_once, with_batch_id
 
 
 class CsvIngest(StreamJob):
-    """Append each new landing file's bars to a raw table exactly once, and quarantine its bad lines.
+    """Append the bars of each new file in the `landing` area to a raw table exactly once; quarantine its bad lines.
 
-    It takes `barmill.sources.landing.stream_lines`. Progress is kept per file rather than per day, so a
-    file that reaches an old folder is picked up like any other.
+    Progress is kept per file rather than per day, so a file that reaches an old folder is picked up like any other.
+    Spark keeps track of the files that it can open. For the others, the job has a record of its own.
     """
 
     name = "csv_ingest"
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, landing: str, *, allow_mark: bool = False):
         super().__init__(spark, root)
-        self.raw = self.table("raw_bars", columns(RAW_BARS, batch_id=LONG), "load_date", "batch_id")
+        self.landing, self.allow_mark = landing, allow_mark
+        self.raw = self.table("raw_bars", columns(RAW_BARS, batch_id=LONG), "load_date")
         self.rejected_lines = self.table("rejected_lines", columns(REJECTED_LINES, batch_id=LONG), "batch_id")
+        self.taken = self.table("taken_files", columns(folder=STRING, file_name=STRING, batch_id=LONG), "batch_id")
+
+    def source(self, files_per_batch: int | None = None) -> DataFrame:
+        """The stream to start this job with."""
+        return stream_lines(self.spark, self.landing, files_per_batch)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        delivery = screen(batch)
-        append_once(self.rejected_lines, delivery.rejected_lines, batch_id)
-        append_once(self.raw, to_raw(delivery.bars), batch_id, rebalance=False)
+        earlier = self.taken.read_or_empty().where(F.col("batch_id") < batch_id)
+        unopened = pin(unopened_files(self.spark, self.landing).join(earlier, ["folder", "file_name"], "left_anti"))
+        delivery = screen(batch.union(lines_of(unopened, self.landing)), self.landing, allow_mark=self.allow_mark)
+        if delivery.tally.bad_lines:
+            append_once(self.rejected_lines, delivery.rejected_lines, batch_id)
+        if days := delivery.tally.days:
+            raw, stored = with_batch_id(to_raw(delivery.bars), batch_id), self.raw.read_partitions(days)
+            if stored.where(F.col("batch_id") == batch_id).isEmpty():
+                append_compactly(self.raw, raw, days, rebalance=False)
+            else:
+                self.raw.replace_through_draft(stored.where(F.col("batch_id") < batch_id).union(raw))
+        append_once(self.taken, unopened, batch_id)
 
     def result(self) -> DataFrame:
         return self.raw.read_or_empty().drop("file_id", "batch_id")
@@ -39,40 +56,54 @@ class CsvIngest(StreamJob):
 class Deduplication(StreamJob):
     """Pass each security and minute on to staging once, in the first batch that holds it.
 
-    Staging itself is the memory of the keys seen, so a copy is recognised however late it comes.
+    Staging itself is the memory of the keys seen, so a copy is recognised however late it comes, and a repeated
+    batch adds only what its first attempt didn't.
     """
 
     name = "deduplication"
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.staging = self.table("staging_bars", columns(STAGED_BARS, batch_id=LONG), "trade_date", "batch_id")
+        self.staging = self.table("staging_bars", STAGED_BARS, "trade_date")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         days = calendar_values(batch, "trade_date")
-        append_new_keys(self.staging, stage_delivered(batch), ["bar_key"], days, batch_id)
+        seen = self.staging.read_partitions(days).where(_in_minutes_of(batch))
+        append_compactly(self.staging, stage_delivered(batch).join(seen, "bar_key", "left_anti"), days)
 
     def result(self) -> DataFrame:
-        return self.staging.read_or_empty().drop("batch_id")
+        return self.staging.read_or_empty()
+
+
+def _in_minutes_of(batch: DataFrame) -> Column:
+    """A filter, which reaches the scan, for the stored bars whose time lets them share a key with the batch."""
+    time, no_time = F.col("trade_time"), KEY_PARTS["trade_time"]
+    # An odd time, or a separator in an identifier, can give the same key as a time that is written differently.
+    is_odd = (time.isNotNull() & ~is_bar_time(time)) | F.col("isin").contains(KEY_SEPARATOR)
+    first, last, has_odd = batch.agg(F.min(time), F.max(time), F.bool_or(is_odd)).first()
+    if has_odd:
+        return F.lit(True)
+    return time.between(first, last) | time.isNull() | time.between(no_time.upper(), no_time)
 
 
 class DailyFact(StreamJob):
     """Keep the daily fact equal to the summary of all bars so far, as copies, corrections and old days arrive.
 
-    Stored bars are never rewritten. Each batch's winners are appended, and the securities and days that it
-    touches are de-duplicated and summarized again from the winners of all batches.
+    Stored bars are never changed. Each batch's winners are appended, and the securities and days that it
+    touches are de-duplicated and summarized again from the winners of all batches. The copies that a repeated
+    batch leaves are therefore harmless.
     """
 
     name = "daily_fact"
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.received = self.table("received_bars", RECEIVED_BARS, "trade_date", "batch_id")
+        self.received = self.table("received_bars", without(STAGED_BARS, "bar_key"), "trade_date")
         self.fact = self.table("daily_fact", DAILY_FACT, "trade_month")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        append_once(self.received, stage_delivered(batch), batch_id)
         footprint = Footprint.of_bars(batch)
+        append_compactly(self.received, stage_delivered(batch), footprint.days)
         touched = footprint.inside(self.received.read_partitions(footprint.days))
         update_fact(self.fact, stage_delivered(touched), footprint)
 

@@ -1,17 +1,22 @@
 """What all streaming jobs share: a folder for their tables and progress, and the means to start them."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from barmill.plans.compaction import compact
+from barmill.session import setting
 from barmill.sources.lake import Lake
 from barmill.sources.table import Table, table_in
 from barmill.sources.watch import file_stream
 
+# A folder that a stream appends to is compacted once it has this many more files than its rows need.
+SPARE_FILES = 16
+
 
 def stream_lake(lake: Lake, files_per_batch: int | None = None) -> DataFrame:
     """The lake's bars as a stream that picks up each new Parquet file once."""
@@ -60,28 +65,33 @@ class StreamJob(ABC):
 
 
 class AggregatingJob(StreamJob):
-    """A job whose `transform` keeps an aggregate in Spark's state store.
+    """A job whose `transform` keeps an aggregate in `state_stores` of Spark's state stores.
 
-    Spark opens one store per shuffle partition and writes to each in every batch. That setting is sized for
-    bars, not for aggregates, so the stream starts with at most one store per core.
+    Every batch writes to each store, so allow about a million rows of state for one. The job's progress fixes their
+    number at its first start.
     """
 
+    def __init__(self, spark: SparkSession, root: str, state_stores: int):
+        super().__init__(spark, root)
+        self.state_stores = state_stores
+
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        settings, name = stream.sparkSession.conf, "spark.sql.shuffle.partitions"
-        partitions = settings.get(name)
-        settings.set(name, min(int(partitions), self.spark.sparkContext.defaultParallelism))
-        try:
+        # A stream copies the session's settings as it starts, and opens one store per shuffle partition.
+        with setting(stream.sparkSession, "spark.sql.shuffle.partitions", self.state_stores):
             return super().start(stream, interval)
-        finally:
-            settings.set(name, partitions)
 
 
 def append_once(table: Table, rows: DataFrame, batch_id: int, *, rebalance: bool = True) -> None:
     """Append a batch to a table that is partitioned by `batch_id`; a repeat replaces the first attempt."""
-    table.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), rebalance=rebalance)
+    table.replace_partitions(with_batch_id(rows, batch_id), rebalance=rebalance)
+
+
+def with_batch_id(rows: DataFrame, batch_id: int) -> DataFrame:
+    """Mark rows with the batch that writes them."""
+    return rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
 
 
-def append_new_keys(table: Table, rows: DataFrame, key: Sequence[str], partitions: Collection, batch_id: int) -> None:
-    """`append_once` the rows whose key no earlier batch brought. Only the rows' own `partitions` are searched."""
-    earlier = table.read_partitions(partitions).where(F.col("batch_id") < batch_id)
-    append_once(table, rows.join(earlier, list(key), "left_anti"), batch_id)
+def append_compactly(table: Table, rows: DataFrame, partitions: Collection, *, rebalance: bool = True) -> None:
+    """Append rows that fall in `partitions`, and compact those that have gathered too many files."""
+    table.append(rows, rebalance=rebalance)
+    compact(table, partitions=partitions, spare_files=SPARE_FILES)

@@ -3,50 +3,51 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barmill.frames import calendar_values
-from barmill.functions.dates import bar_minute, bar_timestamp, epoch_minute, epoch_second, is_stamped, month_label
+from barmill.frames import calendar_values, is_among
+from barmill.functions.dates import bar_minute, bar_timestamp, epoch_minute, epoch_second, is_stamped
 from barmill.functions.statistics import total
-from barmill.schema import LAKE_BARS, LONG, STRING, UTC_TIME, columns
+from barmill.schema import DATE, LAKE_BARS, LONG, STRING, UTC_TIME, columns
 from barmill.sources.lake import with_upload_times
 from barmill.storage import pin
-from barmill.streaming.job import AggregatingJob, StreamJob, append_once
+from barmill.streaming.job import StreamJob, append_once, with_batch_id
 
 ACTIVITY = columns(window_start=UTC_TIME, securitytype=STRING, row_count=LONG, volume=LONG, trades=LONG)
 ROUTED_BARS = columns(LAKE_BARS, delay_seconds=LONG, route=STRING, batch_id=LONG)
 
 
-class MarketActivity(AggregatingJob):
-    """Rows, volume and trades per security type in sliding intervals. Repeats count: this measures the feed."""
+class MarketActivity(StreamJob):
+    """Rows, volume and trades per security type in sliding intervals. Repeats count: this measures the feed.
+
+    Each batch's sums are added to the stored ones of their own days, so nothing is kept in a state store.
+    """
 
     name = "market_activity"
-    output_mode = "update"
 
     def __init__(self, spark: SparkSession, root: str, length: str = "15 minutes", step: str = "5 minutes"):
         super().__init__(spark, root)
         self.length, self.step = length, step
-        self.intervals = self.table("intervals", columns(ACTIVITY, month=STRING), "month")
+        self.intervals = self.table("intervals", columns(ACTIVITY, batch_id=LONG, day=DATE), "day")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return (
-            stream.where(is_stamped())
-            .withColumn("traded_at", bar_timestamp())
-            .groupBy(F.window("traded_at", self.length, self.step)["start"].alias("window_start"), "securitytype")
-            .agg(
-                F.count("*").alias("row_count"),
-                total("tradedvolume").alias("volume"),
-                total("numberoftrades").alias("trades"),
-            )
-        )
+        stamped = stream.where(is_stamped()).withColumn("traded_at", bar_timestamp())
+        start = F.window("traded_at", self.length, self.step)["start"].alias("window_start")
+        amounts = [F.lit(1).cast("long"), "tradedvolume", "numberoftrades"]
+        return stamped.select(start, "securitytype", *amounts).toDF(*ACTIVITY.names)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # The batch holds the new totals of the intervals it touched, so writing it twice is harmless.
-        updates = pin(batch.withColumn("month", month_label(F.col("window_start"))))
-        stored = self.intervals.read_partitions(calendar_values(updates, "month"))
-        is_same = (stored.window_start == updates.window_start) & stored.securitytype.eqNullSafe(updates.securitytype)
-        self.intervals.replace_partitions(stored.join(updates, is_same, "left_anti").unionByName(updates))
+        def summed(rows: DataFrame) -> DataFrame:
+            sums = [total(name).alias(name) for name in ("row_count", "volume", "trades")]
+            return rows.groupBy("day", "window_start", "securitytype").agg(*sums)
+
+        updates = pin(summed(batch.withColumn("day", F.col("window_start").cast("date"))))
+        stored = self.intervals.read_partitions(calendar_values(updates, "day"))
+        # Sums add up, so a day that a first attempt at this batch has reached must be passed over.
+        done = calendar_values(stored.where(F.col("batch_id") >= batch_id), "day")
+        both = stored.drop("batch_id").unionByName(updates).where(~is_among("day", done))
+        self.intervals.replace_partitions(with_batch_id(summed(both), batch_id))
 
     def result(self) -> DataFrame:
-        return self.intervals.read_or_empty().drop("month")
+        return self.intervals.read_or_empty().drop("batch_id", "day")
 
 
 class LateBarRouting(StreamJob):

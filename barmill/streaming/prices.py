@@ -7,30 +7,33 @@ from barmill.frames import calendar_values, is_among
 from barmill.functions.dates import is_stamped, month_label
 from barmill.functions.prices import is_price, relative_change
 from barmill.operators.calendar import month_of
-from barmill.schema import DATE, DOUBLE, LONG, STRING, columns
-from barmill.streaming.job import AggregatingJob, StreamJob, append_new_keys
+from barmill.operators.ranking import first_per_group
+from barmill.schema import DATE, DOUBLE, INT, STRING, columns
+from barmill.storage import pin
+from barmill.streaming.job import AggregatingJob, StreamJob, append_compactly
 
 BOARD = columns(
     isin=STRING, currency=STRING, last_date=DATE, last_time=STRING, last_price=DOUBLE, day_high=DOUBLE, day_low=DOUBLE
 )
+BOARD_PAGES = 8
 PREVIOUS_CLOSES = columns(isin=STRING, trade_date=DATE, previous_close=DOUBLE, month=STRING)
 ALERT_KEY = columns(isin=STRING, trade_date=DATE, trade_time=STRING, direction=STRING)
-ALERTS = columns(ALERT_KEY, previous_close=DOUBLE, month=STRING, batch_id=LONG)
+ALERTS = columns(ALERT_KEY, previous_close=DOUBLE, month=STRING)
 
 
 class PriceBoard(AggregatingJob):
     """Each security's latest price per currency and that day's range, which late bars never set back.
 
     Every figure is a maximum that compares dates first, so the order of arrival can't matter and the state
-    is one row per line of the board.
+    is one row per line of the board. The board is stored in pages, and a batch rewrites those with a changed line.
     """
 
     name = "price_board"
-    output_mode = "complete"
+    output_mode = "update"
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        self.board = self.table("board", BOARD)
+    def __init__(self, spark: SparkSession, root: str, state_stores: int = 8):
+        super().__init__(spark, root, state_stores)
+        self.board = self.table("board", columns(BOARD, page=INT), "page")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         price = F.col("endprice")
@@ -53,10 +56,15 @@ class PriceBoard(AggregatingJob):
             "day_high": F.col("highest.endprice"),
             "day_low": -F.col("lowest.negated_price"),
         }
-        self.board.replace(batch.withColumns(figures), rebalance=False)
+        page = F.pmod(F.hash("isin"), F.lit(BOARD_PAGES))
+        changed = pin(batch.withColumns(figures | {"page": page}).to(self.board.schema))
+        stored = self.board.read_partitions(calendar_values(changed, "page"))
+        lines = stored.unionByName(changed.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
+        latest = first_per_group(lines.repartition("page"), ["page", "isin", "currency"], [F.desc("is_new")])
+        self.board.replace_partitions(latest, rebalance=False)
 
     def result(self) -> DataFrame:
-        return self.board.read_or_empty()
+        return self.board.read_or_empty().drop("page")
 
 
 class PriceAlerts(StreamJob):
@@ -73,7 +81,7 @@ class PriceAlerts(StreamJob):
         known = candles.dropna(subset="previous_close")
         self.closes.replace(known.withColumn("month", month_label(F.col("trade_date"))))
         self.threshold = threshold
-        self.alerts = self.table("alerts", ALERTS, "month", "batch_id")
+        self.alerts = self.table("alerts", ALERTS, "month")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         priced = stream.dropna(subset=["trade_date", "trade_time"]).where(is_price(F.col("endprice")))
@@ -97,7 +105,8 @@ class PriceAlerts(StreamJob):
             .withColumn("direction", F.explode(directions))
             .where(F.col("direction").isNotNull())
         )
-        append_new_keys(self.alerts, alerts, ALERT_KEY.names, months, batch_id)
+        raised = self.alerts.read_partitions(months).where(is_among("trade_date", days))
+        append_compactly(self.alerts, alerts.join(raised, ALERT_KEY.names, "left_anti"), months)
 
     def result(self) -> DataFrame:
-        return self.alerts.read_or_empty().drop("month", "batch_id")
+        return self.alerts.read_or_empty().drop("month")

@@ -6,8 +6,18 @@ import pytest
 
 from barmill.cli import main, named_queries
 from barmill.plans.warehouse import Warehouse
+from barmill.schema import BAR
 from barmill.streaming.ingest import CsvIngest
-from tests.builders import WORKED_FACT, WORKED_LINES, rows, write_csv, write_manifest, write_worked_landing
+from tests.builders import (
+    WORKED_FACT,
+    WORKED_LINES,
+    bar,
+    rows,
+    write_csv,
+    write_manifest,
+    write_parquet,
+    write_worked_landing,
+)
 
 
 @pytest.fixture
@@ -67,6 +77,22 @@ def test_a_blocked_load_fails_until_its_day_is_rolled_back(tmp_path, barmill):
     barmill("build")
 
 
+def test_a_takeover_then_a_tolerant_load_a_retry_and_a_compaction(tmp_path, barmill):
+    write_parquet(tmp_path / "old/2022-03-01/a.parquet", [bar()], BAR)
+    write_csv(tmp_path / "old.csv", [], "load_date,last_modified_date")
+    barmill("take-over", "--source", f"{tmp_path}/old", "--ledger", f"{tmp_path}/old.csv")
+
+    objects = ["--objects", f"{tmp_path}/old"]
+    write_parquet(tmp_path / "old/2022-04-22/a.parquet", [bar(on="04-22")], BAR)
+    (tmp_path / "old/2022-04-22/b.parquet").write_text("corrupted on purpose")
+    assert "b.parquet" in barmill("load", *objects, exits=1)
+    assert "1 objects are skipped" in barmill("load", *objects, "--skip-bad", "--no-build")
+    write_parquet(tmp_path / "old/2022-04-22/b.parquet", [bar(on="04-21")], BAR)
+    assert "b.parquet" not in barmill("retry-skipped", *objects)
+    assert "Compacted 1 folders" in barmill("compact")
+    assert "raw_rows=3 staging_rows=3 fact_rows=3" in barmill("status")
+
+
 def test_refused_input_gives_a_message_and_a_failure(tmp_path, barmill):
     write_csv(tmp_path / "in/2022-04-22/a.csv", ["made-up bad line"])
     assert "1 bad lines" in barmill("convert", "--landing", f"{tmp_path}/in", "--strict", exits=1)

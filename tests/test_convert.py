@@ -2,10 +2,12 @@
 
 import pytest
 
+from barmill.frames import local_frame
 from barmill.plans.convert import BadDeliveryError, Conversion, convert_landing
-from barmill.schema import CSV_HEADER
+from barmill.schema import CSV_HEADER, LANDING_FILES, LANDING_LINES
 from barmill.sources.lake import Lake
-from barmill.sources.landing import read_lines, screen
+from barmill.sources.landing import audit_files, read_lines, screen
+from barmill.sources.listing import list_files, read_by_ranges
 from tests.builders import WORKED_LINES, data_files, day, rows, write_csv
 
 GOOD, OTHER = WORKED_LINES[:2]
@@ -79,10 +81,31 @@ def test_a_year_without_files_gives_an_empty_lake(landing, lake):
     assert lake.bars.read().isEmpty()
 
 
-def test_files_that_spark_hides_are_pointed_out(spark, landing):
-    write_csv(landing / "2022-03-01/_a.csv", [GOOD])
-    with pytest.warns(UserWarning, match="_a.csv"):
-        assert read_lines(spark, str(landing)).isEmpty()
+@pytest.mark.parametrize("allow_mark", [False, True])
+def test_audit_and_conversion_agree_on_every_file_whatever_its_name(spark, landing, lake, allow_mark):
+    names = ["a.csv", "_b.csv", ".c.csv", "bars 08:00.csv", "_100%+é.csv", "note 08:00.txt", "_d.CSV", "[x]{y}*.csv"]
+    headers = dict.fromkeys(names, CSV_HEADER) | dict.fromkeys(["marked.csv", "_marked.csv"], f"\ufeff{CSV_HEADER}")
+    files, lines = [], []
+    for file_id, (name, header) in enumerate((headers | {"_swapped.csv": SWAPPED_HEADER}).items()):
+        write_csv(landing / "2022-03-01" / name, [GOOD, BAD], header)
+        files.append((file_id, "2022-03-01", name, header, None))
+        lines += [(1, file_id, GOOD), (2, file_id, BAD)]
+    tables = local_frame(spark, files, LANDING_FILES), local_frame(spark, lines, LANDING_LINES)
+    read = rows(audit_files(*tables, 2022, allow_mark=allow_mark).where("status = 'read'"), "file_name")
+    assert len(read) == 6 + 2 * allow_mark
+
+    convert_landing(str(landing), lake, allow_mark=allow_mark)
+    assert rows(lake.rejected_lines.read(), "file_name") == read
+    in_lake = rows(lake.bars.read().join(lake.files.read(), "file_id"), "object_path")
+    assert in_lake == [(f"2022-03-01/{name}",) for [name] in read]
+
+
+def test_byte_ranges_give_each_line_once(spark, landing):
+    (landing / "2022-03-01").mkdir(parents=True)
+    (landing / "2022-03-01/_a.csv").write_bytes("head\n1234\n\n\na line across several ranges é\r\nx\ry\nend".encode())
+    lines = read_by_ranges(list_files(spark, str(landing), None, ".csv"), str(landing), range_bytes=5)
+    later = ["", "", "1234", "a line across several ranges é", "end", "x", "y"]
+    assert rows(lines, "in_first_split", "line_text") == [*[(False, line) for line in later], (True, "head")]
 
 
 def test_a_file_split_between_tasks_is_judged_by_its_first_line(spark, landing, configure):
@@ -91,12 +114,13 @@ def test_a_file_split_between_tasks_is_judged_by_its_first_line(spark, landing,
     write_csv(landing / "2022-03-01/swapped.csv", [CSV_HEADER, OTHER] * 20, SWAPPED_HEADER)
     lines = read_lines(spark, str(landing))
     assert not lines.where("NOT in_first_split").isEmpty()
-    delivery = screen(lines)
+    delivery = screen(lines, str(landing))
     assert rows(delivery.bars, "startprice") == [(102,)] * 20
     assert rows(delivery.rejected_lines, "file_name", "occurrences") == [("long.csv", 20)]
 
 
-def test_windows_line_endings_and_a_byte_order_mark_are_understood(spark, landing):
+def test_windows_line_endings_and_an_allowed_byte_order_mark_are_understood(spark, landing):
     (landing / "2022-03-01").mkdir(parents=True)
     (landing / "2022-03-01/a.csv").write_bytes(f"{CSV_HEADER}\r\n{GOOD}\r\n{OTHER}".encode("utf-8-sig"))
-    assert rows(screen(read_lines(spark, str(landing))).bars, "numberoftrades") == [(2,), (3,)]
+    delivery = screen(read_lines(spark, str(landing)), str(landing), allow_mark=True)
+    assert rows(delivery.bars, "numberoftrades") == [(2,), (3,)]

@@ -2,6 +2,7 @@
 
 from datetime import UTC, datetime, time, timedelta, timezone
 from decimal import Decimal
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -10,14 +11,17 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from barmill.frames import local_frame
-from barmill.plans.convert import import_pandas_lake
+from barmill.plans.repair import catch_up
+from barmill.plans.takeover import import_lake, take_over
+from barmill.plans.tolerant import load_objects, retry_skipped, skipped_objects
+from barmill.plans.warehouse import Warehouse
 from barmill.schema import BAR, CSV_NAMES, LONG, STRING, columns
 from barmill.sources.lake import Lake
 from barmill.sources.layouts import MissingColumnError, conform, read_layouts
 from barmill.sources.ledger import read_ledger_csv, stamp_days
 from barmill.sources.manifests import parse_manifests, read_manifest_files, requested_days
-from barmill.sources.objects import SkippedObjectsError, scan_objects
-from tests.builders import arrow_table, bar, day, frame, rows, write_manifest, write_parquet
+from barmill.sources.objects import SkippedObjectsError, failure_of, scan_objects
+from tests.builders import arrow_table, bar, day, frame, rows, write_csv, write_manifest, write_parquet
 from tests.compare import assert_same_rows
 from tests.odd_tables import MANIFESTS, VALID_MANIFESTS
 
@@ -45,15 +49,47 @@ def test_every_layout_reads_back_as_the_same_bars(spark, tmp_path):
     assert_same_rows(read_layouts(spark, paths), pa.concat_tables([BARS] * len(layouts)))
 
 
-@pytest.mark.parametrize("unit", ["ns", "us"])
-def test_a_lake_with_datetime_and_time_of_day_columns_can_be_taken_over(spark, tmp_path, unit):
+def pandas_object(unit: str = "ns", **replacements: pa.Array) -> pa.Table:
     dates, times = pa.array([datetime(2022, 3, 13), None], pa.timestamp(unit)), pa.array([time(2, 30), None])
+    return stored_as(Date=dates, Time=times, **replacements)
+
+
+def test_objects_that_pandas_wrote_are_imported_whatever_their_types_and_names(spark, tmp_path):
+    objects = {
+        "a (1)[*].parquet": pandas_object(),
+        "b.parquet": pandas_object("us", TradedVolume=pa.array([10.0, None]), StartPrice=pa.array([100, None])),
+        "_c.parquet": pandas_object(TradedVolume=pa.array([10.0, None])),
+        "d 08:00.parquet": pandas_object("us"),
+    }
     (tmp_path / "old/2022-03-14").mkdir(parents=True)
-    pq.write_table(stored_as(Date=dates, Time=times), tmp_path / "old/2022-03-14/a (1).parquet")
+    (tmp_path / "old/2022-03-15").mkdir()
+    for name, content in objects.items():
+        pq.write_table(content, tmp_path / "old/2022-03-14" / name)
+    pq.write_table(pandas_object(Mnemonic=pa.nulls(2, pa.float64())), tmp_path / "old/2022-03-15/e.parquet")
+
     lake = Lake(spark, str(tmp_path))
-    import_pandas_lake(f"{tmp_path}/old", lake, nanosecond_dates=unit == "ns")
-    assert_same_rows(lake.bars.read_partitions([day("03-14")]).select(*BAR.names), BARS)
-    assert rows(lake.files.read(), "object_path") == [("2022-03-14/a (1).parquet",)]
+    assert import_lake(f"{tmp_path}/old", lake) == [day("03-14"), day("03-15")]
+    assert_same_rows(lake.bars.read_partitions([day("03-14")]).select(*BAR.names), pa.concat_tables([BARS] * 4))
+    assert rows(lake.bars.read_partitions([day("03-15")]), "mnemonic", "currency") == [(None, None), (None, "EUR")]
+    assert rows(lake.files.read(), "object_path")[:4] == [(f"2022-03-14/{name}",) for name in sorted(objects)]
+
+
+@pytest.mark.parametrize("old_records", [0, 2])
+def test_a_takeover_loads_each_folder_once_and_keeps_the_history(spark, tmp_path, old_records):
+    for folder in ("2022-03-14", "2022-03-15"):
+        (tmp_path / "old" / folder).mkdir(parents=True)
+        pq.write_table(pandas_object(), tmp_path / "old" / folder / "a.parquet")
+    write_csv(tmp_path / "old.csv", ["2022-03-14,2022-03-14 20:00:00"] * old_records, "load_date,last_modified_date")
+    lake, warehouse = Lake(spark, f"{tmp_path}/new"), Warehouse(spark, f"{tmp_path}/new")
+    for _ in range(1 + old_records // 2):
+        assert take_over(f"{tmp_path}/old", f"{tmp_path}/old.csv", lake, warehouse).passed
+        for table in (warehouse.raw, warehouse.withdrawn):
+            assert rows(table.read(), "load_date") == [(day("03-14"),), (day("03-15"),)]
+        assert rows(warehouse.fact.read(), "trade_date", "traded_volume") == [(day("03-13"), 10)]
+        records = rows(warehouse.ledger.read())
+        assert records[:old_records] == [(day("03-14"), datetime(2022, 3, 14, 20))] * old_records
+        assert len(records) == 1 + max(old_records, 1)
+    assert catch_up(lake, warehouse).isEmpty()
 
 
 def test_a_missing_column_or_an_unfit_value_fails(spark):
@@ -94,6 +130,37 @@ def test_an_object_loads_wholly_or_is_reported(tmp_path, damaged_lake):
         *[(file_id, "unreadable", 0, 0) for file_id in range(3, 8)],
     ]
     assert rows(scan.bars, "file_id", "tradedvolume") == [(0, None), (0, 1), (0, 2), (0, 4)]
+    assert sorted(file.rpartition("/")[2] for file in scan.bars.inputFiles()) == ["no_rows", "whole%20+%25"]
+
+
+@pytest.mark.parametrize("error", [OSError("Reading 'corrupt.parquet' timed out"), PermissionError(), MemoryError()])
+def test_an_error_that_may_not_be_the_objects_is_raised(error):
+    with pytest.raises(type(error)):
+        failure_of(error)
+
+
+def test_a_tolerant_load_skips_bad_objects_and_takes_just_those_once_restored(spark, tmp_path):
+    paths = ["2022-03-01/whole", "2022-03-01/cut", "2022-03-02/gone", "2022-04-01/not_due"]
+    listing = local_frame(spark, enumerate(paths), columns(file_id=LONG, object_path=STRING))
+    root, warehouse, days = tmp_path / "objects", Warehouse(spark, str(tmp_path)), [day("03-01"), day("03-02")]
+    write_parquet(root / paths[0], [bar()], BAR)
+    # Corrupted on purpose.
+    (root / paths[1]).write_bytes(b"PAR1")
+    with pytest.raises(SkippedObjectsError):
+        load_objects(listing, str(root), warehouse, days)
+    assert not warehouse.raw.exists()
+
+    with patch("barmill.plans.load.refresh", side_effect=InterruptedError), pytest.raises(InterruptedError):
+        load_objects(listing, str(root), warehouse, days, skip_bad=True)
+    assert load_objects(listing, str(root), warehouse, days, skip_bad=True).days("loaded") == days
+    assert rows(skipped_objects(warehouse), "load_date", "status") == list(zip(days, ["unreadable", "missing"]))
+
+    write_parquet(root / paths[1], [bar(at="10:00:00")], BAR)
+    for _ in range(2):
+        assert retry_skipped(str(root), warehouse).build.passed
+        assert rows(warehouse.raw.read(), "file_id") == [(0,), (1,)]
+    assert rows(skipped_objects(warehouse), "file_id") == [(2,)]
+    assert (rows(warehouse.fact.read(), "traded_volume"), warehouse.ledger.read().count()) == ([(20,)], 2)
 
 
 def test_a_strict_scan_fails_on_a_skipped_object(tmp_path, damaged_lake):
@@ -110,6 +177,16 @@ def test_only_strict_json_with_real_months_is_a_valid_manifest(spark, tmp_path):
     }
 
 
+def test_a_manifest_is_judged_by_its_months_and_not_by_its_name_or_other_members(spark, tmp_path):
+    names = ["_q1.json", ".q2.json", "q3 08:00.json", "q[4].json"]
+    for name in names:
+        (tmp_path / name).write_text('{"load_date": ["2022-01"], "n": 1, "n": 2}')
+    expected = [(name, [day("01-01")]) for name in sorted(names)]
+    assert rows(parse_manifests(read_manifest_files(spark, f"{tmp_path}/*"))) == expected
+    for name in names:
+        assert rows(read_manifest_files(spark, f"{tmp_path}/{name}"), "file_name") == [(name,)]
+
+
 def test_a_manifest_is_a_list_and_not_a_range(spark, tmp_path):
     manifest = read_manifest_files(spark, write_manifest(tmp_path / "a.json", "2022-03", "2020-02", "2022-3"))
     assert requested_days(parse_manifests(manifest)).count() == 31 + 29

@@ -10,7 +10,7 @@ from barmill.plans.build import refresh
 from barmill.plans.warehouse import Warehouse
 from barmill.schema import LAKE_FILES, LEDGER
 from barmill.sources.lake import Lake
-from tests.builders import ALPHA, BETA, GAMMA, bar, data_files, day, frame, rows
+from tests.builders import ALPHA, BETA, GAMMA, WORKED_LINES, bar, data_files, day, frame, rows, write_csv
 
 
 @pytest.fixture
@@ -104,6 +104,29 @@ def test_files_that_came_after_their_day_was_recorded_are_appended_once(spark, l
     assert rows(warehouse.fact.read(), "isin", "traded_volume") == [(ALPHA, 20), (BETA, 10)]
 
 
+def test_a_mended_file_of_the_same_name_and_size_reaches_the_fact_once(tmp_path, lake, warehouse):
+    def sync():
+        return repair.sync_landing(f"{tmp_path}/in", lake, warehouse, f"{tmp_path}/march.json")
+
+    (tmp_path / "march.json").write_text('{"load_date": ["2022-03"]}')
+    mended = [WORKED_LINES[5], WORKED_LINES[8]]
+    # Made-up typing errors: one spoils a line, the other invents a security.
+    faulty = [mended[0].replace("08:00", "88:00"), mended[1].replace("T002", "T009")]
+    write_csv(tmp_path / "in/2022-03-01/a.csv", faulty)
+    write_csv(tmp_path / "in/2022-03-04/a.csv", [WORKED_LINES[7]])
+    assert sync()[0].changed_files == {"2022-03-01": 1, "2022-03-04": 1}
+    other_day = {name for name in data_files(str(tmp_path)) if "=2022-03-04" in name}
+
+    write_csv(tmp_path / "in/2022-03-01/a.csv", mended)
+    assert sync()[0].changed_files == {"2022-03-01": 1, "2022-03-04": 0}
+    assert rows(warehouse.fact.read(), "isin", "traded_volume") == [(ALPHA, 5), (ALPHA, 8), (BETA, 100)]
+    tables = lake.rejected_lines, lake.bars, warehouse.raw, warehouse.ledger
+    assert [table.read().count() for table in tables] == [0, 3, 3, 2]
+    everything = data_files(str(tmp_path))
+    assert other_day < everything
+    assert sync()[1] is None and data_files(str(tmp_path)) == everything
+
+
 def test_a_rollback_moves_whole_days_to_the_quarantine_and_unblocks_the_build(spark, tmp_path, lake, warehouse):
     failed_day = [bar(None, "03-02"), bar(BETA, "03-02"), bar(price=1.0, folder="03-02")]
     lake.bars.append(frame(spark, [bar(), bar("", "03-03"), *failed_day]))

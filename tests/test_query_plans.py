@@ -12,11 +12,13 @@ from barmill.cli import named_queries
 from barmill.dataset import Dataset
 from barmill.operators import components
 from barmill.operators.joins import BROADCAST_ROWS, join_lookup
-from barmill.operators.staging import stage, to_raw
+from barmill.operators.staging import stage, stage_for_writing, to_raw
 from barmill.plans.queries import month_slice
+from barmill.plans.warehouse import Warehouse
 from barmill.quality.audits import repeated_keys, rows_of_repeated_keys
-from barmill.sources.lake import with_upload_times
-from tests.builders import bar, rows
+from barmill.sources.lake import Lake, with_upload_times
+from barmill.sources.ledger import record_days
+from tests.builders import bar, frame, rows
 
 
 def plan_of(result) -> str:
@@ -41,6 +43,38 @@ def test_copies_of_a_key_are_dropped_before_the_shuffle(spark, sample_dir):
         assert re.search(r"WindowGroupLimit .* Partial", plan.partition("Exchange ")[2])
 
 
+def test_one_shuffle_stages_and_spreads_a_busy_day_over_tasks(spark, configure):
+    # Spark would merge partitions as small as these.
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    days = "date_add(DATE'2022-03-01', CAST(if(id % 3 = 0, 0, id % 20) AS INT))"
+    columns = {name: F.lit(value) for name, value in bar().items()}
+    bars = spark.range(60_000).withColumns(columns | {"isin": F.col("id").cast("string"), "trade_date": F.expr(days)})
+    staged = stage_for_writing(to_raw(bars))
+    assert shuffles(plan_of(staged)) == 1
+    tasks = Counter(rows(staged.select("trade_date", F.spark_partition_id())))
+    assert tasks.total() == 60_000 and max(tasks.values()) < 12_000
+
+
+def test_the_copies_of_a_hot_key_shrink_before_that_shuffle(spark):
+    columns = {name: F.lit(value) for name, value in bar().items()} | {"startprice": -F.col("id").cast("double")}
+    bars = spark.range(100_000).withColumns(columns | {"isin": F.least("id", F.lit(9)).cast("string")})
+    staged = stage_for_writing(bars)
+    assert re.search(r"WindowGroupLimit .* Partial", plan_of(staged).rpartition("Exchange ")[2])
+    assert rows(staged, "isin", "startprice") == [*[(str(number), -number) for number in range(9)], ("9", -99_999)]
+
+
+def test_the_null_test_filters_in_the_scan(spark, sample_dir):
+    plan = plan_of(named_queries()["not_null_check"](spark, sample_dir))
+    assert re.search(r"PushedFilters: \[.*IsNull\(isin\)", plan)
+
+
+def test_only_pending_folders_of_the_lake_are_read(spark, tmp_path):
+    Lake(spark, str(tmp_path)).bars.append(frame(spark, [bar(), bar(on="03-02")]))
+    record_days(Warehouse(spark, str(tmp_path)).ledger, frame(spark, [bar()]))
+    files = named_queries()["parquet_lake_scan"](spark, str(tmp_path)).inputFiles()
+    assert [file.split("/")[-2] for file in files] == ["load_date=2022-03-02"]
+
+
 def test_the_fact_takes_one_scan_and_no_join_or_key_digest(spark, sample_dir):
     plan = plan_of(Dataset(spark, sample_dir).fact())
     assert plan.count("FileScan") == 1

@@ -3,7 +3,7 @@
 import math
 
 from barmill.operators.cleaning import keep_clean
-from barmill.operators.staging import stage, stage_delivered, to_raw, without_identifier
+from barmill.operators.staging import stage, stage_delivered, stage_for_writing, to_raw, without_identifier
 from barmill.plans.build import quarantined_bars, stored_clean_bars, validate
 from barmill.plans.warehouse import Warehouse
 from tests.builders import ALPHA, bar, frame, rows
@@ -68,3 +68,9 @@ def test_validation_stores_every_bar_as_clean_or_refused_with_its_reasons(spark,
 
 def test_a_refused_winner_is_not_replaced_by_a_clean_copy(spark):
     assert keep_clean(stage_delivered(frame(spark, [bar(price=-1.0), bar(price=5.0)]))).isEmpty()
+
+
+def test_parts_that_join_to_one_key_text_are_one_key(spark):
+    bars = frame(spark, [bar("a_nat", None, "x"), bar("a", None, "nat_x", price=1.0)])
+    for staged in (stage(to_raw(bars)), stage_delivered(bars), stage_for_writing(bars)):
+        assert rows(staged, "isin") == [("a",)]

@@ -10,13 +10,24 @@ from pyspark.errors import StreamingQueryException
 from barmill.frames import local_frame
 from barmill.schema import LAKE_BARS, LAKE_FILES, without
 from barmill.sources.lake import Lake
-from barmill.sources.landing import stream_lines
 from barmill.streaming.ingest import CsvIngest, DailyFact, Deduplication
 from barmill.streaming.job import StreamJob, stream_lake
 from barmill.streaming.monitors import LateBarRouting, MarketActivity
 from barmill.streaming.prices import PriceAlerts, PriceBoard
 from barmill.streaming.sessions import TradingSessions
-from tests.builders import ALPHA, BETA, WORKED_LINES, bar, candles, day, rows, write_csv, write_parquet
+from tests.builders import (
+    ALPHA,
+    BETA,
+    WORKED_LINES,
+    bar,
+    candles,
+    data_files,
+    day,
+    frame,
+    rows,
+    write_csv,
+    write_parquet,
+)
 
 
 def crash_and_resume(job: StreamJob, stream) -> None:
@@ -50,19 +61,39 @@ def feed(spark, tmp_path):
 
 
 def test_each_landing_file_is_ingested_once_even_if_it_reaches_an_old_folder(spark, tmp_path):
-    job, landing = CsvIngest(spark, str(tmp_path)), tmp_path / "landing"
+    landing = tmp_path / "landing"
+    job = CsvIngest(spark, str(tmp_path), str(landing))
     write_csv(landing / "2022-03-01/a.csv", [WORKED_LINES[0]] * 2)
-    job.catch_up(stream_lines(spark, str(landing)))
+    job.catch_up(job.source())
 
     write_csv(landing / "2022-03-01/a[1].csv", [WORKED_LINES[1], "made-up bad line"])
     write_csv(landing / "2021-12-31/a.csv", [WORKED_LINES[2]])
     os.utime(landing / "2021-12-31/a.csv", (0, datetime(2021, 12, 31).timestamp()))
     write_csv(landing / "2022-03-02/a.csv", [WORKED_LINES[4]], header="not the header")
-    crash_and_resume(job, stream_lines(spark, str(landing)))
+    crash_and_resume(job, job.source())
     assert rows(job.result(), "startprice") == [(100,), (102,), (102,), (104,)]
     assert rows(job.rejected_lines.read(), "file_name", "reason", "occurrences") == [("a[1].csv", "field_count", 1)]
 
 
+def test_files_that_spark_wont_open_are_ingested_once_even_if_nothing_else_arrives(spark, tmp_path):
+    job = CsvIngest(spark, str(tmp_path), f"{tmp_path}/landing")
+    for name, line in zip(["a.csv", "_b.csv", "bars 08:00.csv", "note 08:00.txt"], WORKED_LINES):
+        write_csv(tmp_path / "landing/2022-03-01" / name, [line])
+    job.catch_up(job.source())
+    write_csv(tmp_path / "landing/2022-03-01/.c.csv", [WORKED_LINES[4]])
+    crash_and_resume(job, job.source())
+    assert rows(job.result(), "startprice") == [(98,), (100,), (102,), (104,)]
+
+
+def test_many_small_batches_leave_few_files_and_the_same_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("barmill.streaming.job.SPARE_FILES", 3)
+    job, times = Deduplication(spark, str(tmp_path)), [f"09:{minute:02}:00" for minute in range(12)]
+    for batch_id, time in enumerate(times):
+        job.write_batch(frame(spark, [bar(at=time, volume=batch_id), bar(at=times[0], volume=batch_id)]), batch_id)
+        assert len(data_files(job.staging.path)) <= 4
+    assert rows(job.result(), "tradedvolume", "trade_time") == list(enumerate(times))
+
+
 def test_a_key_is_passed_on_only_by_the_first_batch_that_holds_it(spark, tmp_path, feed):
     first = [bar(price=5.0), bar(price=5.0), bar(None, None, None, price=5.0)]
     second = [bar(ALPHA.lower(), price=1.0), bar("", None, None, price=1.0), bar(BETA, price=1.0)]
@@ -109,13 +140,13 @@ def test_late_bars_widen_the_days_range_but_never_set_the_board_back(spark, tmp_
     ]
 
 
-def test_an_aggregate_gets_one_store_per_core_and_leaves_the_session_as_it_was(spark, tmp_path, configure):
+def test_an_aggregate_gets_the_stores_asked_for_and_leaves_the_session_as_it_was(spark, tmp_path, configure):
     configure({"spark.sql.shuffle.partitions": "5000"})
-    lake, job = Lake(spark, str(tmp_path)), PriceBoard(spark, str(tmp_path))
+    lake, job = Lake(spark, str(tmp_path)), PriceBoard(spark, str(tmp_path), state_stores=3)
     write_parquet(f"{lake.bars.path}/part.parquet", [bar()])
     query = job.start(stream_lake(lake))
     query.awaitTermination()
-    assert query.lastProgress.stateOperators[0].numShufflePartitions == spark.sparkContext.defaultParallelism
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 3
     assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
 
 
