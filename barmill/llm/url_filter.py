@@ -27,6 +27,8 @@ COUNTRY_SUFFIX = r"\.(ac|co|com|edu|go|gob|gov|ne|net|or|org)\.[a-z]{2}\z"
 LEVELS = ("all", "suffix", "domain", "site")
 # A prior counts as at least and at most this many labelled pages.
 WEAKEST_PRIOR, STRONGEST_PRIOR = 2.0, 200.0
+# The correlation that is assumed between the pages of one child when they are pooled for its parent.
+RESEMBLANCE = 0.05
 
 
 @dataclass(frozen=True)
@@ -79,42 +81,53 @@ def host_reputation(outcomes: DataFrame, confidence: float = 0.95, suffixes: Col
     A site is a host without user, port and final dot. `suffixes` names public suffixes of two or more labels
     beyond the usual national ones. An IP address is its own domain, and all addresses share one suffix.
     """
-    counts = [F.sum(name).alias(name) for name in ("labelled", "bad")]
+
+    def pooled(rows: DataFrame, *group: Column | str, weight: Column = F.lit(1)) -> DataFrame:
+        return rows.groupBy(*group).agg(*[F.sum(weight * F.col(name)).alias(name) for name in ("labelled", "bad")])
+
     hosts = outcomes.groupBy("host").agg(F.count("bad").alias("labelled"), F.count_if("bad").alias("bad"))
     with workspace(outcomes.sparkSession, "reputation") as store:
-        sites = store(hosts.groupBy(_site().alias("site")).agg(*counts).withColumns(_ancestors(suffixes)))
-        uniform_prior = {"alpha": F.col("bad") + 1.0, "beta": F.col("labelled") - F.col("bad") + 1.0}
-        posterior = sites.groupBy("all").agg(*counts).withColumns(uniform_prior)
+        evidence = {"site": store(pooled(hosts, _site().alias("site")).withColumns(_ancestors(suffixes)))}
+        for depth in range(len(LEVELS) - 1, 0, -1):
+            evidence[LEVELS[depth - 1]] = pooled(evidence[LEVELS[depth]], *LEVELS[:depth], weight=_independence())
+
+        uniform_prior = {"alpha": F.col("bad") + 1.0, "weight": F.col("labelled") + 2.0}
+        posterior = evidence["all"].withColumns(uniform_prior)
         for above, level in pairwise(LEVELS):
-            parents = posterior.select(
-                above,
-                F.col("labelled").alias("parent_labelled"),
-                F.col("bad").alias("parent_bad"),
-                (F.col("alpha") / (F.col("alpha") + F.col("beta"))).alias("prior_mean"),
-            )
-            children = for_skewed_join(sites.groupBy(above, level).agg(*counts))
-            children = store(children.join(for_skewed_join(parents), above))
-            strength = _prior_strength(children)
-            posterior = children.withColumns(
-                {
-                    "alpha": F.col("bad") + strength * F.col("prior_mean"),
-                    "beta": F.col("labelled") - F.col("bad") + strength * (1 - F.col("prior_mean")),
-                }
-            )
-        mean, weight = F.col("alpha") / (F.col("alpha") + F.col("beta")), F.col("alpha") + F.col("beta")
-        bound = _lower_bound(mean, weight, confidence)
+            parents = posterior.select(above, F.struct("labelled", "bad", "alpha", "weight").alias("parent"))
+            posterior = _shrink(store(for_skewed_join(evidence[level]).join(for_skewed_join(parents), above)))
+        mean = F.col("alpha") / F.col("weight")
+        bound = _lower_bound(mean, F.col("weight"), confidence)
         return stored(posterior.select("site", mean.alias("bad_share"), bound.alias("bad_share_bound")))
 
 
+def _independence() -> Column:
+    """How much each of a child's pages tells about its parent. One huge host must not speak for a whole domain."""
+    return 1 / (1 + RESEMBLANCE * F.greatest(F.col("labelled") - 1, F.lit(0)))
+
+
+def _shrink(children: DataFrame) -> DataFrame:
+    """Add each child's beta posterior, as `alpha` and `weight`, which is alpha plus beta.
+
+    Its prior is what is known of the parent without this child, and is never more certain than that.
+    """
+    others_alpha = F.col("parent.alpha") - _independence() * F.col("bad")
+    others_weight = F.col("parent.weight") - _independence() * F.col("labelled")
+    prior_weight = 1 / (1 / others_weight + 1 / _prior_strength(children))
+    alpha = F.col("bad") + prior_weight * others_alpha / others_weight
+    return children.withColumns({"alpha": alpha, "weight": F.col("labelled") + prior_weight})
+
+
 def _prior_strength(children: DataFrame) -> float:
     """Estimate alpha + beta of a level's beta-binomial by the method of moments.
 
     Siblings scatter around their pooled share by chance alone, and further in proportion to the correlation
     between the pages of one sibling, which is 1 / (alpha + beta + 1).
     """
-    pages, pooled_pages = F.col("labelled"), F.col("parent_labelled")
-    scatter = pages * (F.col("bad") / pages - F.col("parent_bad") / pooled_pages) ** 2
-    chance = F.col("prior_mean") * (1 - F.col("prior_mean")) * (1 - pages / pooled_pages)
+    pages, parent = F.col("labelled"), F.col("parent")
+    mean, say = parent["alpha"] / parent["weight"], _independence() * pages
+    scatter = say * (F.col("bad") / pages - parent["bad"] / parent["labelled"]) ** 2
+    chance = _independence() * mean * (1 - mean) * (1 - say / parent["labelled"])
     correlation = F.try_divide(F.sum(scatter - chance), F.sum(chance * (pages - 1)))
     found = children.where(pages > 0).agg(F.round(correlation, 9)).first()[0] or 0.0
     return min(max(1 / found - 1, WEAKEST_PRIOR), STRONGEST_PRIOR) if found > 0 else STRONGEST_PRIOR

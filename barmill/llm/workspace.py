@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barmill.session import setting
 from barmill.storage import scratch_folder, scratch_path
 
 Store = Callable[[DataFrame], DataFrame]
@@ -18,13 +19,8 @@ PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 << 20, "parqu
 
 def write_table(rows: DataFrame, path: str, folders: str | None = None, **options: str) -> None:
     """Write a new Parquet table. The shuffle files behind it are freed at once, since nothing reads them again."""
-    settings = rows.sparkSession.conf
-    before = settings.get(FREE_SHUFFLES)
-    settings.set(FREE_SHUFFLES, "true")
-    try:
+    with setting(rows.sparkSession, FREE_SHUFFLES, "true"):
         rows.write.options(**PARQUET_OPTIONS | options).parquet(path, partitionBy=folders)
-    finally:
-        settings.set(FREE_SHUFFLES, before)
 
 
 def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:

@@ -34,14 +34,17 @@ def test_the_longest_fitting_rule_wins(spark):
     assert [tuple(row[name] for name in ("url", "host", "path", "rule", "verdict")) for row in judged] == cases
 
 
-def test_hosts_with_few_labels_take_after_their_relatives(spark):
+@pytest.mark.parametrize("hosts_differ", [False, True])
+def test_hosts_with_few_labels_take_after_their_relatives_as_far_as_hosts_are_alike(spark, hosts_differ):
     outcomes = [row for n in range(12) for sub in "abc" for row in labelled(f"{sub}.site{n}.org", 2, 18)]
     outcomes += [row for sub in "abc" for row in labelled(f"{sub}.spam.co.uk", 19, 1)]
-    outcomes += labelled("news.co.uk", 2, 198) + labelled("d.site0.org", 1, 0) + labelled("hacked.site1.org", 400, 20)
+    outcomes += labelled("news.co.uk", 2, 198) + labelled("d.site0.org", 1, 0)
+    outcomes += labelled("hacked.site1.org", 400, 20) if hosts_differ else []
     expected = {
-        "unseen.spam.co.uk": "block",
+        "unseen.spam.co.uk": "allow" if hosts_differ else "block",
         "user@a.spam.co.uk.:8080": "block",
-        "hacked.site1.org": "block",
+        "hacked.site1.org": "block" if hosts_differ else "allow",
+        "a.site1.org": "allow",
         "d.site0.org": "allow",
         "unseen.co.uk": "allow",
         "unseen.example": "allow",
