@@ -2,5 +2,5 @@
 
 Deliveries can be weeks late and must still count, so no job uses a watermark. State whose size would grow
 with the bars is kept in day- or month-partitioned tables, of which a batch touches only its own dates.
-Spark's state store holds only what the calendar or the number of securities bounds.
+Spark's state store holds only what the number of securities bounds.
 """

@@ -65,7 +65,7 @@ def test_a_file_that_comes_after_its_load_is_caught_up_and_streamed(spark, tmp_p
     barmill("catch-up")
     assert rows(Warehouse(spark, f"{tmp_path}/data").fact.read()) == WORKED_FACT
     barmill("ingest", *landing)
-    assert CsvIngest(spark, f"{tmp_path}/data/streams").result().count() == len(WORKED_LINES)
+    assert CsvIngest(spark, f"{tmp_path}/data/streams", landing[1]).result().count() == len(WORKED_LINES)
 
 
 def test_a_blocked_load_fails_until_its_day_is_rolled_back(tmp_path, barmill):
