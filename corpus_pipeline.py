@@ -4,6 +4,8 @@ Each stage takes a session, the documents that the stage before it kept, and the
 written as Parquet and read again, so no stage is ever computed twice.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barmill.llm.decontamination import decontaminate
@@ -11,6 +13,7 @@ from barmill.llm.jaccard_join import drop_near_duplicates
 from barmill.llm.queries import MIX_BUDGET, encode_and_digest, read_table, standard_mix
 from barmill.llm.repetition import drop_repetitive
 from barmill.llm.workspace import stored, workspace
+from barmill.session import start_session
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,3 +58,15 @@ def run(spark: SparkSession, sf_dir: str, token_path: str | None = None) -> Data
         for _, stage in preparations:
             docs = store(stage(spark, docs, sf_dir))
         return stored(output(spark, docs, sf_dir, token_path))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("tokens", help="a new folder for the token files")
+    args = parser.parse_args()
+    run(start_session(), args.data, args.tokens).selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
