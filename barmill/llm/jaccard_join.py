@@ -86,7 +86,7 @@ class _Join:
         groups = self.store(groups.withColumnRenamed("doc_id", "head"))
         variants = for_skewed_join(linkable.groupBy("group_key", "set_key").agg(F.min("doc_id").alias("variant")))
         members = self.store(variants.join(groups, "group_key").select("set_key", "variant", "head"))
-        postings = self._shared_postings(groups)
+        postings = self._shared_postings(groups, members)
 
         tried = self._to_leaders(postings, groups).union(members.select("variant", "head"))
         tried = self.store(_unordered(tried))
@@ -96,8 +96,8 @@ class _Join:
         labelled = _with_component(signed, "doc_id", roots)
         return labelled.select("doc_id", F.col("size").alias("n_shingles"), F.col("component").alias("component_id"))
 
-    def _shared_postings(self, groups: DataFrame) -> DataFrame:
-        """The prefix tokens that several groups have, each with the `leader` of its groups.
+    def _shared_postings(self, groups: DataFrame, members: DataFrame) -> DataFrame:
+        """The prefix tokens that several sets have, each with the `leader` of its groups.
 
         `reach` is the size of the largest set that can be similar if this token is the first in common. The leader
         has the most reach to spare, so in a family of near copies it is the one with the fewest shingles of its own.
@@ -106,7 +106,9 @@ class _Join:
         scaled_rest = (size - F.col("position")) * (numerator + self.threshold.denominator)
         reach = F.call_function("div", scaled_rest, F.lit(numerator)) - size
         postings = groups.select("head", "size", F.posexplode("prefix").alias("position", "token"))
-        shared = self.store(postings.groupBy("token").count().where("count > 1").select("token"))
+        with_several_members = groups.join(broadcast_if_few(members.where("variant != head")), "head", "left_semi")
+        uses = postings.select("token").union(with_several_members.select(F.explode("prefix")))
+        shared = self.store(uses.groupBy("token").count().where("count > 1").select("token"))
         postings = postings.join(shared, "token", "left_semi").select("token", "head", "size", reach.alias("reach"))
         postings = self.store(postings)
 

@@ -48,6 +48,13 @@ def test_a_pair_exactly_at_the_threshold_links(spark):
     assert [(row["n_shingles"], row["component_id"]) for row in found] == [(10, 0), (9, 0), (9, 2), (8, 3)]
 
 
+def test_members_of_one_group_link_with_each_other_although_not_with_its_head(spark):
+    rare, common, also_common = prose(1, 10), prose(2, 20), prose(3, 19)
+    group = [f"{rare} {common}", f"{rare} {also_common} x", f"{rare} {also_common} y"]
+    found = by_id(near_duplicate_classes(documents(spark, group + [f"{common} {also_common} x y"] * 20), 1, 0.8))
+    assert [row["component_id"] for row in found] == [0, 1, 1] + [3] * 20
+
+
 def test_one_row_of_each_class_stays_unchanged(spark):
     first, second = "a " + prose(1, 60), "b " + prose(2, 60)
     kept = [(None, first), (None, first), (1, first), (4, None), (5, None), (6, ""), (7, prose(3, 60))]
