@@ -29,7 +29,7 @@ from barmill.operators.ranking import with_running_totals
 BLOCKS = "part int, offset long, doc_ids array<long>, lengths array<long>, block binary"
 PARTS = "part int, ids_before long"
 BLOCK_IDS = 1 << 21
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, block_ids: int = BLOCK_IDS) -> None:
@@ -69,6 +69,8 @@ def _encode_part(
     offset = 0
     for documents in _fill_blocks(_tokenize(encoder, end_id, batches), block_ids):
         ids, bounds = from_binary(documents["ids"], ID)
+        # Arrow's allocator would hold on to what tokenizing has freed while NumPy's takes more for the coder.
+        pa.default_memory_pool().release_unused()
         one_row = np.array([0, len(documents)])
         yield pa.record_batch(
             {

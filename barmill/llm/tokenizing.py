@@ -1,28 +1,35 @@
 """Token ids from the `tokenizers` library, without asking it about the same word again and again."""
 
+import re
+from collections.abc import Callable
 from functools import cached_property
-from itertools import chain, islice
+from itertools import chain
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from barmill.llm.arrays import binary_array, bounds_of, from_binary
 from barmill.llm.words import Words
 
 ID = np.dtype("<u4")
-# A Python worker remembers this many words of at most this length: roughly 150 MB.
-CACHED_WORDS, CACHED_LENGTH = 1_000_000, 40
+# A Python worker remembers this many words of at most this length: roughly 50 MB.
+CACHED_WORDS, CACHED_BYTES, SLOT_BITS = 1_000_000, 40, 22
 # New words go to the library in texts of this many, with a mark after each, which is quicker than one by one.
 WORDS_PER_TEXT, MARK = 128, "~"
-PROBE = f" It's a\ttest,  of\nwhite\r\nspace \x0b\x0c in the 20 22 {MARK} {MARK} été. "
+PUNCTUATION = ".,;:!?"
+IS_PUNCTUATION, IS_LETTER = (np.isin(np.arange(256), list(chars.encode())) for chars in (PUNCTUATION, ascii_letters))
+PROBE = f" It's A\tTest,  of\nwhite\r\nSPACE; \x0b\x0c in: the 20 22 {MARK} {MARK} été? no! why? so. "
 
 
 class Encoder:
     """Encodes texts exactly as the library does with `add_special_tokens=False`, never truncated or padded.
 
     A tokenizer that drops white space gives a text the ids of its words, one after the other. Each word is then
-    encoded once and remembered. All other tokenizers get whole texts.
+    encoded once and remembered. If it also ignores case and parts letters from punctuation, `Word,` and `word.` share
+    that work. A probe shows which of this holds; a tokenizer for which neither does gets whole texts.
     """
 
     def __init__(self, path: str):
@@ -30,46 +37,88 @@ class Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self.definition = tokenizer.to_str()
+        self.added_tokens = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
 
-        def ids(text: str) -> list[int]:
-            return tokenizer.encode(text, add_special_tokens=False).ids
+        def ids(*texts: str) -> list[int]:
+            return [token for text in texts for token in tokenizer.encode(text, add_special_tokens=False).ids]
 
         self.mark = ids(MARK)
-        self.by_word = len(self.mark) == 1 and ids(PROBE) == list(chain.from_iterable(map(ids, PROBE.split())))
-        self.known: dict[str, bytes] = {}
+        self.by_word = len(self.mark) == 1 and ids(PROBE) == ids(*PROBE.split())
+        self.by_stem = ids(PROBE) == ids(*re.sub(f"(?=[{PUNCTUATION}])", " ", PROBE.lower()).split())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and each text's bounds among them. A null text has none."""
+        texts = texts.fill_null("")
         if not self.by_word:
-            return self._encode_whole(texts.fill_null("").to_pylist())
-        words = Words(texts)
+            return self._encode_whole(texts.to_pylist())
+        ids = binary_array(*self._encode_by_word(texts))
+        # An added token may hold anything and be matched in any way, so a text that may have one is taken whole.
+        if self.added_tokens:
+            pattern = "|".join(f"\\Q{token}\\E" for token in self.added_tokens)
+            is_special = pc.match_substring_regex(texts, pattern, ignore_case=True)
+            if is_special.true_count:
+                whole = binary_array(*self._encode_whole(texts.filter(is_special).to_pylist()))
+                ids = pc.replace_with_mask(ids, is_special, whole)
+        return from_binary(ids, ID)
+
+    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = Words(pc.ascii_lower(texts) if self.by_stem else texts)
+        if self.by_stem:
+            last, before_last = (words.data.take(words.ends - back) for back in (1, 2))
+            words.split_off_last_byte(np.flatnonzero(IS_PUNCTUATION.take(last) & IS_LETTER.take(before_last)))
         coded = words.strings().dictionary_encode()
-        ids, word_bounds = from_binary(self._look_up(coded.dictionary).take(coded.indices), ID)
+        of_distinct = self._cache.look_up(coded.dictionary, self._encode_words)
+        ids, word_bounds = from_binary(of_distinct.take(coded.indices), ID)
         return ids, word_bounds[words.bounds]
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         return Tokenizer.from_str(self.definition)
 
+    @cached_property
+    def _cache(self) -> "_WordCache":
+        return _WordCache()
+
     def _encode_whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         # One text at a time keeps the library on the task's own core.
         lists = [self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
         return np.fromiter(chain.from_iterable(lists), ID), bounds_of(np.fromiter(map(len, lists), np.int64))
 
-    def _look_up(self, distinct: pa.Array) -> pa.Array:
-        words = distinct.to_numpy(zero_copy_only=False)
-        found = np.fromiter(map(self.known.get, words), object, len(words))
-        new = np.flatnonzero(np.equal(found, None))
-        for first in range(0, len(new), WORDS_PER_TEXT):
-            some = new[first : first + WORDS_PER_TEXT]
-            found[some] = binary_array(*self._encode_words(words[some].tolist())).to_numpy(zero_copy_only=False)
-        short = (pair for pair in zip(words[new], found[new]) if len(pair[0]) <= CACHED_LENGTH)
-        self.known.update(islice(short, CACHED_WORDS - len(self.known)))
-        return pa.array(found, pa.large_binary())
-
-    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        groups = (words[first : first + WORDS_PER_TEXT] for first in range(0, len(words) or 1, WORDS_PER_TEXT))
+        return pa.concat_arrays([self._encode_group(group.to_numpy(zero_copy_only=False).tolist()) for group in groups])
+
+    def _encode_group(self, words: list[str]) -> pa.Array:
         ids, _ = self._encode_whole([f" {MARK} ".join([*words, ""])])
         is_mark = ids == self.mark[0]
         if np.count_nonzero(is_mark) != len(words):
-            return self._encode_whole(words)
-        return ids[~is_mark], np.append(0, np.flatnonzero(is_mark) - np.arange(len(words)))
+            return binary_array(*self._encode_whole(words))
+        return binary_array(ids[~is_mark], np.append(0, np.flatnonzero(is_mark) - np.arange(len(words))))
+
+
+class _WordCache:
+    """Words and their ids in two flat arrays, which take a third of the memory of a dictionary.
+
+    A word's hash picks a slot, which names its entry. The first word to come keeps a slot, and frequent words
+    come early. Entry 0 is the empty word, which matches nothing.
+    """
+
+    def __init__(self):
+        self.entries = np.zeros(1 << SLOT_BITS, np.int32)
+        self.words, self.ids = pa.array([""]), pa.array([b""])
+
+    def look_up(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of distinct words. Those that aren't here are given to `encode`, and kept if there is room."""
+        slots = (Words(words).hashes >> 64 - SLOT_BITS).view(np.int64)
+        entries = self.entries[slots]
+        is_new = pc.not_equal(self.words.take(entries), words)
+        new = pc.indices_nonzero(is_new).to_numpy()
+        new_words = words.take(new)
+        new_ids = encode(new_words)
+
+        fits = (entries[new] == 0) & (pc.binary_length(new_words).to_numpy() <= CACHED_BYTES)
+        if len(kept := np.flatnonzero(fits)[: CACHED_WORDS - len(self.words)]):
+            self.entries[slots[new[kept]]] = len(self.words) + np.arange(len(kept))
+            self.words = pa.concat_arrays([self.words, new_words.take(kept)])
+            self.ids = pa.concat_arrays([self.ids, new_ids.take(kept)])
+        return pc.replace_with_mask(self.ids.take(entries), is_new, new_ids)
