@@ -1,27 +1,25 @@
 """Token ids from the `tokenizers` library, without asking it about the same word again and again."""
 
-import re
-from collections.abc import Callable
+from array import array
+from collections.abc import Callable, Iterable
 from functools import cached_property
-from itertools import chain
-from string import ascii_letters
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from barmill.llm.arrays import binary_array, bounds_of, from_binary
+from barmill.llm.arrays import binary_array, from_binary
 from barmill.llm.words import Words
 
 ID = np.dtype("<u4")
 # A Python worker remembers this many words of at most this length: roughly 50 MB.
 CACHED_WORDS, CACHED_BYTES, SLOT_BITS = 1_000_000, 40, 22
-# New words go to the library in texts of this many, with a mark after each, which is quicker than one by one.
-WORDS_PER_TEXT, MARK = 128, "~"
-PUNCTUATION = ".,;:!?"
-IS_PUNCTUATION, IS_LETTER = (np.isin(np.arange(256), list(chars.encode())) for chars in (PUNCTUATION, ascii_letters))
-PROBE = f" It's A\tTest,  of\nwhite\r\nSPACE; \x0b\x0c in: the 20 22 {MARK} {MARK} été? no! why? so. "
+PLAIN_LETTERS = "".join(letter for letter in map(chr, [*range(0x80), *range(0xDF, 0x100)]) if letter.islower())
+IS_PUNCTUATION = np.isin(np.arange(256), list(punctuation.encode()))
+PROBE = " It's A\tTest,  of\nwhite\r\nSPACE \x0b\x0c in 20 22 ~ ~ été?! "
+PROBE += "".join(f"so{mark} " for mark in punctuation)
 
 
 class Encoder:
@@ -42,9 +40,9 @@ class Encoder:
         def ids(*texts: str) -> list[int]:
             return [token for text in texts for token in tokenizer.encode(text, add_special_tokens=False).ids]
 
-        self.mark = ids(MARK)
-        self.by_word = len(self.mark) == 1 and ids(PROBE) == ids(*PROBE.split())
-        self.by_stem = ids(PROBE) == ids(*re.sub(f"(?=[{PUNCTUATION}])", " ", PROBE.lower()).split())
+        self.spelling = _spelling(tokenizer)
+        self.by_word = ids(PROBE) == ids(*PROBE.split())
+        self.by_stem = ids(PROBE) == ids(*_stems(pa.array([PROBE])).strings().to_pylist())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and each text's bounds among them. A null text has none."""
@@ -62,10 +60,7 @@ class Encoder:
         return from_binary(ids, ID)
 
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = Words(pc.ascii_lower(texts) if self.by_stem else texts)
-        if self.by_stem:
-            last, before_last = (words.data.take(words.ends - back) for back in (1, 2))
-            words.split_off_last_byte(np.flatnonzero(IS_PUNCTUATION.take(last) & IS_LETTER.take(before_last)))
+        words = _stems(texts) if self.by_stem else Words(texts)
         coded = words.strings().dictionary_encode()
         of_distinct = self._cache.look_up(coded.dictionary, self._encode_words)
         ids, word_bounds = from_binary(of_distinct.take(coded.indices), ID)
@@ -81,19 +76,50 @@ class Encoder:
 
     def _encode_whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         # One text at a time keeps the library on the task's own core.
-        lists = [self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
-        return np.fromiter(chain.from_iterable(lists), ID), bounds_of(np.fromiter(map(len, lists), np.int64))
+        return _flat(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        groups = (words[first : first + WORDS_PER_TEXT] for first in range(0, len(words) or 1, WORDS_PER_TEXT))
-        return pa.concat_arrays([self._encode_group(group.to_numpy(zero_copy_only=False).tolist()) for group in groups])
-
-    def _encode_group(self, words: list[str]) -> pa.Array:
-        ids, _ = self._encode_whole([f" {MARK} ".join([*words, ""])])
-        is_mark = ids == self.mark[0]
-        if np.count_nonzero(is_mark) != len(words):
-            return binary_array(*self._encode_whole(words))
-        return binary_array(ids[~is_mark], np.append(0, np.flatnonzero(is_mark) - np.arange(len(words))))
+        """Words of plain letters go straight to the tokenizer's model, which is three times as fast."""
+        is_plain = pc.and_(pc.match_substring_regex(words, f"^[{PLAIN_LETTERS}]+$"), bool(self.spelling))
+        spelled = " ".join(words.filter(is_plain).to_numpy(zero_copy_only=False)).translate(self.spelling).split()
+        tokenize = self._tokenizer.model.tokenize
+        plain = _flat([token.id for token in tokenize(word)] for word in spelled)
+        others = self._encode_whole(words.filter(pc.invert(is_plain)).to_pylist())
+        ids = pc.replace_with_mask(pa.nulls(len(words), pa.binary()), is_plain, binary_array(*plain))
+        return pc.replace_with_mask(ids, pc.invert(is_plain), binary_array(*others))
+
+
+def _stems(texts: pa.Array) -> Words:
+    """The words with A to Z lower-cased, and with the few marks that may follow their last plain letter cut off."""
+    words = Words(pc.ascii_lower(texts))
+    marked = np.flatnonzero(IS_PUNCTUATION.take(words.data.take(words.ends - 1)))
+    cuts = words.ends[marked] - 1
+    for _ in range(3):
+        cuts -= IS_PUNCTUATION[words.data[cuts - 1]]
+    last_byte = words.data[cuts - 1].astype(np.int64)
+    last_letter = np.where(words.data[cuts - 2] == 0xC3, last_byte + 0x40, last_byte * (last_byte < 0x80))
+    after_letter = np.isin(last_letter, list(map(ord, PLAIN_LETTERS)))
+    words.split(marked[after_letter], cuts[after_letter])
+    return words
+
+
+def _flat(lists: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    ids, bounds = array("I"), [0]
+    for more in lists:
+        ids.fromlist(more)
+        bounds.append(len(ids))
+    return np.array(ids, ID), np.array(bounds)
+
+
+def _spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """How each plain letter reaches the model, if a run of them does so as one piece, letter by letter."""
+
+    def pieces(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)] if tokenizer.pre_tokenizer else []
+
+    spelling = {ord(letter): "".join(pieces(letter)) for letter in PLAIN_LETTERS}
+    return spelling if pieces(3 * PLAIN_LETTERS) == [3 * PLAIN_LETTERS.translate(spelling)] else {}
 
 
 class _WordCache:

@@ -86,9 +86,8 @@ class Words:
     def __len__(self) -> int:
         return len(self.starts)
 
-    def split_off_last_byte(self, words: np.ndarray) -> None:
-        """Make a word of its own of the last byte of some words. Call this before asking for anything else."""
-        cuts = self.ends[words] - 1
+    def split(self, words: np.ndarray, cuts: np.ndarray) -> None:
+        """Cut some words in two, each at a place in `data`. Call this before asking for anything else."""
         self.starts, self.ends = np.insert(self.starts, words + 1, cuts), np.insert(self.ends, words, cuts)
         self.bounds = self.bounds + np.searchsorted(words, self.bounds)
         self.counts = np.diff(self.bounds)

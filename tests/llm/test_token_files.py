@@ -16,7 +16,7 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, wide_documents
 
 # Made up to look like the tokenizer's own marks.
 TRICKY_TEXTS = ["a ~ b~ ~~ c", "x<|endoftext|>y <|startoftext|>", "it 's it's ΟΔΟΣ Σ \u0301a İ 123"]
-TRICKY_TEXTS += ["<|ENDOFTEXT|>. IT'S. a., b.\u0338 É. 1. E\u0301. 's! ."]
+TRICKY_TEXTS += ["<|ENDOFTEXT|>. IT'S. a., b.\u0338 É. 1. E\u0301. 's! . a×! a÷, ß#$%&* é's a_ a' x\u0161. ÿ..."]
 
 
 def tokenizer_file(name="word_bpe_49k.json"):
@@ -64,7 +64,7 @@ def test_ids_are_those_of_the_library(name, by_word):
     assert encoder.by_word == by_word
 
     @settings(deadline=None)
-    @given(st.lists(st.text() | st.text("A'. ~s1\n\u0301É") | st.sampled_from(ODD_TEXTS[:-1] + TRICKY_TEXTS)))
+    @given(st.lists(st.text() | st.text("A'. ~s1\n\u0301Éé") | st.sampled_from(ODD_TEXTS[:-1] + TRICKY_TEXTS)))
     def agree(texts):
         ids, bounds = encoder.encode(pa.array(texts, pa.string()))
         expected = [library.encode(text or "", add_special_tokens=False).ids for text in texts]
