@@ -30,7 +30,7 @@ from barmill.llm.workspace import stored, workspace
 
 OTHER, FIRST_WORD = END + 1, END + 2
 SYMBOL = np.dtype("<u2")
-# The counts of this many words of at most this many bytes are broadcast, which leaves no hot word for the join.
+# The counts of up to this many words of at most this many bytes are broadcast, which keeps hot words from the join.
 BROADCAST_WORDS, BROADCAST_WORD_BYTES = 1 << 18, 64
 SLICE_BYTES, SCORING_BYTES = 4 << 20, 24 << 20
 # A task with little text takes fewer lanes, so as to make about this many updates.
@@ -155,16 +155,20 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _vocabulary(counts: DataFrame, documents: int, modelled: int) -> Vocabulary:
-    distinct, total = counts.agg(F.count("*"), F.sum("count")).first()
-    short = counts.where(F.octet_length("word") <= BROADCAST_WORD_BYTES)
-    frequent = short.orderBy(F.desc("count"), "word").limit(BROADCAST_WORDS).toArrow()
+    is_short = F.octet_length("word") <= BROADCAST_WORD_BYTES
+    # N tokens have fewer than sqrt(2N) different counts. These tell how frequent a word must be to be broadcast.
+    tallies = counts.groupBy("count").agg(F.count("*").alias("words"), F.count_if(is_short).alias("short"))
+    count, words, short = (column.to_numpy() for column in tallies.toArrow().sort_by([("count", "descending")]).columns)
+    too_rare = int(count[np.cumsum(short) > BROADCAST_WORDS].max(initial=0))
+    frequent = counts.where(is_short & (F.col("count") > too_rare)).toArrow()
+    frequent = frequent.sort_by([("count", "descending"), ("word", "ascending")])
     return Vocabulary(
         words=frequent["word"].combine_chunks().cast(pa.string()),
         counts=frequent["count"].to_numpy(),
         modelled=min(modelled, len(frequent)),
         documents=documents,
-        tokens=(total or 0) + documents,
-        distinct_tokens=distinct + min(documents, 1),
+        tokens=int(count @ words) + documents,
+        distinct_tokens=int(words.sum()) + min(documents, 1),
     )
 
 
