@@ -56,7 +56,8 @@ def convert_landing(
         return Conversion(**vars(found))
 
     accepted = delivery.files.where(F.col("status").isin(*ACCEPTED))
-    folders = _compare(accepted, _of_days(lake.converted_files, found.days)).collect()
+    converted = _of_days(lake.converted_files, found.days if lake.bars.exists() else [])
+    folders = _compare(accepted, converted).collect()
     days = [folder.folder for folder in folders if folder.differs]
     if revised := [(date.fromisoformat(folder.folder), uuid.uuid4().hex) for folder in folders if folder.lost_content]:
         lake.revisions.append(local_frame(lake.spark, revised, lake.revisions.schema))
