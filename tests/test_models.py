@@ -194,7 +194,7 @@ def test_a_single_type_or_none_needs_no_model(spark, only_type):
 
 def test_planted_oddities_score_highest_and_are_explained(spark):
     rng, odd_day = np.random.default_rng(12), day("01-23")
-    bars = daily_bars("never moves", [10] * 40, [0] * 40) + daily_bars("too short", [1, 50, 1])
+    bars = daily_bars("never moves", [10] * 40, [0] * 40) + daily_bars("short history", [1, 50, 1])
     for number, offset in np.ndindex(6, 40):
         on = day("01-03") + timedelta(offset)
         oddity = number if on == odd_day else None
@@ -205,9 +205,11 @@ def test_planted_oddities_score_highest_and_are_explained(spark):
             bars.append(bar(isin(number), on, f"{hour:02}:00:00", price, volume, maxprice=high))
 
     scored = to_pandas(score_days(frame(spark, bars)), "score")
-    assert len(scored) == 7 * 40 and np.isfinite(scored.score).all()
+    assert len(scored) == 7 * 40 + 3 and np.isfinite(scored.score).all()
     assert 0.5 < scored.score.median() < 1.5
-    top = scored.tail(3).sort_values("isin")
+    top = scored.tail(5).sort_values("isin")
+    assert list(top["isin"][3:]) == ["short history"] * 2
+    top = top[:3]
     assert list(zip(top["isin"], top.trade_date, top.security_rank, top.main_reason)) == [
         (isin(0), odd_day, 1, "volume"),
         (isin(1), odd_day, 1, "price_range"),
@@ -222,10 +224,9 @@ def test_a_second_bar_of_a_thin_security_is_no_event(spark):
     assert dict(rows(scored, "trade_date", "score"))[day("01-23")] < 3
 
 
-def test_every_day_of_a_security_with_a_history_gets_a_finite_score(spark, data_dir, daily):
+def test_every_day_of_every_security_gets_a_finite_score(spark, data_dir, daily):
     scored = to_pandas(queries.unusual_trading_days(spark, data_dir), "isin", "trade_date")
-    expected = daily[daily.groupby("isin").bars.transform("size") >= 10]
-    assert list(zip(scored["isin"], scored.trade_date)) == list(zip(expected["isin"], expected.trade_date))
+    assert list(zip(scored["isin"], scored.trade_date)) == list(zip(daily["isin"], daily.trade_date))
     assert np.isfinite(scored.score).all()
 
 
