@@ -1,26 +1,44 @@
 """Joins in which one key may hold a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barmill.storage import pin
+
 # Rows of keys or file paths that may be copied to every executor: some tens of megabytes.
 BROADCAST_ROWS = 200_000
-# The number of ways in which a salted join splits each key.
-SALTS = 256
+# A key is hot if it has more than one in this many rows, so there are always fewer hot keys than this.
+HOT_KEYS = 10_000
+# The number of ways in which a key that had all rows would be split.
+SALTS = 2 * HOT_KEYS
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, lookup_rows: int, key: Sequence[str], how: str) -> DataFrame:
     """Join rows, of which one key may hold a large share, to a narrow table with `lookup_rows` rows.
 
-    A small table is broadcast. A larger one is salted: the rows of a key are spread by the task that read them.
+    A small table is broadcast. For a larger one the keys are counted, and the rows of a hot key, or of a null one,
+    are spread by the task that read them. Only the lookup rows of hot keys are copied to meet them.
     """
+    key = list(key)
     if lookup_rows <= BROADCAST_ROWS:
-        return rows.join(F.broadcast(lookup), list(key), how)
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
-    return salted.join(copies.hint("shuffle_hash"), [*key, "_salt"], how).drop("_salt")
+        return rows.join(F.broadcast(lookup), key, how)
+    hot, ways = F.broadcast(_hot_keys(rows, key)), F.coalesce("_ways", F.lit(1))
+    copies = lookup.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    matches_nothing = reduce(or_, [F.col(name).isNull() for name in key])
+    salt = F.spark_partition_id() % F.when(matches_nothing, SALTS).otherwise(ways)
+    salted = rows.join(hot, key, "left").withColumn("_salt", salt)
+    return salted.drop("_ways").join(copies.drop("_ways").hint("shuffle_hash"), [*key, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(rows: DataFrame, key: list[str]) -> DataFrame:
+    """The hot keys, each with a number of `_ways` in proportion to its rows."""
+    counts = pin(rows.groupBy(*key).agg(F.count("*").alias("_rows")))
+    share = F.col("_rows") / (counts.agg(F.sum("_rows")).first()[0] or 1)
+    return counts.where(share > 1 / HOT_KEYS).select(*key, F.ceil(share * SALTS).cast("int").alias("_ways"))
 
 
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
