@@ -22,10 +22,13 @@ class Layout:
     hot_keys: list[int]
 
     @classmethod
-    def of(cls, rows: DataFrame, day: str, key: str | None = None) -> "Layout":
-        """Give each day as many buckets as keeps one within half of a shuffle partition's fair share."""
+    def of(cls, rows: DataFrame, day: str, key: Column | None = None) -> "Layout":
+        """Give each day as many buckets as keeps one within half of a shuffle partition's fair share.
+
+        `key` is computed for the sampled rows only.
+        """
         day_number = F.coalesce(F.unix_date(day), F.lit(UNDATED))
-        sample = rows.sample(SAMPLE, 0).select(day_number.alias("day"), (F.col(key) if key else F.lit(0)).alias("key"))
+        sample = rows.sample(SAMPLE, 0).select(day_number.alias("day"), F.lit(0 if key is None else key).alias("key"))
         hot = F.when(F.col("count") > HOT_ROWS * SAMPLE, F.struct("count", "key"))
         hottest = F.slice(F.sort_array(F.collect_list(hot), asc=False), 1, HOT_KEYS)
         days = sample.groupBy("day", "key").count().groupBy("day").agg(F.sum("count"), hottest).collect()
@@ -34,7 +37,7 @@ class Layout:
         per_bucket = sum(count for _, count, _ in days) / (2 * partitions)
         buckets = {number: math.ceil(count / per_bucket) for number, count, _ in days if count > per_bucket}
         hot_keys = sorted((entry for _, _, entries in days for entry in entries), reverse=True)[:HOT_KEYS]
-        return cls(day_number, buckets, [entry.key for entry in hot_keys] if key else [])
+        return cls(day_number, buckets, [] if key is None else [entry.key for entry in hot_keys])
 
     def bucket(self, by: Column) -> Column:
         """A row's bucket within its day."""

@@ -69,18 +69,22 @@ def stage_for_writing(bars: DataFrame) -> DataFrame:
     One shuffle, on the day and a bucket of the key, serves both the de-duplication and the write. Only the copies of
     hot keys take a detour, on which each task keeps just one of them.
     """
-    if "bar_key" in bars.columns:
-        key, rows = "bar_key", bars.to(STAGED_BARS)
-    else:
-        key, rows = "key_text", bars.withColumns(_finite_prices()).withColumn("key_text", key_text())
-    rows, group = rows.withColumn("key_order", key_order()), ["key_order", key, "trade_date"]
-    layout = Layout.of(rows, "trade_date", "key_order")
+    is_raw = "bar_key" in bars.columns
+    rows = bars.to(STAGED_BARS) if is_raw else bars.withColumns(_finite_prices())
+    layout = Layout.of(rows, "trade_date", key_order())
+    rows = rows.withColumn("key_order", key_order())
+
+    def winners(rows: DataFrame, *apart: str) -> DataFrame:
+        # The key's text is made where it is compared, so the shuffle on day and bucket doesn't carry it.
+        keyed, key = (rows, "bar_key") if is_raw else (rows.withColumn("key_text", key_text()), "key_text")
+        return first_per_group(keyed, ["key_order", key, "trade_date", *apart], tie_break()).drop("key_text")
+
     if layout.hot_keys:
         is_hot = F.col("key_order").isin(layout.hot_keys)
-        rows = rows.where(~is_hot).union(first_per_group(rows.where(is_hot), group, tie_break()))
+        rows = rows.where(~is_hot).union(winners(rows.where(is_hot)))
     spread = rows.withColumn("bucket", layout.bucket(F.col("key_order"))).repartition("trade_date", "bucket")
-    winners = first_per_group(spread, [*group, "bucket"], tie_break())
-    return (winners if key == "bar_key" else winners.withColumn("bar_key", bar_key())).to(STAGED_BARS)
+    staged = winners(spread, "bucket")
+    return (staged if is_raw else staged.withColumn("bar_key", bar_key())).to(STAGED_BARS)
 
 
 def staged_without_identifier(bars: DataFrame) -> DataFrame:
