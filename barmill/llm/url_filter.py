@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from barmill.llm.columns import pack, unpack
 from barmill.llm.words import lower_ascii
 from barmill.llm.workspace import stored, workspace
-from barmill.operators.joins import broadcast_if_few, for_skewed_join
+from barmill.operators.joins import for_skewed_join, join_lookup
 
 ALLOW, BLOCK = "allow", "block"
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
@@ -69,7 +69,7 @@ def judge_urls(
     path = F.coalesce(F.regexp_extract("url", HOST_AND_PATH, 2), F.lit(""))
     located = pack(pages, host=_host(F.col("url")), path=path).withColumns({"site": _site(), "fit": _best_fit(rules)})
     by_reputation = F.when(F.col("bad_share_bound") > max_bad_share, BLOCK).otherwise(ALLOW)
-    judged = located.join(broadcast_if_few(reputation), "site", "left").withColumns(
+    judged = join_lookup(located, reputation, reputation.count(), ["site"], "left").withColumns(
         {"rule": F.col("fit.rule"), "verdict": F.coalesce("fit.verdict", by_reputation)}
     )
     return unpack(judged, "host", "path", "rule", "verdict", "bad_share", "bad_share_bound")

@@ -5,6 +5,7 @@ import pytest
 
 from barmill.llm.queries import URL_RULES
 from barmill.llm.url_filter import UrlRule, host_reputation, judge_urls
+from barmill.operators import joins
 from tests.llm.corpus import CLASHING_NAMES, by_id, table, with_clashing_columns
 
 PAGES, OUTCOMES = "page_id long, url string", "url string, bad boolean"
@@ -75,6 +76,14 @@ def test_a_listed_suffix_parts_its_tenants(spark):
     assert found["bad_share"] > 0.9
 
 
+def test_verdicts_hold_when_the_hosts_are_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    urls = ["http://spam.org/"] * 50 + ["http://news.net/", None]
+    outcomes = table(spark, labelled("spam.org", 300, 0) + labelled("news.net", 0, 300), OUTCOMES)
+    judged = by_id(judge_urls(with_clashing_columns(table(spark, enumerate(urls), PAGES)), outcomes), "page_id")
+    assert [row["verdict"] for row in judged] == ["block"] * 50 + ["allow"] * 2
+
+
 def test_nulls_repeats_clashing_names_and_empty_tables(spark):
     pages = table(spark, [(None, None, "old"), (1, "http://a.org/", None)] * 2, f"{PAGES}, Verdict string")
     outcomes = table(spark, [(None, True), ("http://a.org/", None), (None, None)], OUTCOMES)
