@@ -3,21 +3,29 @@
 A bucket holds the documents whose hashes share some leading bits. Only a bucket that is too large is split on
 the next bit, so when the corpus grows, all other shards keep their documents. A bucket's number is its bits
 after a leading 1: bucket 1 holds everything, and bucket b splits into 2b and 2b + 1.
+
+The directory holds one byte per cell of leading hash bits: the local depth of the cell's bucket. For 100 TB in shards
+of 16 MiB that is 64 MiB, which can be broadcast, so documents find their shard where they are read.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barmill.llm.columns import pack, unpack
 from barmill.llm.workspace import stored, workspace, write_table
-from barmill.operators.joins import broadcast_if_few, for_skewed_join
+from barmill.operators.joins import broadcast_if_few, for_skewed_join, join_lookup
 from barmill.operators.ranking import with_running_totals
 
 HASH_BITS = 62
 # A pass over the sizes looks this many bits further than evenly spread bytes would need.
 SPARE_BITS = 3
+# A row of the directory is a segment of 2 ** SEGMENT_BITS cells, so `broadcast_if_few` lets about 100 MB through.
+SEGMENT_BITS = 9
+# Added to the local depth in the directory entries of a bucket that needs overflow pages.
+OVERFLOWS = 64
 
 
 def assign_shards(docs: DataFrame, max_bytes: int, key: str = "doc_id", size: Column | None = None) -> DataFrame:
@@ -35,16 +43,17 @@ def assign_shards(docs: DataFrame, max_bytes: int, key: str = "doc_id", size: Co
     with workspace(docs.sparkSession, "sharding") as store:
         directory = dict(_directory(store(rows.select("hash", "n_bytes")), max_bytes))
 
-    for depth, entries in directory.items():
-        entries = entries.select("cell", F.col("bucket").alias(f"at_{depth}"))
-        rows = rows.withColumn("cell", _cell(depth)).join(broadcast_if_few(entries), "cell", "left")
-    bucket = F.coalesce(*[f"at_{depth}" for depth in directory])
-    rows = rows.select("row", "n_bytes", bucket.alias("bucket"), bucket["shard"].alias("shard"))
-
-    overflows = (F.col("bucket.n_bytes") > max_bytes) & (F.col("bucket.n_rows") > 1)
-    placed = rows.withColumn("page", F.lit(0).cast("long"))
-    if not all(entries.where(overflows).isEmpty() for entries in directory.values()):
-        placed = placed.where(~overflows).unionByName(_fill_pages(rows.where(overflows), max_bytes))
+    rows = rows.withColumn("entry", F.lit(None).cast("byte"))
+    for depth, cells in directory.items():
+        segment, slot = _segment_and_slot(_cell(depth))
+        looked_up = rows.withColumn("segment", segment).join(broadcast_if_few(_segments(cells)), "segment", "left")
+        rows = looked_up.withColumn("entry", F.coalesce("entry", F.get("entries", slot))).select(*rows.columns)
+    rows = rows.withColumn("shard", F.call_function("shiftright", "hash", HASH_BITS - F.col("entry") % OVERFLOWS))
+
+    placed, overflows = rows.withColumn("page", F.lit(0).cast("long")), F.col("entry") >= OVERFLOWS
+    buckets = reduce(DataFrame.union, directory.values()).where(_overflows()).select("bucket.*")
+    if not buckets.isEmpty():
+        placed = placed.where(~overflows).unionByName(_fill_pages(rows.where(overflows), buckets, max_bytes))
     return unpack(placed, "n_bytes", "shard", "page")
 
 
@@ -64,17 +73,42 @@ def _cell(depth: int) -> Column:
     return F.shiftright("hash", HASH_BITS - depth)
 
 
+def _segment_and_slot(cell: Column) -> tuple[Column, Column]:
+    return F.shiftright(cell, SEGMENT_BITS), cell.bitwiseAND((1 << SEGMENT_BITS) - 1).cast("int")
+
+
+def _overflows() -> Column:
+    return F.col("bucket.is_too_large") & (F.col("bucket.n_rows") > 1)
+
+
+def _segments(cells: DataFrame) -> DataFrame:
+    """Pack a level of the directory into an array of `entries` per `segment`. Null refers to the next level.
+
+    No row depends on the slot of an empty cell, so it just repeats the next entry.
+    """
+    segment, slot = _segment_and_slot(F.col("cell"))
+    entry = (F.length(shard_bits(F.col("bucket.shard"))) + OVERFLOWS * _overflows().cast("int")).cast("byte")
+    occupied = F.sort_array(F.collect_list(F.struct(slot.alias("slot"), entry.alias("entry"))))
+    gathered = cells.groupBy(segment.alias("segment")).agg(occupied.alias("occupied"))
+
+    def with_gap(cell: Column, index: Column) -> Column:
+        previous = F.coalesce(F.get("occupied", index - 1)["slot"], F.lit(-1))
+        return F.array_repeat(cell["entry"], cell["slot"] - previous)
+
+    return stored(gathered.select("segment", F.flatten(F.transform("occupied", with_gap)).alias("entries")))
+
+
 def _directory(sizes: DataFrame, max_bytes: int) -> Iterator[tuple[int, DataFrame]]:
     """The levels of the directory: a depth, and the `bucket` of each occupied `cell` of that many hash bits.
 
-    One level is the rule. Cells that are still too large get a deeper one, which only their rows take part in,
-    so a few large documents with similar hashes don't double the whole directory again and again.
+    One level is the rule. Cells that are still too large have no bucket and get a deeper level, which only their rows
+    take part in, so a few large documents with similar hashes don't double the whole directory again and again.
     """
     top, largest = 0, sizes.agg(F.sum("n_bytes")).first()[0] or 0
     while largest is not None:
         depth = min(top + (largest // max_bytes).bit_length() + SPARE_BITS, HASH_BITS)
         cells = stored(_place_cells(sizes, top, depth, max_bytes))
-        yield depth, cells.where(F.col("bucket").isNotNull())
+        yield depth, cells
 
         unplaced = cells.where(F.col("bucket").isNull())
         top, largest = depth, unplaced.agg(F.max("n_bytes")).first()[0]
@@ -96,19 +130,21 @@ def _place_cells(sizes: DataFrame, top: int, depth: int, max_bytes: int) -> Data
     cells = sizes.withColumns(single).groupBy(_cell(depth).alias("cell")).agg(*totals)
     paths = cells.withColumn("shard", F.explode(F.array(*[F.shiftright("cell", up) for up in range(depth - top + 1)])))
 
-    is_final = (F.col("n_bytes") <= max_bytes) | (F.col("least_hash") == F.col("greatest_hash"))
-    final = paths.groupBy("shard").agg(*totals).where(is_final)
-    buckets = final.select("shard", F.struct("shard", "n_bytes", "n_rows", "largest_row").alias("bucket"))
+    sized = paths.groupBy("shard").agg(*totals).withColumn("is_too_large", F.col("n_bytes") > max_bytes)
+    final = sized.where(~F.col("is_too_large") | (F.col("least_hash") == F.col("greatest_hash")))
+    buckets = final.select("shard", F.struct("shard", "is_too_large", "n_rows", "largest_row").alias("bucket"))
     reached = paths.select("cell", "n_bytes", "shard").join(for_skewed_join(buckets), "shard", "left")
     return reached.groupBy("cell", "n_bytes").agg(F.min("bucket").alias("bucket"))
 
 
-def _fill_pages(rows: DataFrame, max_bytes: int) -> DataFrame:
+def _fill_pages(rows: DataFrame, buckets: DataFrame, max_bytes: int) -> DataFrame:
     """Deal out the rows of overflowing buckets, as many to a page as fit if all were as large as the largest.
 
     The rows are numbered range by range, so a key with a large share of the corpus is spread over many tasks.
     """
     told_apart = stored(rows.withColumn("tiebreak", F.monotonically_increasing_id()))
     numbered = with_running_totals(told_apart, ["shard"], ["n_bytes", "tiebreak"], place=F.lit(1))
-    per_page = F.greatest(F.floor(max_bytes / F.col("bucket.largest_row")), F.lit(1))
+    largest = stored(buckets.select("shard", "largest_row").distinct())
+    numbered = join_lookup(numbered, largest, largest.count(), ["shard"], "inner")
+    per_page = F.greatest(F.floor(max_bytes / F.col("largest_row")), F.lit(1))
     return numbered.select(*rows.columns, F.floor((F.col("running_place") - 1) / per_page).alias("page"))

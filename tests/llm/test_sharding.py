@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barmill.llm.sharding import assign_shards, write_shards
+from barmill.operators import joins
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, table, with_clashing_columns
 
 
@@ -38,6 +39,20 @@ def test_rows_with_one_key_overflow_into_pages_within_the_limit(spark):
     assert max(pages.values()) <= 200
 
 
+def test_a_table_with_a_single_key_is_one_shard_of_many_pages(spark):
+    placed = assign_shards(table(spark, [(7, "x" * 10)] * 9, "doc_id long, text string"), 30)
+    assert Counter(placed.select("shard", "page").collect()) == {(1, 0): 3, (1, 1): 3, (1, 2): 3}
+
+
+def test_documents_are_not_shuffled_to_meet_a_directory_of_many_cells(spark, monkeypatch, configure):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 100)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    placed = assign_shards(spark.range(20_000).selectExpr("id AS doc_id", "'0123456789' AS text"), 200)
+    assert "hashpartitioning" not in placed._jdf.queryExecution().executedPlan().toString()
+    sizes = Counter(placed.select("shard").collect())
+    assert sizes.total() == 20_000 and max(sizes.values()) <= 20
+
+
 def test_each_shard_is_one_file_and_all_columns_survive(spark, tmp_path):
     docs = with_clashing_columns(documents(spark, [None, *["text " * 20] * 99])).withColumn("shard", F.lit("old"))
     written = write_shards(docs, f"{tmp_path}/shards", 2000)
