@@ -1,16 +1,19 @@
-"""Find the classes of near-duplicate documents, exactly, by a grouped prefix join on word shingles.
+"""Find near-duplicate documents and their classes, exactly, by a grouped prefix join on word shingles.
 
 See Bouros, Ge and Mamoulis, "Spatio-textual similarity joins" (2012). With all shingles in one order, rare ones
 first, two similar sets must share a token of their short prefixes. Documents with one prefix and size form a
 group, and all filters work on groups. Only pairs of groups that pass are expanded, and their members verified.
 
-The result is connectivity, so a pair that is already connected needs no test. Each group is first tried against
-one leader per token, which joins most of a large family of near copies at once. What remains are the pairs across
-different classes. These are all tried, in a few growing portions that each shrink the rest. No token, group or
-class is ever gathered in one task. Shingles are compared by 56-bit hashes.
+For classes alone, a pair that is already connected needs no test. Each group is first tried against one leader per
+token, which joins most of a large family of near copies at once. What remains are the pairs across different
+classes. These are all tried, in a few growing portions that each shrink the rest. For the links themselves, every
+pair that passes the filters is tried, tile by tile. No token, group or class is ever gathered in one task. Shingles
+are compared by 56-bit hashes.
 """
 
 from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 from itertools import count, pairwise
@@ -26,10 +29,11 @@ from pyspark.sql import functions as F
 from barmill.llm.arrays import bounds_of, changes, list_array, ranges, struct_array
 from barmill.llm.columns import pack, unpack
 from barmill.llm.sharing import share, sum_over_tasks
+from barmill.llm.tiles import tiled_join
 from barmill.llm.words import Words, scramble, slices, text_function
 from barmill.llm.workspace import Store, stored, workspace
 from barmill.operators.components import connected_components
-from barmill.operators.joins import broadcast_if_few, for_skewed_join
+from barmill.operators.joins import broadcast_if_few, for_skewed_join, join_lookup
 from barmill.operators.ranking import first_per_group
 
 # Shingles are counted in a table of 2 ** SKETCH_BITS cells. Its errors make the filters weaker, never wrong.
@@ -47,11 +51,45 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = 5, threshold: f
     A null text or one without words has no shingles and links with nothing. Rows with one `doc_id` are one
     document, which has the links of all its texts. A null id takes no part, and its component is null.
     """
-    if shingle_words < 1 or not 0 < threshold <= 1:
-        raise ValueError("shingle_words must be positive, and threshold above 0 and at most 1")
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    with workspace(docs.sparkSession, "jaccard") as store:
-        return stored(_Join(texts, shingle_words, Fraction(threshold).limit_denominator(10_000), store).classes())
+    with _joining(docs, shingle_words, threshold) as join:
+        return stored(join.classes())
+
+
+@dataclass(frozen=True)
+class SimilarSets:
+    """The whole result of the join, in which documents with one set of shingles aren't expanded into pairs."""
+
+    members: DataFrame
+    """One row per input row: `doc_id`, `n_shingles` and `set_key`, which is null for a row that takes no part."""
+    links: DataFrame
+    """Each pair of different, similar sets once: `set_a`, `set_b`, their least ids `doc_a` <= `doc_b`, `similarity`."""
+
+    def per_document(self) -> DataFrame:
+        """The columns of `near_duplicate_classes`, and `n_links`: how many other rows link, copies included."""
+        linkable = self.members.where(F.col("set_key").isNotNull())
+        sets = stored(linkable.groupBy("set_key").agg(F.min("doc_id").alias("least"), F.count("*").alias("rows")))
+        both_ways = self.links.select("set_a", "set_b").union(self.links.select("set_b", "set_a"))
+        partners = both_ways.toDF("own", "set_key").join(sets, "set_key").select("own", "rows")
+        counted = sets.select("set_key", F.col("rows") - 1).union(partners).toDF("set_key", "rows")
+        per_set = sets.join(counted.groupBy("set_key").agg(F.sum("rows").alias("n_links")), "set_key")
+        rows = stored(join_lookup(self.members, per_set, sets.count(), ["set_key"], "left"))
+
+        roots = connected_components(rows.select("doc_id", "least").union(self.links.select("doc_a", "doc_b")))
+        labelled = _with_component(rows.fillna(0, "n_links"), "doc_id", roots)
+        return labelled.select("doc_id", "n_shingles", F.col("component").alias("component_id"), "n_links")
+
+
+def similar_sets(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> SimilarSets:
+    """Every link between different sets of shingles, by the rules of `near_duplicate_classes`.
+
+    Exact copies cost nothing, but n near copies of one text have up to n * (n - 1) / 2 links. Where only the classes
+    matter, use `near_duplicate_classes`. Rows without words or without an id are members of no set, and a repeated
+    row is a copy like any other. An empty table gives empty tables.
+    """
+    with _joining(docs, shingle_words, threshold) as join:
+        set_key = F.when(_is_linkable(), F.col("set_key")).alias("set_key")
+        members = join.signed.select("doc_id", F.col("size").alias("n_shingles"), set_key)
+        return SimilarSets(stored(members), stored(join.links()))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -63,6 +101,15 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     return unpack(named.join(surplus, "doc_id", "left_anti").unionByName(rows.where(F.col("doc_id").isNull())))
 
 
+@contextmanager
+def _joining(docs: DataFrame, shingle_words: int, threshold: float) -> Iterator["_Join"]:
+    if shingle_words < 1 or not 0 < threshold <= 1:
+        raise ValueError("shingle_words must be positive, and threshold above 0 and at most 1")
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    with workspace(docs.sparkSession, "jaccard") as store:
+        yield _Join(texts, shingle_words, Fraction(threshold).limit_denominator(10_000), store)
+
+
 class _Join:
     """One run of the join.
 
@@ -78,24 +125,50 @@ class _Join:
         fields = "size long, set_key binary, group_key binary, prefix array<long>"
         self.signature = text_function(lambda texts: _signatures(*sets(texts), threshold), fields)
 
+        self.signed = store(texts.select("doc_id", self.signature("text").alias("of")).select("doc_id", "of.*"))
+        self.linkable = self.signed.where(_is_linkable())
+        groups = first_per_group(self.linkable.drop("set_key"), ["group_key"], ["doc_id"])
+        self.groups = store(groups.withColumnRenamed("doc_id", "head"))
+        variants = for_skewed_join(self.linkable.groupBy("group_key", "set_key").agg(F.min("doc_id").alias("variant")))
+        self.members = store(variants.join(self.groups, "group_key").select("set_key", "variant", "head"))
+        self.postings = self._shared_postings(self.groups, self.members)
+
     def classes(self) -> DataFrame:
-        signed = self.texts.select("doc_id", self.signature("text").alias("signature")).select("doc_id", "signature.*")
-        signed = self.store(signed)
-        linkable = signed.where((F.col("size") > 0) & F.col("doc_id").isNotNull())
-        groups = first_per_group(linkable.drop("set_key"), ["group_key"], ["doc_id"])
-        groups = self.store(groups.withColumnRenamed("doc_id", "head"))
-        variants = for_skewed_join(linkable.groupBy("group_key", "set_key").agg(F.min("doc_id").alias("variant")))
-        members = self.store(variants.join(groups, "group_key").select("set_key", "variant", "head"))
-        postings = self._shared_postings(groups, members)
-
-        tried = self._to_leaders(postings, groups).union(members.select("variant", "head"))
-        tried = self.store(_unordered(tried))
-        copies = linkable.join(members, "set_key").select("doc_id", "variant")
-        roots = connected_components(copies.union(self._verify(tried)))
-        roots = self._join_classes(roots, postings, groups, members, tried)
-        labelled = _with_component(signed, "doc_id", roots)
+        tried = self.store(_unordered(self._to_leaders().union(self.members.select("variant", "head"))))
+        copies = self.linkable.join(self.members, "set_key").select("doc_id", "variant")
+        roots = self._join_classes(connected_components(copies.union(self._verify(tried))), tried)
+        labelled = _with_component(self.signed, "doc_id", roots)
         return labelled.select("doc_id", F.col("size").alias("n_shingles"), F.col("component").alias("component_id"))
 
+    def links(self) -> DataFrame:
+        one, other = (self.postings.select("token", F.col("group").alias(side)) for side in ("one", "other"))
+        met = tiled_join(one, other, "token").where("one.head < other.head").where(_in_reach("one", "other"))
+        across = self._filter_groups(_unordered(met.select("one.head", "other.head")))
+        within = self.members.groupBy("head").count().where("count > 1").select("head", "head")
+        pairs = self.store(across.union(within))
+        for side in "ab":
+            members = self.members.select("head", "set_key", "variant").toDF(side, f"set_{side}", f"doc_{side}")
+            pairs = tiled_join(pairs, members, side)
+            pairs = self.store(pairs if side == "a" else pairs.where("a != b OR set_a < set_b"))
+
+        sets = self._sets(self.store(pairs.select(F.explode(F.array("doc_a", "doc_b")).alias("doc_id")).distinct()))
+        for side in "ab":
+            pairs = pairs.join(sets.toDF(f"set_{side}", f"tokens_{side}"), f"set_{side}")
+        overlap, sizes = F.size(F.array_intersect("tokens_a", "tokens_b")), F.size("tokens_a") + F.size("tokens_b")
+        ends = [F.struct(F.col(f"doc_{side}").alias("doc"), F.col(f"set_{side}").alias("set")) for side in "ab"]
+        first, second = F.least(*ends), F.greatest(*ends)
+        similar = pairs.where(self._suffices(overlap, sizes))
+        links = similar.select(first["set"], second["set"], first["doc"], second["doc"], overlap / (sizes - overlap))
+        return links.toDF("set_a", "set_b", "doc_a", "doc_b", "similarity")
+
+    def _sets(self, ids: DataFrame) -> DataFrame:
+        """The `set_key` and `tokens` of each distinct set that these ids have."""
+        sets = self._texts_of(ids).select(self.signature("text")["set_key"], self.tokens("text"))
+        return self.store(sets.toDF("set_key", "tokens").dropDuplicates(["set_key"]))
+
+    def _texts_of(self, ids: DataFrame) -> DataFrame:
+        return self.texts.join(broadcast_if_few(ids), "doc_id", "left_semi").distinct()
+
     def _shared_postings(self, groups: DataFrame, members: DataFrame) -> DataFrame:
         """The prefix tokens that several sets have, each with the `leader` of its groups.
 
@@ -120,16 +193,14 @@ class _Join:
         viable = postings.join(for_skewed_join(tokens), "token").where(_in_reach("group", "best_case"))
         return self.store(viable.drop("best_case"))
 
-    def _to_leaders(self, postings: DataFrame, groups: DataFrame) -> DataFrame:
-        pairs = _unordered(postings.where(_in_reach("group", "leader")).select("group.head", "leader.head"))
-        return self._filter_groups(pairs, groups)
+    def _to_leaders(self) -> DataFrame:
+        pairs = self.postings.where(_in_reach("group", "leader")).select("group.head", "leader.head")
+        return self._filter_groups(_unordered(pairs))
 
-    def _join_classes(
-        self, roots: DataFrame, postings: DataFrame, groups: DataFrame, members: DataFrame, tried: DataFrame
-    ) -> DataFrame:
+    def _join_classes(self, roots: DataFrame, tried: DataFrame) -> DataFrame:
         """Try every pair that shares a token and lies in two classes, until none is left."""
-        classes_of_groups = _with_component(members, "variant", roots).select("head", "component").distinct()
-        entries = postings.select("token", "group.*").join(classes_of_groups, "head")
+        classes_of_groups = _with_component(self.members, "variant", roots).select("head", "component").distinct()
+        entries = self.postings.select("token", "group.*").join(classes_of_groups, "head")
         for portion in (PORTION**power for power in count(1)):
             entries = self.store(_choose_probes(self.store(entries), portion))
             entry = F.struct("head", "size", "reach", "component")
@@ -137,9 +208,9 @@ class _Join:
             met = probes.join(entries.select("token", entry.alias("other")), "token")
             met = met.where((F.col("one.component") != F.col("other.component")) & _in_reach("one", "other"))
             pairs = met.select("one.head", "other.head", "one.component", "other.component")
-            pairs = self._filter_groups(pairs.toDF("a", "b", "class_a", "class_b").distinct(), groups)
+            pairs = self._filter_groups(pairs.toDF("a", "b", "class_a", "class_b").distinct())
 
-            labelled = _with_component(members, "variant", roots).select("head", "component", "variant")
+            labelled = _with_component(self.members, "variant", roots).select("head", "component", "variant")
             for side in "ab":
                 pairs = pairs.join(labelled.toDF(side, f"class_{side}", f"variant_{side}"), [side, f"class_{side}"])
             pairs = self.store(_unordered(pairs.select("variant_a", "variant_b")).join(tried, ["a", "b"], "left_anti"))
@@ -151,11 +222,11 @@ class _Join:
             entries = entries.select("token", "head", "size", "reach", F.col("component").alias("earlier"))
             entries = _with_component(entries, "earlier", roots).drop("earlier").distinct()
 
-    def _filter_groups(self, pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    def _filter_groups(self, pairs: DataFrame) -> DataFrame:
         """Keep the pairs of heads, `a` and `b`, whose whole prefixes leave room for enough overlap."""
         compared = pairs
         for side in "ab":
-            prefixes = groups.select("head", "size", "prefix").toDF(side, f"size_{side}", f"prefix_{side}")
+            prefixes = self.groups.select("head", "size", "prefix").toDF(side, f"size_{side}", f"prefix_{side}")
             compared = compared.join(prefixes, side)
         compared = compared.withColumn("known", F.least(F.element_at("prefix_a", -1), F.element_at("prefix_b", -1)))
         unknown = [
@@ -171,8 +242,7 @@ class _Join:
             return pairs
         with workspace(pairs.sparkSession, "sets") as store:
             needed = store(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-            texts = self.texts.join(broadcast_if_few(needed), "doc_id", "left_semi").distinct()
-            sets = store(texts.select("doc_id", self.tokens("text").alias("tokens")))
+            sets = store(self._texts_of(needed).select("doc_id", self.tokens("text").alias("tokens")))
             compared = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
             overlap, sizes = F.size(F.array_intersect("set_a", "set_b")), F.size("set_a") + F.size("set_b")
             return self.store(compared.where(self._suffices(overlap, sizes) & (sizes > 0)).select("a", "b"))
@@ -182,6 +252,10 @@ class _Join:
         return overlap.cast("long") * (numerator + denominator) >= sizes.cast("long") * numerator
 
 
+def _is_linkable() -> Column:
+    return (F.col("size") > 0) & F.col("doc_id").isNotNull()
+
+
 def _in_reach(one: str, other: str) -> Column:
     """The size filter and the position filter in one."""
     return (F.col(one)["size"] <= F.col(other)["reach"]) & (F.col(other)["size"] <= F.col(one)["reach"])

@@ -1,22 +1,26 @@
 """The grouped prefix join against a comparison of all pairs."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
 import pytest
 
-from barmill.llm import jaccard_join
-from barmill.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes
+from barmill.llm import jaccard_join, tiles
+from barmill.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes, similar_sets
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, lower_words_of, prose, wide_documents
 
 
-def plain_classes(texts, width, threshold):
-    sets = [
+def plain_sets(texts, width):
+    return [
         {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
         for words in map(lower_words_of, texts)
     ]
-    classes = list(range(len(texts)))
+
+
+def plain_classes(texts, width, threshold):
+    sets, classes = plain_sets(texts, width), list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
         if sets[a] and classes[a] != classes[b] and len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b]):
             low, high = sorted([classes[a], classes[b]])
@@ -42,6 +46,32 @@ def test_classes_equal_those_of_all_pairs(spark, monkeypatch, width, threshold,
     assert found == plain_classes(texts, width, Fraction(str(threshold)))
 
 
+def test_links_and_their_counts_equal_those_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "TILE_ROWS", 3)
+    family = [edited(prose(1, 60), 1 + seed % 4, seed) for seed in range(40)]
+    # Their rarest shingles are the same, so they form one group.
+    one_prefix = [f"{prose(2, 20)} {prose(3, 30)} {prose(10 + end, 2)}" for end in range(8)]
+    common = [f"{prose(3, 30)} {prose(10 + end, 2)}" for end in range(8)] * 12
+    texts = ODD_TEXTS * 2 + family + family[:5] + one_prefix + common + [prose(seed, 5, 4) for seed in range(60)]
+    random.Random(0).shuffle(texts)
+    sets = plain_sets(texts, 2)
+    shares = {(a, b): (len(x & y), len(x | y)) for (a, x), (b, y) in combinations(enumerate(sets), 2) if x}
+    similar = {pair: shared / either for pair, (shared, either) in shares.items() if 5 * shared >= 4 * either}
+
+    found = similar_sets(documents(spark, texts), 2, 0.8)
+    between_sets = [(*pair, share) for pair, share in similar.items() if all(sets.index(sets[n]) == n for n in pair)]
+    assert sorted(found.links.select("doc_a", "doc_b", "similarity").collect()) == between_sets
+    n_links, classes = Counter(n for pair in similar for n in pair), plain_classes(texts, 2, Fraction(4, 5))
+    assert by_id(found.per_document()) == [row | {"n_links": n_links[row["doc_id"]]} for row in classes]
+
+
+def test_links_count_rows_whatever_their_ids(spark):
+    text, near, other = prose(1, 100), prose(1, 99), prose(2, 100)
+    rows = [(None, text), (1, text), (1, text), (1, near), (1, other), (2, other), (3, None)]
+    found = similar_sets(wide_documents(spark, rows)).per_document().select("doc_id", "component_id", "n_links")
+    assert Counter(found.collect()) == {(None, None, 0): 1, (1, 1, 2): 3, (1, 1, 1): 1, (2, 1, 1): 1, (3, 3, 0): 1}
+
+
 def test_a_pair_exactly_at_the_threshold_links(spark):
     texts = [prose(1, 12), prose(1, 11), prose(2, 11), prose(2, 10)]
     found = by_id(near_duplicate_classes(documents(spark, texts), 3, 0.9))
@@ -65,3 +95,4 @@ def test_one_row_of_each_class_stays_unchanged(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
+    assert similar_sets(documents(spark, [])).per_document().collect() == []
