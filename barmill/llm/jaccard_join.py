@@ -93,12 +93,20 @@ def similar_sets(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Keep one row, unchanged, of each class: that with the least id and then text. Rows with a null id all stay."""
+    """Keep one row, unchanged, of each class: that with the least id and then text. Rows with a null id all stay.
+
+    Only the rows of an id that comes more than once are sorted by their texts.
+    """
     classes = near_duplicate_classes(docs, shingle_words, threshold)
-    surplus = classes.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
+    ids = classes.where(F.col("doc_id").isNotNull()).groupBy("doc_id", "component_id").count()
+    losing_rows = stored(ids.where("doc_id != component_id OR count > 1"))
     rows = pack(docs, doc_id=F.col("doc_id").cast("long"))
-    named = first_per_group(rows.where(F.col("doc_id").isNotNull()), ["doc_id"], [F.asc_nulls_last("row.text")])
-    return unpack(named.join(surplus, "doc_id", "left_anti").unionByName(rows.where(F.col("doc_id").isNull())))
+    kept = join_lookup(rows, losing_rows.select("doc_id"), losing_rows.count(), ["doc_id"], "left_anti")
+    repeated = losing_rows.where("doc_id = component_id").select("doc_id")
+    if n_repeated := repeated.count():
+        rivals = join_lookup(rows, repeated, n_repeated, ["doc_id"], "left_semi")
+        kept = kept.unionByName(first_per_group(rivals, ["doc_id"], [F.asc_nulls_last("row.text")]))
+    return unpack(kept)
 
 
 @contextmanager
