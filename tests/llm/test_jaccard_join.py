@@ -9,6 +9,7 @@ import pytest
 
 from barmill.llm import jaccard_join, tiles
 from barmill.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes, similar_sets
+from barmill.operators import joins
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, lower_words_of, prose, wide_documents
 
 
@@ -85,7 +86,9 @@ def test_members_of_one_group_link_with_each_other_although_not_with_its_head(sp
     assert [row["component_id"] for row in found] == [0, 1, 1] + [3] * 20
 
 
-def test_one_row_of_each_class_stays_unchanged(spark):
+@pytest.mark.parametrize("broadcast_rows", [joins.BROADCAST_ROWS, 0], ids=["broadcast", "shuffled"])
+def test_one_row_of_each_class_stays_unchanged(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
     first, second = "a " + prose(1, 60), "b " + prose(2, 60)
     kept = [(None, first), (None, first), (1, first), (4, None), (5, None), (6, ""), (7, prose(3, 60))]
     dropped = [(1, first), (1, second), (2, edited(second, 1, 0)), (3, first.upper()), (7, prose(3, 60))]

@@ -29,7 +29,9 @@ def test_only_oversized_buckets_split(spark, limit):
     assert len(placed) == len(rows) and {row["page"] for row in placed} == {0}
 
 
-def test_rows_with_one_key_overflow_into_pages_within_the_limit(spark):
+@pytest.mark.parametrize("broadcast_rows", [joins.BROADCAST_ROWS, 0], ids=["broadcast", "shuffled"])
+def test_rows_with_one_key_overflow_into_pages_within_the_limit(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
     rows = [(1, "x" * 30)] * 100 + [(None, "y" * (n % 50)) for n in range(100)] + [(n, "z" * 9) for n in range(2, 99)]
     placed = assign_shards(table(spark, rows, "doc_id long, text string"), 200).collect()
     assert Counter((row["doc_id"], row["text"]) for row in placed) == Counter(rows)
