@@ -8,6 +8,7 @@ from barmill.operators.daily import summarize
 from barmill.operators.staging import stage_delivered, to_raw
 from barmill.series.candles import daily_candles
 from barmill.sources.lake import Lake
+from barmill.sources.splits import read_in_small_splits
 from barmill.sources.table import table_in
 
 
@@ -21,7 +22,7 @@ class Dataset:
 
     def lake_bars(self) -> DataFrame:
         """Every delivered bar, repeats included."""
-        return self.lake.bars.read()
+        return read_in_small_splits(self.spark, lambda reader: Lake(reader, self.data_dir).bars.read())
 
     def lake_files(self) -> DataFrame:
         """The lake's objects and when they arrived."""

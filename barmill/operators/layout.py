@@ -3,16 +3,32 @@
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Like Spark's own range partitioning, the layout goes by a sample. It decides where rows go, never which are kept.
 SAMPLE = 0.01
 # A key with more rows than this is hot. Only so many are singled out; any other has under 0.1% of all rows.
 HOT_ROWS, HOT_KEYS = 50_000, 1000
+# Bars that a task sorts on average. Buckets are dealt by their hash, so this leaves room for several times as many.
+ROWS_PER_TASK = 400_000
 UNDATED = -(2**31)
 
 
+def by_security(bars: DataFrame) -> DataFrame:
+    """Put each security's bars side by side within their task, so that they compress far better in a shuffle."""
+    return bars.sortWithinPartitions(F.hash("isin", "securityid"))
+
+
+def tasks_for(spark: SparkSession, row_count: float) -> int:
+    """The partitions in which so many bars can be sorted in memory.
+
+    Left to itself, Spark merges partitions by their compressed bytes, which are a fraction of the bars' size.
+    """
+    least = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return max(least, math.ceil(row_count / ROWS_PER_TASK))
+
+
 @dataclass(frozen=True)
 class Layout:
     """How many buckets each day needs, if more than one, and which keys are too large for any bucket."""
@@ -20,6 +36,7 @@ class Layout:
     day: Column
     buckets: dict[int, int]
     hot_keys: list[int]
+    tasks: int
 
     @classmethod
     def of(cls, rows: DataFrame, day: str, key: Column | None = None) -> "Layout":
@@ -33,11 +50,12 @@ class Layout:
         hottest = F.slice(F.sort_array(F.collect_list(hot), asc=False), 1, HOT_KEYS)
         days = sample.groupBy("day", "key").count().groupBy("day").agg(F.sum("count"), hottest).collect()
 
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        per_bucket = sum(count for _, count, _ in days) / (2 * partitions)
+        sampled = sum(count for _, count, _ in days)
+        tasks = tasks_for(rows.sparkSession, sampled / SAMPLE)
+        per_bucket = sampled / (2 * tasks)
         buckets = {number: math.ceil(count / per_bucket) for number, count, _ in days if count > per_bucket}
         hot_keys = sorted((entry for _, _, entries in days for entry in entries), reverse=True)[:HOT_KEYS]
-        return cls(day_number, buckets, [] if key is None else [entry.key for entry in hot_keys])
+        return cls(day_number, buckets, [] if key is None else [entry.key for entry in hot_keys], tasks)
 
     def bucket(self, by: Column) -> Column:
         """A row's bucket within its day."""

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from barmill.functions.keys import bar_key, key_order, key_text
 from barmill.functions.prices import finite
 from barmill.functions.reuse import built_once
-from barmill.operators.layout import Layout
+from barmill.operators.layout import Layout, by_security
 from barmill.operators.ranking import first_per_group, top_per_group
-from barmill.schema import PRICES, STAGED_BARS
+from barmill.schema import PRICES, STAGED_BARS, without
 
 ANALYSIS_COLUMNS = ("isin", "trade_date", "trade_time", *PRICES, "tradedvolume")
+UNKEYED_BARS = without(STAGED_BARS, "bar_key")
 
 # The key implies the date; naming the date lets a filter on it move below the shuffle to the scan.
 KEY_GROUP = ("key_order", "bar_key", "trade_date")
@@ -67,24 +68,21 @@ def stage_for_writing(bars: DataFrame) -> DataFrame:
     """The staging rows of raw or delivered bars, in partitions that can be written by day as they are.
 
     One shuffle, on the day and a bucket of the key, serves both the de-duplication and the write. Only the copies of
-    hot keys take a detour, on which each task keeps just one of them.
+    hot keys take a detour, on which each task keeps just one of them. A raw row's `bar_key` follows from its other
+    columns and doesn't compress, so it is made anew after the shuffle.
     """
-    is_raw = "bar_key" in bars.columns
-    rows = bars.to(STAGED_BARS) if is_raw else bars.withColumns(_finite_prices())
+    rows = bars.to(UNKEYED_BARS)
     layout = Layout.of(rows, "trade_date", key_order())
-    rows = rows.withColumn("key_order", key_order())
+    return _winners_by_day(rows, layout, tie_break()).to(STAGED_BARS)
 
-    def winners(rows: DataFrame, *apart: str) -> DataFrame:
-        # The key's text is made where it is compared, so the shuffle on day and bucket doesn't carry it.
-        keyed, key = (rows, "bar_key") if is_raw else (rows.withColumn("key_text", key_text()), "key_text")
-        return first_per_group(keyed, ["key_order", key, "trade_date", *apart], tie_break()).drop("key_text")
 
+def _winners_by_day(rows: DataFrame, layout: Layout, order: Sequence[Column]) -> DataFrame:
     if layout.hot_keys:
-        is_hot = F.col("key_order").isin(layout.hot_keys)
-        rows = rows.where(~is_hot).union(winners(rows.where(is_hot)))
-    spread = rows.withColumn("bucket", layout.bucket(F.col("key_order"))).repartition("trade_date", "bucket")
-    staged = winners(spread, "bucket")
-    return (staged if is_raw else staged.withColumn("bar_key", bar_key())).to(STAGED_BARS)
+        is_hot = key_order().isin(layout.hot_keys)
+        rows = rows.where(~is_hot).union(_delivered_winners(rows.where(is_hot), order).select(*rows.columns))
+    bucketed = by_security(rows).withColumn("bucket", layout.bucket(key_order()))
+    spread = bucketed.repartition(layout.tasks, "trade_date", "bucket")
+    return _delivered_winners(spread, order, ["bucket"]).withColumn("bar_key", bar_key())
 
 
 def staged_without_identifier(bars: DataFrame) -> DataFrame:

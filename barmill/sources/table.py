@@ -9,11 +9,14 @@ from pyspark.sql.types import StructType
 from barmill import storage
 from barmill.frames import calendar_values, empty_frame, is_among
 from barmill.schema import INT, columns
+from barmill.sources.splits import SPLIT_BYTES, small_splits
 
 # The folder name that Spark gives to a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # A third smaller than the default codec, mostly on the hex keys, and as fast at this level.
 COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+# A reader can't split a row group.
+ROW_GROUPS = {"parquet.block.size": SPLIT_BYTES}
 MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 STATIC, DYNAMIC = ({"partitionOverwriteMode": mode} for mode in ("static", "dynamic"))
 
@@ -72,7 +75,7 @@ class Table:
     def append(self, rows: DataFrame, *, rebalance: bool = True) -> None:
         """Add rows, creating the table on first use."""
         rows = self._settle_before(rows)
-        self._writer(rows, rebalance).mode("append").parquet(self.path)
+        self._save(self._writer(rows, rebalance), self.path, "append")
 
     def replace(self, rows: DataFrame, *, rebalance: bool = True) -> None:
         """Make `rows` the whole table. It keeps its old rows until the new are written."""
@@ -99,7 +102,7 @@ class Table:
         can't be made again. `arrange` and `rows_per_file` lay out the final files.
         """
         rows = self._settle_before(rows)
-        self._writer(rows, False).options(**{MARK_SUCCESS: True}, **STATIC).mode("overwrite").parquet(self._draft)
+        self._save(self._writer(rows, False).options(**{MARK_SUCCESS: True}, **STATIC), self._draft, "overwrite")
         self.settle(arrange, rows_per_file)
 
     def settle(self, arrange: Callable[[DataFrame], DataFrame] | None = None, rows_per_file: int = 0) -> None:
@@ -107,7 +110,7 @@ class Table:
         if self._has_draft():
             draft = self._read(self._draft)
             writer = self._writer(arrange(draft) if arrange else draft, False)
-            writer.options(maxRecordsPerFile=rows_per_file, **DYNAMIC).mode("overwrite").parquet(self.path)
+            self._save(writer.options(maxRecordsPerFile=rows_per_file, **DYNAMIC), self.path, "overwrite")
             storage.rename(self.spark, f"{self._draft}/_SUCCESS", f"{self._draft}/_APPLIED")
             self._write_nothing(self._draft)
 
@@ -146,12 +149,16 @@ class Table:
         rows = rows.to(self.schema)
         if rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
-        return rows.write.options(**COMPRESSION).partitionBy(*self.partition_by)
+        return rows.write.options(**COMPRESSION, **ROW_GROUPS).partitionBy(*self.partition_by)
+
+    def _save(self, writer: DataFrameWriter, path: str, mode: str) -> None:
+        with small_splits(self.spark):
+            writer.mode(mode).parquet(path)
 
     def _overwrite(self, rows: DataFrame, rebalance: bool, covering: Collection | None) -> None:
         rows = self._settle_before(rows)
         before = self.versions(covering) if covering or covering is None else {}
-        self._writer(rows, rebalance).options(**DYNAMIC).mode("overwrite").parquet(self.path)
+        self._save(self._writer(rows, rebalance).options(**DYNAMIC), self.path, "overwrite")
         # Spark passes over a partition that gets no rows, which shows in its old file being still there.
         self._empty([name for name, file in before.items() if storage.exists(self.spark, file)])
 
