@@ -13,16 +13,17 @@ from pyspark.sql.types import BinaryType, StructType
 BATCHES_PER_BLOCK = 6
 
 
-def gather(rows: DataFrame, group: str) -> DataFrame:
+def gather(rows: DataFrame, group: str, tasks: int | None = None) -> DataFrame:
     """The same rows, with those of each value of the column `group` side by side in one partition.
 
-    They travel as compressed blocks of columns, which take well under half the bytes of shuffled rows.
+    They travel as compressed blocks of columns, which take well under half the bytes of shuffled rows. They
+    arrive in as many partitions as they came from, or in `tasks`, but in at least one per core.
     """
     spark = rows.sparkSession
     packed = StructType([rows.schema[group]]).add("_block", BinaryType())
     blocks = rows.sortWithinPartitions(group).mapInArrow(partial(_pack, group), packed)
     # With a number, since Spark would merge partitions by their packed size.
-    tasks = max(spark.sparkContext.defaultParallelism, blocks.rdd.getNumPartitions())
+    tasks = max(spark.sparkContext.defaultParallelism, blocks.rdd.getNumPartitions() if tasks is None else tasks)
     return blocks.repartition(tasks, group).sortWithinPartitions(group).mapInArrow(_unpack, rows.schema)
 
 

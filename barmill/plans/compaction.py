@@ -7,11 +7,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barmill.frames import calendar_values
+from barmill.functions.statistics import total
 from barmill.operators.joins import join_lookup
+from barmill.operators.packing import gather
 from barmill.sources.table import Table
 from barmill.storage import pin
 
 ROWS_PER_FILE = 1_000_000
+# On average. Groups are dealt to tasks by their hash, so this leaves room for several to meet.
+ROWS_PER_TASK = 125_000
 
 
 def folder_sizes(table: Table, partitions: Collection | None = None) -> DataFrame:
@@ -43,11 +47,13 @@ def compact(
 def _fill_files(folder: str, rows_per_file: int, stored: DataFrame) -> DataFrame:
     """Deal each folder's rows into groups that fill a file exactly, and a last one that may not.
 
-    A row's number is its index in its file plus the rows of the files before, so nothing is sorted, and a busy folder
+    A row's number is its index in its file plus the rows of the files before, so no folder is sorted, and a busy one
     is written by as many tasks as it gets files.
     """
     rows = stored.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_index"))
     before = F.sum("count").over(Window.partitionBy(folder).orderBy("_file")) - F.col("count")
-    files = pin(rows.groupBy(folder, "_file").count().select("_file", before.alias("_before")))
-    numbered = join_lookup(rows, files, files.count(), ["_file"], "inner")
-    return numbered.repartition(folder, F.floor((F.col("_before") + F.col("_index")) / rows_per_file))
+    files = pin(rows.groupBy(folder, "_file").count().select("_file", before.alias("_before"), "count"))
+    file_count, row_count = files.agg(F.count("*"), total("count")).first()
+    numbered = join_lookup(rows, files.drop("count"), file_count, ["_file"], "inner")
+    group = F.xxhash64(folder, F.floor((F.col("_before") + F.col("_index")) / rows_per_file))
+    return gather(numbered.select(*stored.columns, group.alias("_group")), "_group", row_count // ROWS_PER_TASK)

@@ -7,8 +7,10 @@ import pytest
 from barmill.dataset import Dataset
 from barmill.operators.packing import gather
 from barmill.operators.staging import stage, stage_for_writing, to_raw
+from barmill.plans.compaction import compact
+from barmill.plans.warehouse import Warehouse
 from barmill.sources.table import Table
-from tests.builders import bar, frame, isin, rows, write_parquet
+from tests.builders import bar, data_files, frame, isin, rows, write_parquet
 from tests.compare import assert_same_rows
 from tests.odd_tables import odd_bars
 
@@ -67,3 +69,11 @@ def test_the_lake_is_read_in_small_splits_and_the_session_stays_as_it_was(spark,
     bars = data.lake_bars()
     assert bars.rdd.getNumPartitions() > 2 and bars.count() == 1000
     assert bars.sparkSession is spark and spark.conf.getAll == before
+
+
+def test_compaction_shuffles_packed_rows(spark, tmp_path, shuffles_into):
+    table, raw = Warehouse(spark, str(tmp_path)).raw, to_raw(frame(spark, [bar(), bar(), bar(None, None, None)]))
+    table.append(raw.repartition(3), rebalance=False)
+    assert compact(table) and len(data_files(table.path)) == 1
+    assert shuffles_into[table.path] == [{"_group", "_block"}]
+    assert_same_rows(table.read(), raw)
