@@ -39,10 +39,10 @@ class Layout:
     tasks: int
 
     @classmethod
-    def of(cls, rows: DataFrame, day: str, key: Column | None = None) -> "Layout":
+    def of(cls, rows: DataFrame, day: str, key: Column | None = None, least_rows: int = 0) -> "Layout":
         """Give each day as many buckets as keeps one within half of a shuffle partition's fair share.
 
-        `key` is computed for the sampled rows only.
+        `key` is computed for the sampled rows only. A day isn't divided before it has `least_rows`.
         """
         day_number = F.coalesce(F.unix_date(day), F.lit(UNDATED))
         sample = rows.sample(SAMPLE, 0).select(day_number.alias("day"), F.lit(0 if key is None else key).alias("key"))
@@ -52,7 +52,7 @@ class Layout:
 
         sampled = sum(count for _, count, _ in days)
         tasks = tasks_for(rows.sparkSession, sampled / SAMPLE)
-        per_bucket = sampled / (2 * tasks)
+        per_bucket = max(sampled / (2 * tasks), least_rows * SAMPLE)
         buckets = {number: math.ceil(count / per_bucket) for number, count, _ in days if count > per_bucket}
         hot_keys = sorted((entry for _, _, entries in days for entry in entries), reverse=True)[:HOT_KEYS]
         return cls(day_number, buckets, [] if key is None else [entry.key for entry in hot_keys], tasks)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barmill.functions.keys import bar_key, key_order, key_text
+from barmill.functions.keys import KEY_PARTS, bar_key, key_order, key_text
 from barmill.functions.prices import finite
 from barmill.functions.reuse import built_once
 from barmill.operators.layout import Layout, by_security
@@ -17,6 +17,8 @@ UNKEYED_BARS = without(STAGED_BARS, "bar_key")
 
 # The key implies the date; naming the date lets a filter on it move below the shuffle to the scan.
 KEY_GROUP = ("key_order", "bar_key", "trade_date")
+# An append adds a file to a day for every so many rows. Smaller files would soon have to be compacted.
+APPENDED_ROWS = 500_000
 
 
 @built_once
@@ -76,6 +78,18 @@ def stage_for_writing(bars: DataFrame) -> DataFrame:
     return _winners_by_day(rows, layout, tie_break()).to(STAGED_BARS)
 
 
+def stage_for_appending(bars: DataFrame, seen: DataFrame | None = None) -> DataFrame:
+    """Like `stage_for_writing`, in few files per day, and without the keys that the staged bars `seen` have.
+
+    Those take part in the one shuffle with just the columns of their key, and win it.
+    """
+    rows = bars.to(UNKEYED_BARS).withColumn("is_new", F.lit(True))
+    if seen is not None:
+        rows = rows.unionByName(seen.select(*KEY_PARTS), allowMissingColumns=True)
+    layout = Layout.of(rows, "trade_date", key_order(), APPENDED_ROWS)
+    return _winners_by_day(rows, layout, [F.asc_nulls_first("is_new"), *tie_break()]).where("is_new").to(STAGED_BARS)
+
+
 def _winners_by_day(rows: DataFrame, layout: Layout, order: Sequence[Column]) -> DataFrame:
     if layout.hot_keys:
         is_hot = key_order().isin(layout.hot_keys)

@@ -7,7 +7,7 @@ from barmill.frames import calendar_values
 from barmill.functions.dates import is_bar_time
 from barmill.functions.keys import KEY_PARTS, KEY_SEPARATOR
 from barmill.operators.footprint import Footprint
-from barmill.operators.staging import stage_delivered, to_raw
+from barmill.operators.staging import stage_delivered, stage_for_appending, to_raw
 from barmill.plans.fact_updates import update_fact
 from barmill.schema import DAILY_FACT, LONG, RAW_BARS, REJECTED_LINES, STAGED_BARS, STRING, columns, without
 from barmill.sources.landing import lines_of, screen, stream_lines, unopened_files
@@ -69,7 +69,7 @@ class Deduplication(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         days = calendar_values(batch, "trade_date")
         seen = self.staging.read_partitions(days).where(_in_minutes_of(batch))
-        append_compactly(self.staging, stage_delivered(batch).join(seen, "bar_key", "left_anti"), days)
+        append_compactly(self.staging, stage_for_appending(batch, seen), days, rebalance=False)
 
     def result(self) -> DataFrame:
         return self.staging.read_or_empty()

@@ -10,6 +10,7 @@ from barmill.operators.staging import stage, stage_for_writing, to_raw
 from barmill.plans.compaction import compact
 from barmill.plans.warehouse import Warehouse
 from barmill.sources.table import Table
+from barmill.streaming.ingest import Deduplication
 from tests.builders import bar, data_files, frame, isin, rows, write_parquet
 from tests.compare import assert_same_rows
 from tests.odd_tables import odd_bars
@@ -77,3 +78,12 @@ def test_compaction_shuffles_packed_rows(spark, tmp_path, shuffles_into):
     assert compact(table) and len(data_files(table.path)) == 1
     assert shuffles_into[table.path] == [{"_group", "_block"}]
     assert_same_rows(table.read(), raw)
+
+
+def test_new_keys_are_found_and_written_with_one_shuffle(spark, tmp_path, shuffles_into):
+    job = Deduplication(spark, str(tmp_path))
+    job.write_batch(frame(spark, [bar("a_nat", None, "x", price=2.0)]), 0)
+    job.write_batch(frame(spark, [bar("A", None, "nat_x", price=1.0), bar("b", price=3.0)]), 1)
+    [carried] = shuffles_into[job.staging.path]
+    assert "bar_key" not in carried
+    assert rows(job.result(), "isin", "startprice") == [("a_nat", 2), ("b", 3)]
