@@ -7,9 +7,9 @@ from barmill.frames import calendar_values
 from barmill.functions.dates import is_bar_time
 from barmill.functions.keys import KEY_PARTS, KEY_SEPARATOR
 from barmill.operators.footprint import Footprint
-from barmill.operators.staging import stage_delivered, stage_for_appending, to_raw
+from barmill.operators.staging import UNKEYED_BARS, stage_for_appending, to_raw
 from barmill.plans.fact_updates import update_fact
-from barmill.schema import DAILY_FACT, LONG, RAW_BARS, REJECTED_LINES, STAGED_BARS, STRING, columns, without
+from barmill.schema import DAILY_FACT, LONG, RAW_BARS, REJECTED_LINES, STAGED_BARS, STRING, columns
 from barmill.sources.landing import lines_of, screen, stream_lines, unopened_files
 from barmill.storage import pin
 from barmill.streaming.job import StreamJob, append_compactly, append_once, with_batch_id
@@ -98,14 +98,14 @@ class DailyFact(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.received = self.table("received_bars", without(STAGED_BARS, "bar_key"), "trade_date")
+        self.received = self.table("received_bars", UNKEYED_BARS, "trade_date")
         self.fact = self.table("daily_fact", DAILY_FACT, "trade_month")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         footprint = Footprint.of_bars(batch)
-        append_compactly(self.received, stage_delivered(batch), footprint.days)
+        append_compactly(self.received, stage_for_appending(batch), footprint.days, rebalance=False)
         touched = footprint.inside(self.received.read_partitions(footprint.days))
-        update_fact(self.fact, stage_delivered(touched), footprint)
+        update_fact(self.fact, stage_for_appending(touched), footprint)
 
     def result(self) -> DataFrame:
         return self.fact.read_or_empty()

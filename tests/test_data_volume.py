@@ -10,7 +10,7 @@ from barmill.operators.staging import stage, stage_for_writing, to_raw
 from barmill.plans.compaction import compact
 from barmill.plans.warehouse import Warehouse
 from barmill.sources.table import Table
-from barmill.streaming.ingest import Deduplication
+from barmill.streaming.ingest import DailyFact, Deduplication
 from tests.builders import bar, data_files, frame, isin, rows, write_parquet
 from tests.compare import assert_same_rows
 from tests.odd_tables import odd_bars
@@ -87,3 +87,11 @@ def test_new_keys_are_found_and_written_with_one_shuffle(spark, tmp_path, shuffl
     [carried] = shuffles_into[job.staging.path]
     assert "bar_key" not in carried
     assert rows(job.result(), "isin", "startprice") == [("a_nat", 2), ("b", 3)]
+
+
+def test_a_batch_of_the_streamed_fact_is_stored_with_one_shuffle(spark, tmp_path, shuffles_into):
+    job = DailyFact(spark, str(tmp_path))
+    job.write_batch(frame(spark, [bar(price=2.0), bar(price=1.0)]), 0)
+    [carried] = shuffles_into[job.received.path]
+    assert "key_text" not in carried
+    assert rows(job.result(), "closing_price", "traded_volume") == [(1, 10)]
