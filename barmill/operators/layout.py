@@ -61,3 +61,10 @@ class Layout:
         """A row's bucket within its day."""
         buckets = F.create_map(*[F.lit(number) for entry in ({UNDATED: 1} | self.buckets).items() for number in entry])
         return F.pmod(F.xxhash64(by), F.coalesce(buckets[self.day], F.lit(1)))
+
+
+def spread_by_day(bars: DataFrame, day: str) -> DataFrame:
+    """Bars that lie in any order, in partitions that can be written by the column `day` as they are."""
+    layout = Layout.of(bars, day)
+    bucket = layout.bucket(F.struct("isin", F.substring("trade_time", 1, 2), F.spark_partition_id()))
+    return by_security(bars).withColumn("bucket", bucket).repartition(layout.tasks, day, "bucket").drop("bucket")

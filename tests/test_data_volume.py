@@ -5,6 +5,7 @@ import re
 import pytest
 
 from barmill.dataset import Dataset
+from barmill.operators.layout import spread_by_day
 from barmill.operators.packing import gather
 from barmill.operators.staging import stage, stage_for_writing, to_raw
 from barmill.plans.compaction import compact
@@ -95,3 +96,11 @@ def test_a_batch_of_the_streamed_fact_is_stored_with_one_shuffle(spark, tmp_path
     [carried] = shuffles_into[job.received.path]
     assert "key_text" not in carried
     assert rows(job.result(), "closing_price", "traded_volume") == [(1, 10)]
+
+
+def test_bars_are_spread_by_day_before_they_are_keyed(spark):
+    bars = frame(spark, odd_bars())
+    raw = to_raw(spread_by_day(bars, "trade_date"))
+    [carried] = shuffled_columns(raw)
+    assert "bar_key" not in carried
+    assert_same_rows(raw, to_raw(bars))
