@@ -9,6 +9,7 @@ from barmill.operators.layout import spread_by_day
 from barmill.operators.packing import gather
 from barmill.operators.staging import stage, stage_for_writing, to_raw
 from barmill.plans.compaction import compact
+from barmill.plans.load import append_to_raw
 from barmill.plans.warehouse import Warehouse
 from barmill.sources.table import Table
 from barmill.streaming.ingest import DailyFact, Deduplication
@@ -104,3 +105,9 @@ def test_bars_are_spread_by_day_before_they_are_keyed(spark):
     [carried] = shuffled_columns(raw)
     assert "bar_key" not in carried
     assert_same_rows(raw, to_raw(bars))
+
+
+def test_a_large_lake_file_is_appended_by_several_tasks(spark, tmp_path, data):
+    warehouse = Warehouse(spark, str(tmp_path))
+    assert rows(append_to_raw(warehouse, data.lake_bars()), "rows_appended") == [(1000,)]
+    assert len(data_files(warehouse.raw.path)) > 1
