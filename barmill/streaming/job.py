@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from barmill.plans.compaction import compact
 from barmill.session import setting
 from barmill.sources.lake import Lake
+from barmill.sources.splits import small_splits
 from barmill.sources.table import Table, table_in
 from barmill.sources.watch import file_stream
 
@@ -61,7 +62,8 @@ class StreamJob(ABC):
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived, then return."""
-        self.start(stream).awaitTermination()
+        with small_splits(stream.sparkSession):
+            self.start(stream).awaitTermination()
 
 
 class AggregatingJob(StreamJob):

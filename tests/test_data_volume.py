@@ -5,14 +5,18 @@ import re
 import pytest
 
 from barmill.dataset import Dataset
+from barmill.frames import empty_frame
 from barmill.operators.layout import spread_by_day
 from barmill.operators.packing import gather
 from barmill.operators.staging import stage, stage_for_writing, to_raw
 from barmill.plans.compaction import compact
 from barmill.plans.load import append_to_raw
 from barmill.plans.warehouse import Warehouse
+from barmill.schema import LAKE_FILES
 from barmill.sources.table import Table
 from barmill.streaming.ingest import DailyFact, Deduplication
+from barmill.streaming.job import stream_lake
+from barmill.streaming.monitors import LateBarRouting
 from tests.builders import bar, data_files, frame, isin, rows, write_parquet
 from tests.compare import assert_same_rows
 from tests.odd_tables import odd_bars
@@ -111,3 +115,14 @@ def test_a_large_lake_file_is_appended_by_several_tasks(spark, tmp_path, data):
     warehouse = Warehouse(spark, str(tmp_path))
     assert rows(append_to_raw(warehouse, data.lake_bars()), "rows_appended") == [(1000,)]
     assert len(data_files(warehouse.raw.path)) > 1
+
+
+def assert_reads_in_small_splits(job, data: Dataset) -> None:
+    before = data.spark.conf.get(SPLIT_SIZE)
+    job.catch_up(stream_lake(data.lake).where("spark_partition_id() > 0"))
+    assert not job.result().isEmpty()
+    assert data.spark.conf.get(SPLIT_SIZE) == before
+
+
+def test_a_backlog_is_routed_by_several_tasks(spark, tmp_path, data):
+    assert_reads_in_small_splits(LateBarRouting(spark, str(tmp_path), empty_frame(spark, LAKE_FILES)), data)
