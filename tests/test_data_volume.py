@@ -16,7 +16,7 @@ from barmill.schema import LAKE_FILES
 from barmill.sources.table import Table
 from barmill.streaming.ingest import DailyFact, Deduplication
 from barmill.streaming.job import stream_lake
-from barmill.streaming.monitors import LateBarRouting
+from barmill.streaming.monitors import LateBarRouting, MarketActivity
 from tests.builders import bar, data_files, frame, isin, rows, write_parquet
 from tests.compare import assert_same_rows
 from tests.odd_tables import odd_bars
@@ -126,3 +126,8 @@ def assert_reads_in_small_splits(job, data: Dataset) -> None:
 
 def test_a_backlog_is_routed_by_several_tasks(spark, tmp_path, data):
     assert_reads_in_small_splits(LateBarRouting(spark, str(tmp_path), empty_frame(spark, LAKE_FILES)), data)
+
+
+@pytest.mark.parametrize("make_job", [MarketActivity])
+def test_a_backlog_is_summed_up_by_several_tasks(spark, tmp_path, data, make_job):
+    assert_reads_in_small_splits(make_job(spark, str(tmp_path)), data)
