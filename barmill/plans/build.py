@@ -10,7 +10,7 @@ from barmill.frames import is_among
 from barmill.operators.cleaning import with_broken_rules
 from barmill.operators.daily import summarize
 from barmill.operators.footprint import Footprint
-from barmill.operators.staging import stage, stage_for_writing, without_identifier
+from barmill.operators.staging import stage_for_appending, stage_for_writing, without_identifier
 from barmill.plans.fact_updates import update_edges, update_fact
 from barmill.plans.warehouse import Warehouse
 from barmill.schema import STAGED_BARS
@@ -91,8 +91,7 @@ def merge_into_staging(warehouse: Warehouse, raw: DataFrame) -> Footprint:
     """Let new raw rows compete with the staged ones, rewriting only their days. Returns their footprint."""
     footprint = Footprint.of_bars(raw)
     stored = warehouse.staging.read_partitions(footprint.days)
-    winners = stage(footprint.inside(stored).union(raw.to(STAGED_BARS)))
-    warehouse.staging.replace_partitions(footprint.outside(stored).union(winners))
+    warehouse.staging.replace_partitions(stage_for_appending(stored.union(raw.to(STAGED_BARS))), rebalance=False)
     return footprint
 
 

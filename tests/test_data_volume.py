@@ -9,6 +9,7 @@ from barmill.frames import empty_frame
 from barmill.operators.layout import spread_by_day
 from barmill.operators.packing import gather
 from barmill.operators.staging import stage, stage_for_writing, to_raw
+from barmill.plans.build import merge_into_staging
 from barmill.plans.compaction import compact
 from barmill.plans.load import append_to_raw
 from barmill.plans.warehouse import Warehouse
@@ -131,3 +132,12 @@ def test_a_backlog_is_routed_by_several_tasks(spark, tmp_path, data):
 @pytest.mark.parametrize("make_job", [MarketActivity])
 def test_a_backlog_is_summed_up_by_several_tasks(spark, tmp_path, data, make_job):
     assert_reads_in_small_splits(make_job(spark, str(tmp_path)), data)
+
+
+def test_raw_rows_are_merged_into_staging_with_one_shuffle(spark, tmp_path, shuffles_into):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.staging.append(to_raw(frame(spark, [bar("a", price=2.0), bar("b", price=3.0)])))
+    merge_into_staging(warehouse, to_raw(frame(spark, [bar("A", price=1.0)])))
+    [carried] = shuffles_into[warehouse.staging.path]
+    assert "bar_key" not in carried
+    assert rows(warehouse.staging.read(), "isin", "startprice") == [("A", 1), ("b", 3)]
