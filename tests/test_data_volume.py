@@ -1,6 +1,7 @@
 """What one task reads, and what a shuffle carries, stays small however many bars there are."""
 
 import re
+from itertools import groupby
 
 import pytest
 
@@ -11,7 +12,7 @@ from barmill.operators.packing import gather
 from barmill.operators.staging import stage, stage_for_writing, to_raw
 from barmill.plans.build import merge_into_staging
 from barmill.plans.compaction import compact
-from barmill.plans.load import append_to_raw
+from barmill.plans.load import append_to_raw, fill_raw
 from barmill.plans.warehouse import Warehouse
 from barmill.schema import LAKE_FILES
 from barmill.sources.table import Table
@@ -141,3 +142,10 @@ def test_raw_rows_are_merged_into_staging_with_one_shuffle(spark, tmp_path, shuf
     [carried] = shuffles_into[warehouse.staging.path]
     assert "bar_key" not in carried
     assert rows(warehouse.staging.read(), "isin", "startprice") == [("A", 1), ("b", 3)]
+
+
+def test_a_securitys_bars_reach_the_raw_table_side_by_side(spark, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    warehouse = Warehouse(spark, str(tmp_path))
+    fill_raw(warehouse, frame(spark, [bar(isin(number % 5)) for number in range(30)]).coalesce(1))
+    assert [len(list(run)) for _, run in groupby(warehouse.raw.read().select("isin").collect())] == [6] * 5
