@@ -19,7 +19,8 @@ from barmill.sources.table import Table
 from barmill.streaming.ingest import DailyFact, Deduplication
 from barmill.streaming.job import stream_lake
 from barmill.streaming.monitors import LateBarRouting, MarketActivity
-from tests.builders import bar, data_files, frame, isin, rows, write_parquet
+from barmill.streaming.prices import PriceAlerts
+from tests.builders import bar, candles, data_files, frame, isin, rows, write_parquet
 from tests.compare import assert_same_rows
 from tests.odd_tables import odd_bars
 
@@ -149,3 +150,8 @@ def test_a_securitys_bars_reach_the_raw_table_side_by_side(spark, tmp_path, conf
     warehouse = Warehouse(spark, str(tmp_path))
     fill_raw(warehouse, frame(spark, [bar(isin(number % 5)) for number in range(30)]).coalesce(1))
     assert [len(list(run)) for _, run in groupby(warehouse.raw.read().select("isin").collect())] == [6] * 5
+
+
+def test_a_backlog_is_searched_for_alerts_by_several_tasks(spark, tmp_path, data):
+    closes = candles(spark, [bar(isin(999), on="02-28", price=50.0), bar(isin(999))])
+    assert_reads_in_small_splits(PriceAlerts(spark, str(tmp_path), closes), data)
