@@ -1,15 +1,15 @@
 """Audits of what was delivered, and of what de-duplication and summarizing do to it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barmill.frames import add_up
 from barmill.functions.identifiers import has_check_digit, has_isin_form, normal_isin
-from barmill.functions.keys import key_hash
+from barmill.functions.keys import bar_key, key_hash, key_text
 from barmill.functions.prices import is_price
 from barmill.operators.cleaning import is_clean, rules
+from barmill.operators.layout import by_security, tasks_for
 from barmill.schema import BAR
-from barmill.storage import pin
 
 BASIS_POINTS = 10_000
 # A key with more rows than this is hot. Only so many are singled out; any other has under 0.01% of all rows.
@@ -29,14 +29,19 @@ def scorecard(bars: DataFrame) -> DataFrame:
 def rows_of_repeated_keys(raw: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
     """The rows whose key occurs more than once, and perhaps a few whose 64-bit hash collides with another's.
 
-    The hottest keys go around the join. Spark wouldn't split them by itself: it looks for skew in compressed
-    bytes, and copies compress to almost nothing.
+    Keys are counted within a security's hour, whose bars compress well together, and `bar_key` is made anew after
+    that shuffle. The hottest keys are known to repeat and go around it.
     """
-    hashed = raw.withColumn("key_hash", key_hash())
-    repeated = pin(hashed.groupBy("key_hash").count().where(F.col("count") > 1))
-    hottest = repeated.where(F.col("count") > hot_rows).orderBy(F.desc("count")).take(HOT_KEYS)
-    is_hot = F.col("key_hash").isin([key.key_hash for key in hottest])
-    return hashed.where(is_hot).unionByName(hashed.where(~is_hot).join(repeated, "key_hash", "left_semi"))
+    bars = raw.drop("bar_key")
+    counts = bars.groupBy(key_hash().alias("key_hash")).count()
+    hottest = counts.where(F.col("count") > max(hot_rows, 1)).orderBy(F.desc("count")).take(HOT_KEYS)
+    is_hot = key_hash().isin([key.key_hash for key in hottest])
+    hour = F.hash(F.regexp_replace(key_text(), r":\d\d:00$", ""))
+    tasks = tasks_for(raw.sparkSession, raw.count())
+    spread = by_security(bars.where(~is_hot)).withColumn("hour", hour).repartition(tasks, "hour")
+    copies = F.count("*").over(Window.partitionBy("key_hash", "hour"))
+    repeated = spread.withColumn("key_hash", key_hash()).withColumn("copies", copies).where(F.col("copies") > 1)
+    return bars.where(is_hot).union(repeated.select(*bars.columns)).select(bar_key().alias("bar_key"), "*")
 
 
 def repeated_keys(raw: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from barmill.plans.build import merge_into_staging
 from barmill.plans.compaction import compact
 from barmill.plans.load import append_to_raw, fill_raw
 from barmill.plans.warehouse import Warehouse
+from barmill.quality.audits import rows_of_repeated_keys
 from barmill.schema import LAKE_FILES
 from barmill.sources.table import Table
 from barmill.streaming.ingest import DailyFact, Deduplication
@@ -155,3 +156,12 @@ def test_a_securitys_bars_reach_the_raw_table_side_by_side(spark, tmp_path, conf
 def test_a_backlog_is_searched_for_alerts_by_several_tasks(spark, tmp_path, data):
     closes = candles(spark, [bar(isin(999), on="02-28", price=50.0), bar(isin(999))])
     assert_reads_in_small_splits(PriceAlerts(spark, str(tmp_path), closes), data)
+
+
+def test_repeated_keys_are_found_with_one_shuffle_that_carries_no_key(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    bars = [bar("a"), bar("A"), bar("a", at="09:01:00"), bar("b"), bar(None, None, None), bar("", None, "none")]
+    repeated = rows_of_repeated_keys(to_raw(frame(spark, bars)))
+    [carried] = shuffled_columns(repeated)
+    assert not carried & {"bar_key", "key_hash"}
+    assert rows(repeated, "isin") == [(None,), ("",), ("A",), ("a",)]
