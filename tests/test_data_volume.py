@@ -165,3 +165,10 @@ def test_repeated_keys_are_found_with_one_shuffle_that_carries_no_key(spark, con
     [carried] = shuffled_columns(repeated)
     assert not carried & {"bar_key", "key_hash"}
     assert rows(repeated, "isin") == [(None,), ("",), ("A",), ("a",)]
+
+
+def test_a_stored_table_is_copied_in_small_splits(spark, tmp_path, data):
+    warehouse, before = Warehouse(spark, str(tmp_path)), spark.conf.get(SPLIT_SIZE)
+    append_to_raw(warehouse, data.lake.bars.read())
+    assert len(data_files(warehouse.raw.path)) > 1 and warehouse.raw.read().count() == 1000
+    assert spark.conf.get(SPLIT_SIZE) == before
