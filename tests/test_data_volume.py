@@ -21,6 +21,7 @@ from barmill.streaming.ingest import DailyFact, Deduplication
 from barmill.streaming.job import stream_lake
 from barmill.streaming.monitors import LateBarRouting, MarketActivity
 from barmill.streaming.prices import PriceAlerts, PriceBoard
+from barmill.streaming.sessions import TradingSessions
 from tests.builders import bar, candles, data_files, frame, isin, rows, write_parquet
 from tests.compare import assert_same_rows
 from tests.odd_tables import odd_bars
@@ -132,7 +133,7 @@ def test_a_backlog_is_routed_by_several_tasks(spark, tmp_path, data):
     assert_reads_in_small_splits(LateBarRouting(spark, str(tmp_path), empty_frame(spark, LAKE_FILES)), data)
 
 
-@pytest.mark.parametrize("make_job", [MarketActivity, PriceBoard])
+@pytest.mark.parametrize("make_job", [MarketActivity, PriceBoard, TradingSessions])
 def test_a_backlog_is_summed_up_by_several_tasks(spark, tmp_path, data, make_job):
     assert_reads_in_small_splits(make_job(spark, str(tmp_path)), data)
 
