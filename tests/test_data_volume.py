@@ -5,6 +5,7 @@ from itertools import groupby
 
 import pytest
 
+from barmill.cli import named_queries
 from barmill.dataset import Dataset
 from barmill.frames import empty_frame
 from barmill.operators.layout import spread_by_day
@@ -173,3 +174,14 @@ def test_a_stored_table_is_copied_in_small_splits(spark, tmp_path, data):
     append_to_raw(warehouse, data.lake.bars.read())
     assert len(data_files(warehouse.raw.path)) > 1 and warehouse.raw.read().count() == 1000
     assert spark.conf.get(SPLIT_SIZE) == before
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "analysis_projection",
+    ],
+)
+def test_queries_sort_the_lake_in_small_splits(spark, data, name):
+    scans = named_queries()[name](spark, data.data_dir)._jdf.queryExecution().sparkPlan().collectLeaves()
+    assert all(scans.apply(number).inputRDD().getNumPartitions() > 2 for number in range(scans.size()))
