@@ -180,6 +180,7 @@ def test_a_stored_table_is_copied_in_small_splits(spark, tmp_path, data):
     "name",
     [
         "analysis_projection",
+        "bars_with_daily_metrics",
     ],
 )
 def test_queries_sort_the_lake_in_small_splits(spark, data, name):
