@@ -183,6 +183,7 @@ def test_a_stored_table_is_copied_in_small_splits(spark, tmp_path, data):
         "bars_with_daily_metrics",
         "bars_with_open_close",
         "price_move_events",
+        "price_spike_bars",
     ],
 )
 def test_queries_sort_the_lake_in_small_splits(spark, data, name):
