@@ -1,25 +1,40 @@
 """The inputs of the queries, read from a data folder that holds `<table name>.parquet` for each table."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barmill import schema
 from barmill.operators.cleaning import keep_clean
 from barmill.operators.daily import summarize
+from barmill.operators.layout import tasks_for
 from barmill.operators.staging import stage_delivered, to_raw
 from barmill.series.candles import daily_candles
 from barmill.sources.lake import Lake
 from barmill.sources.splits import read_in_small_splits
 from barmill.sources.table import table_in
 
+# Even a single task can sort so many bars in memory.
+FEW_BARS = 1_000_000
+
 
 class Dataset:
-    """A data folder's tables and the layers derived from them. Everything is lazy and nothing is written."""
+    """A data folder's tables and the layers derived from them. Nothing is written.
+
+    The frames are lazy. To size their shuffles, the derived layers first count the bars, and sample a large lake.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
         self.lake = Lake(spark, data_dir)
 
+    @cached_property
+    def tasks(self) -> int | None:
+        """The partitions that a shuffle of all bars needs; None if they are so few that any number will do."""
+        bar_count = self.lake.bars.read().count()
+        return tasks_for(self.spark, bar_count) if bar_count > FEW_BARS else None
+
     def lake_bars(self) -> DataFrame:
         """Every delivered bar, repeats included."""
         return read_in_small_splits(self.spark, lambda reader: Lake(reader, self.data_dir).bars.read())
@@ -54,7 +69,7 @@ class Dataset:
 
     def staged(self) -> DataFrame:
         """One bar per security and minute."""
-        return stage_delivered(self.lake_bars())
+        return stage_delivered(self.lake_bars(), tasks=self.tasks)
 
     def fact(self) -> DataFrame:
         """The daily fact of the staged bars."""

@@ -34,6 +34,15 @@ def key_hash() -> Column:
     return F.xxhash64(key_text())
 
 
+@built_once
+def security_day_order() -> Column:
+    """A number that is equal for equal keys, and for all minutes of a security's day. It sorts by day."""
+    day = F.coalesce(F.unix_date("trade_date"), F.lit(0)).cast("long")
+    # Where the parts hold separators themselves, only the two ends of the key's text are certain to be equal.
+    security = F.pmod(F.xxhash64(F.substring_index(key_part("isin"), KEY_SEPARATOR, 1)), 2**28)
+    return F.shiftleft(day, 28).bitwiseOR(security)
+
+
 @built_once
 def key_order() -> Column:
     """A 64-bit number that is equal for equal keys, and sorts bars by day and within the day by security.
@@ -41,8 +50,5 @@ def key_order() -> Column:
     Spark compares only a sort's first 8 bytes without fetching the rows. Leading with this number settles
     nearly every comparison there, and leaves the bars in an order that compresses and aggregates well.
     """
-    day = F.coalesce(F.unix_date("trade_date"), F.lit(0)).cast("long")
-    # Where the parts hold separators themselves, only the two ends of the key's text are certain to be equal.
-    security = F.pmod(F.xxhash64(F.substring_index(key_part("isin"), KEY_SEPARATOR, 1)), 2**28)
     time = F.pmod(F.xxhash64(F.substring_index(key_part("trade_time"), KEY_SEPARATOR, -1)), 2**16)
-    return F.shiftleft(day, 44).bitwiseOR(F.shiftleft(security, 16)).bitwiseOR(time)
+    return F.shiftleft(security_day_order(), 16).bitwiseOR(time)

@@ -29,6 +29,11 @@ def tasks_for(spark: SparkSession, row_count: float) -> int:
     return max(least, math.ceil(row_count / ROWS_PER_TASK))
 
 
+def spread_over(rows: DataFrame, tasks: int | None, *key: Column | str) -> DataFrame:
+    """Partition rows by a key into `tasks` parts. Without a number, the session decides."""
+    return rows.repartition(tasks, *key) if tasks else rows.repartition(*key)
+
+
 @dataclass(frozen=True)
 class Layout:
     """How many buckets each day needs, if more than one, and which keys are too large for any bucket."""

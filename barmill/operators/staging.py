@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barmill.functions.keys import KEY_PARTS, bar_key, key_order, key_text
+from barmill.functions.keys import KEY_PARTS, bar_key, key_order, key_text, security_day_order
 from barmill.functions.prices import finite
 from barmill.functions.reuse import built_once
 from barmill.operators.layout import Layout, by_security
@@ -57,13 +57,30 @@ def stage(raw: DataFrame) -> DataFrame:
     return deduplicate(raw.to(STAGED_BARS))
 
 
-def stage_delivered(bars: DataFrame, apart: Sequence[str] = ()) -> DataFrame:
+def stage_delivered(bars: DataFrame, apart: Sequence[str] = (), tasks: int | None = None) -> DataFrame:
     """The same rows as `stage(to_raw(bars))`, at less cost.
 
     Rows are grouped by the text of the key, so that the SHA-1 isn't shuffled, and isn't computed at all
     unless it is used. Rows that differ in a column of `apart`, such as `securityid`, are no copies of each other.
+    Give a number of `tasks` for many bars: the session's shuffle partitions don't grow with them.
     """
-    return _delivered_winners(bars, tie_break(), apart).withColumn("bar_key", bar_key()).to(STAGED_BARS)
+    winners = _winners_by_security_day(bars, apart, tasks) if tasks else _delivered_winners(bars, tie_break(), apart)
+    return winners.withColumn("bar_key", bar_key()).to(STAGED_BARS)
+
+
+def _winners_by_security_day(bars: DataFrame, apart: Sequence[str], tasks: int) -> DataFrame:
+    """A security's day stays in one task, so daily aggregates shrink it to one row however many tasks there are.
+
+    A day with very many rows goes key by key instead, and each task drops its copies before the shuffle.
+    """
+    day = security_day_order()
+    hot_days = Layout.of(bars, "trade_date", day).hot_keys
+    usual = bars.where(~day.isin(hot_days)) if hot_days else bars
+    spread = by_security(usual).withColumn("security_day", day).repartition(tasks, "security_day")
+    winners = _delivered_winners(spread, tie_break(), ["security_day", *apart]).drop("security_day")
+    if hot_days:
+        return winners.unionByName(_delivered_winners(bars.where(day.isin(hot_days)), tie_break(), apart))
+    return winners
 
 
 def stage_for_writing(bars: DataFrame) -> DataFrame:

@@ -4,13 +4,14 @@ import re
 from itertools import groupby
 
 import pytest
+from pyspark.sql import functions as F
 
 from barmill.cli import named_queries
 from barmill.dataset import Dataset
 from barmill.frames import empty_frame
 from barmill.operators.layout import spread_by_day
 from barmill.operators.packing import gather
-from barmill.operators.staging import stage, stage_for_writing, to_raw
+from barmill.operators.staging import stage, stage_delivered, stage_for_writing, to_raw
 from barmill.plans.build import merge_into_staging
 from barmill.plans.compaction import compact
 from barmill.plans.load import append_to_raw, fill_raw
@@ -28,6 +29,7 @@ from tests.compare import assert_same_rows
 from tests.odd_tables import odd_bars
 
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
+ROWS_PER_TASK = "barmill.operators.layout.ROWS_PER_TASK"
 
 
 @pytest.fixture
@@ -46,6 +48,12 @@ def shuffled_columns(result) -> list[set[str]]:
     return [set(re.findall(r"(\w+)#", carried)) for carried in re.findall(r"\) Exchange\s+Input (.*)", plan)]
 
 
+def shuffle_widths(result) -> list[int]:
+    """The number of partitions of each shuffle of a plan, from the top down."""
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    return [int(width) for width in re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), [A-Z_]+, ", plan)]
+
+
 @pytest.fixture
 def shuffles_into(monkeypatch):
     """The `shuffled_columns` of the latest write to each table, by its path."""
@@ -189,3 +197,37 @@ def test_a_stored_table_is_copied_in_small_splits(spark, tmp_path, data):
 def test_queries_sort_the_lake_in_small_splits(spark, data, name):
     scans = named_queries()[name](spark, data.data_dir)._jdf.queryExecution().sparkPlan().collectLeaves()
     assert all(scans.apply(number).inputRDD().getNumPartitions() > 2 for number in range(scans.size()))
+
+
+@pytest.fixture
+def widths_when_large(spark, odd_dir, monkeypatch, configure):
+    """The partitions of each shuffle of a query whose lake needs 11 tasks. Its rows must be those of a small lake."""
+
+    def run(name: str) -> list[int]:
+        configure({"spark.sql.shuffle.partitions": "2", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+        expected = named_queries()[name](spark, odd_dir)
+        monkeypatch.setattr("barmill.dataset.FEW_BARS", 0, raising=False)
+        monkeypatch.setattr(ROWS_PER_TASK, Dataset(spark, odd_dir).lake_bars().count() / 10.5)
+        result = named_queries()[name](spark, odd_dir)
+        widths = shuffle_widths(result)
+        assert_same_rows(result, expected)
+        return widths
+
+    return run
+
+
+def test_the_staging_shuffle_widens_with_the_lake(widths_when_large):
+    assert widths_when_large("analysis_projection") == [11]
+
+
+def test_a_wide_staging_shuffle_keeps_a_securitys_day_in_one_task(spark):
+    bars = frame(spark, [bar(isin(number), at=f"09:0{minute}:00") for number in range(5) for minute in range(10)])
+    assert stage_delivered(bars, tasks=11).select("isin", F.spark_partition_id()).distinct().count() == 5
+
+
+def test_a_wide_staging_shuffle_is_spared_the_copies_of_a_hot_day(spark):
+    values = {name: F.lit(value) for name, value in bar().items()} | {"startprice": -F.col("id").cast("double")}
+    bars = spark.range(100_000).withColumns(values | {"isin": F.least("id", F.lit(9)).cast("string")})
+    staged = stage_delivered(bars, tasks=11)
+    assert shuffle_widths(staged) == [11, 8]
+    assert rows(staged, "isin", "startprice") == [*[(str(number), -number) for number in range(9)], ("9", -99_999)]
