@@ -7,6 +7,7 @@ from barmill.frames import calendar_values, is_among
 from barmill.functions.dates import is_stamped, month_label
 from barmill.functions.prices import is_price, relative_change
 from barmill.operators.calendar import month_of
+from barmill.operators.joins import join_lookup
 from barmill.operators.ranking import first_per_group
 from barmill.schema import DATE, DOUBLE, INT, STRING, columns
 from barmill.storage import pin
@@ -91,19 +92,15 @@ class PriceAlerts(StreamJob):
         days = calendar_values(batch, "trade_date")
         months = set(map(month_of, days))
         closes = self.closes.read_partitions(months).where(is_among("trade_date", days))
-        # Only a minute's extremes can alert. Reducing to them first takes the skew out of the join.
-        minutes = batch.groupBy("isin", "trade_date", "trade_time").agg(
-            F.max("endprice").alias("high"), F.min("endprice").alias("low")
-        )
-        close = F.col("previous_close")
-        directions = F.array(
-            F.when(relative_change(F.col("high"), close) > self.threshold, "up"),
-            F.when(relative_change(F.col("low"), close) < -self.threshold, "down"),
-        )
+        move = relative_change(F.col("endprice"), F.col("previous_close"))
+        directions = F.array(F.when(move > self.threshold, "up"), F.when(move < -self.threshold, "down"))
+        # Bars are shuffled at most once and never sorted. Only those that alert are held to drop their repeats.
         alerts = (
-            minutes.join(closes, ["isin", "trade_date"])
+            join_lookup(batch, closes, closes.count(), ["isin", "trade_date"], "inner")
             .withColumn("direction", F.explode(directions))
             .where(F.col("direction").isNotNull())
+            .select(*ALERTS.names)
+            .distinct()
         )
         raised = self.alerts.read_partitions(months).where(is_among("trade_date", days))
         append_compactly(self.alerts, alerts.join(raised, ALERT_KEY.names, "left_anti"), months)

@@ -231,3 +231,16 @@ def test_a_wide_staging_shuffle_is_spared_the_copies_of_a_hot_day(spark):
     staged = stage_delivered(bars, tasks=11)
     assert shuffle_widths(staged) == [11, 8]
     assert rows(staged, "isin", "startprice") == [*[(str(number), -number) for number in range(9)], ("9", -99_999)]
+
+
+@pytest.mark.parametrize(("broadcast_rows", "shuffles_of_bars"), [(10, 0), (0, 1)])
+def test_bars_are_judged_before_their_alerts_are_grouped(
+    spark, tmp_path, monkeypatch, configure, shuffles_into, broadcast_rows, shuffles_of_bars
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("barmill.operators.joins.BROADCAST_ROWS", broadcast_rows)
+    job = PriceAlerts(spark, str(tmp_path), candles(spark, [bar(isin(1), on="02-28", price=50.0), bar(isin(1))]))
+    job.write_batch(frame(spark, [bar(isin(1), price=price) for price in (40.0, 50.0, 60.0, 70.0)] + [bar(None)]), 0)
+    unjudged = [names for names in shuffles_into[job.alerts.path] if "trade_time" in names and "direction" not in names]
+    assert len(unjudged) == shuffles_of_bars
+    assert rows(job.result(), "direction", "previous_close") == [("down", 50), ("up", 50)]
