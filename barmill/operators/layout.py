@@ -12,6 +12,8 @@ SAMPLE = 0.01
 HOT_ROWS, HOT_KEYS = 50_000, 1000
 # Bars that a task sorts on average. Buckets are dealt by their hash, so this leaves room for several times as many.
 ROWS_PER_TASK = 400_000
+# Files with fewer bars than this on average are worth a shuffle that merges them.
+SMALL_FILE_ROWS = 20_000
 UNDATED = -(2**31)
 
 
@@ -73,3 +75,11 @@ def spread_by_day(bars: DataFrame, day: str) -> DataFrame:
     layout = Layout.of(bars, day)
     bucket = layout.bucket(F.struct("isin", F.substring("trade_time", 1, 2), F.spark_partition_id()))
     return by_security(bars).withColumn("bucket", bucket).repartition(layout.tasks, day, "bucket").drop("bucket")
+
+
+def spread_if_scattered(bars: DataFrame, day: str) -> DataFrame:
+    """Like `spread_by_day`, but without the shuffle if the bars make few or large files as they lie."""
+    files = bars.select(F.spark_partition_id().alias("task"), F.struct(day).alias("day")).groupBy("task", "day").count()
+    in_order = F.count_distinct("task") + F.count_distinct("day")
+    is_scattered = files.agg(F.count("*") > F.greatest(in_order, F.sum("count") / SMALL_FILE_ROWS)).first()[0]
+    return spread_by_day(bars, day) if is_scattered else bars

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from barmill.cli import named_queries
 from barmill.dataset import Dataset
 from barmill.frames import empty_frame
-from barmill.operators.layout import spread_by_day
+from barmill.operators.layout import spread_by_day, spread_if_scattered
 from barmill.operators.packing import gather
 from barmill.operators.staging import stage, stage_delivered, stage_for_writing, to_raw
 from barmill.plans.build import merge_into_staging
@@ -244,3 +244,12 @@ def test_bars_are_judged_before_their_alerts_are_grouped(
     unjudged = [names for names in shuffles_into[job.alerts.path] if "trade_time" in names and "direction" not in names]
     assert len(unjudged) == shuffles_of_bars
     assert rows(job.result(), "direction", "previous_close") == [("down", 50), ("up", 50)]
+
+
+def test_bars_are_shuffled_for_a_write_only_if_their_days_are_scattered(spark):
+    bars = frame(spark, [bar(isin(number), on=f"03-0{day}") for day in range(1, 7) for number in range(20)])
+    together, scattered = (bars.repartition(4, column).localCheckpoint() for column in ("load_date", "isin"))
+    for given, shuffles in [(together, 0), (scattered, 1), (together.limit(0), 0)]:
+        ready = spread_if_scattered(given, "load_date")
+        assert len(shuffled_columns(ready)) == shuffles
+        assert_same_rows(ready, given)
