@@ -1,11 +1,14 @@
 """Spread rows that are to be written by day over tasks, so that neither a busy day nor a hot key piles up."""
 
 import math
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barmill.session import setting
+
 # Like Spark's own range partitioning, the layout goes by a sample. It decides where rows go, never which are kept.
 SAMPLE = 0.01
 # A key with more rows than this is hot. Only so many are singled out; any other has under 0.1% of all rows.
@@ -31,6 +34,12 @@ def tasks_for(spark: SparkSession, row_count: float) -> int:
     return max(least, math.ceil(row_count / ROWS_PER_TASK))
 
 
+def enough_partitions(spark: SparkSession, row_count: int) -> AbstractContextManager[None]:
+    """Widen the shuffles inside a block to suit so many rows. Unlike `repartition`, aggregates still combine first."""
+    name = "spark.sql.shuffle.partitions"
+    return setting(spark, name, max(int(spark.conf.get(name)), tasks_for(spark, row_count)))
+
+
 def spread_over(rows: DataFrame, tasks: int | None, *key: Column | str) -> DataFrame:
     """Partition rows by a key into `tasks` parts. Without a number, the session decides."""
     return rows.repartition(tasks, *key) if tasks else rows.repartition(*key)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barmill.frames import calendar_values, is_among
 from barmill.functions.dates import bar_minute, is_stamped, month_label, timestamp_at
 from barmill.functions.statistics import total
+from barmill.operators.layout import enough_partitions, tasks_for
 from barmill.schema import LONG, STRING, UTC_TIME, columns
 from barmill.streaming.job import StreamJob
 
@@ -72,13 +73,15 @@ class TradingSessions(StreamJob):
         return stamped.select(F.upper("isin").alias("isin"), "trade_date", "trade_time", "tradedvolume")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        months = calendar_values(batch.select(month_label(F.col("trade_date")).alias("month")), "month")
-        stored = self.sessions.read_partitions(months)
+        bars_per_month = dict(batch.groupBy(month_label(F.col("trade_date"))).count().collect())
+        stored = self.sessions.read_partitions(bars_per_month)
         # Counts add up, so a month that a first attempt at this batch has reached must be passed over.
         done = calendar_values(stored.where(F.col("batch_id") >= batch_id), "month")
-        spells = stored.drop("batch_id").unionByName(short_spells(batch, self.gap_minutes))
+        spells = short_spells(batch, self.gap_minutes).unionByName(stored.drop("batch_id"))
         fused = fuse(spells.where(~is_among("month", done)), ["isin", "month"], self.gap_minutes)
-        self.sessions.replace_partitions(fused.withColumn("batch_id", F.lit(batch_id).cast("long")))
+        with enough_partitions(fused.sparkSession, sum(bars_per_month.values()) + stored.count()):
+            self.sessions.replace_partitions(fused.withColumn("batch_id", F.lit(batch_id).cast("long")))
 
     def result(self) -> DataFrame:
-        return fuse(self.sessions.read_or_empty(), ["isin"], self.gap_minutes)
+        stored = self.sessions.read_or_empty()
+        return fuse(stored.repartition(tasks_for(self.spark, stored.count()), "isin"), ["isin"], self.gap_minutes)

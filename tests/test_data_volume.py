@@ -253,3 +253,21 @@ def test_bars_are_shuffled_for_a_write_only_if_their_days_are_scattered(spark):
         ready = spread_if_scattered(given, "load_date")
         assert len(shuffled_columns(ready)) == shuffles
         assert_same_rows(ready, given)
+
+
+def test_sessions_are_fused_in_more_tasks_as_they_grow(spark, tmp_path, monkeypatch, configure):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    monkeypatch.setattr(ROWS_PER_TASK, 2)
+    widths, writer = [], Table._writer
+
+    def watched(table, written, rebalance):
+        widths.append(set(shuffle_widths(written)))
+        return writer(table, written, rebalance)
+
+    monkeypatch.setattr(Table, "_writer", watched)
+    job = TradingSessions(spark, str(tmp_path))
+    for batch_id, time in enumerate(["09:00:00", "09:30:00"]):
+        job.write_batch(frame(spark, [bar(isin(number), at=time) for number in range(10)]), batch_id)
+    assert widths == [{5}, {10}] and shuffle_widths(job.result()) == [5]
+    assert rows(job.result(), "row_count") == [(2,)] * 10
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
