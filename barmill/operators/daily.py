@@ -15,6 +15,7 @@ from barmill.functions.prices import pct_change_of_close, pct_change_on_previous
 from barmill.functions.reuse import built_once
 from barmill.operators.calendar import security_history
 from barmill.operators.footprint import Footprint
+from barmill.operators.layout import spread_over
 from barmill.operators.ranking import first_per_group
 from barmill.schema import DAILY_FACT
 
@@ -157,11 +158,16 @@ def apply_changes(fact: DataFrame, changes: DataFrame) -> DataFrame:
     return latest.where(~F.col("change_type").eqNullSafe("deleted")).to(DAILY_FACT)
 
 
-def with_day_metrics(staged: DataFrame, metrics: Sequence[str] = tuple(DAY_METRICS)) -> DataFrame:
-    """Give every staged bar the `metrics` of its security's day; nulls if it has no identifier or date."""
+def with_day_metrics(
+    staged: DataFrame, metrics: Sequence[str] = tuple(DAY_METRICS), tasks: int | None = None
+) -> DataFrame:
+    """Give every staged bar the `metrics` of its security's day; nulls if it has no identifier or date.
+
+    The join sorts the bars in `tasks` partitions, by default in those of the session.
+    """
     # Both sides read this one shuffle. Matching nulls too keeps Spark from filtering only one of them before it.
     day = F.struct(*SECURITY_DAY)
-    bars = staged.repartition(day)
+    bars = spread_over(staged, tasks, day)
     days = with_previous_close(day_measures(bars)).select(day.alias("day"), *metrics)
     blanked = [F.when(is_identified(), F.col(name)).alias(name) for name in metrics]
     return bars.join(days, day == F.col("day"), "left").select(*staged.columns, *blanked)

@@ -26,9 +26,10 @@ def analysis_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bars_with_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged bar with its day's open, close, lowest and highest price, previous close and volume."""
-    bars = Dataset(spark, data_dir).staged().select(*KEY_PARTS, "startprice", "tradedvolume")
+    data = Dataset(spark, data_dir)
+    bars = data.staged().select(*KEY_PARTS, "startprice", "tradedvolume")
     # The key would double the size of the join's shuffle, so it is computed afterwards.
-    return daily.with_day_metrics(bars).select(bar_key().alias("bar_key"), "*")
+    return daily.with_day_metrics(bars, tasks=data.tasks).select(bar_key().alias("bar_key"), "*")
 
 
 def bars_with_open_close(spark: SparkSession, data_dir: str) -> DataFrame:
