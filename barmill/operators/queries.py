@@ -34,8 +34,9 @@ def bars_with_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bars_with_open_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged bar with its day's open and close."""
-    bars = Dataset(spark, data_dir).staged().select(*KEY_PARTS, "startprice", "tradedvolume")
-    return daily.with_day_metrics(bars, ["opening_price", "closing_price"])
+    data = Dataset(spark, data_dir)
+    bars = data.staged().select(*KEY_PARTS, "startprice", "tradedvolume")
+    return daily.with_day_metrics(bars, ["opening_price", "closing_price"], data.tasks)
 
 
 def natural_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -276,3 +276,7 @@ def test_sessions_are_fused_in_more_tasks_as_they_grow(spark, tmp_path, monkeypa
 def test_bars_meet_their_daily_metrics_in_more_tasks_as_the_lake_grows(widths_when_large):
     # The two narrow shuffles are the steps of `day_measures`, with about one row per security and day.
     assert sorted(widths_when_large("bars_with_daily_metrics")) == [2, 2, 11, 11, 11, 11, 11]
+
+
+def test_bars_meet_their_open_and_close_in_more_tasks_as_the_lake_grows(widths_when_large):
+    assert sorted(widths_when_large("bars_with_open_close")) == [2, 2, 11, 11, 11, 11, 11]
