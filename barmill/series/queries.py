@@ -53,7 +53,8 @@ def price_spike_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_move_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moments at which a security's price has moved 2% since the last such moment."""
-    return ticks.price_moves(Dataset(spark, data_dir).clean())
+    data = Dataset(spark, data_dir)
+    return ticks.price_moves(data.clean(), tasks=data.tasks)
 
 
 def moving_average_bands(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from barmill.functions.dates import minute_text
 from barmill.functions.prices import relative_change
 from barmill.functions.statistics import median_of
 from barmill.operators.calendar import security_history
+from barmill.operators.layout import spread_over
 from barmill.schema import DATE, DOUBLE, INT, LONG, STRING, columns
 from barmill.series.candles import with_minute
 
@@ -27,10 +28,10 @@ def _spans_more_than(prices: Column, threshold: float) -> Column:
     return relative_change(F.array_max(prices), F.array_min(prices)) > threshold
 
 
-def _day_paths(clean: DataFrame) -> DataFrame:
+def _day_paths(clean: DataFrame, tasks: int | None = None) -> DataFrame:
     """One row per security and day, whose `path` has each bar's `minute` and `endprice` in time order."""
     # Collecting before the shuffle wouldn't shrink anything.
-    bars = with_minute(clean).repartition("isin", "trade_date").groupBy("isin", "trade_date")
+    bars = spread_over(with_minute(clean), tasks, "isin", "trade_date").groupBy("isin", "trade_date")
     return bars.agg(F.sort_array(F.collect_list(F.struct("minute", "endprice"))).alias("path"))
 
 
@@ -80,14 +81,14 @@ def price_spikes(clean: DataFrame, reach: int = 5, min_neighbours: int = 4, thre
     return judged.where((F.col("neighbours") >= min_neighbours) & (F.abs("deviation") > threshold))
 
 
-def price_moves(clean: DataFrame, threshold: float = 0.02) -> DataFrame:
+def price_moves(clean: DataFrame, threshold: float = 0.02, tasks: int | None = None) -> DataFrame:
     """The bars at which a security's price has moved by `threshold` since the last such bar.
 
     Each event depends on the one before. Days are first packed side by side, each with its lowest and highest price,
     so only one row per day goes to the security's task. There, a day that stays near the anchor is passed over, and the
-    others are searched with one vector operation per event.
+    others are searched with one vector operation per event. Both steps run in `tasks` partitions, if given.
     """
-    days = _day_paths(clean).select(
+    days = _day_paths(clean, tasks).select(
         "isin",
         "trade_date",
         F.col("path.minute").alias("minutes"),
@@ -95,7 +96,7 @@ def price_moves(clean: DataFrame, threshold: float = 0.02) -> DataFrame:
         F.array_min("path.endprice").alias("low"),
         F.array_max("path.endprice").alias("high"),
     )
-    ordered = days.repartition("isin").sortWithinPartitions("isin", "trade_date")
+    ordered = spread_over(days, tasks, "isin").sortWithinPartitions("isin", "trade_date")
     events = ordered.mapInArrow(partial(_walk, threshold), MOVES)
     return events.select(
         "isin",

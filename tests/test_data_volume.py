@@ -280,3 +280,7 @@ def test_bars_meet_their_daily_metrics_in_more_tasks_as_the_lake_grows(widths_wh
 
 def test_bars_meet_their_open_and_close_in_more_tasks_as_the_lake_grows(widths_when_large):
     assert sorted(widths_when_large("bars_with_open_close")) == [2, 2, 11, 11, 11, 11, 11]
+
+
+def test_price_moves_are_found_in_more_tasks_as_the_lake_grows(widths_when_large):
+    assert widths_when_large("price_move_events") == [11, 11, 11]
