@@ -48,7 +48,8 @@ def intraday_volume_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_spike_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likely bad ticks: bars more than 20% off the median of the ten bars around them."""
-    return ticks.price_spikes(Dataset(spark, data_dir).clean())
+    data = Dataset(spark, data_dir)
+    return ticks.price_spikes(data.clean(), tasks=data.tasks)
 
 
 def price_move_events(spark: SparkSession, data_dir: str) -> DataFrame:

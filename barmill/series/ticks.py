@@ -28,19 +28,19 @@ def _spans_more_than(prices: Column, threshold: float) -> Column:
     return relative_change(F.array_max(prices), F.array_min(prices)) > threshold
 
 
-def _day_paths(clean: DataFrame, tasks: int | None = None) -> DataFrame:
+def _day_paths(clean: DataFrame, tasks: int | None) -> DataFrame:
     """One row per security and day, whose `path` has each bar's `minute` and `endprice` in time order."""
     # Collecting before the shuffle wouldn't shrink anything.
     bars = spread_over(with_minute(clean), tasks, "isin", "trade_date").groupBy("isin", "trade_date")
     return bars.agg(F.sort_array(F.collect_list(F.struct("minute", "endprice"))).alias("path"))
 
 
-def _paths_worth_judging(clean: DataFrame, reach: int, threshold: float) -> DataFrame:
+def _paths_worth_judging(clean: DataFrame, reach: int, threshold: float, tasks: int | None) -> DataFrame:
     """One row per security and day with `minutes` and end `prices` in time order.
 
     The middle of a calm day is cut out: those bars are no spikes, and no neighbours of any bar that might be.
     """
-    days, path, rim = _day_paths(clean), F.col("path"), 2 * reach
+    days, path, rim = _day_paths(clean, tasks), F.col("path"), 2 * reach
     has_calm_middle = (F.size(path) > 2 * rim) & ~_spans_more_than(path["endprice"], threshold)
     kept = F.when(has_calm_middle, F.concat(F.slice(path, 1, rim), _last(path, rim))).otherwise(path)
     return days.withColumn("path", kept).select(
@@ -48,18 +48,21 @@ def _paths_worth_judging(clean: DataFrame, reach: int, threshold: float) -> Data
     )
 
 
-def price_spikes(clean: DataFrame, reach: int = 5, min_neighbours: int = 4, threshold: float = 0.2) -> DataFrame:
+def price_spikes(
+    clean: DataFrame, reach: int = 5, min_neighbours: int = 4, threshold: float = 0.2, tasks: int | None = None
+) -> DataFrame:
     """The bars that are more than `threshold` off the median of the `reach` bars on either side.
 
     Neighbours run across days, yet no task gets all of a security's bars. Days are first reduced, side by
     side, to the few bars that can matter; then each borrows the prices at the edges of the days around it.
+    Both steps run in `tasks` partitions, if given.
     """
     prices, padded, history = F.col("prices"), F.col("padded"), security_history()
     no_prices = F.array().cast("array<double>")
     earlier = F.concat(*[F.coalesce(F.lag("tail", days).over(history), no_prices) for days in range(reach, 0, -1)])
     later = F.concat(*[F.coalesce(F.lead("head", days).over(history), no_prices) for days in range(1, reach + 1)])
     suspects = (
-        _paths_worth_judging(clean, reach, threshold)
+        spread_over(_paths_worth_judging(clean, reach, threshold, tasks), tasks, "isin")
         .withColumns({"head": F.slice(prices, 1, reach), "tail": _last(prices, reach)})
         .withColumns({"earlier": earlier, "later": later})
         .withColumn("earlier", _last(F.col("earlier"), reach))

@@ -284,3 +284,7 @@ def test_bars_meet_their_open_and_close_in_more_tasks_as_the_lake_grows(widths_w
 
 def test_price_moves_are_found_in_more_tasks_as_the_lake_grows(widths_when_large):
     assert widths_when_large("price_move_events") == [11, 11, 11]
+
+
+def test_price_spikes_are_found_in_more_tasks_as_the_lake_grows(widths_when_large):
+    assert widths_when_large("price_spike_bars") == [11, 11, 11]
